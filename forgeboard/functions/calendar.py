@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -34,6 +34,10 @@ def epoch_micros(time: str) -> Column:
     return F.expr(f"timestampdiff(MICROSECOND, TIMESTAMP_NTZ '1970-01-01 00:00:00', {time})")
 
 
+def micros_in(span: timedelta) -> int:
+    return span // timedelta(microseconds=1)
+
+
 def midnight(day: date) -> Column:
     """The start of a day, as a zone-less time."""
     return F.expr(f"TIMESTAMP_NTZ '{day.isoformat()}'")

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forgeboard.functions.calendar import date_key, hours_between, weekday
-from forgeboard.models.silver import stg_repositories
+from forgeboard.models import silver
 from forgeboard.operators.frames import union_all
 from forgeboard.operators.newest import newest_rows
 from forgeboard.schemas import REPOSITORIES, UNKNOWN
@@ -22,7 +22,7 @@ def dim_repository(raw: DataFrame, as_of: date) -> DataFrame:
 
     It starts from bronze, because silver no longer shows that a repository was archived later.
     """
-    return stg_repositories(newest_rows(raw, REPOSITORIES), as_of).selectExpr(
+    return silver.stg_repositories(newest_rows(raw, REPOSITORIES), as_of).selectExpr(
         "repo_id",
         "repo_id AS repo_name",
         "owner_login",
@@ -113,6 +113,18 @@ def activity_events(
     )
 
 
+def events_of_raw(
+    commits: DataFrame, pull_requests: DataFrame, issues: DataFrame, keep: Sequence[str] = ()
+) -> DataFrame:
+    """``activity_events`` straight from bronze rows."""
+    return activity_events(
+        silver.stg_commits(commits, keep),
+        silver.stg_pull_requests(pull_requests, keep),
+        silver.stg_issues(issues, keep),
+        keep,
+    )
+
+
 def daily_activity(
     events: DataFrame,
     groups: Sequence[str] = (),

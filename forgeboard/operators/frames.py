@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -17,6 +18,11 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return union_all(frames[:half]).unionByName(union_all(frames[half:]), allowMissingColumns=True)
 
 
+def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
+    """An empty frame. The limit tells the optimizer so, which then drops joins with it."""
+    return spark.createDataFrame([], schema).limit(0)
+
+
 def quoted(name: str) -> str:
     """A column name as it is written in SQL, whatever characters it holds."""
     return "`" + name.replace("`", "``") + "`"

@@ -48,3 +48,12 @@ def having_keys_of(
 def lacking_keys_of(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose key doesn't occur in ``other``. A key that holds a null never occurs."""
     return join_spread(rows, other.select(*keys).distinct(), keys, "left_anti")
+
+
+def unseen(batch: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """``lacking_keys_of`` for a batch that is much smaller than what is stored.
+
+    The stored keys are first narrowed to those in the batch, which for a batch small enough to
+    broadcast takes a scan of the key columns and no shuffle.
+    """
+    return lacking_keys_of(batch, having_keys_of(stored.select(*keys), batch, keys), keys)

@@ -36,6 +36,12 @@ def newest_rows(raw: DataFrame, source: Source, **totals: str) -> DataFrame:
     return greatest_per_key(raw, source.keys, source.recency, **totals)
 
 
+def first_exported(rows: DataFrame, keys: Sequence[str], order: Sequence[str] = ()) -> DataFrame:
+    """``greatest_per_key`` among the rows of the earliest export that has the key."""
+    ranked = rows.withColumn("earliness", F.expr("-unix_date(export_date)"))
+    return greatest_per_key(ranked, keys, ["earliness", *order]).drop("earliness")
+
+
 def compact(raw: DataFrame, source: Source) -> DataFrame:
     """``newest_rows`` with the number of ``copies`` it stands for and their ``first_export``.
 

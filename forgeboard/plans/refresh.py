@@ -39,11 +39,11 @@ class FactRefresh:
         keep = partial(self._keep_newest, export, label)
         run_together(self.table.spark, [partial(keep, source) for source in ACTIVITY_SOURCES])
 
-        events = _events(*(table.read() for table in self._newest.values()))
+        events = gold.events_of_raw(*(table.read() for table in self._newest.values()))
         if not self.table.exists():
             self.table.replace(gold.daily_activity(events), label)
             return
-        changed = _events(*(_exchanged_rows(table, label) for table in self._newest.values()))
+        changed = gold.events_of_raw(*(_exchanged_rows(table, label) for table in self._newest.values()))
         days = stash(changed.select(*gold.FACT_KEY).distinct())
         recounted = gold.daily_activity(having_keys_of(events, days, gold.FACT_KEY, match_nulls=True))
         self.table.upsert(recounted, label, remove=days)
@@ -97,14 +97,6 @@ class ContributorRefresh:
         self.table.upsert(union_all(parts).groupBy("contributor_id").agg(*totals), label)
 
 
-def _events(commits: DataFrame, pull_requests: DataFrame, issues: DataFrame) -> DataFrame:
-    return gold.activity_events(
-        silver.stg_commits(commits),
-        silver.stg_pull_requests(pull_requests),
-        silver.stg_issues(issues),
-    )
-
-
 def _exchanged_rows(newest: Table, label: str) -> DataFrame:
     """The rows that a load brought in, and those that it pushed out."""
     arrived = newest.read_load(label)

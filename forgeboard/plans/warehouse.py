@@ -7,6 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from forgeboard.models import silver
+from forgeboard.operators.frames import no_rows
 from forgeboard.schemas import PULL_REQUESTS, REPOSITORIES, SOURCES, Source
 from forgeboard.sources.exports import Exports
 from forgeboard.storage.table import Table
@@ -79,7 +80,7 @@ class Warehouse:
             return self._outside_bronze.of(source)
         if self.bronze(source).exists():
             return self.bronze(source).read()
-        return self.spark.createDataFrame([], source.schema).limit(0)
+        return no_rows(self.spark, f"{source.schema}, file_name string")
 
     def read(self, name: str) -> DataFrame:
         """Any table or view in ``LAYERS``."""

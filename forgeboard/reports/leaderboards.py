@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from forgeboard.functions.calendar import date_array
-from forgeboard.models import gold, silver
+from forgeboard.models import gold
 from forgeboard.models.scoring import (
     CRITERIA,
     RECENT_DAYS,
@@ -95,13 +95,8 @@ def _listed_by_run(repositories: DataFrame, run_dates: Column) -> DataFrame:
 
 def _recent_by_run(exports: Exports, run_dates: Column) -> DataFrame:
     """The scored metrics of every repository that had shown any activity by each run date."""
-    keep = ["export_date"]
-    events = gold.activity_events(
-        silver.stg_commits(exports.commits, keep),
-        silver.stg_pull_requests(exports.pull_requests, keep),
-        silver.stg_issues(exports.issues, keep),
-        keep,
-    )
+    activity = exports.commits, exports.pull_requests, exports.issues
+    events = gold.events_of_raw(*activity, keep=["export_date"])
     # An event is copied only to the run or two in which it is recent. That a repository has been
     # active at all is told by its first export.
     in_period = _known_by_run(events, run_dates).where(f"activity_date >= run_date - {RECENT_DAYS}")

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from forgeboard.functions.spelling import parse
 from forgeboard.operators.frames import quoted
 from forgeboard.schemas import Source
+from forgeboard.sources.exports import ANY_FILE_AGE
 
 # More distinct header names than this means that some files have no header at all.
 MAX_COLUMNS = 1000
@@ -40,7 +41,8 @@ def read_files(spark: SparkSession, folder: str, pattern: str, *, watch: bool =
     A delivery may lie in a subfolder named for its date, as in ``2024-04-07/``. Any other file is
     dated by the day, in UTC, on which it was last modified.
     """
-    reader = (spark.readStream if watch else spark.read).format("binaryFile").schema(_FILE_SCHEMA)
+    reader = spark.readStream.option("maxFileAge", ANY_FILE_AGE) if watch else spark.read
+    reader = reader.format("binaryFile").schema(_FILE_SCHEMA)
     named_day = r"try_cast(regexp_extract(path, r'/(\d{4}-\d\d-\d\d)/[^/]*\z') AS date)"
     modified_day = "date_from_unix_date(int(unix_seconds(modificationTime) div 86400))"
     return reader.load(folder, pathGlobFilter=pattern, recursiveFileLookup=True).selectExpr(

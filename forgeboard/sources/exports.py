@@ -10,6 +10,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from forgeboard.operators.frames import union_all
 from forgeboard.schemas import SOURCES, Source
 
+# A file stream by default ignores files a week older than the newest, which would lose late ones.
+ANY_FILE_AGE = "36500d"
+
 
 class Exports(NamedTuple):
     """One frame per exported table, in the order of ``SOURCES``."""
@@ -31,6 +34,12 @@ def read_raw(spark: SparkSession, data_dir: str, source: Source) -> DataFrame:
     return spark.read.schema(source.schema).parquet(f"{data_dir}/{source.name}.parquet")
 
 
+def watch_raw(spark: SparkSession, data_dir: str, source: Source) -> DataFrame:
+    """A raw table as a stream of the files that are added to its folder."""
+    reader = spark.readStream.schema(source.schema).option("maxFileAge", ANY_FILE_AGE)
+    return reader.parquet(f"{data_dir}/{source.name}.parquet")
+
+
 def read_exports(spark: SparkSession, data_dir: str) -> Exports:
     return Exports(*(read_raw(spark, data_dir, source) for source in SOURCES))
 

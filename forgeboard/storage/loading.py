@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from forgeboard.operators.frames import all_present
 from forgeboard.operators.history import version_changes
-from forgeboard.operators.joins import lacking_keys_of
+from forgeboard.operators.joins import unseen
 from forgeboard.operators.newest import greatest_per_key, superseding
 from forgeboard.storage.table import Table
 
@@ -30,7 +30,7 @@ def load_append_new(table: Table, batch: DataFrame, label: str | None = None) ->
     Repeats of a new key all enter, and so does every row with a null in its key.
     """
     if table.exists():
-        batch = lacking_keys_of(batch, table.read(), table.keys)
+        batch = unseen(batch, table.read(), table.keys)
     table.append(batch, label)
 
 

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StringType, StructField, StructType
 
-from forgeboard.operators.frames import union_all
+from forgeboard.operators.frames import no_rows, union_all
 from forgeboard.operators.joins import join_spread
 from forgeboard.runtime.files import Files
 
@@ -41,8 +41,9 @@ class Load(NamedTuple):
 class Table:
     """The table in the folder ``path``; ``keys`` identify a row for keyed loads.
 
-    A key that holds a null matches nothing, unless ``match_nulls`` is set. A table that is
-    partitioned must declare its ``schema``, because an empty load then leaves no file behind.
+    A key that holds a null matches nothing, unless ``match_nulls`` is set. A table that declares
+    its ``schema`` reads as empty until its first load. A partitioned table must declare it,
+    because an empty load then leaves no file behind.
     """
 
     def __init__(
@@ -53,7 +54,7 @@ class Table:
         *,
         match_nulls: bool = False,
         partition_by: Sequence[str] = (),
-        schema: StructType | None = None,
+        schema: StructType | str | None = None,
     ):
         if partition_by and schema is None:
             raise ValueError("a partitioned table needs a declared schema")
@@ -62,7 +63,7 @@ class Table:
         self.keys = tuple(keys)
         self._match_nulls = match_nulls
         self._partition_by = tuple(partition_by)
-        self._declared = schema
+        self._declared = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self._schemas: dict[int, StructType] = {}
 
     def loads(self) -> list[Load]:
@@ -158,8 +159,10 @@ class Table:
         return reader.parquet(*[load.folder for load in loads])
 
     def _rows_of(self, loads: list[Load]) -> DataFrame:
-        if not loads:
+        if not loads and self._declared is None:
             raise FileNotFoundError(f"no such rows have been written at {self.path}")
+        if not loads:
+            return no_rows(self.spark, self._declared)
         live = _live(loads)
         rows = self._scan(live)
         upserts = [load for load in live if load.kind == "upsert"]
