@@ -1,0 +1,76 @@
+"""Ecosystems: the connected components of the network.
+
+They are found by randomised contraction (Bögeholz, Brand and Todor, "In-database connected
+component analysis", 2020). The graph shrinks by a constant factor per step, whatever its shape,
+so even a long chain takes a logarithmic number of steps.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+from functools import reduce
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from forgeboard.operators.joins import join_spread
+from forgeboard.runtime.scratch import stash, stash_measured
+
+
+def ecosystems(links: DataFrame) -> DataFrame:
+    """Each repository's ecosystem, named for its least repository, with its repos and authors."""
+    links = stash(links)
+    # An author is represented by their first repository, to which all their others are tied.
+    homes = stash(links.groupBy("author_login").agg(F.min("repo_id").alias("home")))
+    ties = join_spread(links, homes, ["author_login"]).selectExpr("repo_id AS a", "home AS b")
+
+    members = (
+        links.selectExpr("repo_id", "0 AS residents")
+        .union(homes.selectExpr("home", "1"))
+        .groupBy("repo_id")
+        .agg(F.expr("sum(residents) AS residents"), F.expr("repo_id AS component"))
+    )
+    members = stash(follow_merges(members, "component", contract(ties)))
+    totals = members.groupBy("component").agg(
+        F.expr("min(repo_id) AS ecosystem_id"),
+        F.expr("count(*) AS ecosystem_repos"),
+        F.expr("sum(residents) AS ecosystem_authors"),
+    )
+    return join_spread(members, totals, ["component"]).drop("residents", "component")
+
+
+def contract(edges: DataFrame) -> list[DataFrame]:
+    """Merge the nodes of the edges ``(a, b)`` until none is left; one table of merges per step."""
+    steps = []
+    edges, size = stash_measured(_simple(edges))
+    while size:
+        # Every node joins whichever of itself and its neighbours comes first in a random order.
+        offers = edges.selectExpr("stack(4, a, a, a, b, b, a, b, b) AS (node, option)")
+        choice = F.expr(f"min(struct(xxhash64({len(steps)}, option), option)).option AS merged_into")
+        merges = stash(offers.groupBy("node").agg(choice))
+        edges, size = stash_measured(_simple(merged(merged(edges, "a", merges), "b", merges)))
+        steps.append(merges)
+    return steps
+
+
+def merged(rows: DataFrame, column: str, merges: DataFrame) -> DataFrame:
+    """Rename the nodes in ``column`` by ``merges``, a table of ``node`` and ``merged_into``."""
+    renames = merges.selectExpr(f"node AS {column}", "merged_into AS new_name")
+    renamed = join_spread(rows, renames, [column], "left")
+    return renamed.withColumn(column, F.expr(f"coalesce(new_name, {column})")).drop("new_name")
+
+
+def follow_merges(rows: DataFrame, column: str, steps: Sequence[DataFrame]) -> DataFrame:
+    """``merged`` for several steps. They are chained from the last, smallest one backwards.
+
+    A node that one step leaves out must be left out of all later ones.
+    """
+
+    def chain(later: DataFrame, earlier: DataFrame) -> DataFrame:
+        return merged(earlier, "merged_into", later)
+
+    return merged(rows, column, reduce(chain, reversed(steps))) if steps else rows
+
+
+def _simple(edges: DataFrame) -> DataFrame:
+    return edges.where("a <> b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()

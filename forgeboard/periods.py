@@ -2,6 +2,7 @@
 
 from datetime import date
 
+RECENTLY_CREATED = date(2023, 7, 1)
 QUARTER_START = date(2024, 1, 1)
 LAST_MONTH_START = date(2024, 3, 1)
 QUARTER_END = date(2024, 3, 31)

@@ -45,7 +45,7 @@ def trailing_activity(commits: DataFrame, days: int = RECENT_DAYS) -> DataFrame:
     count, and takes it away when the value is next seen or leaves the period, whichever is sooner.
     """
     sightings = (
-        _applied(commits)
+        applied_commits(commits)
         .selectExpr(
             "repo_id",
             "activity_date",
@@ -117,7 +117,7 @@ def activity_spikes(
     baseline days and squared, so a day right on the threshold never passes through rounding.
     """
     daily = (
-        _applied(commits)
+        applied_commits(commits)
         .groupBy("repo_id", "activity_date")
         .agg(F.count_distinct("commit_sha").alias("commits"))
     )
@@ -147,7 +147,7 @@ def activity_spikes(
     )
 
 
-def _applied(commits: DataFrame) -> DataFrame:
+def applied_commits(commits: DataFrame) -> DataFrame:
     """Silver commits that have a repository and a day on which they were applied."""
     return commits.where("repo_id IS NOT NULL AND committer_date IS NOT NULL").selectExpr(
         "repo_id", "date(committer_date) AS activity_date", "commit_sha", "committer_login"

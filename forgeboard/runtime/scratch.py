@@ -7,8 +7,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from forgeboard.runtime.files import Files
 
@@ -53,11 +52,10 @@ def stash(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
-def stash_counted(rows: DataFrame, condition: str = "true") -> tuple[DataFrame, int]:
-    """``stash``, with the number of rows that meet ``condition`` taken from the same pass."""
-    written = Observation()
-    stashed = stash(rows.observe(written, F.expr(f"count_if({condition}) AS matches")))
-    return stashed, written.get["matches"]
+def stash_measured(rows: DataFrame, measure: str = "count(*)") -> tuple[DataFrame, float]:
+    """``stash``, and the value of a numeric SQL aggregate over the rows; 0 if there are none."""
+    stashed = stash(rows)
+    return stashed, stashed.selectExpr(measure).first()[0] or 0
 
 
 @contextmanager
