@@ -30,11 +30,11 @@ def backfill_commits(table: Table, raw_commits: DataFrame) -> DataFrame:
     The rows are appended, so no stored file is rewritten, and a month that gains nothing gets no
     new file either.
     """
-    before, earlier_loads = table.read(), len(table.loads())
+    before, version = table.read(), table.version()
     lacking = lacking_keys_of(raw_commits, before.selectExpr("commit_sha AS sha"), ["sha"])
     table.append(with_month(stg_commits(newest_rows(lacking, COMMITS))).select(*before.columns))
 
-    stages = {"before": before, "added": table.read_since(earlier_loads), "after": table.read()}
+    stages = {"before": before, "added": table.read_since(version), "after": table.read()}
     month = F.col("month") if "month" in before.columns else month_start("author_date")
     rows = union_all(
         stage.select(month.alias("month"), F.lit(name).alias("stage"))

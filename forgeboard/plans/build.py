@@ -49,12 +49,13 @@ def update_silver(warehouse: Warehouse, source: Source, *, full_refresh: bool =
     """
     model = SILVER_TABLES[source]
     bronze, table = warehouse.bronze(source), warehouse.tables[model.name]
-    newest = len(bronze.loads())
-    label = f"{_TAKEN}{newest}"
+    # Bronze that is kept outside the warehouse has no versions, and is offered whole every time.
+    offered = bronze.version()
+    label = f"{_TAKEN}{offered}" if offered else None
     labels = [load.label for load in table.loads() if load.label.startswith(_TAKEN)]
     if full_refresh:
         table.replace(model.clean(warehouse.read_bronze(source)), label)
-    elif not labels:
+    elif not offered or not labels:
         model.advance(table, model.clean(warehouse.read_bronze(source)), model.time, label)
     elif labels[-1] != label:
         unseen = bronze.read_since(int(labels[-1].removeprefix(_TAKEN)))
@@ -65,7 +66,7 @@ def build_gold(warehouse: Warehouse) -> None:
     """Rebuild the five gold tables whole, unless they were built from the same inputs and date."""
     spark, as_of, read = warehouse.spark, warehouse.as_of, warehouse.read
     inputs = ("raw_repositories", "raw_pull_requests", "stg_commits", "stg_issues")
-    label = "_".join([as_of.isoformat(), *(str(len(warehouse.tables[n].loads())) for n in inputs)])
+    label = "_".join([str(as_of), *(str(warehouse.tables[name].version()) for name in inputs)])
 
     def rebuild(name: str, model: Callable[..., DataFrame], *sources: str) -> None:
         if [load.label for load in warehouse.tables[name].loads()[-1:]] != [label]:

@@ -88,8 +88,7 @@ def ingest(
         stored = warehouse.read_bronze(source)
         return LoadOutcome(source.name, "SKIP", 0, stored.limit(0), stored)
 
-    earlier_loads = len(table.loads())
-    if not earlier_loads:
+    if not table.exists():
         mode, load = "CREATE", load_replace
     elif full_refresh:
         mode, load = "FULL", load_replace
@@ -98,7 +97,7 @@ def ingest(
     with cached(csv.parse_records(files, source, headers.extra_columns)) as records:
         warehouse.rejected(source).replace(csv.rejected_records(records, source))
         load(table, csv.valid_records(records))
-    loaded = table.read_since(earlier_loads)
+    loaded = table.read_since(table.version() - 1)
     return LoadOutcome(source.name, mode, headers.file_count, loaded, table.read())
 
 

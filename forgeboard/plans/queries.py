@@ -192,20 +192,13 @@ def exports_to_leaderboard(
 
 def refresh_fact_incrementally(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact table over newest rows, kept current by recomputing only the affected days."""
-    exports = read_exports(spark, data_dir)
-    refresh = FactRefresh(spark, new_folder(spark, "fact"))
-    for label, export in each_export(exports.commits, exports.pull_requests, exports.issues):
-        refresh.apply(exports.where(export), label)
-    return refresh.table.read()
+    return FactRefresh(spark, new_folder(spark, "fact")).catch_up(read_exports(spark, data_dir))
 
 
 def refresh_contributors_incrementally(spark: SparkSession, data_dir: str) -> DataFrame:
     """The contributor dimension, kept current export by export without rereading old activity."""
-    exports = read_exports(spark, data_dir)
     refresh = ContributorRefresh(spark, new_folder(spark, "contributors"))
-    for label, export in each_export(exports.commits, exports.pull_requests):
-        refresh.apply(exports.where(export), label)
-    return refresh.table.read()
+    return refresh.catch_up(read_exports(spark, data_dir))
 
 
 def _new_warehouse(spark: SparkSession, as_of: date | None = None) -> Warehouse:

@@ -17,7 +17,7 @@ from forgeboard.operators.joins import having_keys_of
 from forgeboard.runtime.scratch import stash
 from forgeboard.runtime.session import run_together
 from forgeboard.schemas import ACTIVITY_SOURCES, Source
-from forgeboard.sources.exports import Exports
+from forgeboard.sources.exports import Exports, each_export
 from forgeboard.storage.loading import load_append_new, load_newest
 from forgeboard.storage.table import Table
 
@@ -32,6 +32,12 @@ class FactRefresh:
             for source in ACTIVITY_SOURCES
         }
 
+    def catch_up(self, exports: Exports) -> DataFrame:
+        """Apply the exports that are new, oldest first, and return the table."""
+        for label, export in each_export(exports.commits, exports.pull_requests, exports.issues):
+            self.apply(exports.where(export), label)
+        return self.table.read()
+
     def apply(self, export: Exports, label: str) -> None:
         """Recompute the repository days on which the export's rows count, or their forerunners did."""
         if self.table.has(label):
@@ -63,6 +69,12 @@ class ContributorRefresh:
         self.table = Table(spark, f"{folder}/dim_contributor", ["contributor_id"])
         self._met = Table(spark, f"{folder}/repositories_met", ["contributor_id", "repo_id"])
 
+    def catch_up(self, exports: Exports) -> DataFrame:
+        """Apply the exports that are new, oldest first, and return the table."""
+        for label, export in each_export(exports.commits, exports.pull_requests):
+            self.apply(exports.where(export), label)
+        return self.table.read()
+
     def apply(self, export: Exports, label: str) -> None:
         """Fold one export into the stored rows of the contributors that it mentions."""
         if self.table.has(label):

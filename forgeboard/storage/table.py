@@ -78,6 +78,19 @@ class Table:
     def exists(self) -> bool:
         return bool(self.loads())
 
+    def version(self) -> int:
+        """The number of the latest load, or 0 before the first."""
+        return max((load.number for load in self.loads()), default=0)
+
+    def superseded(self) -> list[str]:
+        """The folders that ``read`` no longer uses.
+
+        Nothing is deleted here. Their Parquet files may be expired once earlier readers are done;
+        their ``_SUCCESS`` files must stay, as the record of which inputs were loaded.
+        """
+        loads = self.loads()
+        return [load.folder for load in loads[: len(loads) - len(_live(loads))]]
+
     def has(self, label: str | None) -> bool:
         """Whether the input with this label has been loaded."""
         return any(load.label == label for load in self.loads())
@@ -86,9 +99,9 @@ class Table:
         """The current rows. Later writes don't change the returned frame."""
         return self._rows_of(self.loads())
 
-    def read_since(self, number: int) -> DataFrame:
-        """The current rows that were written after the load with this number."""
-        return self._rows_of(self.loads()[number:])
+    def read_since(self, version: int) -> DataFrame:
+        """The current rows that were written after that version."""
+        return self._rows_of([load for load in self.loads() if load.number > version])
 
     def read_load(self, label: str) -> DataFrame:
         """The rows that the labelled load put into the table."""
@@ -137,7 +150,7 @@ class Table:
     def _write(self, rows: DataFrame, kind: str, label: str | None, loads: list[Load]) -> None:
         if label is not None and not re.fullmatch(r"[A-Za-z0-9_-]+", label):
             raise ValueError(f"a label is made of letters, digits, '-' and '_', not {label!r}")
-        number = len(loads) + 1
+        number = loads[-1].number + 1 if loads else 1
         name = f"{number:08d}.{kind}.{label or ''}.{uuid4().hex[:8]}"
         if self._partition_by:
             rows = rows.hint("rebalance", *self._partition_by)

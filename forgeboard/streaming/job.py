@@ -5,13 +5,22 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
+from inspect import signature
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+from forgeboard.schemas import SOURCES, Source
+from forgeboard.sources.exports import watch_raw
+
+# State that is never evicted outgrows the heap, so it is kept on disk and checkpointed by changes.
+_STATE_DEFAULTS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 @dataclass(frozen=True)
@@ -37,7 +46,7 @@ class StreamJob:
             writer = writer.trigger(**trigger)
         if not self.stateful:
             return writer.start()
-        with _state_on_disk(self.rows.sparkSession):
+        with _state_defaults(self.rows.sparkSession):
             return writer.outputMode("update").start()
 
     def catch_up(self) -> None:
@@ -45,6 +54,19 @@ class StreamJob:
         self.start(availableNow=True).awaitTermination()
 
 
+def sources_of(define: Callable[..., StreamJob]) -> list[Source]:
+    """The raw tables that a job reads: its function has a parameter named for each."""
+    return [source for source in SOURCES if source.name in signature(define).parameters]
+
+
+def watching(
+    spark: SparkSession, data_dir: str, define: Callable[..., StreamJob], folder: str
+) -> StreamJob:
+    """Define a job on the files that are added to the raw tables in ``data_dir``."""
+    streams = {source.name: watch_raw(spark, data_dir, source) for source in sources_of(define)}
+    return define(**streams, folder=folder)
+
+
 def first_sightings(stream: DataFrame) -> DataFrame:
     """Each distinct row of a stream once, however much later it comes again.
 
@@ -61,13 +83,13 @@ def first_sightings(stream: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """State that is never evicted outgrows the heap, so default to RocksDB for a starting query."""
-    if spark.conf.get(_STATE_STORE, None) is not None:
-        yield
-        return
-    spark.conf.set(_STATE_STORE, _ROCKSDB)
+def _state_defaults(spark: SparkSession) -> Iterator[None]:
+    """Fill in the settings that the session leaves open, for as long as a query takes to start."""
+    unset = [name for name in _STATE_DEFAULTS if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, _STATE_DEFAULTS[name])
     try:
         yield
     finally:
-        spark.conf.unset(_STATE_STORE)
+        for name in unset:
+            spark.conf.unset(name)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from functools import partial
 from itertools import groupby
 from posixpath import basename
@@ -13,17 +13,14 @@ from forgeboard.runtime.files import Files
 from forgeboard.runtime.scratch import new_folder
 from forgeboard.runtime.session import run_together
 from forgeboard.schemas import Source
-from forgeboard.sources.exports import read_raw, watch_raw
-from forgeboard.streaming.job import StreamJob
+from forgeboard.sources.exports import read_raw
+from forgeboard.streaming.job import StreamJob, sources_of, watching
 
 
-def replay(
-    spark: SparkSession, data_dir: str, sources: Sequence[Source], define: Callable[..., StreamJob]
-) -> DataFrame:
+def replay(spark: SparkSession, data_dir: str, define: Callable[..., StreamJob]) -> DataFrame:
     """Deliver the raw tables to a watched folder export by export, and return the job's result.
 
-    ``define`` takes one stream per source and a folder for its tables. The job is defined and
-    started anew for every delivery, so it knows of earlier ones only what it stored.
+    The job is stopped after every delivery and resumes from its checkpoint for the next.
     """
     folder = new_folder(spark, "replay")
     files = Files(spark, folder)
@@ -34,13 +31,11 @@ def replay(
         writer = read_raw(spark, data_dir, source).write.partitionBy("export_date")
         writer.parquet(f"{waiting}/{source.name}.parquet")
 
-    def new_job() -> StreamJob:
-        return define(*[watch_raw(spark, watched, source) for source in sources], f"{folder}/job")
-
-    run_together(spark, [partial(split, source) for source in sources])
+    run_together(spark, [partial(split, source) for source in sources_of(define)])
+    job = watching(spark, watched, define, f"{folder}/job")
     parts = sorted(files.glob(f"{waiting}/*/export_date=*"), key=basename)
     for _, delivery in groupby(parts, key=basename):
         for part in delivery:
             files.move(part, watched + part.removeprefix(waiting))
-        new_job().catch_up()
-    return new_job().result()
+        job.catch_up()
+    return job.result()
