@@ -15,23 +15,24 @@ from forgeboard.plans.backfill import backfill_commits
 from forgeboard.plans.build import build, build_gold, snapshot
 from forgeboard.plans.loader import DEFAULT_RULES, LoadRule, Strategy, load_bronze
 from forgeboard.plans.refresh import ContributorRefresh, FactRefresh
+from forgeboard.plans.release import release
 from forgeboard.plans.warehouse import LAYERS, Warehouse
 from forgeboard.runtime.session import create_session, run_together
 from forgeboard.schemas import COMMITS, SOURCES
 from forgeboard.sources.exports import read_exports
-from forgeboard.streaming import changes, counts, ingest, sessions
+from forgeboard.streaming import board, changes, counts, ingest, monitor, sessions
 from forgeboard.streaming.job import StreamJob, watching
 
 REFRESHES = {"fact": FactRefresh, "contributors": ContributorRefresh}
 STREAMS = {
     "new-commits": ingest.new_commits,
-    "quality-monitor": ingest.quality_monitor,
+    "quality-monitor": monitor.quality_monitor,
     "issue-transitions": changes.issue_transitions,
     "repository-history": changes.repository_history,
     "pull-request-comments": changes.pull_request_comments,
     "daily-activity": counts.daily_activity,
     "sliding-commits": counts.sliding_commits,
-    "leaderboard": counts.leaderboard,
+    "leaderboard": board.leaderboard,
     "commit-sessions": sessions.commit_sessions,
 }
 
@@ -80,6 +81,11 @@ def _run(spark: SparkSession, args: Namespace) -> int:
     return _verdict(warehouse, passed)
 
 
+def _release(spark: SparkSession, args: Namespace) -> None:
+    """Point the catalog at the current tables, which then have names like gold.dim_repository."""
+    print(*release(_warehouse(spark, args), args.prefix), sep="\n")
+
+
 def _catch_up(spark: SparkSession, args: Namespace) -> None:
     """Take the new exports in a folder of raw tables through bronze, silver and gold."""
     run = recurring.run_newest_state if args.newest_state else recurring.run_incremental
@@ -98,7 +104,7 @@ def _compact(spark: SparkSession, args: Namespace) -> None:
     """Rewrite every table as one load, and list the folders whose data may then be expired."""
     for table in _warehouse(spark, args).tables.values():
         table.compact()
-        for folder in table.superseded():
+        for folder in table.unused_folders():
             print(folder)
 
 
@@ -132,17 +138,17 @@ def _query(spark: SparkSession, args: Namespace) -> None:
 
 
 def _warehouse(spark: SparkSession, args: Namespace) -> Warehouse:
-    bronze = read_exports(spark, args.bronze) if args.bronze else None
     keys = {table: tuple(columns.split(",")) for table, columns in args.key}
-    return Warehouse(spark, args.warehouse, args.run_date, bronze=bronze, keys=keys)
+    return Warehouse(spark, args.warehouse, args.run_date, bronze_dir=args.bronze, keys=keys)
 
 
 def _rules(args: Namespace) -> list[LoadRule]:
     strategies, patterns = dict(args.strategy), dict(args.pattern)
-    return [
-        LoadRule(source, strategies.get(source.name, strategy), patterns.get(source.name))
-        for source, strategy, _ in DEFAULT_RULES
-    ]
+    rules = []
+    for rule in DEFAULT_RULES:
+        name = rule.source.name
+        rules.append(LoadRule(rule.source, strategies.get(name, rule.strategy), patterns.get(name)))
+    return rules
 
 
 def _verdict(warehouse: Warehouse, passed: bool) -> int:
@@ -205,37 +211,40 @@ _ARGUMENTS = {
     "name": {"type": _named_query, "help": "a name that the command 'queries' lists"},
     "statement": {"help": "a Spark SQL statement"},
     "--run-date": {"type": date.fromisoformat, "help": "the day to report on; today by default"},
-    "--full-refresh": {"action": "store_true", "help": "rebuild instead of adding to what is stored"},
+    "--full-refresh": {"action": "store_true", "help": "rebuild, and don't add to what is stored"},
     "--newest-state": {"action": "store_true", "help": "keep each key's newest row, not its first"},
     "--bronze": {"metavar": "DATA", "help": "use this folder of raw tables as bronze"},
-    "--strategy": _repeatable(_strategy, "TABLE=NAME", "replace, append_new or upsert"),
+    "--strategy": _repeatable(_strategy, "TABLE=NAME", "replace, append_new, upsert or newest"),
     "--pattern": _repeatable(_per_table, "TABLE=GLOB", "which files belong to a table"),
-    "--key": _repeatable(_per_table, "TABLE=A,B", "the columns that identify a table's rows"),
+    "--key": _repeatable(_per_table, "TABLE=A,B", "another key; give it to every command alike"),
+    "--prefix": {"default": "", "help": "what to put before each database's name, such as dev_"},
     "--every": {"metavar": "INTERVAL", "help": "keep running, and look this often: '10 minutes'"},
-    "--output": {"metavar": "FOLDER", "help": "write Parquet to this new folder instead of printing"},
+    "--output": {"metavar": "FOLDER", "help": "write Parquet to this new folder and print nothing"},
 }
 
-_LOAD_ARGUMENTS = ("landing", "warehouse", "--full-refresh", "--strategy", "--pattern", "--key")
+_WAREHOUSE = ("warehouse", "--run-date", "--key")
+_LOADING = ("--full-refresh", "--strategy", "--pattern")
 _COMMANDS = {
-    "run": (_run, *_LOAD_ARGUMENTS, "--run-date"),
-    "load": (_load, *_LOAD_ARGUMENTS),
-    "build": (_build, "warehouse", "--full-refresh", "--run-date", "--bronze", "--key"),
-    "snapshot": (_snapshot, "warehouse", "--bronze"),
-    "test": (_test, "warehouse", "--bronze"),
-    "catch-up": (_catch_up, "data", "warehouse", "--newest-state", "--run-date"),
-    "backfill": (_backfill, "warehouse", "--run-date", "--bronze"),
-    "compact": (_compact, "warehouse", "--key"),
+    "run": (_run, "landing", *_WAREHOUSE, *_LOADING),
+    "load": (_load, "landing", *_WAREHOUSE, *_LOADING),
+    "build": (_build, *_WAREHOUSE, "--bronze", "--full-refresh"),
+    "snapshot": (_snapshot, *_WAREHOUSE, "--bronze"),
+    "test": (_test, *_WAREHOUSE, "--bronze"),
+    "release": (_release, *_WAREHOUSE, "--bronze", "--prefix"),
+    "catch-up": (_catch_up, "data", *_WAREHOUSE, "--newest-state"),
+    "backfill": (_backfill, *_WAREHOUSE, "--bronze"),
+    "compact": (_compact, *_WAREHOUSE),
     "refresh": (_refresh, "table", "data", "folder"),
-    "watch": (_watch, "landing", "warehouse", "--every"),
+    "watch": (_watch, "landing", *_WAREHOUSE, "--every"),
     "stream": (_stream, "job", "data", "folder", "--every", "--output"),
-    "sql": (_sql, "warehouse", "statement", "--run-date", "--bronze", "--output"),
+    "sql": (_sql, *_WAREHOUSE, "statement", "--bronze", "--output"),
     "query": (_query, "name", "data", "--output"),
 }
 
 
 def _parser() -> ArgumentParser:
     parser = ArgumentParser(prog="forgeboard", description=__doc__)
-    parser.set_defaults(run_date=None, bronze=None, key=[])
+    parser.set_defaults(bronze=None)
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
     for name, (run, *arguments) in _COMMANDS.items():
         command = commands.add_parser(name, help=run.__doc__, description=run.__doc__)

@@ -11,7 +11,12 @@ from pyspark.sql import functions as F
 
 def hours_between(start: str, end: str) -> Column:
     """Clock-hour boundaries crossed, signed: from 10:59 to 11:01 is 1."""
-    return F.expr(f"datediff({end}, {start}) * 24L + hour({end}) - hour({start})")
+    return F.expr(hours_between_sql(start, end))
+
+
+def hours_between_sql(start: str, end: str) -> str:
+    """``hours_between`` as text, for the definition of a view."""
+    return f"datediff({end}, {start}) * 24L + hour({end}) - hour({start})"
 
 
 def weekday(time: str) -> Column:

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+_BOOLEAN = r"(?i)^(true|false)\z"
 _INTEGER = r"^-?\d+(\.0)?\z"
 _HOUR_MINUTE = r"([01]\d|2[0-3]):[0-5]\d"
 _TIME = rf"^(?!0000)\d{{4}}-\d\d-\d\d[T ]{_HOUR_MINUTE}:[0-5]\d(Z|[+-]{_HOUR_MINUTE})?\z"
@@ -25,7 +26,7 @@ def parse(text: str, sql_type: str) -> Column:
         whole = f"try_cast(substring_index({text}, '.', 1) AS {sql_type})"
         return F.expr(f"CASE WHEN {text} RLIKE r'{_INTEGER}' THEN {whole} END")
     if sql_type == "boolean":
-        return F.expr(f"CASE lower({text}) WHEN 'true' THEN true WHEN 'false' THEN false END")
+        return F.expr(f"CASE WHEN {text} RLIKE r'{_BOOLEAN}' THEN boolean({text}) END")
     if sql_type == "timestamp_ntz":
         local = f"try_cast(left({text}, 19) AS timestamp_ntz)"
         offset = f"CAST(substr({text}, 20) AS INTERVAL HOUR TO MINUTE)"

@@ -6,13 +6,13 @@ counts, because the number of words and owners grows with the data and no single
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forgeboard.operators.joins import join_spread
 from forgeboard.runtime.scratch import stash_measured
 
-# The share of a description's words taken to be typical of its language, not of repositories at large.
+# The share of a description's words taken to be typical of its language; the rest are common talk.
 _TYPICAL = 0.7
 
 
@@ -31,8 +31,9 @@ def infer_language(training: DataFrame, wanted: DataFrame) -> DataFrame:
     # Each language's words are blended with those of all. Relative to that background a word that a
     # language never uses weighs the same against every language, so only matches need be summed.
     odds = _TYPICAL / (1 - _TYPICAL) * all_words
+    weight = f"log1p({odds}D * count / language_words / word_uses) AS weight"
     evidence = join_spread(counts.join(usage, "word"), languages, ["language"]).selectExpr(
-        "word", "language", "repos", f"log1p({odds}D * count / language_words / word_uses) AS weight"
+        "word", "language", "repos", weight
     )
     guesses = (
         join_spread(_words(wanted, "repo_id"), evidence, ["word"])
@@ -47,7 +48,7 @@ def infer_language(training: DataFrame, wanted: DataFrame) -> DataFrame:
     )
 
 
-def _word_list():
+def _word_list() -> Column:
     words = r"regexp_extract_all(lower(coalesce(description, '')), r'[\p{L}\p{N}]+', 0)"
     return F.expr(f"array_union({words}, array_compact(array('@' || owner_login)))")
 

@@ -36,7 +36,8 @@ def merge_probability(pull_requests: DataFrame, commits: DataFrame, cutoff: date
     examples, merge_rate = stash_measured(with_newcomer_flag(examples, commits), "avg(label)")
     examples = with_group_effect(examples, "repo_id", "repo_effect", merge_rate, caution=10)
     examples = with_group_effect(examples, "author_login", "author_effect", merge_rate, caution=10)
-    features = ["repo_effect", "author_effect", "is_newcomer", "is_draft", f"author_login = '{UNKNOWN}'"]
+    anonymous = f"author_login = '{UNKNOWN}'"
+    features = ["repo_effect", "author_effect", "is_newcomer", "is_draft", anonymous]
     return classify(examples, features).selectExpr(
         "repo_id", "pr_number", "is_merged", "estimate AS merge_probability"
     )

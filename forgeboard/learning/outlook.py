@@ -15,10 +15,10 @@ _MONTHS = 12
 
 
 def dormancy_probability(commits: DataFrame, cutoff: date) -> DataFrame:
-    """For repositories active in the three months before ``cutoff``, the chance of none in the next.
+    """For repositories active in the quarter before ``cutoff``, the chance of an idle next one.
 
-    Every earlier three months in which a repository was active are an example, labelled by whether
-    it went on. ``went_dormant`` is what really happened. ``cutoff`` is the first day of a month.
+    Every earlier quarter in which a repository was active is an example, labelled by whether it
+    went on. ``went_dormant`` is what really happened. ``cutoff`` is the first day of a month.
     """
     # Quarter 0 starts at the cut-off, and the numbers rise into the past.
     quarters = (
@@ -59,13 +59,15 @@ def commit_forecast(commits: DataFrame, month: date) -> DataFrame:
     One linear model of ln(1 + commits) on the months before is fitted to all repositories, with
     each of their last twelve months as an example.
     """
+    # Anything older than the examples look back only tells that the repository existed by then.
+    reach = 2 * _MONTHS
     monthly = (
         _with_months_back(commits, month)
         .where("months_back >= 0")
-        .groupBy("repo_id", F.expr(f"least(months_back, {2 * _MONTHS + 1}) AS months_back"))
-        .agg(F.expr(f"count(DISTINCT if(months_back > {2 * _MONTHS}, NULL, commit_sha)) AS commits"))
+        .groupBy("repo_id", F.expr(f"least(months_back, {reach + 1}) AS months_back"))
+        .agg(F.expr(f"count(DISTINCT if(months_back > {reach}, NULL, commit_sha)) AS commits"))
     )
-    series = ", ".join(f"sum(if(months_back = {back}, commits, 0))" for back in range(2 * _MONTHS + 1))
+    series = ", ".join(f"sum(if(months_back = {back}, commits, 0))" for back in range(reach + 1))
     examples = (
         monthly.groupBy("repo_id")
         .agg(F.expr(f"array({series}) AS series"), F.expr("max(months_back) AS oldest"))

@@ -34,7 +34,7 @@ def repository_sizes(exports: Exports) -> DataFrame:
 
 
 def peer_groups(sizes: DataFrame, groups: int = 6, seed: int = 0) -> DataFrame:
-    """Add ``cluster_id`` by k-means on the logarithms of the sizes, numbered from the smallest up."""
+    """Add ``cluster_id`` by k-means on the logarithms of the sizes, with the smallest first."""
     sizes, count = stash_measured(sizes)
     if not count:
         return sizes.selectExpr("*", "0 AS cluster_id")

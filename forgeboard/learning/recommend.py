@@ -70,6 +70,7 @@ def _chart_fillers(known: DataFrame, top: int) -> DataFrame:
     """
     degrees = known.groupBy("author_login").agg(F.expr("count(*) AS degree"))
     early = join_spread(known, degrees, ["author_login"], condition=f"chart_place < degree + {top}")
-    starts = early.select("author_login", "chart_place").union(degrees.selectExpr("author_login", "0L"))
+    tops = degrees.selectExpr("author_login", "0L AS chart_place")
+    starts = early.select(*tops.columns).union(tops)
     places = f"explode(sequence(chart_place + 1, chart_place + {top})) AS chart_place"
     return starts.selectExpr("author_login", places)

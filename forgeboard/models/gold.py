@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forgeboard.functions.calendar import date_key, hours_between, weekday
@@ -16,6 +16,19 @@ from forgeboard.schemas import REPOSITORIES, UNKNOWN
 
 FACT_KEY = ("repo_id", "activity_date")
 
+# What an event adds to its day. Each is null in the kinds of event that it doesn't apply to.
+EVENT_AMOUNTS = (
+    "commits",
+    "prs_opened",
+    "prs_merged",
+    "prs_timed",
+    "pr_hours",
+    "issues_opened",
+    "issues_closed",
+    "issues_timed",
+    "issue_hours",
+)
+
 
 def dim_repository(raw: DataFrame, as_of: date) -> DataFrame:
     """One row per repository whose newest exported state isn't archived.
@@ -95,22 +108,33 @@ def activity_events(
 
     A commit counts on the day it was applied. A merge and a closing time count on the day the
     pull request or issue was opened; only a closed issue counts on the day it was closed.
+
+    The amounts are additive, so events may be ``tallied`` beforehand, or ``taken_back``.
     """
 
-    def on_day_of(rows: DataFrame, time: str, *measures: str) -> DataFrame:
+    def on_day_of(rows: DataFrame, time: str, *amounts: str) -> DataFrame:
         dated = rows.where(f"{time} IS NOT NULL")
-        return dated.selectExpr("repo_id", f"date({time}) AS activity_date", *keep, *measures)
-
-    timed = pull_requests.withColumn("pr_hours", hours_between("created_at", "closed_at"))
-    issues = issues.withColumnRenamed("time_to_close_hours", "issue_hours")
-    return union_all(
-        [
-            on_day_of(commits, "committer_date", "true AS committed", "committer_login"),
-            on_day_of(timed, "created_at", "true AS pr_opened", "is_merged", "pr_hours"),
-            on_day_of(issues, "created_at", "true AS issue_opened", "issue_hours"),
-            on_day_of(issues, "closed_at", "true AS issue_closed"),
-        ]
+        return dated.selectExpr("repo_id", f"date({time}) AS activity_date", *keep, *amounts)
+
+    applied = on_day_of(commits, "committer_date", "committer_login", "1L AS commits")
+    proposed = on_day_of(
+        pull_requests.withColumn("hours", hours_between("created_at", "closed_at")),
+        "created_at",
+        "1L AS prs_opened",
+        "bigint(is_merged) AS prs_merged",
+        "bigint(hours IS NOT NULL) AS prs_timed",
+        "hours AS pr_hours",
     )
+    ends = "stack(2, created_at, true, time_to_close_hours, closed_at, false, NULL)"
+    reported = on_day_of(
+        issues.selectExpr("*", f"{ends} AS (happened_at, opens, hours)"),
+        "happened_at",
+        "bigint(opens) AS issues_opened",
+        "bigint(NOT opens) AS issues_closed",
+        "bigint(hours IS NOT NULL) AS issues_timed",
+        "hours AS issue_hours",
+    )
+    return union_all([applied, proposed, reported])
 
 
 def events_of_raw(
@@ -125,32 +149,53 @@ def events_of_raw(
     )
 
 
-def daily_activity(
-    events: DataFrame,
-    groups: Sequence[str] = (),
-    committers: str = "count(DISTINCT committer_login)",
-) -> DataFrame:
+def tallied(events: DataFrame, *also: Column) -> DataFrame:
+    """Events that count the same as these, but only one per repository, day and committer."""
+    totals = [F.expr(f"sum({name}) AS {name}") for name in EVENT_AMOUNTS]
+    return events.groupBy(*FACT_KEY, "committer_login").agg(*totals, *also)
+
+
+def taken_back(events: DataFrame) -> DataFrame:
+    """The events that cancel these."""
+    return events.withColumns({name: F.expr(f"-{name}") for name in EVENT_AMOUNTS})
+
+
+def daily_activity(events: DataFrame, groups: Sequence[str] = ()) -> DataFrame:
     """The fact rows of ``activity_events``, separately for each of ``groups``.
 
-    Events without a repository mark their day as active but aren't measured. ``committers`` lets
-    a stream, which can't count distinct values, count logins that it has deduplicated itself.
+    Only commits take the extra shuffle that tells committers apart, and with no other amounts.
+    """
+    committers = (
+        events.where("commits IS NOT NULL")
+        .groupBy(*groups, *FACT_KEY, "committer_login")
+        .agg(F.expr("sum(commits) AS commits"))
+        .where("commits > 0")
+    )
+    others = events.where("prs_opened IS NOT NULL OR issues_opened IS NOT NULL")
+    return sum_by_day(union_all([committers, others.drop("committer_login", "commits")]), groups)
+
+
+def sum_by_day(events: DataFrame, groups: Sequence[str] = ()) -> DataFrame:
+    """The fact rows of events that name each committer at most once per repository and day.
+
+    Events without a repository mark their day as active but aren't measured.
     """
 
     def counted(aggregate: str) -> str:
-        return f"if(repo_id IS NULL, 0, {aggregate})"
+        return f"if(repo_id IS NULL, 0, coalesce({aggregate}, 0))"
 
-    def mean(hours: str) -> str:
-        return f"if(repo_id IS NULL, NULL, avg({hours}))"
+    def mean(hours: str, timed: str) -> str:
+        return f"if(repo_id IS NULL, NULL, try_divide(sum({hours}), sum({timed})))"
 
     measures = {
-        "commits_count": counted("count(committed)"),
-        "unique_committers": counted(committers),
-        "prs_opened": counted("count(pr_opened)"),
-        "prs_merged": counted("count_if(is_merged)"),
-        "avg_pr_close_hours": mean("pr_hours"),
-        "issues_opened": counted("count(issue_opened)"),
-        "issues_closed": counted("count(issue_closed)"),
-        "avg_issue_close_hours": mean("issue_hours"),
+        "commits_count": counted("sum(commits)"),
+        "unique_committers": counted("count(committer_login)"),
+        "prs_opened": counted("sum(prs_opened)"),
+        "prs_merged": counted("sum(prs_merged)"),
+        "avg_pr_close_hours": mean("pr_hours", "prs_timed"),
+        "issues_opened": counted("sum(issues_opened)"),
+        "issues_closed": counted("sum(issues_closed)"),
+        "avg_issue_close_hours": mean("issue_hours", "issues_timed"),
     }
     return events.groupBy(*groups, *FACT_KEY).agg(
         date_key("activity_date").alias("date_id"),
@@ -161,5 +206,5 @@ def daily_activity(
 def fact_repo_activity(
     commits: DataFrame, pull_requests: DataFrame, issues: DataFrame
 ) -> DataFrame:
-    """Commits, committers, pull requests, issues and closing times per repository and active day."""
+    """Commits, committers, pull requests, issues and closing times per repository and day."""
     return daily_activity(activity_events(commits, pull_requests, issues))

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 
 from forgeboard.models import gold, scoring, silver
 from forgeboard.runtime.scratch import stash
-from forgeboard.schemas import SOURCES
+from forgeboard.schemas import SOURCES_BY_NAME
 from forgeboard.sources.exports import Exports
 
 
@@ -19,16 +19,19 @@ class Models:
     def __init__(self, bronze: Exports, as_of: date):
         self.bronze = bronze
         self.as_of = as_of
+        self._stored: set[str] = set()
 
     def read(self, name: str) -> DataFrame:
         """A raw table or a model, by name."""
-        raw = {source.name: rows for source, rows in zip(SOURCES, self.bronze)}
-        return raw[name] if name in raw else getattr(self, name)
+        if name in SOURCES_BY_NAME:
+            return self.bronze.of(SOURCES_BY_NAME[name])
+        return getattr(self, name)
 
-    def materialize(self, *names: str) -> None:
+    def store(self, *names: str) -> None:
         """Compute these models now, in this order, for everything that reads them later."""
         for name in names:
             setattr(self, name, stash(self.read(name)))
+            self._stored.add(name)
 
     @cached_property
     def stg_repositories(self) -> DataFrame:
@@ -69,6 +72,8 @@ class Models:
 
     @cached_property
     def recent_activity(self) -> DataFrame:
+        if "fact_repo_activity" in self._stored:
+            return scoring.recent_activity(self.fact_repo_activity, self.as_of)
         return scoring.recent_activity_of_events(self.events, self.as_of)
 
     @cached_property

@@ -51,9 +51,8 @@ def dim_date(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fact_repo_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Commits, committers, pull requests, issues and closing times per repository and day."""
-    return gold.fact_repo_activity(
-        stg_commits(spark, data_dir), stg_pull_requests(spark, data_dir), stg_issues(spark, data_dir)
-    )
+    cleaned = [model(spark, data_dir) for model in (stg_commits, stg_pull_requests, stg_issues)]
+    return gold.fact_repo_activity(*cleaned)
 
 
 def recent_activity(spark: SparkSession, data_dir: str, as_of: date = QUARTER_END) -> DataFrame:

@@ -15,7 +15,12 @@ from forgeboard.runtime.scratch import checkpoint
 
 RECENT_DAYS = 30
 CRITERIA = ("commits", "prs", "contributors", "reaction_time")
-SCORED_METRICS = ("commits_30d", "prs_merged_30d", "unique_committers_30d", "avg_pr_close_hours_30d")
+SCORED_METRICS = (
+    "commits_30d",
+    "prs_merged_30d",
+    "unique_committers_30d",
+    "avg_pr_close_hours_30d",
+)
 
 # Ranks come from a broadcast histogram of points, which this keeps to a few megabytes.
 _MAX_POINTS = 100_000
@@ -90,33 +95,37 @@ def recent_activity(
     )
 
 
-def recent_activity_of_events(events: DataFrame, as_of: date, days: int = RECENT_DAYS) -> DataFrame:
-    """``recent_activity`` where no fact table is stored, without building the whole of one.
+def fold_old_days(events: DataFrame, as_of: date, days: int = RECENT_DAYS) -> DataFrame:
+    """Move the events before the recent period to its eve, and forget their committers.
 
-    Older days only feed sums, so they are folded into one and lose their committers. Years of
-    history then shrink to a row per repository before anything is shuffled.
+    Those events only feed lifetime sums, so this changes no ``recent_activity`` from ``as_of`` on,
+    but lets years of history shrink to a row per repository before anything is shuffled.
     """
-    last_old_day = f"DATE '{(as_of - timedelta(days + 1)).isoformat()}'"
-    folded = events.withColumns(
+    eve = f"DATE '{(as_of - timedelta(days + 1)).isoformat()}'"
+    return events.withColumns(
         {
-            "activity_date": F.expr(f"greatest(activity_date, {last_old_day})"),
-            "committer_login": F.expr(f"if(activity_date > {last_old_day}, committer_login, NULL)"),
+            "activity_date": F.expr(f"greatest(activity_date, {eve})"),
+            "committer_login": F.expr(f"if(activity_date > {eve}, committer_login, NULL)"),
         }
     )
-    return recent_activity(daily_activity(folded), as_of, days)
+
+
+def recent_activity_of_events(events: DataFrame, as_of: date, days: int = RECENT_DAYS) -> DataFrame:
+    """``recent_activity`` where no fact table is stored, without building the whole of one."""
+    return recent_activity(daily_activity(fold_old_days(events, as_of, days)), as_of, days)
 
 
 def repo_metrics(repositories: DataFrame, recent: DataFrame) -> DataFrame:
     """Listed repositories that were ever active, with their merge and resolution ratios."""
 
-    def ratio(part: str, whole: str) -> str:
-        return f"coalesce(try_divide({part}, {whole}), 0D)"
+    def ratio(part: str, whole: str) -> Column:
+        return F.expr(f"coalesce(try_divide({part}, {whole}), 0D)")
 
-    return repositories.join(recent, "repo_id").selectExpr(
-        "*",
-        f"{ratio('total_merged_lifetime', 'total_prs_lifetime_lifetime')} AS pr_merge_ratio",
-        f"{ratio('total_issues_closed_lifetime', 'total_issues_lifetime')} AS issue_resolution_ratio",
-    )
+    ratios = {
+        "pr_merge_ratio": ratio("total_merged_lifetime", "total_prs_lifetime_lifetime"),
+        "issue_resolution_ratio": ratio("total_issues_closed_lifetime", "total_issues_lifetime"),
+    }
+    return repositories.join(recent, "repo_id").withColumns(ratios)
 
 
 def standings(

@@ -7,19 +7,33 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import date
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from forgeboard.functions.calendar import hours_between, weekday
-from forgeboard.schemas import UNKNOWN
+from forgeboard.functions.calendar import hours_between, hours_between_sql, weekday
+from forgeboard.schemas import PULL_REQUESTS, REPOSITORIES, UNKNOWN, Source
 
 MESSAGE_LENGTH = 200
 
 
-def stg_repositories(raw: DataFrame, as_of: date) -> DataFrame:
-    """Repositories known not to be archived, with defaults filled in and their age on ``as_of``."""
-    return raw.where("NOT archived").selectExpr(
+class View(NamedTuple):
+    """A model that is computed on read. It is kept as SQL text, so that a catalog can hold it."""
+
+    source: Source
+    condition: str
+    columns: list[str]
+
+    def of(self, raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+        return raw.where(self.condition).selectExpr(*self.columns, *keep)
+
+    def statement(self, raw_table: str) -> str:
+        return f"SELECT {', '.join(self.columns)} FROM {raw_table} WHERE {self.condition}"
+
+
+def repositories_view(as_of: date) -> View:
+    columns = [
         "full_name AS repo_id",
         "owner_login",
         "license_name",
@@ -36,7 +50,35 @@ def stg_repositories(raw: DataFrame, as_of: date) -> DataFrame:
         "coalesce(description, 'No description') AS description",
         f"coalesce(language, '{UNKNOWN}') AS language",
         f"bigint(datediff(DATE '{as_of.isoformat()}', created_at)) AS repo_age_days",
-    )
+    ]
+    return View(REPOSITORIES, "NOT archived", columns)
+
+
+def pull_requests_view() -> View:
+    hours = hours_between_sql("created_at", "coalesce(merged_at, closed_at)")
+    columns = [
+        "repo_full_name AS repo_id",
+        f"coalesce(user_login, '{UNKNOWN}') AS author_login",
+        "pr_number",
+        "created_at",
+        "updated_at",
+        "closed_at",
+        "merged_at",
+        "merged_at IS NOT NULL AS is_merged",
+        "coalesce(draft, false) AS is_draft",
+        f"{hours} AS time_to_close_hours",
+    ]
+    return View(PULL_REQUESTS, "pr_number IS NOT NULL", columns)
+
+
+def stg_repositories(raw: DataFrame, as_of: date) -> DataFrame:
+    """Repositories known not to be archived, with defaults filled in and their age on ``as_of``."""
+    return repositories_view(as_of).of(raw)
+
+
+def stg_pull_requests(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Numbered pull requests, with merged and draft flags and the hours to merge, else to close."""
+    return pull_requests_view().of(raw, keep)
 
 
 def stg_commits(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
@@ -55,34 +97,16 @@ def stg_commits(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     )
 
 
-def stg_pull_requests(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-    """Numbered pull requests, with merged and draft flags and the hours to merge, else to close."""
-    cleaned = raw.where("pr_number IS NOT NULL").selectExpr(
-        "repo_full_name AS repo_id",
-        f"coalesce(user_login, '{UNKNOWN}') AS author_login",
-        "pr_number",
-        "created_at",
-        "updated_at",
-        "closed_at",
-        "merged_at",
-        "merged_at IS NOT NULL AS is_merged",
-        "coalesce(draft, false) AS is_draft",
-        *keep,
-    )
-    hours = hours_between("created_at", "coalesce(merged_at, closed_at)")
-    return cleaned.withColumn("time_to_close_hours", hours)
-
-
 def stg_issues(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Numbered issues known not to be pull requests, with the hours to close."""
-    cleaned = raw.where("issue_number IS NOT NULL AND NOT is_pull_request").selectExpr(
-        "repo_full_name AS repo_id",
+    return raw.where("issue_number IS NOT NULL AND NOT is_pull_request").select(
+        F.expr("repo_full_name AS repo_id"),
         "issue_number",
         "comments",
         "created_at",
         "updated_at",
         "closed_at",
         "is_pull_request",
+        hours_between("created_at", "closed_at").alias("time_to_close_hours"),
         *keep,
     )
-    return cleaned.withColumn("time_to_close_hours", hours_between("created_at", "closed_at"))

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from forgeboard.network.ecosystems import follow_merges, merged
+from forgeboard.network.components import follow_merges, merged
 from forgeboard.network.links import Network
 from forgeboard.operators.joins import join_spread
 from forgeboard.runtime.scratch import stash, stash_measured
@@ -62,7 +62,7 @@ def _best_communities(
 
 
 def _with_communities(links: DataFrame, repos: DataFrame, authors: DataFrame) -> DataFrame:
-    """Links with the community of their repository (``source``) and of their author (``target``)."""
+    """Links with the community of their repository (``source``) and author (``target``)."""
     links = join_spread(links, repos.withColumnRenamed("community", "source"), ["repo"])
     return join_spread(links, authors.withColumnRenamed("community", "target"), ["author"])
 
@@ -73,9 +73,8 @@ def _best_merges(flows: DataFrame, chance: str) -> DataFrame:
     A community joins its best partner only if that one is larger and stays where it is, so that
     merges form stars and never chains or cycles.
     """
-    ends = flows.selectExpr(
-        "stack(2, source, target, weight, 0L, target, source, 0L, weight) AS (node, other, out, back)"
-    )
+    both_ways = "stack(2, source, target, weight, 0L, target, source, 0L, weight)"
+    ends = flows.selectExpr(f"{both_ways} AS (node, other, out, back)")
     sizes = ends.groupBy("node").agg(F.expr("struct(sum(out) AS out, sum(back) AS back) AS own"))
     pairs = ends.where("node <> other").groupBy("node", "other")
     pairs = join_spread(pairs.agg(F.expr("sum(out + back) AS weight")), sizes, ["node"])
@@ -115,6 +114,5 @@ def _described(network: Network, repos: DataFrame, authors: DataFrame) -> DataFr
             F.expr("count(author) AS community_authors"),
         )
     )
-    return join_spread(members, totals, ["community"]).select(
-        "repo_id", "community_id", "community_repos", "community_authors", "authors", "authors_inside"
-    )
+    described = join_spread(members, totals, ["community"])
+    return described.select("repo_id", *totals.columns[1:], "authors", "authors_inside")

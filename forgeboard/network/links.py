@@ -7,10 +7,10 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
+from forgeboard.functions.logins import is_named_person
 from forgeboard.operators.joins import join_spread
 from forgeboard.runtime.scratch import stash, stash_measured
 from forgeboard.runtime.session import run_together
-from forgeboard.schemas import UNKNOWN
 
 LINK = ("repo_id", "author_login")
 
@@ -29,9 +29,8 @@ class Network(NamedTuple):
 
 
 def by_people(commits: DataFrame) -> DataFrame:
-    """The silver commits that make a link. Bots and unnamed authors would tie everything together."""
-    named = f"author_login NOT IN ('', '{UNKNOWN}') AND NOT endswith(author_login, '[bot]')"
-    return commits.where(f"repo_id IS NOT NULL AND {named}")
+    """The silver commits that make a link. Bots and unnamed authors would connect everything."""
+    return commits.where(f"repo_id IS NOT NULL AND {is_named_person('author_login')}")
 
 
 def author_links(commits: DataFrame) -> DataFrame:
@@ -50,4 +49,5 @@ def numbered(links: DataFrame) -> Network:
     (repos, repo_count), (authors, author_count) = run_together(links.sparkSession, sides)
     both = join_spread(named, repos.drop("degree"), ["repo_id"])
     both = join_spread(both, authors.drop("degree"), ["author_login"])
-    return Network(stash(both.select("repo", "author")), repos, link_count, repo_count + author_count)
+    numbers = stash(both.select("repo", "author"))
+    return Network(numbers, repos, link_count, repo_count + author_count)

@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from forgeboard.models.queries import stg_commits
+from forgeboard.network import components
 from forgeboard.network.centrality import core, pagerank
 from forgeboard.network.communities import communities
-from forgeboard.network.ecosystems import ecosystems
 from forgeboard.network.links import author_links, numbered
 from forgeboard.network.similarity import most_similar
 
@@ -19,7 +19,12 @@ def related_repositories(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repository_ecosystems(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repositories grouped into ecosystems that shared authors connect, at any distance."""
-    return ecosystems(_links(spark, data_dir))
+    return components.ecosystems(_links(spark, data_dir))
+
+
+def fork_families(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Repositories grouped into families by the commits that they have in common."""
+    return components.fork_families(stg_commits(spark, data_dir))
 
 
 def repository_influence(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -23,7 +23,7 @@ _AS_RELATED = ("repo_id AS related_repo_id", "size AS related_size")
 def most_similar(
     links: DataFrame, top: int = 5, min_shared: int = 2, hub_size: int = HUB_SIZE
 ) -> DataFrame:
-    """For each repository, the ``top`` most similar ones that share at least ``min_shared`` authors.
+    """For each repository, the ``top`` most similar that share ``min_shared`` authors or more.
 
     Authors of more than ``hub_size`` repositories are hubs; that affects speed, never the result.
     """
@@ -47,11 +47,10 @@ def most_similar(
         .agg(F.expr("count(*) AS shared_authors"))
         .where(f"shared_authors >= {min_shared}")
         .withColumn("similarity", F.expr("shared_authors / (size + related_size - shared_authors)"))
-        .withColumn("place", F.row_number().over(best_first))
-        .where(f"place <= {top}")
-        .selectExpr(
-            "repo_id", "bigint(place) AS position", "related_repo_id", "shared_authors", "similarity"
-        )
+        .withColumn("position", F.row_number().over(best_first))
+        .where(f"position <= {top}")
+        .withColumn("position", F.col("position").cast("bigint"))
+        .select("repo_id", "position", "related_repo_id", "shared_authors", "similarity")
     )
 
 
@@ -70,10 +69,9 @@ def _offers_through_hubs(hubs: DataFrame, top: int, min_shared: int, limit: int)
             F.expr(f"concat_ws(':', {digest}) AS team"), F.expr("count(*) AS hubs")
         )
         members = stash(members.where(f"hubs >= {min_shared}").drop("hubs"))
-        team_hubs = join_spread(hubs, members.drop("size"), ["repo_id"])
+        teamed = join_spread(hubs, members.drop("size"), ["repo_id"]).select("team", "author_login")
         team_hubs, waiting = stash_measured(
-            _with_count(team_hubs.select("team", "author_login").distinct(), "author_login", "teams"),
-            f"count_if(teams > {limit})",
+            _with_count(teamed.distinct(), "author_login", "teams"), f"count_if(teams > {limit})"
         )
 
         settled = team_hubs.where(f"teams <= {limit}")

@@ -15,24 +15,43 @@ pairs AS (
     FROM links AS a JOIN links AS b ON a.author = b.author AND a.repo <> b.repo
     GROUP BY a.repo, b.repo, a.size, b.size HAVING count(*) >= 2)
 SELECT repo_id,
-       row_number() OVER (PARTITION BY repo_id ORDER BY similarity DESC, related_repo_id) AS position,
+       row_number() OVER (PARTITION BY repo_id ORDER BY similarity DESC, related_repo_id)
+           AS position,
        related_repo_id, shared_authors, similarity
 FROM pairs QUALIFY position <= 5"""
 
+
+def _components(links: str) -> str:
+    """Each repository with the least one that it reaches through pairs of repo and connector."""
+    return f"""
+    WITH RECURSIVE links(repo, connector) AS MATERIALIZED ({links}),
+    neighbours AS MATERIALIZED (
+        SELECT DISTINCT a.repo, b.repo AS other FROM links AS a JOIN links AS b USING (connector)),
+    reached(repo, origin) AS (
+        SELECT repo, repo FROM neighbours GROUP BY repo HAVING repo = min(other)
+        UNION
+        SELECT other, origin FROM reached JOIN neighbours USING (repo) WHERE origin < other),
+    placed AS (FROM links JOIN (SELECT repo, min(origin) AS origin FROM reached GROUP BY repo)
+               USING (repo))
+    FROM (SELECT repo, origin, count(*) AS own_links FROM placed GROUP BY ALL)
+    JOIN (SELECT origin, count(DISTINCT repo) AS repos, count(DISTINCT connector) AS connectors
+          FROM placed GROUP BY origin) USING (origin)"""
+
+
 REPOSITORY_ECOSYSTEMS = f"""
-WITH RECURSIVE links AS MATERIALIZED ({LINKS}),
-neighbours AS MATERIALIZED (
-    SELECT DISTINCT a.repo, b.repo AS other FROM links AS a JOIN links AS b USING (author)),
-reached(repo, origin) AS (
-    SELECT repo, repo FROM neighbours GROUP BY repo HAVING repo = min(other)
-    UNION
-    SELECT other, origin FROM reached JOIN neighbours USING (repo) WHERE origin < other),
-placed AS (SELECT repo, min(origin) AS ecosystem_id FROM reached GROUP BY repo)
-SELECT repo AS repo_id, ecosystem_id, ecosystem_repos, ecosystem_authors
-FROM placed
-JOIN (SELECT ecosystem_id, count(DISTINCT repo) AS ecosystem_repos,
-             count(DISTINCT author) AS ecosystem_authors
-      FROM placed JOIN links USING (repo) GROUP BY ecosystem_id) USING (ecosystem_id)"""
+SELECT repo AS repo_id, origin AS ecosystem_id, repos AS ecosystem_repos,
+       connectors AS ecosystem_authors
+FROM ({_components(LINKS)})"""
+
+_SHARED_COMMITS = """
+SELECT DISTINCT repo_full_name, sha FROM raw_commits AS own
+WHERE EXISTS (FROM raw_commits AS other
+              WHERE other.sha = own.sha AND other.repo_full_name <> own.repo_full_name)"""
+
+FORK_FAMILIES = f"""
+SELECT repo AS repo_id, origin AS family_id, repos AS family_repos,
+       connectors AS family_shared_commits, own_links AS shared_commits
+FROM ({_components(_SHARED_COMMITS)})"""
 
 REPOSITORY_INFLUENCE = f"""
 WITH RECURSIVE links AS ({LINKS}),

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -23,11 +24,19 @@ def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
     return spark.createDataFrame([], schema).limit(0)
 
 
+def local_rows(spark: SparkSession, schema: str, rows: Sequence[tuple]) -> DataFrame:
+    """A frame of a few given rows. Passed as Arrow they need no Python worker to be read."""
+    if not rows:
+        return no_rows(spark, schema)
+    declared = StructType.fromDDL(schema)
+    return spark.createDataFrame(pa.table(list(zip(*rows)), names=declared.names), declared)
+
+
 def quoted(name: str) -> str:
     """A column name as it is written in SQL, whatever characters it holds."""
     return "`" + name.replace("`", "``") + "`"
 
 
 def all_present(columns: Iterable[str]) -> str:
-    """The SQL condition that none of the columns is null. Unlike ``dropna``, it reaches the scan."""
+    """The SQL condition that no column is null. Unlike ``dropna``, it reaches the scan."""
     return "(" + " AND ".join(f"{quoted(name)} IS NOT NULL" for name in columns) + ")"

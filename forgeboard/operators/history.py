@@ -7,8 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from forgeboard.operators.frames import union_all
-from forgeboard.operators.newest import greatest_per_key
+from forgeboard.operators.frames import all_present
+from forgeboard.operators.newest import greatest_per_key, offered_and_held, unpacked
 
 
 def version_changes(
@@ -16,27 +16,20 @@ def version_changes(
 ) -> DataFrame:
     """The versions that one snapshot of ``current`` opens, and those that it closes.
 
-    ``order`` starts with the change time. Only a strictly later time makes a new version; a key
-    that ``current`` lacks stays open, and rows without a key or a time are ignored.
+    ``order`` starts with the change time. Only a time strictly later than that of the key's last
+    version makes a new one. A key that ``current`` lacks stays open, and rows without a key or a
+    time are ignored.
     """
     time = order[0]
-    offered = _as_versions(greatest_per_key(_dated(current, time), keys, order), keys, time)
-    if history is None:
-        return offered
-    standing = history.where("valid_to IS NULL").selectExpr("*", "true AS standing")
-    pair = Window.partitionBy(*keys)
-    return (
-        union_all([standing, offered.selectExpr("*", "false AS standing")])
-        .withColumns(
-            {
-                "standing_since": F.expr("max(if(standing, valid_from, NULL))").over(pair),
-                "offered_since": F.expr("max(if(standing, NULL, valid_from))").over(pair),
-            }
-        )
-        .where("standing_since IS NULL OR offered_since > standing_since")
-        .withColumn("valid_to", F.expr("if(standing, offered_since, NULL)"))
-        .drop("standing", "standing_since", "offered_since")
+    standing = None if history is None else history.where("valid_to IS NULL")
+    changes = (
+        offered_and_held(current.where(all_present([time])), standing, keys, order)
+        .where(f"held IS NULL OR offered.{time} > held.{time}")
+        .selectExpr(*keys, f"stack(2, held, offered.{time}, offered, NULL) AS (version, valid_to)")
+        .where("version IS NOT NULL")
+        .selectExpr(*unpacked("version", current.columns, keys), "valid_to")
     )
+    return _as_versions(changes, keys, time)
 
 
 def replay_history(rows: DataFrame, keys: Sequence[str], time: str, run: str) -> DataFrame:
@@ -44,28 +37,24 @@ def replay_history(rows: DataFrame, keys: Sequence[str], time: str, run: str) ->
 
     Each key is first cut down to a row per run, which bounds the size of its window.
     """
-    offered = greatest_per_key(_dated(rows, time), [*keys, run], [time])
     runs = Window.partitionBy(*keys).orderBy(run)
     earlier_runs = runs.rowsBetween(Window.unboundedPreceding, -1)
-    return (
-        _as_versions(offered, keys, time)
-        .withColumn("standing_since", F.max("valid_from").over(earlier_runs))
-        .where("standing_since IS NULL OR valid_from > standing_since")
-        .withColumn("valid_to", F.lead("valid_from").over(runs))
+    accepted = (
+        greatest_per_key(rows.where(all_present([time])), [*keys, run], [time])
+        .withColumn("standing_since", F.max(time).over(earlier_runs))
+        .where(f"standing_since IS NULL OR {time} > standing_since")
+        .withColumn("valid_to", F.lead(time).over(runs))
         .drop("standing_since")
     )
-
-
-def _dated(rows: DataFrame, time: str) -> DataFrame:
-    return rows.where(f"{time} IS NOT NULL")
+    return _as_versions(accepted, keys, time)
 
 
 def _as_versions(rows: DataFrame, keys: Sequence[str], time: str) -> DataFrame:
     key_digests = " || ".join(f"md5(string({name}))" for name in keys)
     return rows.selectExpr(
-        "*",
+        "* EXCEPT (valid_to)",
         f"md5({key_digests} || string({time})) AS scd_id",
         f"{time} AS scd_updated_at",
         f"{time} AS valid_from",
-        f"CAST(NULL AS {rows.schema[time].dataType.simpleString()}) AS valid_to",
+        "valid_to",
     )

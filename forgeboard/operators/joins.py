@@ -8,6 +8,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forgeboard.operators.frames import all_present, quoted
+from forgeboard.runtime.session import broadcast_limit
+
+# What a row takes in a broadcast hash table, beyond the text of its values.
+_BYTES_PER_ROW = 32
 
 
 def join_spread(
@@ -37,23 +41,37 @@ def join_spread(
     return rows.join(lookup, matches, how).drop("lookup_key")
 
 
-def having_keys_of(
-    rows: DataFrame, other: DataFrame, keys: Sequence[str], *, match_nulls: bool = False
-) -> DataFrame:
-    """The rows whose key also occurs in ``other``."""
-    wanted = other.select(*keys).distinct()
-    return join_spread(rows, wanted, keys, "left_semi", match_nulls=match_nulls)
+class BatchKeys:
+    """The keys of a batch, for picking the rows that it concerns out of a much larger table.
+
+    The keys are measured when this is created. If they fit the session's broadcast limit, the
+    table is only scanned; otherwise both sides are shuffled. Adaptive execution can't make that
+    choice, as it has started to shuffle the table by the time it knows the size of the batch.
+    """
 
+    def __init__(self, batch: DataFrame, columns: Sequence[str], *, match_nulls: bool = False):
+        self.columns = tuple(columns)
+        self._match_nulls = match_nulls
+        keys = batch.select(*columns)
+        self.is_small = _fits_broadcast(keys)
+        self._keys = F.broadcast(keys) if self.is_small else keys.distinct()
 
-def lacking_keys_of(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows whose key doesn't occur in ``other``. A key that holds a null never occurs."""
-    return join_spread(rows, other.select(*keys).distinct(), keys, "left_anti")
+    def pick(self, rows: DataFrame) -> DataFrame:
+        """The rows whose key occurs in the batch."""
+        nulls = self._match_nulls
+        return join_spread(rows, self._keys, self.columns, "left_semi", match_nulls=nulls)
 
 
 def unseen(batch: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """``lacking_keys_of`` for a batch that is much smaller than what is stored.
+    """The rows of ``batch`` whose key isn't in ``stored``. A key that holds a null never is."""
+    offered = BatchKeys(batch, keys)
+    known = offered.pick(stored.select(*keys)).distinct()
+    # The known keys are among the offered ones, so the same measurement bounds them.
+    return join_spread(batch, F.broadcast(known) if offered.is_small else known, keys, "left_anti")
 
-    The stored keys are first narrowed to those in the batch, which for a batch small enough to
-    broadcast takes a scan of the key columns and no shuffle.
-    """
-    return lacking_keys_of(batch, having_keys_of(stored.select(*keys), batch, keys), keys)
+
+def _fits_broadcast(rows: DataFrame) -> bool:
+    limit = broadcast_limit(rows.sparkSession)
+    text = f"concat_ws('', {', '.join(map(quoted, rows.columns))})"
+    size = rows.selectExpr(f"coalesce(sum(octet_length({text}) + {_BYTES_PER_ROW}), 0)")
+    return limit > 0 and size.first()[0] <= limit

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forgeboard.operators.frames import all_present, quoted, union_all
-from forgeboard.operators.joins import having_keys_of
+from forgeboard.operators.joins import BatchKeys
 from forgeboard.schemas import Source
 
 
@@ -20,14 +20,12 @@ def greatest_per_key(
     Rows with a null in their key are left out. ``totals`` name further SQL aggregates over all
     rows of the key. This is an aggregate, so a hot key shrinks to a row per task before it moves.
     """
-    ranked = [*order, *(name for name in rows.columns if name not in (*keys, *order))]
-    aggregates = {"winner": f"max(struct({', '.join(map(quoted, ranked))}))", **totals}
-    columns = [quoted(name) if name in keys else f"winner.{quoted(name)}" for name in rows.columns]
+    aggregates = {"winner": f"max({_ranked_values(rows, keys, order)})", **totals}
     return (
         rows.where(all_present(keys))
         .groupBy(*keys)
         .agg(*[F.expr(f"{sql} AS {name}") for name, sql in aggregates.items()])
-        .selectExpr(*columns, *totals)
+        .selectExpr(*unpacked("winner", rows.columns, keys), *totals)
     )
 
 
@@ -52,9 +50,47 @@ def compact(raw: DataFrame, source: Source) -> DataFrame:
     return keyed.unionByName(keyless.selectExpr("*", "1L AS copies", "export_date AS first_export"))
 
 
+def offered_and_held(
+    batch: DataFrame, stored: DataFrame | None, keys: Sequence[str], order: Sequence[str]
+) -> DataFrame:
+    """Per complete key of the batch, its greatest row there and its greatest row in ``stored``.
+
+    The two are the structs ``offered`` and ``held``, which compare as ``greatest_per_key`` orders
+    rows. ``held`` is null for a new key.
+    """
+    rows = batch.withColumn("is_offer", F.lit(True))
+    if stored is not None:
+        rows = union_all([rows, BatchKeys(batch, keys).pick(stored)])
+    values = _ranked_values(batch, keys, order)
+    return (
+        rows.where(all_present(keys))
+        .groupBy(*keys)
+        .agg(
+            F.expr(f"max({values}) FILTER (WHERE is_offer) AS offered"),
+            F.expr(f"max({values}) FILTER (WHERE is_offer IS NULL) AS held"),
+        )
+    )
+
+
 def superseding(
-    batch: DataFrame, stored: DataFrame, keys: Sequence[str], order: Sequence[str]
+    batch: DataFrame, stored: DataFrame | None, keys: Sequence[str], order: Sequence[str]
 ) -> DataFrame:
-    """The batch's greatest row of each key, where it beats the stored one or there is none."""
-    contest = union_all([batch, having_keys_of(stored, batch, keys).selectExpr("*", "true AS held")])
-    return greatest_per_key(contest, keys, order).where("held IS NULL").drop("held")
+    """The batch's greatest row of each key, where it beats the stored one or there is none.
+
+    The struct ``superseded`` holds the other columns of the row that it beats.
+    """
+    return (
+        offered_and_held(batch, stored, keys, order)
+        .where("held IS NULL OR offered > held")
+        .selectExpr(*unpacked("offered", batch.columns, keys), "held AS superseded")
+    )
+
+
+def unpacked(struct: str, columns: Sequence[str], keys: Sequence[str]) -> list[str]:
+    """The select list that gives ``columns`` back from the keys and a struct of the others."""
+    return [quoted(name) if name in keys else f"{struct}.{quoted(name)}" for name in columns]
+
+
+def _ranked_values(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> str:
+    tie_breakers = [name for name in rows.columns if name not in (*keys, *order)]
+    return f"struct({', '.join(map(quoted, [*order, *tie_breakers]))})"

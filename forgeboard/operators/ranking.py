@@ -6,11 +6,12 @@ An unpartitioned window gives the same answers, but sorts every row in a single
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from forgeboard.operators.joins import join_spread
 from forgeboard.runtime.scratch import checkpoint
 
 
@@ -56,19 +57,21 @@ def bucket_of(position: str, total: str, buckets: int) -> Column:
 def ntiles(
     rows: DataFrame, key: str, measures: dict[str, Column], buckets: int, groups: Sequence[str] = ()
 ) -> DataFrame:
-    """Per ``key``, its bucket by each numeric measure ascending; ties go by the key.
+    """Per ``key``, its bucket by each numeric measure ascending; ties go by the key."""
+    columns = [f"max(if(measure = {i}, bucket, 0)) AS {name}" for i, name in enumerate(measures)]
+    bucketed = _bucketed(rows, key, measures.values(), buckets, groups)
+    return bucketed.groupBy(*groups, key).agg(*map(F.expr, columns))
+
+
+def ntile_ranges(rows: DataFrame, key: str, measures: Iterable[Column], buckets: int) -> DataFrame:
+    """Per ``key`` and numbered ``measure``: its ``bucket``, and where a tie could have put it.
 
-    The measures are stacked so that a single sort serves them all.
+    ``lowest`` and ``highest`` are the first and last bucket that hold a row with the same value.
     """
-    values = F.array(*[measure.cast("double") for measure in measures.values()])
-    stacked = rows.select(*groups, key, F.posexplode(values).alias("measure", "value"))
-    columns = [f"max(if(measure = {i}, bucket, 0)) AS {name}" for i, name in enumerate(measures)]
-    return (
-        with_position(stacked, ["value", key], [*groups, "measure"])
-        .withColumn("bucket", bucket_of("position", "total", buckets))
-        .groupBy(*groups, key)
-        .agg(*map(F.expr, columns))
-    )
+    bucketed, tie = _bucketed(rows, key, measures, buckets), ["measure", "value"]
+    bounds = F.min("bucket").alias("lowest"), F.max("bucket").alias("highest")
+    ranges = join_spread(bucketed, bucketed.groupBy(*tie).agg(*bounds), tie, match_nulls=True)
+    return ranges.select(key, "measure", "bucket", "lowest", "highest")
 
 
 def with_rank(rows: DataFrame, points: str, name: str, groups: Sequence[str] = ()) -> DataFrame:
@@ -83,3 +86,13 @@ def with_rank(rows: DataFrame, points: str, name: str, groups: Sequence[str] = (
         .select(*groups, points, (F.sum("count").over(better) - F.expr("count - 1")).alias(name))
     )
     return rows.join(F.broadcast(ranks), [*groups, points])
+
+
+def _bucketed(
+    rows: DataFrame, key: str, measures: Iterable[Column], buckets: int, groups: Sequence[str] = ()
+) -> DataFrame:
+    """The measures are stacked, so that a single sort serves them all."""
+    values = F.array(*[measure.cast("double") for measure in measures])
+    stacked = rows.select(*groups, key, F.posexplode(values).alias("measure", "value"))
+    placed = with_position(stacked, ["value", key], [*groups, "measure"])
+    return placed.withColumn("bucket", bucket_of("position", "total", buckets))

@@ -39,14 +39,15 @@ def nearby_max(
     """
     radius = micros_in(reach)
     # Each row is a value to be found (probe false) and a question (true), in either direction.
-    marks = f"""stack(4, false, -1, micros, true, -1, micros - {radius},
-                         false, 1, micros, true, 1, micros + {radius}) AS (probe, direction, spot)"""
+    backwards = f"false, -1, micros, true, -1, micros - {radius}"
+    forwards = f"false, 1, micros, true, 1, micros + {radius}"
     sweep = Window.partitionBy(*keys, "direction", "block").orderBy("progress")
     return (
         rows.withColumn("micros", epoch_micros(time))
-        .selectExpr("*", marks)
+        .selectExpr("*", f"stack(4, {backwards}, {forwards}) AS (probe, direction, spot)")
         .where(f"probe OR {value} IS NOT NULL")
-        .selectExpr("*", f"spot - pmod(spot, {2 * radius}) AS block", "spot * direction AS progress")
+        .withColumn("block", F.expr(f"spot - pmod(spot, {2 * radius})"))
+        .withColumn("progress", F.expr("spot * direction"))
         .withColumn("found", F.expr(f"max(if(probe, NULL, {value}))").over(sweep))
         .where("probe")
         .groupBy(*keys, time)

@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from forgeboard.functions.calendar import month_start
 from forgeboard.models.silver import stg_commits
-from forgeboard.operators.frames import union_all
-from forgeboard.operators.joins import lacking_keys_of
+from forgeboard.operators.frames import no_rows, union_all
+from forgeboard.operators.joins import join_spread
 from forgeboard.operators.newest import newest_rows
+from forgeboard.runtime.scratch import stash
 from forgeboard.schemas import COMMITS
 from forgeboard.storage.table import Table
 
@@ -20,7 +21,7 @@ def with_month(commits: DataFrame) -> DataFrame:
 
 def commits_by_month(spark: SparkSession, path: str) -> Table:
     """A silver commit table that is partitioned by the ``month`` of writing."""
-    schema = with_month(stg_commits(spark.createDataFrame([], COMMITS.schema))).schema
+    schema = with_month(stg_commits(no_rows(spark, COMMITS.schema))).schema
     return Table(spark, path, partition_by=["month"], schema=schema)
 
 
@@ -31,8 +32,11 @@ def backfill_commits(table: Table, raw_commits: DataFrame) -> DataFrame:
     new file either.
     """
     before, version = table.read(), table.version()
-    lacking = lacking_keys_of(raw_commits, before.selectExpr("commit_sha AS sha"), ["sha"])
-    table.append(with_month(stg_commits(newest_rows(lacking, COMMITS))).select(*before.columns))
+    # Comparing the keys on their own first keeps the messages of stored commits out of the shuffle.
+    stored = before.selectExpr("commit_sha AS sha").distinct()
+    lacking = stash(raw_commits.select("sha").distinct().join(stored, "sha", "left_anti"))
+    late = newest_rows(join_spread(raw_commits, lacking, ["sha"], "left_semi"), COMMITS)
+    table.append(with_month(stg_commits(late)).select(*before.columns))
 
     stages = {"before": before, "added": table.read_since(version), "after": table.read()}
     month = F.col("month") if "month" in before.columns else month_start("author_date")

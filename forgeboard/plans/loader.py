@@ -12,12 +12,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forgeboard.operators.frames import union_all
+from forgeboard.operators.newest import greatest_per_key
 from forgeboard.plans.warehouse import Warehouse
 from forgeboard.runtime.scratch import cached
 from forgeboard.runtime.session import run_together
 from forgeboard.schemas import COMMITS, ISSUES, PULL_REQUESTS, REPOSITORIES, Source
 from forgeboard.sources import csv
-from forgeboard.storage.loading import load_append_new, load_replace, load_upsert
+from forgeboard.sources.csv_files import CsvFiles, read_files
+from forgeboard.storage.loading import load_append_new, load_newest, load_replace, load_upsert
+from forgeboard.storage.table import Table
 
 
 class Strategy(Enum):
@@ -26,6 +29,7 @@ class Strategy(Enum):
     REPLACE = "REPLACE"
     APPEND_NEW = "APPEND"
     UPSERT = "UPSERT"
+    NEWEST = "NEWEST"
 
 
 @dataclass(frozen=True)
@@ -54,12 +58,6 @@ DEFAULT_RULES = (
     LoadRule(ISSUES, Strategy.APPEND_NEW),
 )
 
-_LOADS = {
-    Strategy.REPLACE: load_replace,
-    Strategy.APPEND_NEW: load_append_new,
-    Strategy.UPSERT: load_upsert,
-}
-
 
 def load_bronze(
     warehouse: Warehouse,
@@ -79,26 +77,37 @@ def ingest(
     """Load one table from all its files in ``landing``, and quarantine what doesn't fit.
 
     Without files nothing changes, even on a full refresh (SKIP). A table that doesn't exist yet
-    (CREATE) or is fully refreshed (FULL) takes every valid record, whatever its strategy.
+    (CREATE) or is fully refreshed (FULL) takes every valid record, or under the strategy
+    ``NEWEST`` the newest one of each key.
     """
     source, table = rule.source, warehouse.bronze(rule.source)
-    files = csv.read_files(warehouse.spark, landing, rule.pattern or source.file_pattern)
-    headers = csv.read_headers(files, source)
-    if not headers.file_count:
+    files = CsvFiles(read_files(warehouse.spark, landing, rule.pattern or source.file_pattern))
+    if not files.count:
         stored = warehouse.read_bronze(source)
         return LoadOutcome(source.name, "SKIP", 0, stored.limit(0), stored)
 
     if not table.exists():
-        mode, load = "CREATE", load_replace
-    elif full_refresh:
-        mode, load = "FULL", load_replace
+        mode = "CREATE"
     else:
-        mode, load = rule.strategy.value, _LOADS[rule.strategy]
-    with cached(csv.parse_records(files, source, headers.extra_columns)) as records:
+        mode = "FULL" if full_refresh else rule.strategy.value
+    with cached(csv.parse_records(files, source)) as records:
         warehouse.rejected(source).replace(csv.rejected_records(records, source))
-        load(table, csv.valid_records(records))
+        _store(table, csv.valid_records(records), rule, afresh=mode in ("CREATE", "FULL"))
     loaded = table.read_since(table.version() - 1)
-    return LoadOutcome(source.name, mode, headers.file_count, loaded, table.read())
+    return LoadOutcome(source.name, mode, files.count, loaded, table.read())
+
+
+def _store(table: Table, records: DataFrame, rule: LoadRule, *, afresh: bool) -> None:
+    if rule.strategy is Strategy.NEWEST and afresh:
+        load_replace(table, greatest_per_key(records, table.keys, rule.source.recency))
+    elif rule.strategy is Strategy.NEWEST:
+        load_newest(table, records, rule.source.recency)
+    elif rule.strategy is Strategy.REPLACE or afresh:
+        load_replace(table, records)
+    elif rule.strategy is Strategy.APPEND_NEW:
+        load_append_new(table, records)
+    else:
+        load_upsert(table, records)
 
 
 def _report(outcome: LoadOutcome) -> DataFrame:

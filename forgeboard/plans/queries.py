@@ -18,7 +18,7 @@ from forgeboard.plans.backfill import backfill_commits, commits_by_month, with_m
 from forgeboard.plans.build import build, snapshot
 from forgeboard.plans.loader import LoadRule, Strategy, ingest, load_bronze
 from forgeboard.plans.refresh import ContributorRefresh, FactRefresh
-from forgeboard.plans.warehouse import LAYERS, VIEWS, Warehouse
+from forgeboard.plans.warehouse import LAYERS, Warehouse
 from forgeboard.runtime.scratch import new_folder
 from forgeboard.runtime.session import run_together
 from forgeboard.schemas import COMMITS, ISSUES, PULL_REQUESTS, REPOSITORIES, SOURCES
@@ -43,8 +43,8 @@ def load_bronze_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_replace(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replace the stored repository table with every valid record of the CSV exports."""
-    warehouse = _new_warehouse(spark)
-    warehouse.bronze(REPOSITORIES).replace(read_raw(spark, data_dir, REPOSITORIES).drop("export_date"))
+    raw, warehouse = read_raw(spark, data_dir, REPOSITORIES), _new_warehouse(spark)
+    warehouse.bronze(REPOSITORIES).replace(raw.drop("export_date"))
     landing = restore(read_archive(spark, data_dir))
     stored = ingest(warehouse, landing, LoadRule(REPOSITORIES, Strategy.REPLACE)).stored
     visibility = "visibility" if "visibility" in stored.columns else "string(NULL) AS visibility"
@@ -112,15 +112,14 @@ def snapshot_repositories(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def build_warehouse(spark: SparkSession, data_dir: str, as_of: date = QUARTER_END) -> DataFrame:
     """Build and publish all nine models from the raw tables, and report the size of each."""
-    bronze = read_exports(spark, data_dir)
-    warehouse = Warehouse(spark, new_folder(spark, "warehouse"), as_of, bronze=bronze)
+    warehouse = Warehouse(spark, new_folder(spark, "warehouse"), as_of, bronze_dir=data_dir)
     build(warehouse, full_refresh=True)
     return union_all(
         _size_of(
             spark.table(f"{layer}_{model}"),
             model=model,
             layer=layer,
-            kind="view" if model in VIEWS else "table",
+            kind="view" if model in warehouse.views else "table",
         )
         for layer in ("silver", "gold")
         for model in LAYERS[layer]

@@ -7,8 +7,6 @@ from collections.abc import Sequence
 from datetime import date
 from functools import partial
 
-from pyspark.sql import DataFrame
-
 from forgeboard.operators.frames import all_present
 from forgeboard.plans.build import SILVER_TABLES, build, snapshot, update_silver
 from forgeboard.plans.loader import DEFAULT_RULES, LoadRule, load_bronze
@@ -89,10 +87,8 @@ def run_newest_state(warehouse: Warehouse, exports: Exports) -> None:
     days = export_dates(*exports)
 
     def set_aside(source: Source) -> None:
-        table = warehouse.keyless(source)
         keyless = exports.of(source).where(f"NOT {all_present(source.keys)}")
-        for day in days:
-            table.append(keyless.where(exported_on(day)), day.isoformat())
+        load_append_new(warehouse.keyless(source), keyless)
 
     def merge(source: Source) -> None:
         table = warehouse.bronze(source)

@@ -1,7 +1,7 @@
 """Keeping gold tables current export by export, writing only the rows that an export changes.
 
 Each job first stores its state under the export's label and then derives the change to its table
-from what it stored. A run that stops between the two writes finishes correctly when repeated.
+from what it stored. A run that stops between two writes finishes correctly when it is repeated.
 """
 
 from __future__ import annotations
@@ -13,20 +13,26 @@ from pyspark.sql import functions as F
 
 from forgeboard.models import gold, silver
 from forgeboard.operators.frames import union_all
-from forgeboard.operators.joins import having_keys_of
-from forgeboard.runtime.scratch import stash
+from forgeboard.operators.joins import BatchKeys, unseen
 from forgeboard.runtime.session import run_together
-from forgeboard.schemas import ACTIVITY_SOURCES, Source
+from forgeboard.schemas import ACTIVITY_SOURCES, COMMITS, Source
 from forgeboard.sources.exports import Exports, each_export
-from forgeboard.storage.loading import load_append_new, load_newest
+from forgeboard.storage.loading import load_newest
 from forgeboard.storage.table import Table
 
+# A day without a repository is never measured, so its row stands for as long as it has commits.
+_HAS_EVENTS = "repo_id IS NULL OR commits_count + prs_opened + issues_opened + issues_closed > 0"
+
 
 class FactRefresh:
-    """The daily fact table over each key's newest row, kept in ``folder`` with those rows."""
+    """The daily fact table over each key's newest row, kept in ``folder``.
+
+    Beside it lie those rows, and a journal of the events that they added and took back.
+    """
 
     def __init__(self, spark: SparkSession, folder: str):
         self.table = Table(spark, f"{folder}/fact_repo_activity", gold.FACT_KEY, match_nulls=True)
+        self._journal = Table(spark, f"{folder}/journal")
         self._newest = {
             source: Table(spark, f"{folder}/newest/{source.name}", source.keys)
             for source in ACTIVITY_SOURCES
@@ -39,35 +45,53 @@ class FactRefresh:
         return self.table.read()
 
     def apply(self, export: Exports, label: str) -> None:
-        """Recompute the repository days on which the export's rows count, or their forerunners did."""
+        """Recompute the days on which the export's rows count, or the rows they supersede did."""
         if self.table.has(label):
             return
         keep = partial(self._keep_newest, export, label)
         run_together(self.table.spark, [partial(keep, source) for source in ACTIVITY_SOURCES])
+        self._journal.append(gold.tallied(self._changed_events(label)), label)
 
-        events = gold.events_of_raw(*(table.read() for table in self._newest.values()))
         if not self.table.exists():
-            self.table.replace(gold.daily_activity(events), label)
+            self.table.replace(gold.daily_activity(self._journal.read()).where(_HAS_EVENTS), label)
             return
-        changed = gold.events_of_raw(*(_exchanged_rows(table, label) for table in self._newest.values()))
-        days = stash(changed.select(*gold.FACT_KEY).distinct())
-        recounted = gold.daily_activity(having_keys_of(events, days, gold.FACT_KEY, match_nulls=True))
-        self.table.upsert(recounted, label, remove=days)
+        days = self._journal.read_load(label).select(*gold.FACT_KEY)
+        events = BatchKeys(days, gold.FACT_KEY, match_nulls=True).pick(self._journal.read())
+        self.table.upsert(gold.daily_activity(events).where(_HAS_EVENTS), label, remove=days)
 
     def _keep_newest(self, export: Exports, label: str, source: Source) -> None:
-        # The message is most of a commit's size, and only breaks ties between rows that count alike.
         rows = export.of(source)
-        if "message" in source.columns:
+        if source is COMMITS:
+            # The message is most of a commit's size, and only breaks ties of rows that count alike.
             rows = rows.withColumn("message", F.expr("string(NULL)"))
-        load_newest(self._newest[source], rows, source.recency, label)
+        load_newest(self._newest[source], rows, source.recency, label, keep_superseded=True)
+
+    def _changed_events(self, label: str) -> DataFrame:
+        arrived = [table.read_load(label) for table in self._newest.values()]
+        superseded = [
+            rows.where("superseded IS NOT NULL").select(*source.keys, "superseded.*")
+            for source, rows in zip(self._newest, arrived)
+        ]
+        withdrawn = gold.taken_back(gold.events_of_raw(*superseded))
+        return gold.events_of_raw(*arrived).unionByName(withdrawn)
 
 
 class ContributorRefresh:
     """The contributor dimension, kept in ``folder`` with the repositories met for each author."""
 
+    _PAIR = ("contributor_id", "repo_id")
+    _FOLDS = {
+        "first_contribution_at": F.min,
+        "repos_contributed_to": F.sum,
+        "total_activities": F.sum,
+        "first_export": F.min,
+        "last_export": F.max,
+    }
+
     def __init__(self, spark: SparkSession, folder: str):
         self.table = Table(spark, f"{folder}/dim_contributor", ["contributor_id"])
-        self._met = Table(spark, f"{folder}/repositories_met", ["contributor_id", "repo_id"])
+        pairs = "contributor_id string, repo_id string"
+        self._met = Table(spark, f"{folder}/repositories_met", schema=pairs)
 
     def catch_up(self, exports: Exports) -> DataFrame:
         """Apply the exports that are new, oldest first, and return the table."""
@@ -82,8 +106,8 @@ class ContributorRefresh:
         commits = silver.stg_commits(export.commits, keep=["export_date"])
         pull_requests = silver.stg_pull_requests(export.pull_requests, keep=["export_date"])
         activity = gold.contributions(commits, pull_requests, keep=["export_date"])
-        pairs = activity.where("repo_id IS NOT NULL").select(*self._met.keys).distinct()
-        load_append_new(self._met, pairs, label)
+        pairs = activity.where("repo_id IS NOT NULL").select(*self._PAIR)
+        self._met.append(unseen(pairs, self._met.read(), self._PAIR).distinct(), label)
 
         parts = [
             activity.selectExpr(
@@ -97,19 +121,6 @@ class ContributorRefresh:
             self._met.read_load(label).selectExpr("contributor_id", "1L AS repos_contributed_to"),
         ]
         if self.table.exists():
-            parts.append(having_keys_of(self.table.read(), activity, self.table.keys))
-        folds = {
-            "first_contribution_at": F.min,
-            "repos_contributed_to": F.sum,
-            "total_activities": F.sum,
-            "first_export": F.min,
-            "last_export": F.max,
-        }
-        totals = [fold(name).alias(name) for name, fold in folds.items()]
+            parts.append(self.table.read_matching(BatchKeys(activity, self.table.keys)))
+        totals = [fold(name).alias(name) for name, fold in self._FOLDS.items()]
         self.table.upsert(union_all(parts).groupBy("contributor_id").agg(*totals), label)
-
-
-def _exchanged_rows(newest: Table, label: str) -> DataFrame:
-    """The rows that a load brought in, and those that it pushed out."""
-    arrived = newest.read_load(label)
-    return arrived.unionByName(having_keys_of(newest.read_before(label), arrived, newest.keys))

@@ -29,7 +29,8 @@ def _past_marks(rows: str, time: str) -> str:
         marks AS (
             SELECT export_date,
                    max(max({time})) OVER (
-                       ORDER BY export_date ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS mark
+                       ORDER BY export_date
+                       ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS mark
             FROM offered GROUP BY export_date)
         SELECT offered.* FROM offered JOIN marks USING (export_date)
         WHERE mark IS NULL OR {time} > mark"""
@@ -47,13 +48,15 @@ def _loader_runs(source: Source) -> str:
     return f"""
         WITH records AS MATERIALIZED ({valid_records_of(source)})
         SELECT run_date, '{source.name}' AS table_name,
-               (SELECT count(*) FROM ({files_of(source)}) WHERE delivered_on <= run_date) AS file_count,
+               (SELECT count(*) FROM ({files_of(source)})
+                WHERE delivered_on <= run_date) AS file_count,
                (SELECT count(*) FROM records WHERE export_date <= run_date) AS valid,
                (SELECT count(*) FROM records AS record
                 WHERE export_date <= run_date
                   AND NOT EXISTS (FROM {source.name} AS known WHERE {same_key})
                   AND NOT EXISTS (
-                      FROM records AS known WHERE {same_key} AND known.export_date < run_date)) AS unseen
+                      FROM records AS known
+                      WHERE {same_key} AND known.export_date < run_date)) AS unseen
         FROM (SELECT DISTINCT delivered_on AS run_date FROM export_files)"""
 
 
@@ -102,7 +105,8 @@ _REAL_ISSUES = "FROM raw_issues WHERE issue_number IS NOT NULL AND is_pull_reque
 _MERGED_ISSUES = f"""
 SELECT * FROM ({_past_marks(_REAL_ISSUES, "updated_at")})
 QUALIFY repo_full_name IS NULL OR row_number() OVER (
-    PARTITION BY repo_full_name, issue_number ORDER BY export_date DESC, {newest_first(ISSUES)}) = 1"""
+    PARTITION BY repo_full_name, issue_number
+    ORDER BY export_date DESC, {newest_first(ISSUES)}) = 1"""
 
 INCREMENTAL_APPEND_COMMITS = over(models.STG_COMMITS, raw_commits=_APPENDED_COMMITS)
 
@@ -186,7 +190,8 @@ _SCORES_FROM_CSV = over(
 )
 
 EXPORTS_TO_LEADERBOARD = f"""
-SELECT repo_id, language, stars_count, repo_age_days, COLUMNS('_30d$|_ratio$'), score_global, repo_rank
+SELECT repo_id, language, stars_count, repo_age_days, COLUMNS('_30d$|_ratio$'),
+       score_global, repo_rank
 FROM ({_SCORES_FROM_CSV})"""
 
 REFRESH_FACT_INCREMENTALLY = over(models.FACT_REPO_ACTIVITY, **_NEWEST_BRONZE)

@@ -3,17 +3,18 @@
 from __future__ import annotations
 
 from datetime import date
+from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
 
 from forgeboard.models import silver
 from forgeboard.operators.frames import no_rows
-from forgeboard.schemas import PULL_REQUESTS, REPOSITORIES, SOURCES, Source
-from forgeboard.sources.exports import Exports
+from forgeboard.schemas import REPOSITORIES, SOURCES, SOURCES_BY_NAME, Source
+from forgeboard.sources.exports import read_raw
 from forgeboard.storage.table import Table
 
 LAYERS = {
-    "bronze": tuple(source.name for source in SOURCES),
+    "bronze": tuple(SOURCES_BY_NAME),
     "silver": ("stg_repositories", "stg_commits", "stg_pull_requests", "stg_issues"),
     "gold": (
         "dim_repository",
@@ -25,7 +26,6 @@ LAYERS = {
     "snapshots": ("snap_repositories",),
     "audit": ("test_results",),
 }
-VIEWS = ("stg_repositories", "stg_pull_requests")
 
 _KEYS = {
     **{source.name: source.keys for source in SOURCES},
@@ -38,7 +38,7 @@ class Warehouse:
     """The tables under ``<root>/<layer>/<name>``, as seen on the run date ``as_of``.
 
     The run date is fixed here, today by default, so that all models of a run agree on it.
-    ``bronze`` supplies raw tables that are kept elsewhere, in place of the warehouse's own, and
+    ``bronze_dir`` names a folder of raw tables to use in place of the warehouse's own bronze, and
     ``keys`` overrides the key of a table by its name.
     """
 
@@ -48,19 +48,23 @@ class Warehouse:
         root: str,
         as_of: date | None = None,
         *,
-        bronze: Exports | None = None,
+        bronze_dir: str | None = None,
         keys: dict[str, tuple[str, ...]] | None = None,
     ):
         self.spark = spark
         self.root = root
         self.as_of = as_of or date.today()
-        self._outside_bronze = bronze
+        self.bronze_dir = bronze_dir
+        self.views = {
+            "stg_repositories": silver.repositories_view(self.as_of),
+            "stg_pull_requests": silver.pull_requests_view(),
+        }
         keys = {**_KEYS, **(keys or {})}
         self.tables = {
             name: Table(spark, f"{root}/{layer}/{name}", keys.get(name, ()))
             for layer, names in LAYERS.items()
             for name in names
-            if name not in VIEWS
+            if name not in self.views
         }
 
     def bronze(self, source: Source) -> Table:
@@ -71,30 +75,42 @@ class Warehouse:
         return Table(self.spark, f"{self.root}/quarantine/rejected/{source.name}")
 
     def keyless(self, source: Source) -> Table:
-        """Rows that were set aside because their key holds a null."""
-        return Table(self.spark, f"{self.root}/quarantine/keyless/{source.name}")
+        """Rows that were set aside because their key holds a null. Each export enters once."""
+        return Table(self.spark, f"{self.root}/quarantine/keyless/{source.name}", ["export_date"])
 
     def read_bronze(self, source: Source) -> DataFrame:
         """A bronze table; one that was never loaded is empty."""
-        if self._outside_bronze is not None:
-            return self._outside_bronze.of(source)
+        if self.bronze_dir is not None:
+            return read_raw(self.spark, self.bronze_dir, source)
         if self.bronze(source).exists():
             return self.bronze(source).read()
         return no_rows(self.spark, f"{source.schema}, file_name string")
 
     def read(self, name: str) -> DataFrame:
-        """Any table or view in ``LAYERS``."""
-        if name == "stg_repositories":
-            return silver.stg_repositories(self.read_bronze(REPOSITORIES), self.as_of)
-        if name == "stg_pull_requests":
-            return silver.stg_pull_requests(self.read_bronze(PULL_REQUESTS))
-        if name in LAYERS["bronze"]:
-            return self.read_bronze(SOURCES[LAYERS["bronze"].index(name)])
+        """Any table or view, by its name."""
+        if name in self.views:
+            view = self.views[name]
+            return view.of(self.read_bronze(view.source))
+        if name in SOURCES_BY_NAME:
+            return self.read_bronze(SOURCES_BY_NAME[name])
         return self.tables[name].read()
 
     def publish(self, *layers: str) -> None:
-        """Make what exists readable from SQL as ``<layer>_<name>``, for all layers by default."""
+        """Let this session's SQL read what exists as ``<layer>_<name>``; all layers by default."""
         for layer in layers or LAYERS:
             for name in LAYERS[layer]:
-                if layer == "bronze" or name in VIEWS or self.tables[name].exists():
+                if layer == "bronze" or name in self.views or self.tables[name].exists():
                     self.read(name).createOrReplaceTempView(f"{layer}_{name}")
+
+    def materialize(
+        self, rows: DataFrame, layer: str, name: str, kind: Literal["table", "view"] = "table"
+    ) -> DataFrame:
+        """Publish a model of your own, computed on read (a view) or stored anew (a table)."""
+        if kind not in ("table", "view"):
+            raise ValueError(f"a model is a 'table' or a 'view', not {kind!r}")
+        if kind == "table":
+            table = Table(self.spark, f"{self.root}/{layer}/{name}")
+            table.replace(rows)
+            rows = table.read()
+        rows.createOrReplaceTempView(f"{layer}_{name}")
+        return rows

@@ -82,7 +82,8 @@ def export_differences(raw_repositories: DataFrame) -> DataFrame:
     """
     days = date_array(export_dates(raw_repositories))
     exports = Window.partitionBy("full_name").orderBy("run")
-    listed = greatest_per_key(raw_repositories, ["full_name", "export_date"], ["updated_at"]).select(
+    newest = greatest_per_key(raw_repositories, ["full_name", "export_date"], ["updated_at"])
+    listed = newest.select(
         "full_name",
         F.array_position(days, F.col("export_date")).alias("run"),
         F.struct(*REPOSITORIES.columns).alias("now"),

@@ -33,12 +33,14 @@ def check_relationships(child: DataFrame, column: str, parent: DataFrame, field:
 
 def check_chronology(pull_requests: DataFrame, issues: DataFrame) -> DataFrame:
     """Silver pull requests and issues that were closed at or before their creation."""
-    times = ["created_at", "closed_at"]
-    return (
-        pull_requests.selectExpr("pr_number AS entity_id", "'pull_request' AS entity_type", *times)
-        .unionByName(issues.selectExpr("issue_number AS entity_id", "'issue' AS entity_type", *times))
-        .where("closed_at <= created_at")
-    )
+
+    def offenders(rows: DataFrame, number: str, entity_type: str) -> DataFrame:
+        return rows.where("closed_at <= created_at").selectExpr(
+            f"{number} AS entity_id", f"'{entity_type}' AS entity_type", "created_at", "closed_at"
+        )
+
+    proposed = offenders(pull_requests, "pr_number", "pull_request")
+    return proposed.unionByName(offenders(issues, "issue_number", "issue"))
 
 
 def check_merge_rate(scores: DataFrame) -> DataFrame:

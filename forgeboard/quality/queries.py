@@ -10,7 +10,7 @@ from forgeboard.models import silver
 from forgeboard.models.lineage import Models
 from forgeboard.operators.frames import union_all
 from forgeboard.periods import QUARTER_END
-from forgeboard.quality import audits, checks
+from forgeboard.quality import anomalies, audits, checks
 from forgeboard.quality.suite import run_suite
 from forgeboard.schemas import COMMITS, ISSUES, PULL_REQUESTS, REPOSITORIES, SOURCES, Source
 from forgeboard.sources.exports import read_exports, read_raw
@@ -19,7 +19,7 @@ from forgeboard.sources.exports import read_exports, read_raw
 def run_data_tests(spark: SparkSession, data_dir: str, as_of: date = QUARTER_END) -> DataFrame:
     """Run every declared data test over bronze, silver and gold, and count the failures of each."""
     models = Models(read_exports(spark, data_dir), as_of)
-    models.materialize("dim_repository", "scoring_repositories")
+    models.store("dim_repository", "scoring_repositories")
     return run_suite(spark, models.read)
 
 
@@ -69,7 +69,7 @@ def check_accepted_values(spark: SparkSession, data_dir: str) -> DataFrame:
 def check_relationships(spark: SparkSession, data_dir: str, as_of: date = QUARTER_END) -> DataFrame:
     """Keys in the gold tables that have no row in the dimension they refer to."""
     models = Models(read_exports(spark, data_dir), as_of)
-    models.materialize("dim_repository")
+    models.store("dim_repository", "fact_repo_activity")
     links = [
         ("scoring_repositories", "repo_id", "dim_repository"),
         ("fact_repo_activity", "repo_id", "dim_repository"),
@@ -106,3 +106,13 @@ def audit_lost_updates(spark: SparkSession, data_dir: str) -> DataFrame:
 def export_differences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare each export of repositories with the one before, silent changes included."""
     return audits.export_differences(read_raw(spark, data_dir, REPOSITORIES))
+
+
+def audit_clock_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Commits dated after their export, by an unset clock, or applied before they were written."""
+    return anomalies.clock_anomalies(read_raw(spark, data_dir, COMMITS))
+
+
+def audit_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Misspelled repository names and logins, each with the spelling that it stands for."""
+    return anomalies.name_variants(read_exports(spark, data_dir))

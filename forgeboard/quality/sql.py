@@ -91,7 +91,8 @@ _OFFENDERS = {
     "check_chronology": CHECK_CHRONOLOGY,
     "check_merge_rate": "FROM scoring_repositories WHERE pr_merge_ratio > 1",
     "check_ranking": """
-        FROM scoring_repositories QUALIFY repo_rank = 1 AND max(score_global) OVER () > score_global""",
+        FROM scoring_repositories
+        QUALIFY repo_rank = 1 AND max(score_global) OVER () > score_global""",
     "check_completeness": """
         FROM fact_repo_activity SEMI JOIN dim_repository USING (repo_id)
         ANTI JOIN scoring_repositories USING (repo_id)""",
@@ -107,7 +108,8 @@ RECONCILE_LAYERS = WITH_MODELS + " UNION ALL ".join(
                count(*) - count({key}) AS no_key, count({key}) FILTER (NOT ({real})) AS not_issue,
                (SELECT count(*) FROM stg_{what}) AS silver_rows,
                count({key}) FILTER ({real} AND {time} IS NULL) AS undated,
-               count({key}) FILTER ({real} AND {time} IS NOT NULL AND repo_full_name IS NULL) AS no_repo,
+               count({key}) FILTER ({real} AND {time} IS NOT NULL AND repo_full_name IS NULL)
+                   AS no_repo,
                (SELECT ifnull(sum({measure}), 0)::BIGINT FROM fact_repo_activity) AS fact_total
         FROM raw_{what}"""
     for what, key, real, time, measure in [
@@ -160,3 +162,24 @@ SELECT export_date, count(*) FILTER (change = 'added') AS added,
        count(*) FILTER (change = 'unchanged') AS unchanged,
        count(*) FILTER (change = 'silent') AS silently_changed
 FROM runs LEFT JOIN changes USING (export_date) GROUP BY export_date"""
+
+AUDIT_CLOCK_ANOMALIES = """
+SELECT sha AS commit_sha, repo_full_name AS repo_id, export_date, author_date, committer_date,
+       CASE WHEN author_date >= export_date + 1 OR committer_date >= export_date + 1
+                THEN 'after_export'
+            WHEN author_date < '1971-01-01' OR committer_date < '1971-01-01' THEN 'unset_clock'
+            WHEN author_date > committer_date THEN 'applied_before_written' END AS problem
+FROM raw_commits WHERE sha IS NOT NULL AND problem IS NOT NULL"""
+
+AUDIT_NAME_VARIANTS = """
+WITH mentioned(kind, spelling) AS (
+    SELECT 'repository', full_name FROM raw_repositories
+    UNION ALL SELECT 'repository', repo_full_name FROM raw_commits
+    UNION ALL SELECT 'repository', repo_full_name FROM raw_pull_requests
+    UNION ALL SELECT 'repository', repo_full_name FROM raw_issues
+    UNION ALL SELECT 'login', unnest([author_login, committer_login]) FROM raw_commits
+    UNION ALL SELECT 'login', user_login FROM raw_pull_requests)
+SELECT *, first(spelling) OVER alike AS usual_spelling, first(mentions) OVER alike AS usual_mentions
+FROM (SELECT *, count(*) AS mentions FROM mentioned WHERE spelling IS NOT NULL GROUP BY ALL)
+WINDOW alike AS (PARTITION BY kind, lower(trim(spelling, ' ')) ORDER BY mentions DESC, spelling)
+QUALIFY row_number() OVER alike > 1"""

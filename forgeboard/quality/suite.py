@@ -9,6 +9,7 @@ from typing import NamedTuple
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from forgeboard.operators.frames import union_all
 from forgeboard.quality import checks
@@ -26,10 +27,16 @@ class ColumnTest(NamedTuple):
     offenders: Callable[[Read, str, str], DataFrame]
 
 
-UNIQUE = ColumnTest("unique", lambda read, table, column: checks.check_unique(read(table), [column]))
-NOT_NULL = ColumnTest(
-    "not_null", lambda read, table, column: checks.check_not_null(read(table), column)
-)
+def _repeated(read: Read, table: str, column: str) -> DataFrame:
+    return checks.check_unique(read(table), [column])
+
+
+def _missing(read: Read, table: str, column: str) -> DataFrame:
+    return checks.check_not_null(read(table), column)
+
+
+UNIQUE = ColumnTest("unique", _repeated)
+NOT_NULL = ColumnTest("not_null", _missing)
 
 
 def one_of(values: Iterable) -> ColumnTest:
@@ -98,10 +105,10 @@ def run_suite(
     read = cache(read)
     outcomes = []
     for name, test in (declared_tests() if tests is None else tests).items():
-        label = f"'{name}' AS test_name"
         try:
-            outcomes.append(test(read).selectExpr(label, "count(*) AS failures"))
+            failures = test(read).selectExpr("count(*) AS failures")
         except (AnalysisException, FileNotFoundError) as error:
             log.error("data test %s can't run: %s", name, error)
-            outcomes.append(spark.sql(f"SELECT {label}, bigint(NULL) AS failures"))
+            failures = spark.sql("SELECT bigint(NULL) AS failures")
+        outcomes.append(failures.select(F.lit(name).alias("test_name"), "failures"))
     return union_all(outcomes).selectExpr("*", "failures <=> 0 AS passed")

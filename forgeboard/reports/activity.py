@@ -18,7 +18,7 @@ _ROLLED_UP = {
 
 def activity_rollup(fact: DataFrame, repositories: DataFrame, calendar: DataFrame) -> DataFrame:
     """Activity by language, year and quarter, with subtotals and a grand total."""
-    # The calendar has a row per day of a few years. Summing by quarter first shrinks the other join.
+    # The calendar has a row per day of a few years. Summing by quarter shrinks the other join.
     quarters = (
         fact.join(F.broadcast(calendar.select("date_id", "year", "quarter")), "date_id")
         .groupBy("repo_id", "year", "quarter")
@@ -54,7 +54,8 @@ def trailing_activity(commits: DataFrame, days: int = RECENT_DAYS) -> DataFrame:
         .where("value IS NOT NULL")
         .distinct()
     )
-    next_seen = "lead(activity_date) OVER (PARTITION BY repo_id, is_sha, value ORDER BY activity_date)"
+    of_value = "PARTITION BY repo_id, is_sha, value ORDER BY activity_date"
+    next_seen = f"lead(activity_date) OVER ({of_value})"
     changes = (
         sightings.selectExpr("*", f"least({next_seen}, activity_date + {days + 1}) AS expiry")
         .selectExpr(
@@ -85,7 +86,7 @@ def trailing_activity(commits: DataFrame, days: int = RECENT_DAYS) -> DataFrame:
 
 
 def commit_rhythm(commits: DataFrame) -> DataFrame:
-    """Each repository's weekend share and busiest slot of weekday and hour, the earliest on ties."""
+    """Each repository's weekend share and busiest weekday and hour, the earliest on ties."""
     slots = (
         commits.where("repo_id IS NOT NULL AND author_date IS NOT NULL")
         .groupBy("repo_id", "day_of_week", "hour_of_day")

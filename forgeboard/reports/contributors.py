@@ -17,9 +17,11 @@ def retention(contributions: DataFrame) -> DataFrame:
         .distinct()
     )
     cohort_size = F.max("active_contributors").over(Window.partitionBy("cohort_month"))
+    first_month = F.min("month").over(Window.partitionBy("contributor_id"))
+    months_since = F.expr("bigint(months_between(month, cohort_month)) AS months_since")
     return (
-        active_months.selectExpr("*", "min(month) OVER (PARTITION BY contributor_id) AS cohort_month")
-        .groupBy("cohort_month", F.expr("bigint(months_between(month, cohort_month)) AS months_since"))
+        active_months.withColumn("cohort_month", first_month)
+        .groupBy("cohort_month", months_since)
         .agg(F.expr("count(*) AS active_contributors"))
         .withColumn("cohort_size", cohort_size)
         .selectExpr("*", "active_contributors / cohort_size AS retention")
@@ -72,7 +74,9 @@ def streaks(contributions: DataFrame) -> DataFrame:
             f"datediff(day, lag(day) OVER ({in_order})) - 1L AS idle",
         )
         .groupBy("contributor_id", "run")
-        .agg(F.expr("count(*) AS length"), F.expr("min(day) AS start"), F.expr("max(idle) AS pause"))
+        .agg(
+            F.expr("count(*) AS length"), F.expr("min(day) AS start"), F.expr("max(idle) AS pause")
+        )
     )
     return runs.groupBy("contributor_id").agg(
         F.expr("sum(length) AS active_days"),

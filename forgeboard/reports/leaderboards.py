@@ -2,20 +2,27 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from forgeboard.functions.calendar import date_array
+from forgeboard.functions.logins import is_bot
 from forgeboard.models import gold
+from forgeboard.models.lineage import Models
 from forgeboard.models.scoring import (
     CRITERIA,
     RECENT_DAYS,
     SCORED_METRICS,
+    STANDARD_RULE,
     ScoreRule,
     recent_activity,
     standings,
 )
+from forgeboard.operators.frames import union_all
 from forgeboard.operators.newest import greatest_per_key
+from forgeboard.operators.ranking import ntile_ranges
 from forgeboard.runtime.scratch import checkpoint
 from forgeboard.schemas import REPOSITORIES
 from forgeboard.sources.exports import Exports, export_dates
@@ -49,6 +56,50 @@ def compare_rules(metrics: DataFrame, rule: ScoreRule) -> DataFrame:
     return custom.join(standard, "repo_id")
 
 
+def score_ranges(metrics: DataFrame, rule: ScoreRule = STANDARD_RULE) -> DataFrame:
+    """Each score between the lowest and highest that another way of breaking ties could give.
+
+    Buckets are equally large, so equal metrics are spread over several of them by name. A wide
+    range means that a repository owes much of its score, good or bad, to that.
+    """
+    metrics = checkpoint(metrics.select("repo_id", *SCORED_METRICS))
+    weight = F.lit(list(rule.weights))[F.col("measure")]
+    columns = {"score_global": "bucket", "lowest_score": "lowest", "highest_score": "highest"}
+    scores = [
+        (F.sum(weight * (F.col(bucket) - 1)) * 100.0 / rule.max_points).alias(name)
+        for name, bucket in columns.items()
+    ]
+    ranges = ntile_ranges(metrics, "repo_id", rule.measures().values(), rule.buckets)
+    return ranges.groupBy("repo_id").agg(*scores)
+
+
+def without_bots(exports: Exports, as_of: date) -> DataFrame:
+    """Standings by the commits and pull requests that no bot wrote, beside the standard ones.
+
+    A repository in which only bots were ever active keeps its row, with nulls for the former.
+    """
+    by_people = exports._replace(
+        commits=exports.commits.where(f"{is_bot('author_login')} IS NOT TRUE"),
+        pull_requests=exports.pull_requests.where(f"{is_bot('user_login')} IS NOT TRUE"),
+    )
+    both = union_all(
+        Models(rows, as_of).recent_activity.withColumn("human", F.lit(human))
+        for human, rows in ((True, by_people), (False, exports))
+    )
+    listed = gold.dim_repository(exports.repositories, as_of).select("repo_id")
+    metrics = checkpoint(both.join(listed, "repo_id").select("human", "repo_id", *SCORED_METRICS))
+    return (
+        standings(metrics, groups=["human"])
+        .groupBy("repo_id")
+        .agg(
+            F.expr("max(score_global) FILTER (WHERE human) AS human_score"),
+            F.expr("max(repo_rank) FILTER (WHERE human) AS human_rank"),
+            F.expr("max(score_global) FILTER (WHERE NOT human) AS standard_score"),
+            F.expr("max(repo_rank) FILTER (WHERE NOT human) AS standard_rank"),
+        )
+    )
+
+
 def top_by_language(scores: DataFrame, top: int = 10) -> DataFrame:
     """The best-ranked repositories of each language, with the number that the language has.
 
@@ -88,7 +139,10 @@ def _known_by_run(rows: DataFrame, run_dates: Column) -> DataFrame:
 
 def _listed_by_run(repositories: DataFrame, run_dates: Column) -> DataFrame:
     """The repositories whose newest row, as far as exported by each run date, isn't archived."""
-    known = _known_by_run(repositories, run_dates)
+    exported = greatest_per_key(repositories, ["full_name", "export_date"], ["updated_at"])
+    # No two exports tie, so the columns that break ties needn't be copied to every later run.
+    states = exported.select("full_name", *REPOSITORIES.recency, "archived")
+    known = _known_by_run(states, run_dates)
     newest = greatest_per_key(known, ["run_date", "full_name"], REPOSITORIES.recency)
     return newest.where("NOT archived").selectExpr("run_date", "full_name AS repo_id")
 

@@ -35,6 +35,18 @@ def scoring_custom_weights(
     return leaderboards.compare_rules(repo_metrics(spark, data_dir, as_of), rule)
 
 
+def score_tie_ranges(spark: SparkSession, data_dir: str, as_of: date = QUARTER_END) -> DataFrame:
+    """The lowest and highest score that each repository could have if ties fell otherwise."""
+    return leaderboards.score_ranges(repo_metrics(spark, data_dir, as_of))
+
+
+def leaderboard_without_bots(
+    spark: SparkSession, data_dir: str, as_of: date = QUARTER_END
+) -> DataFrame:
+    """Scores and ranks from the work of people alone, beside the standard ones."""
+    return leaderboards.without_bots(read_exports(spark, data_dir), as_of)
+
+
 def leaderboard_by_language(
     spark: SparkSession, data_dir: str, as_of: date = QUARTER_END
 ) -> DataFrame:
@@ -145,8 +157,8 @@ def approx_busiest_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _scores_with(spark: SparkSession, data_dir: str, as_of: date, *columns: str) -> DataFrame:
     """The leaderboard with only these attributes, so that no others are checkpointed."""
-    metrics = repo_metrics(spark, data_dir, as_of)
-    return scoring.scoring_repositories(metrics.select("repo_id", *columns, *scoring.SCORED_METRICS))
+    needed = ("repo_id", *columns, *scoring.SCORED_METRICS)
+    return scoring.scoring_repositories(repo_metrics(spark, data_dir, as_of).select(*needed))
 
 
 def _history(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""The exact reports stated in plain SQL (DuckDB's dialect), by brute force, to test them against."""
+"""The exact reports stated in plain SQL (DuckDB's dialect), to test them against."""
 
 from __future__ import annotations
 
@@ -16,7 +16,8 @@ WITH runs AS (
     SELECT export_date AS run_date, row_number() OVER (ORDER BY export_date) AS run
     FROM raw_repositories GROUP BY export_date),
 boards AS MATERIALIZED (
-    SELECT run, run_date, repo_id, score_global, repo_rank FROM runs, LATERAL ({_SCORES_ON_RUN_DATE}))
+    SELECT run, run_date, repo_id, score_global, repo_rank
+    FROM runs, LATERAL ({_SCORES_ON_RUN_DATE}))
 SELECT this.* EXCLUDE (run), previous.repo_rank AS previous_rank,
        previous.repo_rank - this.repo_rank AS rank_change
 FROM boards AS this
@@ -27,7 +28,8 @@ WITH bucketed AS (
     SELECT repo_id, ntile(100) OVER (ORDER BY commits_30d, repo_id) AS a,
            ntile(100) OVER (ORDER BY prs_merged_30d, repo_id) AS b,
            ntile(100) OVER (ORDER BY unique_committers_30d, repo_id) AS c,
-           ntile(100) OVER (ORDER BY round(avg_pr_close_hours_30d, 6) DESC NULLS FIRST, repo_id) AS d,
+           ntile(100) OVER (ORDER BY round(avg_pr_close_hours_30d, 6) DESC NULLS FIRST, repo_id)
+               AS d,
            repo_rank AS standard_rank
     FROM ({models.SCORING_REPOSITORIES}))
 SELECT repo_id, a AS rank_commits, b AS rank_prs, c AS rank_contributors, d AS rank_reaction_time,
@@ -35,6 +37,38 @@ SELECT repo_id, a AS rank_commits, b AS rank_prs, c AS rank_contributors, d AS r
        standard_rank
 FROM (SELECT *, 3 * a + 3 * b + 2 * c + 2 * d - 10 AS points FROM bucketed)"""
 
+_CRITERIA = (
+    "commits_30d",
+    "prs_merged_30d",
+    "unique_committers_30d",
+    "round(avg_pr_close_hours_30d, 6) DESC NULLS LAST",
+)
+
+
+def _score_if_placed_at(position: str) -> str:
+    """The score that a repository gets at the given position within each of its ties."""
+    deciles = [f"decile_at[{position} OVER (ORDER BY {criterion})]" for criterion in _CRITERIA]
+    return f"({' + '.join(deciles)} - 4) * 100 / 36"
+
+
+SCORE_TIE_RANGES = f"""
+WITH scores AS MATERIALIZED ({models.SCORING_REPOSITORIES})
+SELECT repo_id, score_global, {_score_if_placed_at("rank()")} AS lowest_score,
+       {_score_if_placed_at("count(*)")} AS highest_score
+FROM scores, (SELECT list_sort(list(rank_commits)) AS decile_at FROM scores)"""
+
+_HUMAN_SCORES = models.over(
+    models.SCORING_REPOSITORIES,
+    raw_commits="FROM raw_commits WHERE ifnull(author_login, '') NOT LIKE '%[bot]'",
+    raw_pull_requests="FROM raw_pull_requests WHERE ifnull(user_login, '') NOT LIKE '%[bot]'",
+)
+
+LEADERBOARD_WITHOUT_BOTS = f"""
+SELECT repo_id, human.score_global AS human_score, human.repo_rank AS human_rank,
+       usual.score_global AS standard_score, usual.repo_rank AS standard_rank
+FROM ({models.SCORING_REPOSITORIES}) AS usual
+LEFT JOIN ({_HUMAN_SCORES}) AS human USING (repo_id)"""
+
 LEADERBOARD_BY_LANGUAGE = f"""
 SELECT language, row_number() OVER (peers ORDER BY repo_rank, repo_id) AS position, repo_id,
        score_global, repo_rank, count(*) OVER peers AS language_repos
@@ -104,7 +138,8 @@ WHERE day BETWEEN activity_date - 30 AND activity_date GROUP BY ALL"""
 
 COMMIT_RHYTHM = """
 WITH slots AS (
-    SELECT repo_full_name AS repo_id, dayofweek(author_date) AS d, hour(author_date) AS h, count(*) AS n
+    SELECT repo_full_name AS repo_id, dayofweek(author_date) AS d, hour(author_date) AS h,
+           count(*) AS n
     FROM (SELECT DISTINCT repo_full_name, sha, author_date FROM raw_commits)
     WHERE COLUMNS(*) IS NOT NULL GROUP BY ALL)
 SELECT repo_id, (sum(n) OVER repo)::BIGINT AS commits,
@@ -118,7 +153,8 @@ WITH daily AS (SELECT repo_id, day, count(DISTINCT sha) AS n FROM ({APPLIED_COMM
 baselines AS (
     SELECT this.repo_id, this.day AS activity_date, this.n AS commits, ifnull(earlier.n, 0) AS n
     FROM daily AS this CROSS JOIN range(1, 31) AS steps(back)
-    LEFT JOIN daily AS earlier ON earlier.repo_id = this.repo_id AND earlier.day = this.day - back::INT)
+    LEFT JOIN daily AS earlier
+      ON earlier.repo_id = this.repo_id AND earlier.day = this.day - back::INT)
 SELECT repo_id, activity_date, commits, avg(n) AS baseline_mean, stddev_pop(n) AS baseline_stddev
 FROM baselines GROUP BY ALL
 HAVING commits >= 10 AND commits > baseline_mean + 3 * baseline_stddev + 1e-9"""
@@ -133,7 +169,8 @@ FROM ({models.NEWEST_ISSUES}) WHERE NOT is_pull_request"""
 CLOSE_TIME_PERCENTILES = f"""
 SELECT repo_id, entity_type, len(hours) AS closed_count, hours[(len(hours) + 1) // 2] AS p50_hours,
        hours[(9 * len(hours) + 9) // 10] AS p90_hours, hours[-1] AS max_hours
-FROM (SELECT repo_id, entity_type, list_sort(list(date_diff('hour', created_at, closed_at))) AS hours
+FROM (SELECT repo_id, entity_type,
+             list_sort(list(date_diff('hour', created_at, closed_at))) AS hours
       FROM ({_CURRENT_ITEMS}) WHERE closed_at >= created_at GROUP BY ALL)"""
 
 OPEN_BACKLOG = f"""
@@ -153,7 +190,8 @@ SELECT repo_full_name AS repo_id, is_newcomer, count(*) AS prs, count(merged_at)
 FROM (SELECT *, NOT EXISTS (
                  FROM raw_commits AS c
                  WHERE c.sha IS NOT NULL AND c.repo_full_name = p.repo_full_name
-                   AND c.author_login = p.user_login AND c.author_date < p.created_at) AS is_newcomer
+                   AND c.author_login = p.user_login
+                   AND c.author_date < p.created_at) AS is_newcomer
       FROM ({models.NEWEST_PULL_REQUESTS}) AS p
       WHERE created_at IS NOT NULL AND user_login <> 'Unknown')
 GROUP BY repo_full_name, is_newcomer"""
@@ -173,7 +211,8 @@ GROUP BY cohort_month, months_since, cohort_size"""
 CONTRIBUTOR_CONCENTRATION = """
 WITH shares AS (
     SELECT repo_full_name AS repo_id, author_login, count(DISTINCT sha) AS n FROM raw_commits
-    WHERE repo_full_name IS NOT NULL AND sha IS NOT NULL AND author_login <> 'Unknown' GROUP BY ALL),
+    WHERE repo_full_name IS NOT NULL AND sha IS NOT NULL AND author_login <> 'Unknown'
+    GROUP BY ALL),
 ordered AS (
     SELECT *, sum(n) OVER (PARTITION BY repo_id) AS total,
            sum(n) OVER (PARTITION BY repo_id ORDER BY n DESC, author_login) - n AS ahead
@@ -195,6 +234,7 @@ runs AS (
            starts.day - max(ends.day) FILTER (ends.day < starts.day) - 1 AS pause
     FROM starts JOIN ends USING (contributor_id) GROUP BY contributor_id, starts.day)
 SELECT contributor_id, sum(length)::BIGINT AS active_days, count(*) AS streaks,
-       max(length) AS longest_streak, first(first_day ORDER BY length DESC, first_day) AS streak_start,
+       max(length) AS longest_streak,
+       first(first_day ORDER BY length DESC, first_day) AS streak_start,
        max(pause) AS longest_pause
 FROM runs GROUP BY contributor_id"""

@@ -35,7 +35,7 @@ def change_log(history: DataFrame, attributes: Sequence[str] = LOGGED_ATTRIBUTES
 
 
 def activity_by_version(history: DataFrame, commits: DataFrame) -> DataFrame:
-    """Each version with the distinct silver commits, and their committers, applied while it held."""
+    """Each version with the distinct commits and committers of the time in which it held."""
     versions = history.selectExpr(
         "full_name AS repo_id", "valid_from", "valid_to", "language", "archived"
     )
@@ -53,14 +53,15 @@ def activity_by_version(history: DataFrame, commits: DataFrame) -> DataFrame:
 
 
 def star_growth_leaders(history: DataFrame, since: date, top: int = 100) -> DataFrame:
-    """The repositories, archived ones aside, that gained the most stars since the start of a day."""
+    """The repositories, archived ones aside, that gained the most stars from a day on."""
     held_then = "valid_from <= since AND (valid_to IS NULL OR valid_to > since)"
+    listed_now = "valid_to IS NULL AND NOT archived"
     growth = (
         history.withColumn("since", midnight(since))
         .groupBy(F.expr("full_name AS repo_id"))
         .agg(
             F.expr(f"max(stargazers_count) FILTER (WHERE {held_then}) AS stars_then"),
-            F.expr("max(if(valid_to IS NULL AND NOT archived, stargazers_count, NULL)) AS stars_now"),
+            F.expr(f"max(stargazers_count) FILTER (WHERE {listed_now}) AS stars_now"),
         )
         .selectExpr("*", "bigint(stars_now) - stars_then AS stars_gained")
         .where("stars_gained IS NOT NULL")

@@ -2,9 +2,16 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import SparkSession
 
 
+def literal(path: str) -> str:
+    """``path`` escaped for Spark's readers, which would take its brackets for a pattern."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
 class Files:
     """The file system that holds ``location``."""
 
@@ -12,17 +19,20 @@ class Files:
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._system = self._path(location).getFileSystem(spark._jsc.hadoopConfiguration())
 
-    def glob(self, pattern: str) -> list[str]:
-        """The paths that match, sorted."""
-        matches = self._system.globStatus(self._path(pattern)) or []
+    def glob(self, folder: str, pattern: str) -> list[str]:
+        """The paths under ``folder`` that match, sorted."""
+        matches = self._system.globStatus(self._path(f"{literal(folder)}/{pattern}")) or []
         return sorted(match.getPath().toString() for match in matches)
 
     def make_folder(self, folder: str) -> str:
         """Create a folder and its parents, and return its fully qualified name."""
-        path = self._system.makeQualified(self._path(folder))
-        if not self._system.mkdirs(path):
+        if not self._system.mkdirs(self._path(folder)):
             raise OSError(f"could not create {folder}")
-        return path.toString()
+        return self.qualified(folder)
+
+    def qualified(self, path: str) -> str:
+        """The absolute name of a path, with its scheme."""
+        return self._system.makeQualified(self._path(path)).toString()
 
     def move(self, source: str, target: str) -> None:
         if not self._system.rename(self._path(source), self._path(target)):

@@ -5,6 +5,7 @@ from __future__ import annotations
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
+from threading import Lock
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from forgeboard.runtime.files import Files
 
 _SETTING = "spark.checkpoint.dir"
+_choosing_folder = Lock()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -20,11 +22,12 @@ def shared_folder(spark: SparkSession) -> str:
     Only a local session may leave the setting out; it then gets a temporary folder.
     """
     context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        root = spark.conf.get(_SETTING, None)
-        if root is None and context.master.partition("[")[0] != "local":
-            raise RuntimeError(f"set {_SETTING} to a folder that every executor can reach")
-        context.setCheckpointDir(root or tempfile.mkdtemp(prefix="forgeboard-"))
+    with _choosing_folder:
+        if context.getCheckpointDir() is None:
+            root = spark.conf.get(_SETTING, None)
+            if root is None and context.master.partition("[")[0] != "local":
+                raise RuntimeError(f"set {_SETTING} to a folder that every executor can reach")
+            context.setCheckpointDir(root or tempfile.mkdtemp(prefix="forgeboard-"))
     return context.getCheckpointDir()
 
 

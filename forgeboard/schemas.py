@@ -105,3 +105,4 @@ ISSUES = Source(
 
 SOURCES = (REPOSITORIES, COMMITS, PULL_REQUESTS, ISSUES)
 ACTIVITY_SOURCES = (COMMITS, PULL_REQUESTS, ISSUES)
+SOURCES_BY_NAME = {source.name: source for source in SOURCES}

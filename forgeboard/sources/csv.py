@@ -1,90 +1,41 @@
-"""CSV exports: many files per table, each with its own columns in its own order.
-
-Spark's CSV reader maps the columns of all files by position, so it would silently swap values
-between such files, and it can't tell a missing field from an empty one. Here each file is read
-as one row and cut into records and fields by native expressions, beside its own header. That
-takes no shuffle and works on streams too. It suits exports of up to some tens of megabytes a file.
-"""
+"""CSV exports as typed rows: aligned by header name, and checked against their table's schema."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forgeboard.functions.spelling import parse
-from forgeboard.operators.frames import quoted
+from forgeboard.operators.frames import local_rows, quoted
 from forgeboard.schemas import Source
-from forgeboard.sources.exports import ANY_FILE_AGE
-
-# More distinct header names than this means that some files have no header at all.
-MAX_COLUMNS = 1000
-
-_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
-_RECORD = r'(?:[^"\r\n]++|"[^"]*+"?|\r(?!\n))++'
-_FIELD = r'((?:[^",]++|"[^"]*+")*+),'
-_OWN_COLUMNS = ("file_name", "export_date", "rejection")
-
-
-class Headers(NamedTuple):
-    """What the first lines of a family of files say."""
-
-    file_count: int
-    extra_columns: list[str]
-
+from forgeboard.sources.csv_files import CsvFiles, read_files
 
-def read_files(spark: SparkSession, folder: str, pattern: str, *, watch: bool = False) -> DataFrame:
-    """``file_name``, ``export_date`` and ``content`` of the matching files; a stream if ``watch``.
+_OWN_COLUMNS = ("export_date", "file_name", "rejection")
 
-    A delivery may lie in a subfolder named for its date, as in ``2024-04-07/``. Any other file is
-    dated by the day, in UTC, on which it was last modified.
-    """
-    reader = spark.readStream.option("maxFileAge", ANY_FILE_AGE) if watch else spark.read
-    reader = reader.format("binaryFile").schema(_FILE_SCHEMA)
-    named_day = r"try_cast(regexp_extract(path, r'/(\d{4}-\d\d-\d\d)/[^/]*\z') AS date)"
-    modified_day = "date_from_unix_date(int(unix_seconds(modificationTime) div 86400))"
-    return reader.load(folder, pathGlobFilter=pattern, recursiveFileLookup=True).selectExpr(
-        "substring_index(path, '/', -1) AS file_name",
-        f"coalesce({named_day}, {modified_day}) AS export_date",
-        "string(content) AS content",
-    )
+# The types that a column may be inferred to have, and the SQL type that each is parsed as.
+_INFERRED_TYPES = {"boolean": "boolean", "bigint": "bigint", "timestamp": "timestamp_ntz"}
 
 
 def read_csv_family(
     spark: SparkSession, folder: str, source: Source, expect: Sequence[str] = ()
 ) -> DataFrame:
-    """The valid records of all of a table's files, typed and aligned by header name.
-
-    Columns that the table doesn't declare are kept as text. Those in ``expect`` are there even
-    if no file has them.
-    """
-    files = read_files(spark, folder, source.file_pattern)
-    extra_columns = sorted({*read_headers(files, source).extra_columns, *expect})
-    return valid_records(parse_records(files, source, extra_columns))
+    """The valid records of all of a table's files in a folder; see ``parse_records``."""
+    files = CsvFiles(read_files(spark, folder, source.file_pattern))
+    return valid_records(parse_records(files, source, expect))
 
 
-def read_headers(files: DataFrame, source: Source) -> Headers:
-    """Count the files, and find the columns that they have beyond those of ``source``."""
-    names = _header_counts(files).limit(MAX_COLUMNS + 1).collect()
-    if len(names) > MAX_COLUMNS:
-        raise ValueError(f"the files of {source.name} name more than {MAX_COLUMNS} columns")
-    extra_columns = {row.column_name for row in names} - {*source.columns, None}
-    return Headers(sum(row.files_starting for row in names), sorted(extra_columns))
+def parse_records(files: CsvFiles, source: Source, expect: Sequence[str] = ()) -> DataFrame:
+    """Every record, typed, with its ``export_date``, ``file_name`` and ``rejection`` if it has one.
 
-
-def parse_records(files: DataFrame, source: Source, extra_columns: Sequence[str] = ()) -> DataFrame:
-    """Every record, typed, with ``export_date``, ``file_name`` and a ``rejection`` that may be null.
-
-    An extra column that is named like one of those three gets the suffix ``_in_file``.
+    Columns that the table doesn't declare are kept as text, and those in ``expect`` are there even
+    if no file has them. One that is named like the three above gets the suffix ``_in_file``.
     """
-    names = [*source.columns, *extra_columns]
+    names = [*source.columns, *sorted({*files.with_column, *expect} - set(source.columns))]
     aliases = [f"{name}_in_file" if name in _OWN_COLUMNS else name for name in names]
     values = [f"value_{i} AS {quoted(alias)}" for i, alias in enumerate(aliases)]
-    return _evaluated_once(
-        _checked_records(files, source, names), [*values, "export_date", "file_name", "rejection"]
-    )
+    return _evaluated_once(_checked(files.records(), source, names), [*values, *_OWN_COLUMNS])
 
 
 def valid_records(records: DataFrame) -> DataFrame:
@@ -98,88 +49,56 @@ def rejected_records(records: DataFrame, source: Source) -> DataFrame:
     )
 
 
-def schema_report(files: DataFrame, source: Source) -> DataFrame:
+def schema_report(files: CsvFiles, source: Source) -> DataFrame:
     """Per header name: the files with and without it, and the type that all its values fit."""
-    records = _checked_records(files, source, list(source.columns))
-    cells = (
+    records = _checked(files.records(), source, list(source.columns))
+    fitting = [F.count(parse("text", kind)).alias(name) for name, kind in _INFERRED_TYPES.items()]
+    values = (
         valid_records(_evaluated_once(records, ["header", "fields", "rejection"]))
-        .selectExpr("inline(arrays_zip(header, fields)) AS (column_name, field)")
-        .selectExpr("column_name", f"{_unquoted('field')} AS text")
+        .selectExpr("inline(arrays_zip(header, fields)) AS (column_name, text)")
+        .where("text <> ''")
+        .groupBy("column_name")
+        .agg(F.expr("count(*) AS filled"), *fitting)
     )
-    candidates = {"boolean": "boolean", "bigint": "bigint", "timestamp": "timestamp_ntz"}
-    fits = cells.groupBy("column_name").agg(
-        F.count("text").alias("filled"),
-        *[F.count(parse("text", kind)).alias(f"as_{name}") for name, kind in candidates.items()],
+    headers = local_rows(
+        files.spark,
+        "table_name string, column_name string, is_known boolean, files_with bigint",
+        [(source.name, name, name in source.columns, n) for name, n in files.with_column.items()],
     )
-    choices = " ".join(f"WHEN as_{name} THEN '{name}'" for name in candidates)
-    headers = _header_counts(files)
-    file_count = headers.agg(F.sum("files_starting")).scalar()
-    return headers.join(fits, "column_name", "left").select(
-        F.lit(source.name).alias("table_name"),
-        "column_name",
-        F.col("column_name").isin(*source.columns).alias("is_known"),
-        "files_with",
-        (file_count - F.col("files_with")).alias("files_without"),
-        F.expr("coalesce(filled, 0) AS filled_values"),
-        F.expr(f"CASE nullif(filled, 0) {choices} ELSE 'string' END AS inferred_type"),
+    choices = " ".join(f"WHEN {quoted(name)} THEN '{name}'" for name in _INFERRED_TYPES)
+    return headers.join(values, "column_name", "left").selectExpr(
+        *headers.columns,
+        f"{files.count} - files_with AS files_without",
+        "coalesce(filled, 0) AS filled_values",
+        f"CASE filled {choices} ELSE 'string' END AS inferred_type",
     )
 
 
-def _header_counts(files: DataFrame) -> DataFrame:
-    return (
-        files.selectExpr(f"posexplode({_header('content')}) AS (place, column_name)")
-        .groupBy("column_name")
-        .agg(F.expr("count(*) AS files_with"), F.expr("count_if(place = 0) AS files_starting"))
-    )
-
-
-def _checked_records(files: DataFrame, source: Source, names: Sequence[str]) -> DataFrame:
-    """One row per record, with ``value_<i>`` for the i-th of ``names`` and its ``rejection``."""
+def _checked(records: DataFrame, source: Source, names: Sequence[str]) -> DataFrame:
+    """Add ``value_<i>`` for the i-th of ``names``, and the record's ``rejection``."""
     types = [source.columns.get(name, "string") for name in names]
     places = {f"place_{i}": F.array_position("header", name) for i, name in enumerate(names)}
-    fields = [f"get(fields, int(place_{i}) - 1) AS field_{i}" for i in range(len(names))]
-    texts = [f"{_unquoted(f'field_{i}')} AS text_{i}" for i in range(len(names))]
-
-    def rejection(reason: str, column_name: str = "NULL", bad_value: str = "NULL") -> str:
-        return f"""struct('{reason}' AS reason, string({column_name}) AS column_name,
-                          string({bad_value}) AS bad_value, record)"""
-
-    verdicts = [f"WHEN size(fields) <> size(header) THEN {rejection('field_count')}"] + [
-        f"WHEN text_{i} IS NOT NULL AND value_{i} IS NULL "
-        f"THEN {rejection('bad_value', repr(name), f'text_{i}')}"
-        for i, name in enumerate(names)
-        if types[i] != "string"
-    ]
+    texts = [f"nullif(get(fields, int(place_{i}) - 1), '') AS text_{i}" for i in range(len(names))]
+    values = {f"value_{i}": parse(f"text_{i}", kind) for i, kind in enumerate(types)}
+
+    verdicts = [f"WHEN size(fields) <> size(header) THEN {_rejection('field_count')}"]
+    for i, (name, kind) in enumerate(zip(names, types)):
+        if kind != "string":
+            unfit = _rejection("bad_value", f"'{name}'", f"text_{i}")
+            verdicts.append(f"WHEN text_{i} IS NOT NULL AND value_{i} IS NULL THEN {unfit}")
     return (
-        files.withColumn("header", F.expr(_header("content")))
-        .withColumns(places)
-        .selectExpr("*", f"posexplode(regexp_extract_all(content, r'{_RECORD}', 0)) AS (line, record)")
-        .where("line > 0")
-        .withColumn("fields", F.expr(_fields("record")))
-        .selectExpr("*", *fields)
+        records.withColumns(places)
         .selectExpr("*", *texts)
-        .withColumns({f"value_{i}": parse(f"text_{i}", kind) for i, kind in enumerate(types)})
+        .withColumns(values)
         .withColumn("rejection", F.expr(f"CASE {' '.join(verdicts)} END"))
     )
 
 
+def _rejection(reason: str, column_name: str = "NULL", bad_value: str = "NULL") -> str:
+    return f"""struct('{reason}' AS reason, string({column_name}) AS column_name,
+                      string({bad_value}) AS bad_value, record)"""
+
+
 def _evaluated_once(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Select through a generator, which filters can't pass: below it they'd repeat the parsing."""
     return rows.selectExpr(f"inline(array(struct({', '.join(columns)})))")
-
-
-def _header(content: str) -> str:
-    first_line = f"trim(LEADING '\\uFEFF' FROM regexp_extract({content}, r'{_RECORD}', 0))"
-    return f"transform({_fields(first_line)}, name -> {_unquoted('name')})"
-
-
-def _fields(record: str) -> str:
-    """The fields of a record, still quoted. Most records have no quotes and need no pattern."""
-    return f"""if(contains({record}, '"'),
-                  regexp_extract_all({record} || ',', r'{_FIELD}'), split({record}, ','))"""
-
-
-def _unquoted(field: str) -> str:
-    inside = f"""replace(substr({field}, 2, length({field}) - 2), '""', '"')"""
-    return f"""CASE WHEN {field} IN ('', '""') THEN NULL
-                    WHEN startswith({field}, '"') THEN {inside} ELSE {field} END"""

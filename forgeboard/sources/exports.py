@@ -29,15 +29,19 @@ class Exports(NamedTuple):
         return Exports(*(rows.where(condition) for rows in self))
 
 
+def raw_path(data_dir: str, source: Source) -> str:
+    return f"{data_dir}/{source.name}.parquet"
+
+
 def read_raw(spark: SparkSession, data_dir: str, source: Source) -> DataFrame:
-    """One raw table, from ``<data_dir>/<name>.parquet``."""
-    return spark.read.schema(source.schema).parquet(f"{data_dir}/{source.name}.parquet")
+    """One raw table: a Parquet file, or a folder of them that may be partitioned by export date."""
+    return spark.read.schema(source.schema).parquet(raw_path(data_dir, source))
 
 
 def watch_raw(spark: SparkSession, data_dir: str, source: Source) -> DataFrame:
     """A raw table as a stream of the files that are added to its folder."""
     reader = spark.readStream.schema(source.schema).option("maxFileAge", ANY_FILE_AGE)
-    return reader.parquet(f"{data_dir}/{source.name}.parquet")
+    return reader.parquet(raw_path(data_dir, source))
 
 
 def read_exports(spark: SparkSession, data_dir: str) -> Exports:
@@ -56,7 +60,7 @@ def exported_on(day: date) -> str:
 
 
 def each_export(*tables: DataFrame) -> list[tuple[str, str]]:
-    """The exports from the oldest on: the label to load each under, and the condition for its rows.
+    """The exports, oldest first: the label to load each under, and the condition for its rows.
 
     Tables without rows give one empty batch, so that loading them still creates the target.
     """

@@ -2,13 +2,18 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from forgeboard.operators.frames import union_all
 from forgeboard.runtime.scratch import new_folder
-from forgeboard.schemas import COMMITS, SOURCES
+from forgeboard.runtime.session import run_together
+from forgeboard.schemas import COMMITS, SOURCES, Source
 from forgeboard.sources import csv
 from forgeboard.sources.archive import read_archive, restore
+from forgeboard.sources.csv_files import CsvFiles, read_files
 from forgeboard.storage.table import Table
 
 
@@ -21,20 +26,26 @@ def read_csv_family(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def csv_rejected_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine the records with the wrong number of fields or a value unfit for its column."""
-    landing = restore(read_archive(spark, data_dir))
-    rejected = []
-    for source in SOURCES:
-        records = csv.parse_records(csv.read_files(spark, landing, source.file_pattern), source)
-        rejected.append(csv.rejected_records(records, source))
+
+    def rejected(files: CsvFiles, source: Source) -> DataFrame:
+        return csv.rejected_records(csv.parse_records(files, source), source)
+
     quarantine = Table(spark, new_folder(spark, "quarantine"))
-    quarantine.replace(union_all(rejected))
+    quarantine.replace(_of_every_family(spark, data_dir, rejected))
     return quarantine.read().drop("record")
 
 
 def csv_schema_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The combined schema of each family of files, and the columns that only some files have."""
+    return _of_every_family(spark, data_dir, csv.schema_report)
+
+
+def _of_every_family(
+    spark: SparkSession, data_dir: str, examine: Callable[[CsvFiles, Source], DataFrame]
+) -> DataFrame:
     landing = restore(read_archive(spark, data_dir))
-    return union_all(
-        csv.schema_report(csv.read_files(spark, landing, source.file_pattern), source)
-        for source in SOURCES
-    )
+
+    def of_family(source: Source) -> DataFrame:
+        return examine(CsvFiles(read_files(spark, landing, source.file_pattern)), source)
+
+    return union_all(run_together(spark, [partial(of_family, source) for source in SOURCES]))

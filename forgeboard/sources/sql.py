@@ -49,7 +49,8 @@ def records_of(source: Source) -> str:
                  FOR f IN regexp_extract_all(line || ',', '("(?:[^"]|"")*"|[^,]*),', 1)]
                 FOR line IN lines] AS grid
         FROM lines),
-    records AS (SELECT file_name, delivered_on, grid[1] AS header, unnest(grid[2:]) AS fields FROM cut)
+    records AS (
+        SELECT file_name, delivered_on, grid[1] AS header, unnest(grid[2:]) AS fields FROM cut)
     SELECT *, if(len(fields) = len(header), CASE {unfit} END, NULL) AS unfit_column,
            CASE WHEN len(fields) <> len(header) THEN 'field_count'
                 WHEN unfit_column IS NOT NULL THEN 'bad_value' END AS reason
@@ -67,7 +68,8 @@ READ_CSV_FAMILY = f"SELECT * EXCLUDE (export_date) FROM ({valid_records_of(COMMI
 
 CSV_REJECTED_RECORDS = " UNION ALL ".join(
     f"""SELECT '{source.name}' AS table_name, file_name, reason, unfit_column AS column_name,
-               if(unfit_column IS NULL, NULL, fields[list_position(header, unfit_column)]) AS bad_value
+               if(unfit_column IS NULL, NULL, fields[list_position(header, unfit_column)])
+                   AS bad_value
         FROM ({records_of(source)}) WHERE reason IS NOT NULL"""
     for source in SOURCES
 )

@@ -29,9 +29,8 @@ def load_append_new(table: Table, batch: DataFrame, label: str | None = None) ->
 
     Repeats of a new key all enter, and so does every row with a null in its key.
     """
-    if table.exists():
-        batch = unseen(batch, table.read(), table.keys)
-    table.append(batch, label)
+    if not table.has(label):
+        table.append(unseen(batch, table.read(), table.keys) if table.exists() else batch, label)
 
 
 def load_upsert(table: Table, batch: DataFrame, label: str | None = None) -> None:
@@ -40,16 +39,21 @@ def load_upsert(table: Table, batch: DataFrame, label: str | None = None) -> Non
 
 
 def load_newest(
-    table: Table, batch: DataFrame, order: Sequence[str], label: str | None = None
+    table: Table,
+    batch: DataFrame,
+    order: Sequence[str],
+    label: str | None = None,
+    *,
+    keep_superseded: bool = False,
 ) -> None:
     """Keep each key's greatest row by ``order``, so batches may come twice or in any sequence.
 
-    Rows with a null in their key are left out.
+    Rows with a null in their key are left out. With ``keep_superseded`` each row carries the one
+    that it replaced in a column ``superseded``, for jobs that must take back what that counted.
     """
-    if table.exists():
-        table.upsert(superseding(batch, table.read(), table.keys, order), label)
-    else:
-        table.replace(greatest_per_key(batch, table.keys, order), label)
+    if not table.has(label):
+        winners = superseding(batch, _stored(table), table.keys, order)
+        table.upsert(winners if keep_superseded else winners.drop("superseded"), label)
 
 
 def incremental_append(table: Table, batch: DataFrame, time: str, label: str | None = None) -> None:
@@ -71,14 +75,20 @@ def snapshot_scd2(
     history: Table, current: DataFrame, order: Sequence[str], label: str | None = None
 ) -> None:
     """Close and open versions in a history keyed by a natural key and ``valid_from``."""
-    keys = [name for name in history.keys if name != "valid_from"]
-    stored = history.read() if history.exists() else None
-    history.upsert(version_changes(stored, current, keys, order), label)
+    if not history.has(label):
+        keys = [name for name in history.keys if name != "valid_from"]
+        history.upsert(version_changes(_stored(history), current, keys, order), label)
+
+
+def _stored(table: Table) -> DataFrame | None:
+    """What a load has to beat. These loads supersede only lower rows, which needn't be hidden."""
+    return table.read_unmerged() if table.exists() else None
 
 
 def _past_mark(table: Table, batch: DataFrame, time: str) -> DataFrame:
     """The rows strictly later than every stored time; all rows while no time is stored."""
-    if not table.exists():
+    stored = _stored(table)
+    if stored is None:
         return batch
-    mark = table.read().agg(F.max(time)).scalar()
+    mark = stored.agg(F.max(time)).scalar()
     return batch.where(mark.isNull() | (F.col(time) > mark))

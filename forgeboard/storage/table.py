@@ -1,16 +1,16 @@
 """A Parquet table that is changed by adding folders, never by rewriting them.
 
 Plain Parquet can't be updated in place, and overwriting it leaves a gap in which rows are lost.
-So every write goes to a new folder, a *load*, which counts only once Spark has put ``_SUCCESS``
-in it. A stopped write is therefore invisible, a reader keeps the rows it started with, and a load
-costs as much as its own rows, however large the table is. One writer per table is assumed.
+So every write goes to a new partition folder, a *load*, which counts only once Spark has put
+``_SUCCESS`` in it. A stopped write is therefore invisible, a reader keeps the rows it started with,
+and a load costs as much as its own rows, however large the table is. There is no log or index
+beside the folders. One writer per table is assumed.
 """
 
 from __future__ import annotations
 
 import re
 from collections.abc import Sequence
-from itertools import takewhile
 from typing import NamedTuple
 from uuid import uuid4
 
@@ -19,24 +19,31 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StringType, StructField, StructType
 
 from forgeboard.operators.frames import no_rows, union_all
-from forgeboard.operators.joins import join_spread
-from forgeboard.runtime.files import Files
+from forgeboard.operators.joins import BatchKeys, join_spread
+from forgeboard.runtime.files import Files, literal
 
 # Reading hides the rows that upserts superseded; this many loads later they are dropped for good.
 COMPACT_AFTER = 24
 
-_LOAD_ID = StructField("load_id", StringType())
-_REMOVAL = StructField("load_removes", BooleanType())
+LOAD_ID = StructField("load_id", StringType())
+REMOVAL = StructField("load_removes", BooleanType())
 
 
 class Load(NamedTuple):
     """One finished write. The label names its input, such as an export date or a stream batch."""
 
+    id: str
     number: int
     kind: str
     label: str
     folder: str
 
+    @classmethod
+    def in_folder(cls, folder: str) -> Load:
+        load_id = folder.rpartition("=")[2]
+        number, kind, label, _attempt = load_id.split(".")
+        return cls(load_id, int(number), kind, label, folder)
+
 
 class Table:
     """The table in the folder ``path``; ``keys`` identify a row for keyed loads.
@@ -61,19 +68,19 @@ class Table:
         self.spark = spark
         self.path = path
         self.keys = tuple(keys)
-        self._match_nulls = match_nulls
+        self.match_nulls = match_nulls
         self._partition_by = tuple(partition_by)
         self._declared = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-        self._schemas: dict[int, StructType] = {}
+        self._schemas: dict[str, StructType] = {}
 
     def loads(self) -> list[Load]:
         """Every finished load, oldest first."""
-        loads = []
-        for marker in Files(self.spark, self.path).glob(f"{self.path}/{_LOAD_ID.name}=*/_SUCCESS"):
-            folder = marker.removesuffix("/_SUCCESS")
-            number, kind, label, _attempt = folder.rpartition("=")[2].split(".")
-            loads.append(Load(int(number), kind, label, folder))
-        return loads
+        markers = Files(self.spark, self.path).glob(self.path, f"{LOAD_ID.name}=*/_SUCCESS")
+        return [Load.in_folder(marker.removesuffix("/_SUCCESS")) for marker in markers]
+
+    def live_loads(self) -> list[Load]:
+        """The loads that make up the current rows."""
+        return _live(self.loads())
 
     def exists(self) -> bool:
         return bool(self.loads())
@@ -82,7 +89,11 @@ class Table:
         """The number of the latest load, or 0 before the first."""
         return max((load.number for load in self.loads()), default=0)
 
-    def superseded(self) -> list[str]:
+    def has(self, label: str | None) -> bool:
+        """Whether the input with this label has been loaded."""
+        return any(load.label == label for load in self.loads())
+
+    def unused_folders(self) -> list[str]:
         """The folders that ``read`` no longer uses.
 
         Nothing is deleted here. Their Parquet files may be expired once earlier readers are done;
@@ -91,26 +102,30 @@ class Table:
         loads = self.loads()
         return [load.folder for load in loads[: len(loads) - len(_live(loads))]]
 
-    def has(self, label: str | None) -> bool:
-        """Whether the input with this label has been loaded."""
-        return any(load.label == label for load in self.loads())
-
     def read(self) -> DataFrame:
         """The current rows. Later writes don't change the returned frame."""
-        return self._rows_of(self.loads())
+        return self._merged(self.loads())
+
+    def read_matching(self, wanted: BatchKeys) -> DataFrame:
+        """The current rows that a batch concerns, going by some or all of the table's keys."""
+        if not set(wanted.columns) <= set(self.keys):
+            raise ValueError(f"{wanted.columns} are not among the keys of the table at {self.path}")
+        return self._merged(self.loads(), wanted)
 
     def read_since(self, version: int) -> DataFrame:
         """The current rows that were written after that version."""
-        return self._rows_of([load for load in self.loads() if load.number > version])
+        return self._merged([load for load in self.loads() if load.number > version])
 
     def read_load(self, label: str) -> DataFrame:
         """The rows that the labelled load put into the table."""
-        return self._rows_of([load for load in self.loads() if load.label == label])
+        return self._merged([load for load in self.loads() if load.label == label])
+
+    def read_unmerged(self) -> DataFrame:
+        """The current rows and some that they superseded, which saves the join that hides those.
 
-    def read_before(self, label: str) -> DataFrame:
-        """The rows as they stood just before the labelled load."""
-        earlier = list(takewhile(lambda load: load.label != label, self.loads()))
-        return self._rows_of(earlier) if earlier else self.read_load(label).limit(0)
+        This is enough for taking a maximum where a row only ever gives way to a greater one.
+        """
+        return _without_bookkeeping(self._scan(self.live_loads()))
 
     def replace(self, rows: DataFrame, label: str | None = None) -> None:
         """Make ``rows`` the whole table, schema included."""
@@ -130,15 +145,16 @@ class Table:
         if not self.keys:
             raise ValueError(f"the table at {self.path} has no key to upsert by")
         if remove is not None:
-            rows = union_all([rows, remove.select(*self.keys, F.lit(True).alias(_REMOVAL.name))])
-        if len(_live(self.loads())) >= COMPACT_AFTER:
+            rows = union_all([rows, remove.select(*self.keys, F.lit(True).alias(REMOVAL.name))])
+        if len(self.live_loads()) >= COMPACT_AFTER:
             self.compact()
         self._add(rows, "upsert", label)
 
     def compact(self) -> None:
         """Rewrite the current rows as one load, which is the cheapest form to read."""
         loads = self.loads()
-        self._write(self._rows_of(loads), "compact", None, loads)
+        if len(_live(loads)) > 1:
+            self._write(self._merged(loads), "compact", None, loads)
 
     def _add(self, rows: DataFrame, kind: str, label: str | None) -> None:
         loads = self.loads()
@@ -151,45 +167,47 @@ class Table:
         if label is not None and not re.fullmatch(r"[A-Za-z0-9_-]+", label):
             raise ValueError(f"a label is made of letters, digits, '-' and '_', not {label!r}")
         number = loads[-1].number + 1 if loads else 1
-        name = f"{number:08d}.{kind}.{label or ''}.{uuid4().hex[:8]}"
+        load_id = f"{number:08d}.{kind}.{label or ''}.{uuid4().hex[:8]}"
         if self._partition_by:
             rows = rows.hint("rebalance", *self._partition_by)
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.parquet(f"{self.path}/{_LOAD_ID.name}={name}", partitionBy=list(self._partition_by))
-        self._schemas[number] = rows.schema
+        writer.partitionBy(*self._partition_by).parquet(f"{self.path}/{LOAD_ID.name}={load_id}")
+        self._schemas[load_id] = rows.schema
 
     def _schema_of(self, load: Load) -> StructType:
         """The table's columns as of a load; each load carries all the columns before it."""
         if self._declared is not None:
             return self._declared
-        if load.number not in self._schemas:
-            self._schemas[load.number] = self.spark.read.parquet(load.folder).schema
-        return StructType([f for f in self._schemas[load.number] if f.name != _REMOVAL.name])
-
-    def _scan(self, loads: list[Load]) -> DataFrame:
-        schema = StructType([*self._schema_of(loads[-1]), _REMOVAL, _LOAD_ID])
-        reader = self.spark.read.schema(schema).option("basePath", self.path)
-        return reader.parquet(*[load.folder for load in loads])
+        if load.id not in self._schemas:
+            self._schemas[load.id] = self.spark.read.parquet(literal(load.folder)).schema
+        return StructType([field for field in self._schemas[load.id] if field.name != REMOVAL.name])
 
-    def _rows_of(self, loads: list[Load]) -> DataFrame:
+    def _scan(self, loads: list[Load], wanted: BatchKeys | None = None) -> DataFrame:
         if not loads and self._declared is None:
             raise FileNotFoundError(f"no such rows have been written at {self.path}")
         if not loads:
-            return no_rows(self.spark, self._declared)
+            return no_rows(self.spark, StructType([*self._declared, REMOVAL, LOAD_ID]))
+        schema = StructType([*self._schema_of(loads[-1]), REMOVAL, LOAD_ID])
+        reader = self.spark.read.schema(schema).option("basePath", self.path)
+        rows = reader.parquet(*[literal(load.folder) for load in loads])
+        return rows if wanted is None else wanted.pick(rows)
+
+    def _merged(self, loads: list[Load], wanted: BatchKeys | None = None) -> DataFrame:
+        """The rows of these loads, without those whose key a later one of them upserted."""
         live = _live(loads)
-        rows = self._scan(live)
-        upserts = [load for load in live if load.kind == "upsert"]
+        rows = self._scan(live, wanted)
+        upserts = [load for load in live[1:] if load.kind == "upsert"]
         if upserts:
-            latest = self._scan(upserts).groupBy(*self.keys).agg(F.expr("max(load_id) AS upsert_id"))
+            upserted = self._scan(upserts, wanted).groupBy(*self.keys)
             rows = join_spread(
                 rows,
-                latest,
+                upserted.agg(F.max(LOAD_ID.name).alias("last_upsert")),
                 self.keys,
                 "left_anti",
-                condition="load_id < upsert_id",
-                match_nulls=self._match_nulls,
+                condition=f"{LOAD_ID.name} < last_upsert",
+                match_nulls=self.match_nulls,
             )
-        return rows.where(f"{_REMOVAL.name} IS NULL").drop(_REMOVAL.name, _LOAD_ID.name)
+        return _without_bookkeeping(rows)
 
 
 def _live(loads: list[Load]) -> list[Load]:
@@ -198,12 +216,17 @@ def _live(loads: list[Load]) -> list[Load]:
     return [load for load in loads if load.number >= start]
 
 
+def _without_bookkeeping(rows: DataFrame) -> DataFrame:
+    return rows.where(f"{REMOVAL.name} IS NULL").drop(REMOVAL.name, LOAD_ID.name)
+
+
 def _aligned(rows: DataFrame, stored: StructType) -> DataFrame:
     """``rows`` with the stored columns first, null where it lacks one, and then its new columns."""
-    given = {field.name: field.dataType for field in rows.schema}
+    given = dict(rows.dtypes)
     for field in stored:
-        if given.get(field.name, field.dataType) != field.dataType:
-            raise TypeError(f"{field.name} is stored as {field.dataType}, not {given[field.name]}")
+        stored_as = field.dataType.simpleString()
+        if given.get(field.name, stored_as) != stored_as:
+            raise TypeError(f"{field.name} is stored as {stored_as}, not {given[field.name]}")
     if list(given)[: len(stored)] == stored.names:
         return rows
     lacking = {f.name: F.lit(None).cast(f.dataType) for f in stored if f.name not in given}

@@ -1,6 +1,7 @@
 """Structured Streaming jobs that keep stored tables current as exports arrive.
 
 Exports bring rows that are years late and dates that are years ahead, so no job has a watermark
-and none drops a row. Jobs that only count keep their state in Spark's state store. Jobs that must
-revise or order earlier rows look them up in their own stored table, by the keys of each batch.
+and none drops a row. The daily fact table is an aggregate in Spark's state store. Jobs that must
+remember every commit, or revise and order earlier rows, keep those in a table of their own and look
+them up by the keys of each batch.
 """

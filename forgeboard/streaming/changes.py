@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from forgeboard.operators.frames import all_present, union_all
-from forgeboard.operators.joins import having_keys_of
+from forgeboard.operators.joins import BatchKeys
 from forgeboard.operators.newest import first_exported, greatest_per_key
 from forgeboard.operators.timelines import nearby_max, with_next_time
 from forgeboard.schemas import REPOSITORIES
@@ -37,7 +37,7 @@ def issue_transitions(raw_issues: DataFrame, folder: str) -> StreamJob:
 
     def store(batch: DataFrame, label: str) -> None:
         offered = greatest_per_key(batch, [*issue, "export_date"], ["updated_at"])
-        logged = having_keys_of(log.read(), batch, issue).selectExpr(*batch.columns, "true AS held")
+        logged = BatchKeys(batch, issue).pick(log.read()).selectExpr(*batch.columns, "true AS held")
         # An issue has at most one row per export here.
         in_order = Window.partitionBy(*issue).orderBy(F.desc("held"), "export_date", "updated_at")
         earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
@@ -64,7 +64,7 @@ def repository_history(raw_repositories: DataFrame, folder: str) -> StreamJob:
     history = Table(states.sparkSession, f"{folder}/repository_history", version, schema=schema)
 
     def store(batch: DataFrame, label: str) -> None:
-        stored = having_keys_of(history.read(), batch, name)
+        stored = history.read_matching(BatchKeys(batch, name))
         held = stored.selectExpr(*batch.columns, "true AS held", "valid_to AS held_until")
         versions = first_exported(union_all([batch, held]), version)
         changed = with_next_time(versions, name, "valid_from", "valid_to").where(
@@ -81,7 +81,7 @@ def pull_request_comments(
     folder: str,
     reach: timedelta = timedelta(hours=24),
 ) -> StreamJob:
-    """Give each state of a pull request the most comments that the issue list shows within ``reach``.
+    """Give each state of a pull request the most comments of its entries within ``reach``.
 
     Either side may arrive first. Joining the two streams would pair every state of a pull request
     with every entry for it, so both sides are stored on one timeline and searched instead.
@@ -94,7 +94,7 @@ def pull_request_comments(
     def store(batch: DataFrame, label: str) -> None:
         totals = [F.max(name).alias(name) for name in ("is_merged", "entry")]
         timeline.append(batch.groupBy(*state).agg(*totals), label)
-        affected = having_keys_of(timeline.read(), batch, pull_request)
+        affected = BatchKeys(timeline.read_load(label), pull_request).pick(timeline.read())
         found = nearby_max(
             affected, pull_request, "updated_at", "entry", reach, is_merged="max(is_merged)"
         )
@@ -102,7 +102,9 @@ def pull_request_comments(
         matches.upsert(matched.select(*state, "is_merged", "entry.comments"), label)
 
     shared = ["repo_full_name AS repo_id", "updated_at"]
-    states = raw_pull_requests.selectExpr(*shared, "pr_number", "merged_at IS NOT NULL AS is_merged")
+    states = raw_pull_requests.selectExpr(
+        *shared, "pr_number", "merged_at IS NOT NULL AS is_merged"
+    )
     # The struct tells an entry whose comments are null from no entry at all.
     entries = raw_issues.where("is_pull_request").selectExpr(
         *shared, "issue_number AS pr_number", "struct(comments) AS entry"

@@ -1,115 +1,96 @@
-"""Streams that count in Spark's state store, and write only the rows that a batch changed."""
+"""Streams that keep counts current, and write only the rows that a batch changed."""
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from forgeboard.models import gold, scoring
+from forgeboard.models import gold
 from forgeboard.operators.frames import all_present, union_all
-from forgeboard.runtime.scratch import cached
-from forgeboard.runtime.session import run_together
-from forgeboard.schemas import REPOSITORIES
-from forgeboard.storage.loading import load_newest
+from forgeboard.operators.joins import BatchKeys
 from forgeboard.storage.table import Table
 from forgeboard.streaming.job import StreamJob, first_sightings
 
-_BOARD_SCHEMA = """repo_id string, run_date date, commits_30d bigint, prs_merged_30d bigint,
-                   unique_committers_30d bigint, avg_pr_close_hours_30d double,
-                   score_global double, repo_rank bigint"""
+_PERIOD = ["repo_id", "period_start"]
+_PERIODS_SCHEMA = """repo_id string, period_start date, period_end date, commits bigint,
+                     committers bigint"""
+_VALUE = ["repo_id", "is_sha", "value"]
+_COUNTED_SCHEMA = "repo_id string, is_sha boolean, value string, period_starts array<date>"
 
 
-def fact_updates(
-    raw_commits: DataFrame, raw_pull_requests: DataFrame, raw_issues: DataFrame
-) -> DataFrame:
-    """The daily fact table as a streaming aggregate.
+def daily_activity(
+    raw_commits: DataFrame, raw_pull_requests: DataFrame, raw_issues: DataFrame, folder: str
+) -> StreamJob:
+    """Keep the daily fact table current; a late row updates its own day, however old.
 
-    A committer's first commit of a day becomes an event of its own, so a plain count is exact.
+    The days are a streaming aggregate. That can't count distinct values, so a committer's first
+    commit of a day becomes an event of its own.
     """
     events = gold.events_of_raw(raw_commits, raw_pull_requests, raw_issues)
     logins = events.where("committer_login IS NOT NULL").select(*gold.FACT_KEY, "committer_login")
-    counted = union_all([events.drop("committer_login"), first_sightings(logins)])
-    return gold.daily_activity(counted, committers="count(committer_login)")
+    days = gold.sum_by_day(union_all([events.drop("committer_login"), first_sightings(logins)]))
+    path = f"{folder}/fact_repo_activity"
+    fact = Table(days.sparkSession, path, gold.FACT_KEY, match_nulls=True, schema=days.schema)
 
+    def store(changed_days: DataFrame, label: str) -> None:
+        if fact.has(label):
+            # The table has this batch already, but the state only moves on if it is computed.
+            changed_days.write.format("noop").mode("append").save()
+        else:
+            fact.upsert(changed_days, label)
 
-def daily_activity(
-    raw_commits: DataFrame, raw_pull_requests: DataFrame, raw_issues: DataFrame, folder: str
-) -> StreamJob:
-    """Keep the daily fact table current; a late row updates its own day, however old."""
-    updates = fact_updates(raw_commits, raw_pull_requests, raw_issues)
-    fact = _fact_table(updates, folder)
-    return StreamJob(updates, fact.upsert, fact.read, folder, stateful=True)
+    return StreamJob(days, store, fact.read, folder)
 
 
 def sliding_commits(raw_commits: DataFrame, folder: str, weeks: int = 4) -> StreamJob:
-    """Distinct commits and committers per repository, in periods that start every Monday."""
-    # Windows are aligned to 1970-01-01, a Thursday.
-    period = F.window("committer_date", f"{weeks} weeks", "1 week", startTime="4 days")
+    """Distinct commits and committers per repository, in periods that start every Monday.
+
+    A sliding ``window`` would copy every commit into each of its periods, and keep every copy as
+    state. Here a sha or login is stored once, with the periods in which it has been counted.
+    """
+    spark = raw_commits.sparkSession
+    counted = Table(spark, f"{folder}/counted", schema=_COUNTED_SCHEMA)
+    periods = Table(spark, f"{folder}/sliding_commits", _PERIOD, schema=_PERIODS_SCHEMA)
+
+    def store(batch: DataFrame, label: str) -> None:
+        counted.append(_uncounted(batch, counted.read(), weeks), label)
+        gains = counted.read_load(label).selectExpr(
+            "repo_id",
+            "explode(period_starts) AS period_start",
+            "bigint(is_sha) AS commits",
+            "bigint(NOT is_sha) AS committers",
+        )
+        stored = periods.read_matching(BatchKeys(gains, _PERIOD))
+        totals = [
+            F.expr(f"period_start + {7 * weeks} AS period_end"),
+            F.expr("sum(commits) AS commits"),
+            F.expr("sum(committers) AS committers"),
+        ]
+        periods.upsert(union_all([gains, stored]).groupBy(*_PERIOD).agg(*totals), label)
+
     sightings = (
         raw_commits.where(all_present(["sha", "repo_full_name", "committer_date"]))
-        .withColumn("period", period)
         .selectExpr(
             "repo_full_name AS repo_id",
-            "date(period.start) AS period_start",
+            "date(committer_date) - weekday(committer_date) AS monday",
             "stack(2, true, sha, false, committer_login) AS (is_sha, value)",
         )
         .where("value IS NOT NULL")
     )
-    key = ["repo_id", "period_start"]
-    updates = first_sightings(sightings).groupBy(*key).agg(
-        F.expr(f"period_start + {7 * weeks} AS period_end"),
-        F.expr("count_if(is_sha) AS commits"),
-        F.expr("count_if(NOT is_sha) AS committers"),
-    )
-    table = Table(updates.sparkSession, f"{folder}/sliding_commits", key, schema=updates.schema)
-    return StreamJob(updates, table.upsert, table.read, folder, stateful=True)
-
-
-def leaderboard(
-    raw_repositories: DataFrame,
-    raw_commits: DataFrame,
-    raw_pull_requests: DataFrame,
-    raw_issues: DataFrame,
-    folder: str,
-) -> StreamJob:
-    """Republish the whole leaderboard after each batch, as of the latest export seen so far."""
-    spark, activity = raw_repositories.sparkSession, (raw_commits, raw_pull_requests, raw_issues)
-    days = union_all(raw.select("export_date") for raw in (raw_repositories, *activity))
-    parts = {
-        "fact": fact_updates(*activity),
-        "repository": raw_repositories,
-        "export": first_sightings(days),
-    }
-    fact = _fact_table(parts["fact"], folder)
-    repositories = Table(spark, f"{folder}/repositories", REPOSITORIES.keys)
-    exports = Table(spark, f"{folder}/exports")
-    board = Table(spark, f"{folder}/leaderboard", schema=_BOARD_SCHEMA)
-    writers = {
-        "fact": fact.upsert,
-        "repository": partial(load_newest, repositories, order=REPOSITORIES.recency),
-        "export": exports.append,
-    }
+    return StreamJob(sightings, store, periods.read, folder)
 
-    def store(batch: DataFrame, label: str) -> None:
-        def write(name: str) -> None:
-            writers[name](batch.where(f"{name} IS NOT NULL").select(f"{name}.*"), label=label)
-
-        with cached(batch):
-            batch.count()
-            run_together(spark, [partial(write, name) for name in writers])
-        as_of = exports.read().agg(F.max("export_date")).first()[0]
-        listed = gold.dim_repository(repositories.read(), as_of)
-        metrics = scoring.repo_metrics(listed, scoring.recent_activity(fact.read(), as_of))
-        metrics = metrics.select("repo_id", F.lit(as_of).alias("run_date"), *scoring.SCORED_METRICS)
-        scores = scoring.scoring_repositories(metrics)
-        board.replace(scores.select(*metrics.columns, "score_global", "repo_rank"), label)
-
-    rows = union_all(part.selectExpr(f"struct(*) AS {name}") for name, part in parts.items())
-    return StreamJob(rows, store, board.read, folder, stateful=True)
 
+def _uncounted(sightings: DataFrame, counted: DataFrame, weeks: int) -> DataFrame:
+    """Each value with the periods that it now falls in and wasn't counted in before.
 
-def _fact_table(updates: DataFrame, folder: str) -> Table:
-    path = f"{folder}/fact_repo_activity"
-    return Table(updates.sparkSession, path, gold.FACT_KEY, match_nulls=True, schema=updates.schema)
+    The arrays hold a few dates for each week, however often a value is seen.
+    """
+    starts = ", ".join(f"monday - {7 * back}" for back in range(weeks))
+    reached = f"flatten(transform(collect_set(monday), monday -> array({starts})))"
+    new = f"array_except({reached}, flatten(collect_list(period_starts))) AS period_starts"
+    return (
+        union_all([sightings, BatchKeys(sightings, _VALUE).pick(counted)])
+        .groupBy(*_VALUE)
+        .agg(F.expr(new))
+        .where("size(period_starts) > 0")
+    )

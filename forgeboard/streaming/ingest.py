@@ -1,102 +1,43 @@
-"""Streams that fill bronze and silver, and one that watches the quality of what comes in."""
+"""Streams that fill bronze and silver."""
 
 from __future__ import annotations
 
 from functools import partial
 
-from pyspark.sql import DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from forgeboard.models.silver import stg_commits
-from forgeboard.operators.frames import union_all
 from forgeboard.operators.joins import unseen
 from forgeboard.operators.newest import first_exported
 from forgeboard.plans.warehouse import Warehouse
 from forgeboard.runtime.scratch import cached
-from forgeboard.schemas import ACTIVITY_SOURCES, COMMITS, Source
+from forgeboard.schemas import COMMITS, Source
 from forgeboard.sources import csv
-from forgeboard.storage.loading import load_append_new
+from forgeboard.sources.csv_files import CsvFiles, read_files
 from forgeboard.storage.table import Table
 from forgeboard.streaming.job import StreamJob
 
-_FIGURES_SCHEMA = """table_name string, export_date date, row_count bigint, null_key_rows bigint,
-                     new_keys bigint, mark timestamp_ntz, late_rows bigint, latest timestamp_ntz"""
-
 
 def csv_ingest(warehouse: Warehouse, landing: str, source: Source) -> StreamJob:
     """Append the valid records of each new CSV file to bronze, and quarantine the others."""
 
     def store(files: DataFrame, label: str) -> None:
-        extra_columns = csv.read_headers(files, source).extra_columns
-        with cached(csv.parse_records(files, source, extra_columns)) as records:
+        with cached(csv.parse_records(CsvFiles(files), source)) as records:
             warehouse.rejected(source).append(csv.rejected_records(records, source), label)
             warehouse.bronze(source).append(csv.valid_records(records), label)
 
-    files = csv.read_files(warehouse.spark, landing, source.file_pattern, watch=True)
+    files = read_files(warehouse.spark, landing, source.file_pattern, watch=True)
     folder = f"{warehouse.root}/streams/{source.name}"
     return StreamJob(files, store, partial(warehouse.read_bronze, source), folder)
 
 
 def new_commits(raw_commits: DataFrame, folder: str) -> StreamJob:
     """Append each commit to silver once, as first exported, however late or often it arrives."""
-    clean = partial(stg_commits, keep=["export_date"])
-    table = Table(raw_commits.sparkSession, f"{folder}/stg_commits", schema=clean(raw_commits).schema)
+    spark, clean = raw_commits.sparkSession, partial(stg_commits, keep=["export_date"])
+    table = Table(spark, f"{folder}/stg_commits", schema=clean(raw_commits).schema)
 
     def store(batch: DataFrame, label: str) -> None:
         new = unseen(batch, table.read().selectExpr("commit_sha AS sha"), COMMITS.keys)
         table.append(clean(first_exported(new, COMMITS.keys, ["committer_date"])), label)
 
     return StreamJob(raw_commits.where("sha IS NOT NULL"), store, table.read, folder)
-
-
-def quality_monitor(
-    raw_commits: DataFrame, raw_pull_requests: DataFrame, raw_issues: DataFrame, folder: str
-) -> StreamJob:
-    """Log, per table and export, the missing keys, repeated keys and rows behind the mark.
-
-    The mark is the greatest time in the table's earlier exports; a high-water load would lose the
-    rows at or before it.
-    """
-    spark, export = raw_commits.sparkSession, ["table_name", "export_date"]
-    keys = Table(spark, f"{folder}/keys", ["table_name", "key"])
-    log = Table(spark, f"{folder}/figures", schema=_FIGURES_SCHEMA)
-
-    def store(batch: DataFrame, label: str) -> None:
-        arrivals = batch.where("key IS NOT NULL").groupBy(*keys.keys)
-        load_append_new(keys, arrivals.agg(F.min("export_date").alias("export_date")), label)
-
-        times = union_all([batch, log.read().withColumnRenamed("latest", "time")])
-        earlier = Window.partitionBy("table_name").orderBy("export_date")
-        mark = F.max(F.max("time")).over(earlier.rowsBetween(Window.unboundedPreceding, -1))
-        # One row per table and export.
-        marks = F.broadcast(times.groupBy(*export).agg(mark.alias("mark")))
-        figures = batch.join(marks, export).groupBy(*export, "mark").agg(
-            F.expr("count(*) AS row_count"),
-            F.expr("count_if(key IS NULL) AS null_key_rows"),
-            F.expr("count_if(time <= mark) AS late_rows"),
-            F.expr("max(time) AS latest"),
-        )
-        new_keys = keys.read_load(label).groupBy(*export).agg(F.expr("count(*) AS new_keys"))
-        log.append(figures.join(new_keys, export, "left").fillna(0, ["new_keys"]), label)
-
-    def result() -> DataFrame:
-        """An export whose files were split over batches has an entry for each."""
-        return log.read().groupBy(*export).agg(
-            F.expr("sum(row_count) AS row_count"),
-            F.expr("sum(null_key_rows) AS null_key_rows"),
-            F.expr("sum(new_keys) AS new_keys"),
-            F.expr("sum(row_count - null_key_rows - new_keys) AS repeated_rows"),
-            F.expr("max(mark) AS mark"),
-            F.expr("sum(late_rows) AS late_rows"),
-        )
-
-    rows = union_all(
-        stream.selectExpr(
-            f"'{source.name}' AS table_name",
-            "export_date",
-            " || '#' || ".join(source.keys) + " AS key",
-            "author_date AS time" if source is COMMITS else "updated_at AS time",
-        )
-        for source, stream in zip(ACTIVITY_SOURCES, (raw_commits, raw_pull_requests, raw_issues))
-    )
-    return StreamJob(rows, store, result, folder)

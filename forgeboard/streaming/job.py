@@ -6,6 +6,7 @@ from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 from inspect import signature
+from threading import Lock
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -14,13 +15,8 @@ from pyspark.sql.streaming import StreamingQuery
 from forgeboard.schemas import SOURCES, Source
 from forgeboard.sources.exports import watch_raw
 
-# State that is never evicted outgrows the heap, so it is kept on disk and checkpointed by changes.
-_STATE_DEFAULTS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_starting = Lock()
 
 
 @dataclass(frozen=True)
@@ -36,18 +32,16 @@ class StreamJob:
     store: Callable[[DataFrame, str], None]
     result: Callable[[], DataFrame]
     folder: str
-    stateful: bool = False
 
     def start(self, **trigger) -> StreamingQuery:
-        """Start, or resume from the checkpoint, with a trigger such as ``processingTime="1 hour"``."""
-        writer = self.rows.writeStream.option("checkpointLocation", f"{self.folder}/checkpoint")
-        writer = writer.foreachBatch(lambda batch, number: self.store(batch, f"batch-{number}"))
-        if trigger:
-            writer = writer.trigger(**trigger)
-        if not self.stateful:
-            return writer.start()
-        with _state_defaults(self.rows.sparkSession):
-            return writer.outputMode("update").start()
+        """Start or resume the job, with a trigger such as ``processingTime="1 hour"``."""
+        writer = (
+            self.rows.writeStream.option("checkpointLocation", f"{self.folder}/checkpoint")
+            .outputMode("update")
+            .foreachBatch(lambda batch, number: self.store(batch, f"batch-{number}"))
+        )
+        with _stream_defaults(self.rows.sparkSession):
+            return (writer.trigger(**trigger) if trigger else writer).start()
 
     def catch_up(self) -> None:
         """Process everything that has arrived, then stop."""
@@ -83,13 +77,26 @@ def first_sightings(stream: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def _state_defaults(spark: SparkSession) -> Iterator[None]:
-    """Fill in the settings that the session leaves open, for as long as a query takes to start."""
-    unset = [name for name in _STATE_DEFAULTS if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, _STATE_DEFAULTS[name])
-    try:
-        yield
-    finally:
+def _stream_defaults(spark: SparkSession) -> Iterator[None]:
+    """Fill in the settings that the session leaves open, while a query starts and copies them."""
+    cores = spark.sparkContext.defaultParallelism
+    defaults = {
+        # State that is never evicted outgrows the heap, so it is kept on disk.
+        "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
+        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+        # Counting the rows in the state would cost a lookup for every write.
+        "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+        # State partitions are never coalesced, and every batch opens and commits all of them.
+        "spark.sql.shuffle.partitions": cores,
+        # By default a batch's files are listed again, in a task for each.
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": cores,
+    }
+    with _starting:
+        unset = [name for name in defaults if spark.conf.get(name, None) is None]
         for name in unset:
-            spark.conf.unset(name)
+            spark.conf.set(name, defaults[name])
+        try:
+            yield
+        finally:
+            for name in unset:
+                spark.conf.unset(name)

@@ -1,4 +1,4 @@
-"""The streaming jobs as named queries: each is fed past exports, with a restart between them."""
+"""The streaming jobs as named queries: each is fed past exports, and restarted on the way."""
 
 from __future__ import annotations
 
@@ -11,7 +11,7 @@ from forgeboard.runtime.scratch import new_folder
 from forgeboard.runtime.session import run_together
 from forgeboard.schemas import SOURCES
 from forgeboard.sources.archive import deliveries, read_archive
-from forgeboard.streaming import changes, counts, ingest, sessions
+from forgeboard.streaming import board, changes, counts, ingest, monitor, sessions
 from forgeboard.streaming.replay import replay
 
 
@@ -42,7 +42,7 @@ def stream_new_commits(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_quality_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each export's missing keys, repeated keys and rows behind the high-water mark."""
-    return replay(spark, data_dir, ingest.quality_monitor)
+    return replay(spark, data_dir, monitor.quality_monitor)
 
 
 def stream_issue_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,7 +82,7 @@ def stream_sliding_commits(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """The leaderboard, republished after every export with its 30-day period moved forward."""
-    return replay(spark, data_dir, counts.leaderboard)
+    return replay(spark, data_dir, board.leaderboard)
 
 
 def stream_commit_sessions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from functools import partial
-from itertools import groupby
+from math import ceil
 from posixpath import basename
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,29 +13,35 @@ from forgeboard.runtime.files import Files
 from forgeboard.runtime.scratch import new_folder
 from forgeboard.runtime.session import run_together
 from forgeboard.schemas import Source
-from forgeboard.sources.exports import read_raw
+from forgeboard.sources.exports import raw_path, read_raw
 from forgeboard.streaming.job import StreamJob, sources_of, watching
 
 
-def replay(spark: SparkSession, data_dir: str, define: Callable[..., StreamJob]) -> DataFrame:
-    """Deliver the raw tables to a watched folder export by export, and return the job's result.
+def replay(
+    spark: SparkSession, data_dir: str, define: Callable[..., StreamJob], deliveries: int = 3
+) -> DataFrame:
+    """Deliver the raw tables to a watched folder, oldest export first; return the job's result.
 
-    The job is stopped after every delivery and resumes from its checkpoint for the next.
+    The exports are shared out over at most ``deliveries``, so that a long history doesn't mean
+    ever more batches. The job stops after each, and is defined anew and resumed for the next.
     """
     folder = new_folder(spark, "replay")
     files = Files(spark, folder)
     waiting, watched = f"{folder}/waiting", f"{folder}/watched"
+    new_job = partial(watching, spark, watched, define, f"{folder}/job")
 
     def split(source: Source) -> None:
-        files.make_folder(f"{watched}/{source.name}.parquet")
+        files.make_folder(raw_path(watched, source))
         writer = read_raw(spark, data_dir, source).write.partitionBy("export_date")
-        writer.parquet(f"{waiting}/{source.name}.parquet")
+        writer.parquet(raw_path(waiting, source))
 
     run_together(spark, [partial(split, source) for source in sources_of(define)])
-    job = watching(spark, watched, define, f"{folder}/job")
-    parts = sorted(files.glob(f"{waiting}/*/export_date=*"), key=basename)
-    for _, delivery in groupby(parts, key=basename):
-        for part in delivery:
-            files.move(part, watched + part.removeprefix(waiting))
-        job.catch_up()
-    return job.result()
+    parts = files.glob(waiting, "*/export_date=*")
+    exports = sorted(set(map(basename, parts)))
+    together = max(ceil(len(exports) / deliveries), 1)
+    for first in range(0, len(exports), together):
+        for part in parts:
+            if basename(part) in exports[first : first + together]:
+                files.move(part, watched + part.removeprefix(waiting))
+        new_job().catch_up()
+    return new_job().result()

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from forgeboard.functions.calendar import epoch_micros, micros_in
 from forgeboard.operators.frames import all_present, union_all
-from forgeboard.operators.joins import having_keys_of, join_spread
+from forgeboard.operators.joins import BatchKeys, join_spread
 from forgeboard.operators.timelines import with_islands
 from forgeboard.runtime.scratch import stash
 from forgeboard.schemas import UNKNOWN
@@ -36,13 +36,17 @@ def commit_sessions(
 
     def store(batch: DataFrame, label: str) -> None:
         commits.append(batch, label)
-        pieces = stash(_pieces_of_changed_sessions(sessions.read(), batch, gap))
+        stored = sessions.read_matching(BatchKeys(batch, _AUTHOR))
+        pieces = stash(_pieces_of_changed_sessions(stored, batch, gap))
         absorbed = pieces.where("NOT fresh").selectExpr(*_AUTHOR, "piece_start AS session_start")
         changed = pieces.select(*key, "session_end").distinct()
         sessions.upsert(_counted(changed, commits.read()), label, remove=absorbed)
 
-    rows = raw_commits.where(all_present(["sha", "author_date"]) + f" AND author_login <> '{UNKNOWN}'")
-    rows = rows.select(*_AUTHOR, "author_date", "sha", "repo_full_name")
+    rows = (
+        raw_commits.where(all_present(["sha", "author_date"]))
+        .where(f"author_login <> '{UNKNOWN}'")
+        .select(*_AUTHOR, "author_date", "sha", "repo_full_name")
+    )
     return StreamJob(rows, store, sessions.read, folder)
 
 
@@ -58,7 +62,7 @@ def _pieces_of_changed_sessions(stored: DataFrame, batch: DataFrame, gap: timede
         F.expr("max(author_date) AS piece_end"),
         F.expr("true AS fresh"),
     )
-    standing = having_keys_of(stored, batch, _AUTHOR).selectExpr(
+    standing = stored.selectExpr(
         *_AUTHOR, "session_start AS piece_start", "session_end AS piece_end", "false AS fresh"
     )
     pieces = with_islands(union_all([fresh, standing]), _AUTHOR, "piece_start", "piece_end", gap)
@@ -73,10 +77,10 @@ def _pieces_of_changed_sessions(stored: DataFrame, batch: DataFrame, gap: timede
 
 def _counted(sessions: DataFrame, commits: DataFrame) -> DataFrame:
     """The sessions with their distinct commits and repositories, matched a day at a time."""
-    days = sessions.selectExpr("*", "explode(sequence(date(session_start), date(session_end))) AS day")
+    each_day = "explode(sequence(date(session_start), date(session_end))) AS day"
     inside = join_spread(
         commits.withColumn("day", F.expr("date(author_date)")),
-        days,
+        sessions.selectExpr("*", each_day),
         [*_AUTHOR, "day"],
         condition="author_date BETWEEN session_start AND session_end",
     )

@@ -16,7 +16,8 @@ STREAM_CSV_INGEST = " UNION ALL ".join(
 
 _FIRST_ARRIVALS = f"""
 SELECT * FROM raw_commits
-QUALIFY row_number() OVER (PARTITION BY sha ORDER BY export_date, {models.newest_first(COMMITS)}) = 1"""
+QUALIFY row_number() OVER (
+    PARTITION BY sha ORDER BY export_date, {models.newest_first(COMMITS)}) = 1"""
 
 STREAM_NEW_COMMITS = models.over(
     f"""SELECT cleaned.*, export_date
@@ -32,7 +33,8 @@ STREAM_QUALITY_MONITOR = " UNION ALL ".join(
                count(*) FILTER ({time} <= mark) AS late_rows
         FROM (SELECT *, {" || '#' || ".join(source.keys)} AS key,
                      min(export_date) OVER (PARTITION BY {", ".join(source.keys)}) AS first_export,
-                     (SELECT max({time}) FROM {source.name} WHERE export_date < this.export_date) AS mark
+                     (SELECT max({time}) FROM {source.name}
+                      WHERE export_date < this.export_date) AS mark
               FROM {source.name} AS this)
         GROUP BY export_date, mark"""
     for source, time in zip(ACTIVITY_SOURCES, ("author_date", "updated_at", "updated_at"))
@@ -94,9 +96,11 @@ STREAM_COMMIT_SESSIONS = """
 WITH pauses AS (
     SELECT *, author_date > lag(author_date) OVER (PARTITION BY author_login ORDER BY author_date)
                             + INTERVAL 2 HOUR AS paused
-    FROM raw_commits WHERE sha IS NOT NULL AND author_date IS NOT NULL AND author_login <> 'Unknown'),
+    FROM raw_commits
+    WHERE sha IS NOT NULL AND author_date IS NOT NULL AND author_login <> 'Unknown'),
 numbered AS (
-    SELECT *, count(*) FILTER (paused) OVER (PARTITION BY author_login ORDER BY author_date) AS session
+    SELECT *, count(*) FILTER (paused) OVER (PARTITION BY author_login ORDER BY author_date)
+               AS session
     FROM pauses)
 SELECT author_login, min(author_date) AS session_start, max(author_date) AS session_end,
        count(DISTINCT sha) AS commits, count(DISTINCT repo_full_name) AS repos

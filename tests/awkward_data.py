@@ -28,9 +28,11 @@ _EXPORTS = {
     ISSUES: _DAYS[:3],
 }
 _SIZES = {REPOSITORIES: 160, COMMITS: 900, PULL_REQUESTS: 400, ISSUES: 600}
-_REPOS = [f"org{i % 4}/repo{i}" for i in range(22)] + ["", "Org0/repo0", " a/b", "ａ/é", "😀/x", "ann"]
+_REPOS = [f"org{i % 4}/repo{i}" for i in range(22)]
+_REPOS += ["", "Org0/repo0", " a/b", "ａ/é", "😀/x", "ann"]
 _LOGINS = [f"user{i}" for i in range(30)] + ["ann", "Ann", "", "Unknown", "unknown", "tidy[bot]"]
-_TEXTS = ["", " padded ", 'say "hi", twice', "two\nlines", "back\\slash\\", "é😀" * 150, '"', "12"]
+_TEXTS = ["", " padded ", 'say "hi", twice', "two\nlines", "back\\slash\\", "é😀" * 150]
+_TEXTS += ['"', "12"]
 _ODD_TIMES = [
     datetime(1969, 12, 31, 23, 30),
     datetime(1970, 1, 1),
@@ -104,7 +106,8 @@ def _files(chance: random.Random) -> list[dict]:
                 name = f"{source.name}_{day:%Y%m%d}_{part}.csv"
                 content = _csv(chance, source, day, records)
                 files.append({"file_name": name, "delivered_on": day, "content": content})
-    strays = ["old_raw_commits_1.csv", "raw_commits_1.csv.tmp", "RAW_COMMITS_1.csv", "raw_issues.csv"]
+    strays = ["old_raw_commits_1.csv", "raw_commits_1.csv.tmp", "RAW_COMMITS_1.csv"]
+    strays += ["raw_issues.csv"]
     return files + [{**files[3], "file_name": name} for name in strays]
 
 

@@ -1,29 +1,43 @@
 import os
-from contextlib import contextmanager
 
 import pytest
 
 from forgeboard.runtime.session import create_session
 from tests.awkward_data import write_awkward_folder, write_folder
 
+# Tests run very many tiny jobs, on which the optimizing compiler would never pay off.
+JVM_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
     session = create_session(
         {
             "spark.master": "local[*]",
-            "spark.driver.memory": "4g",
+            "spark.driver.memory": "6g",
+            "spark.driver.extraJavaOptions": JVM_OPTIONS,
             "spark.sql.shuffle.partitions": "8",
+            "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
             "spark.ui.showConsoleProgress": "false",
             # A zone far from UTC and with daylight saving shows that no result depends on it.
             "spark.sql.session.timeZone": "America/St_Johns",
         }
     )
+    if session.conf.get("spark.checkpoint.dir", None) is None:
+        session.sparkContext.setCheckpointDir(str(tmp_path_factory.mktemp("shared")))
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
 
 
+@pytest.fixture
+def shuffling(spark):
+    """A session that broadcasts nothing by size, as if every table were large."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    return session
+
+
 @pytest.fixture(scope="session")
 def sample_dir():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
@@ -42,26 +56,3 @@ def awkward_dir(tmp_path_factory):
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory):
     return write_folder(tmp_path_factory.mktemp("empty"), {}, [])
-
-
-@pytest.fixture(params=["sample", "awkward"])
-def data_dir(request):
-    return request.getfixturevalue(f"{request.param}_dir")
-
-
-@pytest.fixture
-def settings(spark):
-    """A context manager that changes SQL settings for the length of a block."""
-
-    @contextmanager
-    def changed(values):
-        before = {name: spark.conf.get(name, None) for name in values}
-        for name, value in values.items():
-            spark.conf.set(name, value)
-        try:
-            yield
-        finally:
-            for name, value in before.items():
-                spark.conf.unset(name) if value is None else spark.conf.set(name, value)
-
-    return changed

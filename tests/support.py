@@ -3,7 +3,10 @@
 from __future__ import annotations
 
 from collections import Counter
+from collections.abc import Iterator
+from contextlib import contextmanager, redirect_stdout
 from datetime import date, datetime
+from io import StringIO
 
 import duckdb
 import pyarrow as pa
@@ -12,12 +15,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from forgeboard.schemas import SOURCES, Source
 from forgeboard.sources.exports import Exports
+from forgeboard.storage.table import Table
 
 _ARROW_TYPES = {
     "string": pa.string(),
     "int": pa.int32(),
     "bigint": pa.int64(),
+    "double": pa.float64(),
     "boolean": pa.bool_(),
+    "date": pa.date32(),
     "timestamp_ntz": pa.timestamp("us"),
 }
 
@@ -38,6 +44,16 @@ def raw_frame(spark: SparkSession, source: Source, rows: list[dict]) -> DataFram
     return spark.createDataFrame(arrow_table(source, rows), source.schema)
 
 
+def records(columns: str, *rows: tuple) -> list[dict]:
+    """Rows as dictionaries. Text in a column named like a time is read by ``at``."""
+    names = columns.split()
+    times = {name for name in names if name.endswith(("_at", "author_date", "committer_date"))}
+    return [
+        {name: at(cell) if name in times else cell for name, cell in zip(names, row, strict=True)}
+        for row in rows
+    ]
+
+
 def exports_of(spark: SparkSession, **rows: list[dict]) -> Exports:
     tables = zip(SOURCES, Exports._fields)
     return Exports(*(raw_frame(spark, source, rows.get(name, [])) for source, name in tables))
@@ -48,6 +64,33 @@ def bag(rows: DataFrame) -> Counter:
     return Counter(tuple(row) for row in rows.collect())
 
 
+def ordered(rows: DataFrame, *columns: str) -> list[tuple]:
+    """The rows, or some of their columns, as tuples in ascending order with nulls first."""
+    found = [tuple(row) for row in rows.select(*columns or "*").collect()]
+    return sorted(found, key=lambda row: [(value is not None, value) for value in row])
+
+
+def plan_of(rows: DataFrame) -> str:
+    with redirect_stdout(StringIO()) as text:
+        rows.explain("formatted")
+    return text.getvalue()
+
+
+@contextmanager
+def stopping_before_write(monkeypatch, table: str, label: str | None = None) -> Iterator[None]:
+    """Expect the block to be stopped when it is about to write that load of the named table."""
+    write = Table._write
+
+    def stop_or_write(self, rows, kind, load_label, loads):
+        if self.path.endswith(f"/{table}") and label in (None, load_label):
+            raise RuntimeError("stopped by the test")
+        write(self, rows, kind, load_label, loads)
+
+    with monkeypatch.context() as patch, pytest.raises(Exception, match="stopped by the test"):
+        patch.setattr(Table, "_write", stop_or_write)
+        yield
+
+
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     """Run DuckDB over the tables of a data folder."""
     with duckdb.connect() as database:
@@ -60,10 +103,15 @@ def sql_rows(sql: str, data_dir: str) -> list[tuple]:
     return _tuples(run_sql(sql, data_dir))
 
 
-def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
-    """The same columns in the same order, and the same rows up to floating-point noise."""
+def assert_matches_sql(
+    result: DataFrame, sql: str, data_dir: str, *, allow_more_columns: bool = False
+) -> None:
+    """The same columns and types in the same order, and the same rows up to rounding noise."""
     expected = run_sql(sql, data_dir)
+    if allow_more_columns:
+        result = result.select(*expected.column_names)
     assert result.columns == expected.column_names
+    assert [_ARROW_TYPES[kind] for _, kind in result.dtypes] == expected.schema.types
     assert_same_rows([tuple(row) for row in result.collect()], _tuples(expected))
 
 
