@@ -6,10 +6,10 @@ import logging
 from argparse import ArgumentParser, ArgumentTypeError, Namespace
 from collections.abc import Callable, Sequence
 from datetime import date
+from inspect import signature
 
 from pyspark.sql import DataFrame, SparkSession
 
-from forgeboard.catalog import named_queries
 from forgeboard.plans import recurring
 from forgeboard.plans.backfill import backfill_commits
 from forgeboard.plans.build import build, build_gold, snapshot
@@ -17,11 +17,13 @@ from forgeboard.plans.loader import DEFAULT_RULES, LoadRule, Strategy, load_bron
 from forgeboard.plans.refresh import ContributorRefresh, FactRefresh
 from forgeboard.plans.release import release
 from forgeboard.plans.warehouse import LAYERS, Warehouse
-from forgeboard.runtime.session import create_session, run_together
+from forgeboard.quality.suite import declared_tests
+from forgeboard.registry import named_queries
+from forgeboard.runtime.session import create_session
 from forgeboard.schemas import COMMITS, SOURCES
 from forgeboard.sources.exports import read_exports
 from forgeboard.streaming import board, changes, counts, ingest, monitor, sessions
-from forgeboard.streaming.job import StreamJob, watching
+from forgeboard.streaming.job import StreamJob, catch_up_together, watching
 
 REFRESHES = {"fact": FactRefresh, "contributors": ContributorRefresh}
 STREAMS = {
@@ -36,7 +38,8 @@ STREAMS = {
     "commit-sessions": sessions.commit_sessions,
 }
 
-TESTS_FAILED = 1
+# The exit status for failed data tests. A crash gives 1, and mistaken arguments give 2.
+TESTS_FAILED = 3
 
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
@@ -46,7 +49,8 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
         for name, query in named_queries().items():
             print(f"{name:36}{query.__doc__}")
         return 0
-    logging.basicConfig(format="%(levelname)s %(message)s")
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("forgeboard").setLevel(logging.INFO)
     return args.run(spark or create_session(), args) or 0
 
 
@@ -67,17 +71,27 @@ def _snapshot(spark: SparkSession, args: Namespace) -> None:
 
 
 def _test(spark: SparkSession, args: Namespace) -> int:
-    """Run the data tests; the exit status is 1 if any fails."""
+    """Run the data tests; the exit status is 3 if any fails."""
     warehouse = _warehouse(spark, args)
-    return _verdict(warehouse, recurring.audit(warehouse))
+    return _verdict(warehouse, recurring.audit(warehouse, args.tolerate))
+
+
+def _offenders(spark: SparkSession, args: Namespace) -> None:
+    """Show the rows that make a data test fail."""
+    _deliver(declared_tests()[args.test](_warehouse(spark, args).read), args.output)
 
 
 def _run(spark: SparkSession, args: Namespace) -> int:
-    """Load, build, snapshot and test in one go; the exit status is 1 if any test fails."""
+    """Load, build, snapshot and test in one go; the exit status is 3 if any test fails."""
     warehouse = _warehouse(spark, args)
-    passed = recurring.run_from_csv(
-        warehouse, args.landing, full_refresh=args.full_refresh, rules=_rules(args)
+    loads, passed = recurring.run_from_csv(
+        warehouse,
+        args.landing,
+        full_refresh=args.full_refresh,
+        rules=_rules(args),
+        tolerated=args.tolerate,
     )
+    _show(loads)
     return _verdict(warehouse, passed)
 
 
@@ -133,8 +147,11 @@ def _sql(spark: SparkSession, args: Namespace) -> None:
 
 
 def _query(spark: SparkSession, args: Namespace) -> None:
-    """Run a named query on a folder of raw tables."""
-    _deliver(args.name(spark, args.data), args.output)
+    """Run a named query on a folder of raw tables, or on the bronze tables of a warehouse."""
+    dates = [args.date] if args.date else []
+    if dates and len(signature(args.name).parameters) == 2:
+        raise SystemExit(f"the query {args.name.__name__} takes no date")
+    _deliver(args.name(spark, args.data, *dates), args.output)
 
 
 def _warehouse(spark: SparkSession, args: Namespace) -> Warehouse:
@@ -158,7 +175,7 @@ def _verdict(warehouse: Warehouse, passed: bool) -> int:
 
 def _follow(spark: SparkSession, jobs: list[StreamJob], every: str | None) -> None:
     if every is None:
-        run_together(spark, [job.catch_up for job in jobs])
+        catch_up_together(spark, jobs)
         return
     for job in jobs:
         job.start(processingTime=every)
@@ -169,7 +186,7 @@ def _deliver(rows: DataFrame, output: str | None) -> None:
     if output:
         rows.write.parquet(output)
     else:
-        rows.show()
+        rows.show(truncate=60)
 
 
 def _show(report: DataFrame) -> None:
@@ -209,14 +226,17 @@ _ARGUMENTS = {
     "table": {"choices": REFRESHES},
     "job": {"choices": STREAMS},
     "name": {"type": _named_query, "help": "a name that the command 'queries' lists"},
+    "test": {"choices": declared_tests(), "metavar": "test", "help": "a name that 'test' reports"},
     "statement": {"help": "a Spark SQL statement"},
     "--run-date": {"type": date.fromisoformat, "help": "the day to report on; today by default"},
+    "--date": {"type": date.fromisoformat, "help": "the query's run date or cut-off, if any"},
     "--full-refresh": {"action": "store_true", "help": "rebuild, and don't add to what is stored"},
     "--newest-state": {"action": "store_true", "help": "keep each key's newest row, not its first"},
     "--bronze": {"metavar": "DATA", "help": "use this folder of raw tables as bronze"},
     "--strategy": _repeatable(_strategy, "TABLE=NAME", "replace, append_new, upsert or newest"),
     "--pattern": _repeatable(_per_table, "TABLE=GLOB", "which files belong to a table"),
     "--key": _repeatable(_per_table, "TABLE=A,B", "another key; give it to every command alike"),
+    "--tolerate": _repeatable(str, "PATTERN", "tests that may fail, such as 'unique:raw_*'"),
     "--prefix": {"default": "", "help": "what to put before each database's name, such as dev_"},
     "--every": {"metavar": "INTERVAL", "help": "keep running, and look this often: '10 minutes'"},
     "--output": {"metavar": "FOLDER", "help": "write Parquet to this new folder and print nothing"},
@@ -225,11 +245,12 @@ _ARGUMENTS = {
 _WAREHOUSE = ("warehouse", "--run-date", "--key")
 _LOADING = ("--full-refresh", "--strategy", "--pattern")
 _COMMANDS = {
-    "run": (_run, "landing", *_WAREHOUSE, *_LOADING),
+    "run": (_run, "landing", *_WAREHOUSE, *_LOADING, "--tolerate"),
     "load": (_load, "landing", *_WAREHOUSE, *_LOADING),
     "build": (_build, *_WAREHOUSE, "--bronze", "--full-refresh"),
     "snapshot": (_snapshot, *_WAREHOUSE, "--bronze"),
-    "test": (_test, *_WAREHOUSE, "--bronze"),
+    "test": (_test, *_WAREHOUSE, "--bronze", "--tolerate"),
+    "offenders": (_offenders, *_WAREHOUSE, "test", "--bronze", "--output"),
     "release": (_release, *_WAREHOUSE, "--bronze", "--prefix"),
     "catch-up": (_catch_up, "data", *_WAREHOUSE, "--newest-state"),
     "backfill": (_backfill, *_WAREHOUSE, "--bronze"),
@@ -238,7 +259,7 @@ _COMMANDS = {
     "watch": (_watch, "landing", *_WAREHOUSE, "--every"),
     "stream": (_stream, "job", "data", "folder", "--every", "--output"),
     "sql": (_sql, *_WAREHOUSE, "statement", "--bronze", "--output"),
-    "query": (_query, "name", "data", "--output"),
+    "query": (_query, "name", "data", "--date", "--output"),
 }
 
 

@@ -39,7 +39,8 @@ def peer_groups(sizes: DataFrame, groups: int = 6, seed: int = 0) -> DataFrame:
     if not count:
         return sizes.selectExpr("*", "0 AS cluster_id")
     points = sizes.withColumn("features", array_to_vector(F.array(*map(F.log1p, SIZES))))
-    model = KMeans(k=groups, seed=seed, maxIter=50, tol=0.01).fit(points)
+    # The block solver fails when there are fewer distinct points than groups.
+    model = KMeans(k=groups, seed=seed, maxIter=50, tol=0.01, solver="row").fit(points)
     heights = [(centre.sum(), number) for number, centre in enumerate(model.clusterCenters())]
     numbers = F.lit([sorted(heights).index(height) for height in heights])
     cluster_id = numbers[F.col("prediction")].alias("cluster_id")

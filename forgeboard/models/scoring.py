@@ -137,7 +137,8 @@ def standings(
     ``metrics`` is read twice, once to choose range bounds, and should be cheap to read.
     """
     buckets = ntiles(metrics, "repo_id", rule.measures(), rule.buckets, groups)
-    with_points = buckets.withColumn("points", rule.points())
+    # A later join would add this filter to one reader of the buckets, and so stop their reuse.
+    with_points = buckets.where("repo_id IS NOT NULL").withColumn("points", rule.points())
     return with_rank(with_points, "points", "repo_rank", groups).selectExpr(
         *buckets.columns,
         *[f"(rank_{name} - 1) * 100D / {rule.buckets - 1} AS score_{name}" for name in CRITERIA],
@@ -149,4 +150,5 @@ def standings(
 def scoring_repositories(metrics: DataFrame, rule: ScoreRule = STANDARD_RULE) -> DataFrame:
     """``repo_metrics`` with its ``standings``."""
     metrics = checkpoint(metrics)
-    return metrics.join(standings(metrics, rule), "repo_id")
+    # Every row has a match, but an outer join is one that Spark drops when it isn't needed.
+    return metrics.join(standings(metrics, rule), "repo_id", "left")

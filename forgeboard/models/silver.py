@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from forgeboard.functions.calendar import hours_between, hours_between_sql, weekday
 from forgeboard.schemas import PULL_REQUESTS, REPOSITORIES, UNKNOWN, Source
 
+# The characters of a commit message that silver keeps; bronze has the whole text.
 MESSAGE_LENGTH = 200
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forgeboard.operators.joins import join_spread
-from forgeboard.runtime.scratch import stash, stash_measured
+from forgeboard.runtime.scratch import stash
 
 
 def ecosystems(links: DataFrame) -> DataFrame:
@@ -73,14 +73,13 @@ def components(links: DataFrame, connector: str) -> DataFrame:
 
 def contract(edges: DataFrame) -> list[DataFrame]:
     """Merge the nodes of the edges ``(a, b)`` until none is left; one table of merges per step."""
-    steps = []
-    edges, size = stash_measured(_simple(edges))
-    while size:
+    steps, edges = [], stash(_simple(edges))
+    while not edges.isEmpty():
         # Every node joins whichever of itself and its neighbours comes first in a random order.
         offers = edges.selectExpr("stack(4, a, a, a, b, b, a, b, b) AS (node, option)")
         first = F.expr(f"min(struct(xxhash64({len(steps)}, option), option)).option")
         merges = stash(offers.groupBy("node").agg(first.alias("merged_into")))
-        edges, size = stash_measured(_simple(merged(merged(edges, "a", merges), "b", merges)))
+        edges = stash(_simple(merged(merged(edges, "a", merges), "b", merges)))
         steps.append(merges)
     return steps
 

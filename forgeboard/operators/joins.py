@@ -8,10 +8,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forgeboard.operators.frames import all_present, quoted
-from forgeboard.runtime.session import broadcast_limit
+from forgeboard.runtime.session import broadcast_limit, estimated_bytes
 
-# What a row takes in a broadcast hash table, beyond the text of its values.
-_BYTES_PER_ROW = 32
+# What Spark's own size estimates add to the values of each row.
+_BYTES_PER_ROW = 8
 
 
 def join_spread(
@@ -44,7 +44,7 @@ def join_spread(
 class BatchKeys:
     """The keys of a batch, for picking the rows that it concerns out of a much larger table.
 
-    The keys are measured when this is created. If they fit the session's broadcast limit, the
+    Their size is checked when this is created. If they fit the session's broadcast limit, the
     table is only scanned; otherwise both sides are shuffled. Adaptive execution can't make that
     choice, as it has started to shuffle the table by the time it knows the size of the batch.
     """
@@ -53,8 +53,7 @@ class BatchKeys:
         self.columns = tuple(columns)
         self._match_nulls = match_nulls
         keys = batch.select(*columns)
-        self.is_small = _fits_broadcast(keys)
-        self._keys = F.broadcast(keys) if self.is_small else keys.distinct()
+        self._keys = F.broadcast(keys) if _fits_broadcast(keys) else keys.distinct()
 
     def pick(self, rows: DataFrame) -> DataFrame:
         """The rows whose key occurs in the batch."""
@@ -64,14 +63,22 @@ class BatchKeys:
 
 def unseen(batch: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows of ``batch`` whose key isn't in ``stored``. A key that holds a null never is."""
-    offered = BatchKeys(batch, keys)
-    known = offered.pick(stored.select(*keys)).distinct()
-    # The known keys are among the offered ones, so the same measurement bounds them.
-    return join_spread(batch, F.broadcast(known) if offered.is_small else known, keys, "left_anti")
+    offered, held = batch.select(*keys), stored.select(*keys)
+    if _fits_broadcast(offered):
+        # The known keys are among the offered ones, so the same check bounds them.
+        known = F.broadcast(held.join(F.broadcast(offered), list(keys), "left_semi").distinct())
+    else:
+        known = held.distinct().join(offered.distinct(), list(keys))
+    return join_spread(batch, known, keys, "left_anti")
 
 
 def _fits_broadcast(rows: DataFrame) -> bool:
+    """Spark's estimate ignores filters, so rows that it deems too many are measured as well."""
     limit = broadcast_limit(rows.sparkSession)
+    if limit <= 0:
+        return False
+    if estimated_bytes(rows) <= limit:
+        return True
     text = f"concat_ws('', {', '.join(map(quoted, rows.columns))})"
     size = rows.selectExpr(f"coalesce(sum(octet_length({text}) + {_BYTES_PER_ROW}), 0)")
-    return limit > 0 and size.first()[0] <= limit
+    return size.first()[0] <= limit

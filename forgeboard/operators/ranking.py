@@ -85,7 +85,7 @@ def with_rank(rows: DataFrame, points: str, name: str, groups: Sequence[str] = (
         .count()
         .select(*groups, points, (F.sum("count").over(better) - F.expr("count - 1")).alias(name))
     )
-    return rows.join(F.broadcast(ranks), [*groups, points])
+    return rows.join(F.broadcast(ranks), [*groups, points], "left")
 
 
 def _bucketed(

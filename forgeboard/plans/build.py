@@ -64,27 +64,17 @@ def update_silver(warehouse: Warehouse, source: Source, *, full_refresh: bool =
 
 def build_gold(warehouse: Warehouse) -> None:
     """Rebuild the five gold tables whole, unless they were built from the same inputs and date."""
-    spark, as_of, read = warehouse.spark, warehouse.as_of, warehouse.read
     inputs = ("raw_repositories", "raw_pull_requests", "stg_commits", "stg_issues")
-    label = "_".join([str(as_of), *(str(warehouse.tables[name].version()) for name in inputs)])
+    versions = [str(warehouse.tables[name].version()) for name in inputs]
+    label = "_".join([warehouse.as_of.isoformat(), *versions])
 
-    def rebuild(name: str, model: Callable[..., DataFrame], *sources: str) -> None:
-        if [load.label for load in warehouse.tables[name].loads()[-1:]] != [label]:
-            warehouse.tables[name].replace(model(*map(read, sources)), label)
+    def rebuild(name: str, model: Callable[[Warehouse], DataFrame]) -> None:
+        table = warehouse.tables[name]
+        if not any(load.label == label for load in table.live_loads()):
+            table.replace(model(warehouse), label)
 
-    def leaderboard(repositories: DataFrame, fact: DataFrame) -> DataFrame:
-        recent = scoring.recent_activity(fact, as_of)
-        return scoring.scoring_repositories(scoring.repo_metrics(repositories, recent))
-
-    authored = ("stg_commits", "stg_pull_requests")
-    star_schema = [
-        ("dim_repository", partial(gold.dim_repository, as_of=as_of), "raw_repositories"),
-        ("dim_contributor", gold.dim_contributor, *authored),
-        ("dim_date", partial(gold.dim_date, spark, as_of)),
-        ("fact_repo_activity", gold.fact_repo_activity, *authored, "stg_issues"),
-    ]
-    run_together(spark, [partial(rebuild, *step) for step in star_schema])
-    rebuild("scoring_repositories", leaderboard, "dim_repository", "fact_repo_activity")
+    run_together(warehouse.spark, [partial(rebuild, *step) for step in _STAR_SCHEMA.items()])
+    rebuild("scoring_repositories", _scoring_repositories)
 
 
 def snapshot(
@@ -93,3 +83,35 @@ def snapshot(
     """Record the state of bronze repositories, or of the given ones, in the type-2 history."""
     current = warehouse.read_bronze(REPOSITORIES) if repositories is None else repositories
     snapshot_scd2(warehouse.tables["snap_repositories"], current, REPOSITORIES.recency, label)
+
+
+def _dim_repository(warehouse: Warehouse) -> DataFrame:
+    return gold.dim_repository(warehouse.read("raw_repositories"), warehouse.as_of)
+
+
+def _dim_contributor(warehouse: Warehouse) -> DataFrame:
+    return gold.dim_contributor(warehouse.read("stg_commits"), warehouse.read("stg_pull_requests"))
+
+
+def _dim_date(warehouse: Warehouse) -> DataFrame:
+    return gold.dim_date(warehouse.spark, warehouse.as_of)
+
+
+def _fact_repo_activity(warehouse: Warehouse) -> DataFrame:
+    """Sorted by day within each file, so that readers of a period skip the other row groups."""
+    activity = map(warehouse.read, ("stg_commits", "stg_pull_requests", "stg_issues"))
+    return gold.fact_repo_activity(*activity).sortWithinPartitions("activity_date")
+
+
+def _scoring_repositories(warehouse: Warehouse) -> DataFrame:
+    recent = scoring.recent_activity(warehouse.read("fact_repo_activity"), warehouse.as_of)
+    metrics = scoring.repo_metrics(warehouse.read("dim_repository"), recent)
+    return scoring.scoring_repositories(metrics)
+
+
+_STAR_SCHEMA = {
+    "dim_repository": _dim_repository,
+    "dim_contributor": _dim_contributor,
+    "dim_date": _dim_date,
+    "fact_repo_activity": _fact_repo_activity,
+}

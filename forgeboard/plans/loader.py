@@ -11,7 +11,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from forgeboard.operators.frames import union_all
+from forgeboard.operators.frames import local_rows, union_all
 from forgeboard.operators.newest import greatest_per_key
 from forgeboard.plans.warehouse import Warehouse
 from forgeboard.runtime.scratch import cached
@@ -42,15 +42,17 @@ class LoadRule:
 
 
 class LoadOutcome(NamedTuple):
-    """What a run did to one table: the rows it ``loaded``, and those ``stored`` afterwards."""
+    """What a run did to one table: the rows it loaded and rejected, and those stored by then."""
 
     table_name: str
     mode: str
     file_count: int
     loaded: DataFrame
+    rejected: DataFrame
     stored: DataFrame
 
 
+# Every export lists all repositories, but only a stretch of their activity.
 DEFAULT_RULES = (
     LoadRule(REPOSITORIES, Strategy.REPLACE),
     LoadRule(COMMITS, Strategy.APPEND_NEW),
@@ -66,9 +68,9 @@ def load_bronze(
     full_refresh: bool = False,
     rules: Sequence[LoadRule] = DEFAULT_RULES,
 ) -> DataFrame:
-    """Load every table by its rule, and report its mode, files, loaded rows and stored rows."""
+    """Load every table by its rule, and report its mode and the numbers of files and rows."""
     loads = [partial(ingest, warehouse, landing, rule, full_refresh=full_refresh) for rule in rules]
-    return union_all(map(_report, run_together(warehouse.spark, loads)))
+    return _report(run_together(warehouse.spark, loads))
 
 
 def ingest(
@@ -84,17 +86,18 @@ def ingest(
     files = CsvFiles(read_files(warehouse.spark, landing, rule.pattern or source.file_pattern))
     if not files.count:
         stored = warehouse.read_bronze(source)
-        return LoadOutcome(source.name, "SKIP", 0, stored.limit(0), stored)
+        return LoadOutcome(source.name, "SKIP", 0, stored.limit(0), stored.limit(0), stored)
 
     if not table.exists():
         mode = "CREATE"
     else:
         mode = "FULL" if full_refresh else rule.strategy.value
+    quarantine = warehouse.rejected(source)
     with cached(csv.parse_records(files, source)) as records:
-        warehouse.rejected(source).replace(csv.rejected_records(records, source))
+        quarantine.replace(csv.rejected_records(records, source))
         _store(table, csv.valid_records(records), rule, afresh=mode in ("CREATE", "FULL"))
     loaded = table.read_since(table.version() - 1)
-    return LoadOutcome(source.name, mode, files.count, loaded, table.read())
+    return LoadOutcome(source.name, mode, files.count, loaded, quarantine.read(), table.read())
 
 
 def _store(table: Table, records: DataFrame, rule: LoadRule, *, afresh: bool) -> None:
@@ -110,12 +113,19 @@ def _store(table: Table, records: DataFrame, rule: LoadRule, *, afresh: bool) ->
         load_upsert(table, records)
 
 
-def _report(outcome: LoadOutcome) -> DataFrame:
-    loaded = outcome.loaded.selectExpr("true AS loaded")
-    return loaded.union(outcome.stored.selectExpr("false")).agg(
-        F.lit(outcome.table_name).alias("table_name"),
-        F.lit(outcome.mode).alias("mode"),
-        F.expr(f"{outcome.file_count}L AS file_count"),
-        F.expr("count_if(loaded) AS rows_loaded"),
-        F.expr("count_if(NOT loaded) AS row_count"),
+def _report(outcomes: Sequence[LoadOutcome]) -> DataFrame:
+    """Every row is tagged with what it counts towards, so that one aggregate counts them all."""
+    figures = ("rows_loaded", "rows_rejected", "row_count")
+    tagged = [
+        rows.selectExpr(f"'{outcome.table_name}' AS table_name", f"'{figure}' AS figure")
+        for outcome in outcomes
+        for figure, rows in zip(figures, (outcome.loaded, outcome.rejected, outcome.stored))
+    ]
+    counts = [F.expr(f"count_if(figure = '{figure}') AS {figure}") for figure in figures]
+    runs = local_rows(
+        tagged[0].sparkSession,
+        "table_name string, mode string, file_count bigint",
+        [(outcome.table_name, outcome.mode, outcome.file_count) for outcome in outcomes],
     )
+    counted = union_all(tagged).groupBy("table_name").agg(*counts)
+    return runs.join(counted, "table_name", "left").fillna(0)

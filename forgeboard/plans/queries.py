@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from contextlib import suppress
 from datetime import date
 from functools import partial
 
@@ -21,7 +22,7 @@ from forgeboard.plans.refresh import ContributorRefresh, FactRefresh
 from forgeboard.plans.warehouse import LAYERS, Warehouse
 from forgeboard.runtime.scratch import new_folder
 from forgeboard.runtime.session import run_together
-from forgeboard.schemas import COMMITS, ISSUES, PULL_REQUESTS, REPOSITORIES, SOURCES
+from forgeboard.schemas import COMMITS, ISSUES, PULL_REQUESTS, REPOSITORIES, SOURCES, Source
 from forgeboard.sources.archive import deliveries, read_archive, restore
 from forgeboard.sources.exports import each_export, export_dates, read_exports, read_raw
 from forgeboard.storage import loading
@@ -140,10 +141,14 @@ def resume_stopped_build(
 ) -> DataFrame:
     """Rehearse a restart: stop the recurring job between bronze and silver, then start it twice."""
     exports, stopped = read_exports(spark, data_dir), _new_warehouse(spark, as_of)
-    days = export_dates(*exports)
-    if days:
-        recurring.catch_up(stopped, exports, days[:-1])
-        recurring.append_export(stopped, exports, COMMITS, days[-1])
+    last_day = max(export_dates(*exports), default=None)
+
+    def stop_at_last_commits(source: Source, day: date) -> None:
+        if source is COMMITS and day == last_day:
+            raise InterruptedError("stopped between bronze and silver")
+
+    with suppress(InterruptedError):
+        recurring.run_incremental(stopped, exports, on_load=stop_at_last_commits)
     for _ in range(2):
         restarted = Warehouse(spark, stopped.root, as_of)
         recurring.run_incremental(restarted, exports)
@@ -209,7 +214,7 @@ def _load_each_delivery(warehouse: Warehouse, data_dir: str, *, full_refresh: bo
 
     def run(day: date | None) -> DataFrame:
         report = load_bronze(warehouse, landing, full_refresh=full_refresh)
-        return report.select(F.lit(day).cast("date").alias("run_date"), "*")
+        return report.select(F.lit(day).cast("date").alias("run_date"), "*").drop("rows_rejected")
 
     reports = [run(day) for day in deliveries(read_archive(warehouse.spark, data_dir), landing)]
     return union_all(reports) if reports else run(None).limit(0)

@@ -3,9 +3,13 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import date
+from fnmatch import fnmatchcase
 from functools import partial
+from typing import NamedTuple
+
+from pyspark.sql import DataFrame
 
 from forgeboard.operators.frames import all_present
 from forgeboard.plans.build import SILVER_TABLES, build, snapshot, update_silver
@@ -21,53 +25,67 @@ from forgeboard.storage.loading import load_append_new, load_newest
 log = logging.getLogger(__name__)
 
 
+class RunOutcome(NamedTuple):
+    """The report of a run's loads, and whether it passed its ``audit``."""
+
+    loads: DataFrame
+    passed: bool
+
+
 def run_from_csv(
     warehouse: Warehouse,
     landing: str,
     *,
     full_refresh: bool = False,
     rules: Sequence[LoadRule] = DEFAULT_RULES,
-) -> bool:
-    """Load a folder of CSV exports, build, snapshot and test. Tells whether all tests passed."""
-    load_bronze(warehouse, landing, full_refresh=full_refresh, rules=rules)
+    tolerated: Sequence[str] = (),
+) -> RunOutcome:
+    """Load a folder of CSV exports, build the models, snapshot the repositories, and test."""
+    loads = load_bronze(warehouse, landing, full_refresh=full_refresh, rules=rules)
     steps = [partial(build, warehouse, full_refresh=full_refresh), partial(snapshot, warehouse)]
     run_together(warehouse.spark, steps)
-    return audit(warehouse)
+    return RunOutcome(loads, audit(warehouse, tolerated))
+
 
+def audit(warehouse: Warehouse, tolerated: Sequence[str] = ()) -> bool:
+    """Run the declared data tests, store and log their outcome, and tell whether they passed.
 
-def audit(warehouse: Warehouse) -> bool:
-    """Run the declared data tests, store and log their outcome, and tell whether all passed."""
+    Tests that match a ``tolerated`` pattern, such as ``unique:raw_*``, are reported but may fail.
+    """
     results = warehouse.tables["test_results"]
-    results.replace(run_suite(warehouse.spark, warehouse.read).repartition(1))
-    failed = results.read().where("NOT passed").collect()
-    for test in sorted(failed):
+    results.replace(run_suite(warehouse.spark, warehouse.read).hint("rebalance"))
+    failed = sorted(results.read().where("NOT passed").collect())
+    for test in failed:
         log.warning("data test %s failed: %s offending rows", test.test_name, test.failures)
-    return not failed
+    return all(any(fnmatchcase(test.test_name, names) for names in tolerated) for test in failed)
 
 
-def run_incremental(warehouse: Warehouse, exports: Exports) -> None:
+def run_incremental(
+    warehouse: Warehouse, exports: Exports, on_load: Callable[[Source, date], None] | None = None
+) -> None:
     """Load the exports that are new by append-new, advance silver by its marks, rebuild gold.
 
+    Each table takes its exports in order, and the tables do so side by side. ``on_load`` is told
+    whenever bronze has an export, before silver takes it.
+
     This is the cheapest way to keep up, but it is lossy: later states of a stored key, and rows
     at or before a mark, never reach gold. ``run_newest_state`` loses neither.
     """
-    catch_up(warehouse, exports, export_dates(*exports))
-    build(warehouse)
-
-
-def catch_up(warehouse: Warehouse, exports: Exports, days: Sequence[date]) -> None:
-    """Take the exports of ``days`` through bronze and silver: in order, the tables side by side."""
+    days = export_dates(*exports)
 
     def follow(source: Source) -> None:
         for day in days:
-            append_export(warehouse, exports, source, day)
+            _append_export(warehouse, exports, source, day)
+            if on_load:
+                on_load(source, day)
             if source in SILVER_TABLES:
                 update_silver(warehouse, source)
 
     run_together(warehouse.spark, [partial(follow, source) for source in SOURCES])
+    build(warehouse)
 
 
-def append_export(warehouse: Warehouse, exports: Exports, source: Source, day: date) -> None:
+def _append_export(warehouse: Warehouse, exports: Exports, source: Source, day: date) -> None:
     """Add one export to one bronze table, once: all repository rows, and activity with new keys."""
     table, label = warehouse.bronze(source), day.isoformat()
     if table.has(label):

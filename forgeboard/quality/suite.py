@@ -53,6 +53,7 @@ def refers_to(parent: str, field: str) -> ColumnTest:
     return ColumnTest("relationships", offenders)
 
 
+# The tests of single columns, by table and column.
 COLUMN_TESTS = {
     "raw_repositories": {"full_name": [UNIQUE, NOT_NULL]},
     "raw_commits": {"sha": [NOT_NULL]},

@@ -1,4 +1,4 @@
-"""The life of pull requests and issues, judged by the newest exported state of each."""
+"""The life of pull requests and issues, going by the newest exported state of each."""
 
 from __future__ import annotations
 

@@ -11,6 +11,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 
 from forgeboard.runtime.files import Files
+from forgeboard.runtime.session import is_local
 
 _SETTING = "spark.checkpoint.dir"
 _choosing_folder = Lock()
@@ -25,7 +26,7 @@ def shared_folder(spark: SparkSession) -> str:
     with _choosing_folder:
         if context.getCheckpointDir() is None:
             root = spark.conf.get(_SETTING, None)
-            if root is None and context.master.partition("[")[0] != "local":
+            if root is None and not is_local(spark):
                 raise RuntimeError(f"set {_SETTING} to a folder that every executor can reach")
             context.setCheckpointDir(root or tempfile.mkdtemp(prefix="forgeboard-"))
     return context.getCheckpointDir()

@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 Result = TypeVar("Result")
 
@@ -18,6 +19,7 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Every batch of a job runs the same plans. These let it reuse their compiled code.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.artifact.isolation.enabled": "false",
@@ -34,6 +36,16 @@ def create_session(settings: dict[str, str] | None = None) -> SparkSession:
     return builder.config(map={**SETTINGS, **(settings or {})}).getOrCreate()
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether all tasks run in this machine's one JVM."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
+def estimated_bytes(rows: DataFrame) -> int:
+    """The size by which the optimizer would decide whether to broadcast ``rows``."""
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
 def broadcast_limit(spark: SparkSession) -> int:
     """The most bytes that the session lets a join broadcast; negative if it allows none."""
     setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
@@ -41,6 +53,19 @@ def broadcast_limit(spark: SparkSession) -> int:
     return int(number) * _SIZE_UNITS[unit]
 
 
+@contextmanager
+def with_defaults(spark: SparkSession, defaults: dict[str, str | int]) -> Iterator[None]:
+    """Fill in the settings that the session leaves open, for the length of the block."""
+    unset = [name for name in defaults if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, defaults[name])
+    try:
+        yield
+    finally:
+        for name in unset:
+            spark.conf.unset(name)
+
+
 def run_together(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -> list[Result]:
     """Run independent actions at once, so that the tail of one doesn't leave the cluster idle.
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+# What silver puts in place of a missing author or language.
 UNKNOWN = "Unknown"
 
 

@@ -14,6 +14,13 @@ from forgeboard.sources.csv_files import CsvFiles, read_files
 
 _OWN_COLUMNS = ("export_date", "file_name", "rejection")
 
+# Names that are added to the rows later on: by stored tables, by their loads and by snapshots.
+_RESERVED = {
+    *_OWN_COLUMNS,
+    *("load_id", "load_removes", "last_upsert", "lookup_key", "is_offer", "superseded"),
+    *("scd_id", "scd_updated_at", "valid_from", "valid_to"),
+}
+
 # The types that a column may be inferred to have, and the SQL type that each is parsed as.
 _INFERRED_TYPES = {"boolean": "boolean", "bigint": "bigint", "timestamp": "timestamp_ntz"}
 
@@ -30,10 +37,10 @@ def parse_records(files: CsvFiles, source: Source, expect: Sequence[str] = ()) -
     """Every record, typed, with its ``export_date``, ``file_name`` and ``rejection`` if it has one.
 
     Columns that the table doesn't declare are kept as text, and those in ``expect`` are there even
-    if no file has them. One that is named like the three above gets the suffix ``_in_file``.
+    if no file has them. One whose name the warehouse uses itself gets the suffix ``_in_file``.
     """
     names = [*source.columns, *sorted({*files.with_column, *expect} - set(source.columns))]
-    aliases = [f"{name}_in_file" if name in _OWN_COLUMNS else name for name in names]
+    aliases = [f"{name}_in_file" if name in _RESERVED else name for name in names]
     values = [f"value_{i} AS {quoted(alias)}" for i, alias in enumerate(aliases)]
     return _evaluated_once(_checked(files.records(), source, names), [*values, *_OWN_COLUMNS])
 
@@ -44,9 +51,8 @@ def valid_records(records: DataFrame) -> DataFrame:
 
 def rejected_records(records: DataFrame, source: Source) -> DataFrame:
     """Where each rejected record came from, what is wrong with it, and its text."""
-    return records.where("rejection IS NOT NULL").selectExpr(
-        f"'{source.name}' AS table_name", "file_name", "rejection.*"
-    )
+    rejected = records.where("rejection IS NOT NULL")
+    return rejected.selectExpr(f"'{source.name}' AS table_name", "file_name", "rejection.*")
 
 
 def schema_report(files: CsvFiles, source: Source) -> DataFrame:

@@ -22,9 +22,8 @@ from forgeboard.sources.exports import ANY_FILE_AGE
 
 SMALL_FILE_BYTES = 32 * 2**20
 
-# The most header names and large files that one run takes on. Files that lack a header exceed it,
-# since every value in their first record passes for a name.
-MAX_SURVEY_ROWS = 100_000
+# More distinct header names than this means that files lack a header, and values pass for names.
+MAX_COLUMNS = 1000
 
 _FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 _RECORD = r'(?:[^"\r\n]++|"[^"]*+"?|\r(?!\n))++'
@@ -54,7 +53,7 @@ def read_files(
 
 
 class CsvFiles:
-    """The files that ``read_files`` found. Their headers are surveyed when this is created.
+    """The files that ``read_files`` found. Their headers are read when this is created.
 
     ``count`` is the number of files, and ``with_column`` the number that have each header name.
     """
@@ -62,16 +61,16 @@ class CsvFiles:
     def __init__(self, files: DataFrame):
         self.spark = files.sparkSession
         self._small = files.where("content IS NOT NULL")
-        survey = _survey(files).limit(MAX_SURVEY_ROWS + 1).collect()
-        if len(survey) > MAX_SURVEY_ROWS:
-            raise ValueError(f"found more than {MAX_SURVEY_ROWS} header names and large files")
-        large_paths = [row.large_path for row in survey if row.large_path]
+        self.count, self.with_column = 0, Counter()
+        large_paths = []
+        for row in _inventory(files).toLocalIterator():
+            if row.large_path:
+                large_paths.append(row.large_path)
+            else:
+                self._note(row.files_starting, {row.name: row.files})
         self._large = _paths_by_header(self.spark, large_paths) if large_paths else {}
-
-        self.count = sum(row.files_starting for row in survey) + len(large_paths)
-        self.with_column = Counter({row.name: row.files for row in survey if row.name})
         for header, paths in self._large.items():
-            self.with_column.update({name: len(paths) for name in header if name})
+            self._note(len(paths), dict.fromkeys(header, len(paths)))
 
     def records(self) -> DataFrame:
         """Per record: ``file_name``, ``export_date``, ``header``, ``fields`` and its own text.
@@ -82,8 +81,14 @@ class CsvFiles:
         large = [_scan_records(self.spark, *group) for group in self._large.items()]
         return union_all([_split_records(self._small), *large])
 
+    def _note(self, files: int, with_column: dict[str, int]) -> None:
+        self.count += files
+        self.with_column.update({name: count for name, count in with_column.items() if name})
+        if len(self.with_column) > MAX_COLUMNS:
+            raise ValueError(f"the files have more than {MAX_COLUMNS} distinct header names")
+
 
-def _survey(files: DataFrame) -> DataFrame:
+def _inventory(files: DataFrame) -> DataFrame:
     """A row for each header name in the small files, and one for each large file."""
     return (
         files.selectExpr(

@@ -8,7 +8,9 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from forgeboard.operators.frames import union_all
+from forgeboard.runtime.files import Files
 from forgeboard.schemas import SOURCES, Source
+from forgeboard.storage.table import Table
 
 # A file stream by default ignores files a week older than the newest, which would lose late ones.
 ANY_FILE_AGE = "36500d"
@@ -34,7 +36,13 @@ def raw_path(data_dir: str, source: Source) -> str:
 
 
 def read_raw(spark: SparkSession, data_dir: str, source: Source) -> DataFrame:
-    """One raw table: a Parquet file, or a folder of them that may be partitioned by export date."""
+    """One raw table: a Parquet file, or a folder of them that may be partitioned by export date.
+
+    ``data_dir`` may also be a warehouse, whose bronze tables then serve as the raw ones.
+    """
+    if Files(spark, data_dir).glob(data_dir, "bronze"):
+        path = f"{data_dir}/bronze/{source.name}"
+        return Table(spark, path, source.keys, schema=source.schema).read()
     return spark.read.schema(source.schema).parquet(raw_path(data_dir, source))
 
 

@@ -9,6 +9,7 @@ beside the folders. One writer per table is assumed.
 
 from __future__ import annotations
 
+import logging
 import re
 from collections.abc import Sequence
 from typing import NamedTuple
@@ -22,6 +23,8 @@ from forgeboard.operators.frames import no_rows, union_all
 from forgeboard.operators.joins import BatchKeys, join_spread
 from forgeboard.runtime.files import Files, literal
 
+log = logging.getLogger(__name__)
+
 # Reading hides the rows that upserts superseded; this many loads later they are dropped for good.
 COMPACT_AFTER = 24
 
@@ -173,6 +176,7 @@ class Table:
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         writer.partitionBy(*self._partition_by).parquet(f"{self.path}/{LOAD_ID.name}={load_id}")
         self._schemas[load_id] = rows.schema
+        log.info("%s: finished load %s", self.path, load_id)
 
     def _schema_of(self, load: Load) -> StructType:
         """The table's columns as of a load; each load carries all the columns before it."""

@@ -39,7 +39,7 @@ def daily_activity(
         else:
             fact.upsert(changed_days, label)
 
-    return StreamJob(days, store, fact.read, folder)
+    return StreamJob(days, store, fact.read, folder, stateful=True)
 
 
 def sliding_commits(raw_commits: DataFrame, folder: str, weeks: int = 4) -> StreamJob:

@@ -2,8 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from inspect import signature
 from threading import Lock
@@ -12,6 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from forgeboard.runtime.session import is_local, run_together, with_defaults
 from forgeboard.schemas import SOURCES, Source
 from forgeboard.sources.exports import watch_raw
 
@@ -32,6 +32,7 @@ class StreamJob:
     store: Callable[[DataFrame, str], None]
     result: Callable[[], DataFrame]
     folder: str
+    stateful: bool = False
 
     def start(self, **trigger) -> StreamingQuery:
         """Start or resume the job, with a trigger such as ``processingTime="1 hour"``."""
@@ -40,7 +41,9 @@ class StreamJob:
             .outputMode("update")
             .foreachBatch(lambda batch, number: self.store(batch, f"batch-{number}"))
         )
-        with _stream_defaults(self.rows.sparkSession):
+        # A query copies the session's settings as it starts.
+        spark = self.rows.sparkSession
+        with _starting, with_defaults(spark, _state_settings(spark) if self.stateful else {}):
             return (writer.trigger(**trigger) if trigger else writer).start()
 
     def catch_up(self) -> None:
@@ -48,6 +51,14 @@ class StreamJob:
         self.start(availableNow=True).awaitTermination()
 
 
+def catch_up_together(spark: SparkSession, jobs: Iterable[StreamJob]) -> None:
+    """Let several jobs catch up side by side, on what may be very many files."""
+    # A batch's files are listed a second time, by default in a task for each.
+    listing_tasks = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+    with with_defaults(spark, {listing_tasks: spark.sparkContext.defaultParallelism}):
+        run_together(spark, [job.catch_up for job in jobs])
+
+
 def sources_of(define: Callable[..., StreamJob]) -> list[Source]:
     """The raw tables that a job reads: its function has a parameter named for each."""
     return [source for source in SOURCES if source.name in signature(define).parameters]
@@ -76,27 +87,15 @@ def first_sightings(stream: DataFrame) -> DataFrame:
     return stream.mapInArrow(thin, stream.schema).dropDuplicates()
 
 
-@contextmanager
-def _stream_defaults(spark: SparkSession) -> Iterator[None]:
-    """Fill in the settings that the session leaves open, while a query starts and copies them."""
+def _state_settings(spark: SparkSession) -> dict[str, str | int]:
     cores = spark.sparkContext.defaultParallelism
-    defaults = {
+    return {
         # State that is never evicted outgrows the heap, so it is kept on disk.
         "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
         "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
         # Counting the rows in the state would cost a lookup for every write.
         "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-        # State partitions are never coalesced, and every batch opens and commits all of them.
-        "spark.sql.shuffle.partitions": cores,
-        # By default a batch's files are listed again, in a task for each.
-        "spark.sql.sources.parallelPartitionDiscovery.parallelism": cores,
+        # Every batch opens and commits all state partitions. Their number is fixed for good, so a
+        # cluster is left room to grow.
+        "spark.sql.shuffle.partitions": cores if is_local(spark) else max(cores, 200),
     }
-    with _starting:
-        unset = [name for name in defaults if spark.conf.get(name, None) is None]
-        for name in unset:
-            spark.conf.set(name, defaults[name])
-        try:
-            yield
-        finally:
-            for name in unset:
-                spark.conf.unset(name)

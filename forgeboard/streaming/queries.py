@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from forgeboard.operators.frames import union_all
 from forgeboard.plans.warehouse import Warehouse
 from forgeboard.runtime.scratch import new_folder
-from forgeboard.runtime.session import run_together
 from forgeboard.schemas import SOURCES
 from forgeboard.sources.archive import deliveries, read_archive
 from forgeboard.streaming import board, changes, counts, ingest, monitor, sessions
+from forgeboard.streaming.job import catch_up_together
 from forgeboard.streaming.replay import replay
 
 
@@ -21,7 +21,7 @@ def stream_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     landing = new_folder(spark, "landing")
     for _ in deliveries(read_archive(spark, data_dir), landing):
         jobs = [ingest.csv_ingest(warehouse, landing, source) for source in SOURCES]
-        run_together(spark, [job.catch_up for job in jobs])
+        catch_up_together(spark, jobs)
     stored = [
         warehouse.read_bronze(source).selectExpr(
             "file_name", f"'{source.name}' AS table_name", f"{source.changed_at} AS time"

@@ -15,7 +15,7 @@ from forgeboard.functions.calendar import epoch_micros, micros_in
 from forgeboard.operators.frames import all_present, union_all
 from forgeboard.operators.joins import BatchKeys, join_spread
 from forgeboard.operators.timelines import with_islands
-from forgeboard.runtime.scratch import stash
+from forgeboard.runtime.scratch import checkpoint
 from forgeboard.schemas import UNKNOWN
 from forgeboard.storage.table import Table
 from forgeboard.streaming.job import StreamJob
@@ -37,7 +37,7 @@ def commit_sessions(
     def store(batch: DataFrame, label: str) -> None:
         commits.append(batch, label)
         stored = sessions.read_matching(BatchKeys(batch, _AUTHOR))
-        pieces = stash(_pieces_of_changed_sessions(stored, batch, gap))
+        pieces = checkpoint(_pieces_of_changed_sessions(stored, batch, gap))
         absorbed = pieces.where("NOT fresh").selectExpr(*_AUTHOR, "piece_start AS session_start")
         changed = pieces.select(*key, "session_end").distinct()
         sessions.upsert(_counted(changed, commits.read()), label, remove=absorbed)
@@ -78,12 +78,10 @@ def _pieces_of_changed_sessions(stored: DataFrame, batch: DataFrame, gap: timede
 def _counted(sessions: DataFrame, commits: DataFrame) -> DataFrame:
     """The sessions with their distinct commits and repositories, matched a day at a time."""
     each_day = "explode(sequence(date(session_start), date(session_end))) AS day"
-    inside = join_spread(
-        commits.withColumn("day", F.expr("date(author_date)")),
-        sessions.selectExpr("*", each_day),
-        [*_AUTHOR, "day"],
-        condition="author_date BETWEEN session_start AND session_end",
-    )
+    days, working_day = sessions.selectExpr("*", each_day), [*_AUTHOR, "day"]
+    nearby = BatchKeys(days, working_day).pick(commits.selectExpr("*", "date(author_date) AS day"))
+    during = "author_date BETWEEN session_start AND session_end"
+    inside = join_spread(nearby, days, working_day, condition=during)
     return inside.groupBy(*sessions.columns).agg(
         F.count_distinct("sha").alias("commits"), F.count_distinct("repo_full_name").alias("repos")
     )

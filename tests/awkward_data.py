@@ -113,7 +113,7 @@ def _files(chance: random.Random) -> list[dict]:
 
 def _csv(chance: random.Random, source: Source, day: date, records: int) -> str:
     header = chance.sample(list(source.columns), len(source.columns) - (records != 60))
-    header += chance.sample(["verified", "visibility", "build no.", "file_name"], 2)
+    header += chance.sample(["verified", "visibility", "build no.", "file_name", "load_id"], 2)
 
     def spell(value) -> str:
         if chance.random() < 0.01:

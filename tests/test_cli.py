@@ -3,7 +3,7 @@
 import pytest
 
 from forgeboard import cli
-from forgeboard.catalog import named_queries
+from forgeboard.registry import named_queries
 from forgeboard.schemas import COMMITS
 from forgeboard.sources.exports import raw_path
 from tests.support import ordered, raw_frame
@@ -54,10 +54,19 @@ def test_the_life_of_a_warehouse(spark, run, landing, tmp_path, capsys):
     run("sql", warehouse, statement, "--output", tmp_path / "answer")
     assert ordered(spark.read.parquet(str(tmp_path / "answer"))) == [("a/one",)]
 
+    run("query", "recent_activity", warehouse, "--output", tmp_path / "recent")
+    assert spark.read.parquet(str(tmp_path / "recent")).first().commits_30d == 3
 
-def test_failing_data_tests_set_the_exit_status(run, tmp_path, awkward_dir, capsys):
-    assert run("test", tmp_path, "--bronze", awkward_dir) == cli.TESTS_FAILED
-    assert "unique:raw_repositories.full_name" in capsys.readouterr().out
+
+def test_failing_data_tests_set_the_exit_status_unless_tolerated(run, tmp_path, awkward_dir):
+    audit = ("test", tmp_path, "--bronze", awkward_dir)
+    assert run(*audit, "--tolerate", "unique:*") == cli.TESTS_FAILED
+    assert run(*audit, "--tolerate", "*:*", "--tolerate", "check_*") == 0
+
+
+def test_the_offenders_of_a_test_can_be_shown(run, tmp_path, awkward_dir, capsys):
+    run("offenders", tmp_path, "unique:raw_repositories.full_name", "--bronze", awkward_dir)
+    assert "org0/repo0" in capsys.readouterr().out
 
 
 def test_pattern_key_and_strategy_are_set_per_table(run, landing, tmp_path, capsys):
@@ -68,7 +77,7 @@ def test_pattern_key_and_strategy_are_set_per_table(run, landing, tmp_path, caps
     flags = [f"{flag}=raw_commits={value}" for flag, value in options.items()]
     capsys.readouterr()
     run("load", landing, warehouse, *flags)
-    assert "|raw_commits|UPSERT|1|1|1|" in capsys.readouterr().out.replace(" ", "")
+    assert "|raw_commits|UPSERT|1|1|0|1|" in capsys.readouterr().out.replace(" ", "")
 
 
 def test_watching_takes_each_file_once(spark, run, landing, tmp_path):
@@ -88,6 +97,13 @@ def test_results_can_be_written_out(spark, run, tmp_path, command):
     assert ordered(spark.read.parquet(str(tmp_path / "answer")), "commit_sha") == [("only",)]
 
 
+def test_a_query_can_be_given_another_date(spark, run, awkward_dir, tmp_path):
+    run("query", "recent_activity", awkward_dir, "--date=2030-01-01", f"--output={tmp_path}/late")
+    assert ordered(spark.read.parquet(f"{tmp_path}/late").selectExpr("max(commits_30d)")) == [(0,)]
+    with pytest.raises(SystemExit, match="takes no date"):
+        run("query", "stg_commits", awkward_dir, "--date=2030-01-01")
+
+
 def test_a_refresh_keeps_its_table_in_the_given_folder(run, empty_dir, tmp_path):
     assert run("refresh", "contributors", empty_dir, tmp_path) == 0
     assert (tmp_path / "dim_contributor").is_dir()

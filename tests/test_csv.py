@@ -134,7 +134,7 @@ def test_small_and_large_files_are_read_together(spark, tmp_path):
 
 
 def test_files_without_a_header_are_noticed(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(csv_files, "MAX_SURVEY_ROWS", 5)
+    monkeypatch.setattr(csv_files, "MAX_COLUMNS", 5)
     for number in range(3):
         (tmp_path / f"raw_commits_{number}.csv").write_text(f"a{number},b{number}\n")
     with pytest.raises(ValueError, match="header names"):

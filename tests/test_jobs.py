@@ -90,7 +90,7 @@ def test_a_table_without_files_is_left_alone_even_by_a_full_refresh(warehouse, l
     load_bronze(warehouse, str(landing))
     elsewhere = [LoadRule(ISSUES, Strategy.REPLACE, pattern="tickets_*.csv")]
     report = load_bronze(warehouse, str(landing), full_refresh=True, rules=elsewhere)
-    assert ordered(report) == [("raw_issues", "SKIP", 0, 0, 1)]
+    assert ordered(report) == [("raw_issues", "SKIP", 0, 0, 0, 1)]
 
 
 @pytest.mark.parametrize(
@@ -116,7 +116,10 @@ def test_a_stopped_run_ends_like_an_unbroken_one(warehouse, exports, monkeypatch
 
 
 def test_a_full_refresh_takes_in_what_the_mark_shut_out(warehouse, exports):
-    recurring.catch_up(warehouse, exports, [JANUARY, FEBRUARY])
+    for month in (1, 2):
+        warehouse.bronze(COMMITS).append(exports.commits.where(f"month(export_date) = {month}"))
+        update_silver(warehouse, COMMITS)
+    assert ("late",) not in ordered(warehouse.read("stg_commits"), "commit_sha")
     update_silver(warehouse, COMMITS, full_refresh=True)
     assert ("late",) in ordered(warehouse.read("stg_commits"), "commit_sha")
 

@@ -12,7 +12,7 @@ import pytest
 
 from forgeboard.learning import queries
 from forgeboard.learning.fitting import classify, with_group_effect
-from forgeboard.learning.peers import SIZES
+from forgeboard.learning.peers import SIZES, peer_groups
 from forgeboard.models import sql as models
 from forgeboard.network.sql import LINKS
 from forgeboard.operators.frames import local_rows
@@ -211,6 +211,13 @@ def test_peer_groups_are_tight_and_settled(predicted):
     assert (distances.argmin(axis=1) == rows.cluster_id).mean() >= 0.95
 
 
+@pytest.mark.parametrize("sizes", [[5, 5], [5, 90, 5]])
+def test_too_few_distinct_points_make_fewer_groups(spark, sizes):
+    schema = ", ".join(f"{name} bigint" for name in SIZES)
+    grouped = peer_groups(local_rows(spark, schema, [(size, 1, 0, 0) for size in sizes]))
+    assert ordered(grouped, "commits", "cluster_id") == [(n, int(n > 5)) for n in sorted(sizes)]
+
+
 def test_suggestions_hit_twice_as_often_as_the_most_popular(predicted, large_sample_dir):
     old, new = old_and_new_links(large_sample_dir)
     popularity = Counter(repo for repos in old.values() for repo in repos)

@@ -6,7 +6,7 @@ from importlib.util import find_spec
 
 import pytest
 
-from forgeboard.catalog import named_queries
+from forgeboard.registry import named_queries
 from tests.support import assert_matches_sql
 
 QUERIES = named_queries()

@@ -5,7 +5,7 @@ from types import SimpleNamespace
 
 import pytest
 
-from forgeboard.catalog import named_queries
+from forgeboard.registry import named_queries
 from forgeboard.runtime.scratch import shared_folder
 from forgeboard.runtime.session import broadcast_limit, run_together
 from tests.support import plan_of
