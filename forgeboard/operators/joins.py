@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from forgeboard.operators.frames import all_present, quoted
+from forgeboard.operators.frames import quoted
 from forgeboard.runtime.session import broadcast_limit, estimated_bytes
 
 # What Spark's own size estimates add to the values of each row.
@@ -27,18 +27,21 @@ def join_spread(
 
     Adaptive execution splits a skewed partition only if both sides come straight from a shuffle.
     A lookup that was just grouped by the key doesn't: Spark reuses its partitioning and leaves the
-    hot key to one task. Joining on the key wrapped in a struct prevents that reuse. Whether the
-    lookup is small enough to broadcast is still left to Spark's size check.
+    hot key to one task. Joining on a hash of the key as well prevents that reuse, and gives the
+    sort a number to go by. Whether the lookup is broadcast is still left to Spark's size check.
 
     Apart from the keys, the two sides must not share a column name.
     """
-    key = f"struct({', '.join(map(quoted, keys))})"
-    if not match_nulls:
-        lookup = lookup.where(all_present(keys))
+    own = [quoted(name) for name in keys]
+    theirs = [f"_lookup_key_{place}" for place in range(len(keys))]
     values = [quoted(name) for name in lookup.columns if name not in keys]
-    lookup = lookup.selectExpr(f"{key} AS lookup_key", *values)
-    matches = F.expr(f"{key} = lookup_key AND ({condition})")
-    return rows.join(lookup, matches, how).drop("lookup_key")
+    lookup = lookup.selectExpr(*[f"{key} AS {alias}" for key, alias in zip(own, theirs)], *values)
+    matches = [
+        f"xxhash64({', '.join(own)}) = xxhash64({', '.join(theirs)})",
+        *[f"{key} {'<=>' if match_nulls else '='} {alias}" for key, alias in zip(own, theirs)],
+        f"({condition})",
+    ]
+    return rows.join(lookup, F.expr(" AND ".join(matches)), how).drop(*theirs)
 
 
 class BatchKeys:
@@ -53,7 +56,7 @@ class BatchKeys:
         self.columns = tuple(columns)
         self._match_nulls = match_nulls
         keys = batch.select(*columns)
-        self._keys = F.broadcast(keys) if _fits_broadcast(keys) else keys.distinct()
+        self._keys = F.broadcast(keys.distinct()) if _fits_broadcast(keys) else keys.distinct()
 
     def pick(self, rows: DataFrame) -> DataFrame:
         """The rows whose key occurs in the batch."""
@@ -66,7 +69,7 @@ def unseen(batch: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFram
     offered, held = batch.select(*keys), stored.select(*keys)
     if _fits_broadcast(offered):
         # The known keys are among the offered ones, so the same check bounds them.
-        known = F.broadcast(held.join(F.broadcast(offered), list(keys), "left_semi").distinct())
+        known = F.broadcast(held.join(F.broadcast(offered.distinct()), list(keys)).distinct())
     else:
         known = held.distinct().join(offered.distinct(), list(keys))
     return join_spread(batch, known, keys, "left_anti")

@@ -52,12 +52,16 @@ def trailing_activity(commits: DataFrame, days: int = RECENT_DAYS) -> DataFrame:
             "stack(2, true, commit_sha, false, committer_login) AS (is_sha, value)",
         )
         .where("value IS NOT NULL")
-        .distinct()
+        .groupBy("repo_id", "is_sha", "value")
+        .agg(F.expr("sort_array(collect_set(activity_date)) AS seen"))
+        .selectExpr(
+            "repo_id",
+            "is_sha",
+            "inline(arrays_zip(seen, slice(seen, 2, size(seen)))) AS (activity_date, next_seen)",
+        )
     )
-    of_value = "PARTITION BY repo_id, is_sha, value ORDER BY activity_date"
-    next_seen = f"lead(activity_date) OVER ({of_value})"
     changes = (
-        sightings.selectExpr("*", f"least({next_seen}, activity_date + {days + 1}) AS expiry")
+        sightings.selectExpr("*", f"least(next_seen, activity_date + {days + 1}) AS expiry")
         .selectExpr(
             "repo_id", "is_sha", "stack(2, activity_date, 1, expiry, -1) AS (activity_date, step)"
         )

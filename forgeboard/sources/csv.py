@@ -17,7 +17,7 @@ _OWN_COLUMNS = ("export_date", "file_name", "rejection")
 # Names that are added to the rows later on: by stored tables, by their loads and by snapshots.
 _RESERVED = {
     *_OWN_COLUMNS,
-    *("load_id", "load_removes", "last_upsert", "lookup_key", "is_offer", "superseded"),
+    *("load_id", "load_removes", "last_upsert", "is_offer", "superseded"),
     *("scd_id", "scd_updated_at", "valid_from", "valid_to"),
 }
 

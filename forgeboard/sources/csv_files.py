@@ -161,7 +161,9 @@ def _provenance(path: str, modified: str) -> list[str]:
 
 
 def _header(content: str) -> str:
-    return _fields(f"trim(LEADING '\\uFEFF' FROM regexp_extract({content}, r'{_RECORD}', 0))")
+    """The fields of the first line that isn't blank, without any byte order mark."""
+    line = rf"substring_index(trim(LEADING '\uFEFF\r\n' FROM {content}), '\n', 1)"
+    return _fields(rf"trim(TRAILING '\r' FROM {line})")
 
 
 def _fields(record: str) -> str:

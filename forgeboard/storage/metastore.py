@@ -26,35 +26,48 @@ def register_table(table: Table, name: str) -> None:
     The view reads ``<name>_loads``, an external table with a partition for each load. It keeps
     showing these rows, whatever is written later, until the table is registered again.
     """
-    spark, loads, rows = table.spark, table.live_loads(), table.read()
-    files = f"{name}_loads"
-    _declare_loads(table, files, StructType([*rows.schema, REMOVAL]).toNullable(), loads)
-
-    def of_loads(ids: list[str]) -> str:
-        return f"{files} WHERE {LOAD_ID.name} IN ({', '.join(map(repr, ids))})"
-
-    current = f"(SELECT * FROM {of_loads([load.id for load in loads])}) AS stored"
-    if upserts := [load.id for load in loads if load.kind == "upsert"]:
-        keys, equals = [quoted(key) for key in table.keys], "<=>" if table.match_nulls else "="
-        current += f"""
-            LEFT ANTI JOIN (SELECT {", ".join(keys)}, max({LOAD_ID.name}) AS last_upsert
-                            FROM {of_loads(upserts)} GROUP BY ALL) AS upserted
-            ON {" AND ".join(f"stored.{key} {equals} upserted.{key}" for key in keys)}
-               AND {LOAD_ID.name} < last_upsert"""
-    columns = ", ".join(map(quoted, rows.columns))
-    create_view(spark, name, f"SELECT {columns} FROM {current} WHERE {REMOVAL.name} IS NULL")
-
-
-def _declare_loads(table: Table, name: str, schema: StructType, loads: list[Load]) -> None:
+    loads, schema, external = table.live_loads(), table.read().schema, f"{name}_loads"
+    _declare_loads(table, external, StructType([*schema, REMOVAL]).toNullable(), loads)
+    statement = f"""
+        SELECT {", ".join(map(quoted, schema.names))}
+        FROM ({_rows_of(external, loads)}) AS stored {_hiding_superseded(table, external, loads)}
+        WHERE {REMOVAL.name} IS NULL"""
+    create_view(table.spark, name, statement)
+
+
+def _declare_loads(table: Table, external: str, schema: StructType, loads: list[Load]) -> None:
     """Create the external table if need be, and add the columns and loads that it lacks."""
     spark = table.spark
-    location = Files(spark, table.path).qualified(table.path).replace("'", r"\'")
     spark.sql(
-        f"""CREATE TABLE IF NOT EXISTS {name} ({schema.toDDL()}) USING parquet
-            PARTITIONED BY ({LOAD_ID.name} string) LOCATION '{location}'"""
+        f"""CREATE TABLE IF NOT EXISTS {external} ({schema.toDDL()}) USING parquet
+            PARTITIONED BY ({LOAD_ID.name} string)
+            {_location(Files(spark, table.path).qualified(table.path))}"""
     )
-    declared = spark.table(name).columns
+    declared = spark.table(external).columns
     if gained := [field for field in schema if field.name not in declared]:
-        spark.sql(f"ALTER TABLE {name} ADD COLUMNS ({StructType(gained).toDDL()})")
-    partitions = " ".join(f"PARTITION ({LOAD_ID.name} = '{load.id}')" for load in loads)
-    spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {partitions}")
+        spark.sql(f"ALTER TABLE {external} ADD COLUMNS ({StructType(gained).toDDL()})")
+    parts = [f"PARTITION ({LOAD_ID.name} = '{load.id}') {_location(load.folder)}" for load in loads]
+    spark.sql(f"ALTER TABLE {external} ADD IF NOT EXISTS {' '.join(parts)}")
+
+
+def _rows_of(external: str, loads: list[Load]) -> str:
+    ids = ", ".join(f"'{load.id}'" for load in loads)
+    return f"SELECT * FROM {external} WHERE {LOAD_ID.name} IN ({ids})"
+
+
+def _hiding_superseded(table: Table, external: str, loads: list[Load]) -> str:
+    """The join of ``Table.read`` as SQL text, or nothing if no load is an upsert."""
+    upserts = [load for load in loads if load.kind == "upsert"]
+    if not upserts:
+        return ""
+    keys = [quoted(key) for key in table.keys]
+    equals = "<=>" if table.match_nulls else "="
+    return f"""
+        LEFT ANTI JOIN (SELECT {", ".join(keys)}, max({LOAD_ID.name}) AS last_upsert
+                        FROM ({_rows_of(external, upserts)}) GROUP BY ALL) AS upserted
+        ON {" AND ".join(f"stored.{key} {equals} upserted.{key}" for key in keys)}
+           AND {LOAD_ID.name} < last_upsert"""
+
+
+def _location(folder: str) -> str:
+    return "LOCATION '" + folder.replace("'", r"\'") + "'"

@@ -52,12 +52,12 @@ def leaderboard(
             partial(load_newest, repositories, listed, REPOSITORIES.recency, label),
         ]
         run_together(spark, writes)
-        load_replace(board, _scored(repositories.read_unmerged(), activity.read(), as_of), label)
+        board.replace(_scored(repositories.read_unmerged(), activity.read(), as_of), label)
 
     # Rows that make no event still move the date on.
     dates = [stream.select("export_date") for stream in streams]
     states = raw_repositories.selectExpr("export_date", "struct(*) AS repository")
-    return StreamJob(union_all([events, states, *dates]), store, board.read, folder)
+    return StreamJob(union_all([events, states, *dates]), store, board, folder)
 
 
 def _scored(repositories: DataFrame, events: DataFrame, as_of: date) -> DataFrame:

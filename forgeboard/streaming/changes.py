@@ -53,7 +53,7 @@ def issue_transitions(raw_issues: DataFrame, folder: str) -> StreamJob:
         )
         log.append(accepted.selectExpr(*batch.columns, transition), label)
 
-    return StreamJob(states, store, lambda: log.read().where("transition IS NOT NULL"), folder)
+    return StreamJob(states, store, log, folder, lambda rows: rows.where("transition IS NOT NULL"))
 
 
 def repository_history(raw_repositories: DataFrame, folder: str) -> StreamJob:
@@ -72,7 +72,7 @@ def repository_history(raw_repositories: DataFrame, folder: str) -> StreamJob:
         )
         history.upsert(changed.select(*stored.columns), label)
 
-    return StreamJob(states.where(all_present(version)), store, history.read, folder)
+    return StreamJob(states.where(all_present(version)), store, history, folder)
 
 
 def pull_request_comments(
@@ -110,4 +110,4 @@ def pull_request_comments(
         *shared, "issue_number AS pr_number", "struct(comments) AS entry"
     )
     rows = union_all([states, entries]).where(all_present(state))
-    return StreamJob(rows, store, matches.read, folder)
+    return StreamJob(rows, store, matches, folder)

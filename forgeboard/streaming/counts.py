@@ -31,15 +31,7 @@ def daily_activity(
     days = gold.sum_by_day(union_all([events.drop("committer_login"), first_sightings(logins)]))
     path = f"{folder}/fact_repo_activity"
     fact = Table(days.sparkSession, path, gold.FACT_KEY, match_nulls=True, schema=days.schema)
-
-    def store(changed_days: DataFrame, label: str) -> None:
-        if fact.has(label):
-            # The table has this batch already, but the state only moves on if it is computed.
-            changed_days.write.format("noop").mode("append").save()
-        else:
-            fact.upsert(changed_days, label)
-
-    return StreamJob(days, store, fact.read, folder, stateful=True)
+    return StreamJob(days, fact.upsert, fact, folder, stateful=True)
 
 
 def sliding_commits(raw_commits: DataFrame, folder: str, weeks: int = 4) -> StreamJob:
@@ -77,7 +69,7 @@ def sliding_commits(raw_commits: DataFrame, folder: str, weeks: int = 4) -> Stre
         )
         .where("value IS NOT NULL")
     )
-    return StreamJob(sightings, store, periods.read, folder)
+    return StreamJob(sightings, store, periods, folder)
 
 
 def _uncounted(sightings: DataFrame, counted: DataFrame, weeks: int) -> DataFrame:

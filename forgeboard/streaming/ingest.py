@@ -28,7 +28,7 @@ def csv_ingest(warehouse: Warehouse, landing: str, source: Source) -> StreamJob:
 
     files = read_files(warehouse.spark, landing, source.file_pattern, watch=True)
     folder = f"{warehouse.root}/streams/{source.name}"
-    return StreamJob(files, store, partial(warehouse.read_bronze, source), folder)
+    return StreamJob(files, store, warehouse.bronze(source), folder)
 
 
 def new_commits(raw_commits: DataFrame, folder: str) -> StreamJob:
@@ -40,4 +40,4 @@ def new_commits(raw_commits: DataFrame, folder: str) -> StreamJob:
         new = unseen(batch, table.read().selectExpr("commit_sha AS sha"), COMMITS.keys)
         table.append(clean(first_exported(new, COMMITS.keys, ["committer_date"])), label)
 
-    return StreamJob(raw_commits.where("sha IS NOT NULL"), store, table.read, folder)
+    return StreamJob(raw_commits.where("sha IS NOT NULL"), store, table, folder)

@@ -11,38 +11,43 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from forgeboard.runtime.files import Files
 from forgeboard.runtime.session import is_local, run_together, with_defaults
 from forgeboard.schemas import SOURCES, Source
 from forgeboard.sources.exports import watch_raw
+from forgeboard.storage.table import Table
 
+_BATCH = "batch-"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 _starting = Lock()
 
 
 @dataclass(frozen=True)
 class StreamJob:
-    """A stream of ``rows``, what to ``store`` of each batch, and how to read the ``result``.
+    """A stream of ``rows``, and how to ``store`` each batch under a label.
 
-    Spark replays a batch that a stop interrupted. ``store`` is given the same label again then,
-    which its tables use to skip what they already took. The checkpoint lies in ``folder``; it and
-    the tables belong together, since a new checkpoint would number its batches from 0 again.
+    ``store`` may write several tables, and writes the job's main ``table`` last. Spark replays a
+    batch that a stop interrupted; the label is then the same, so each table skips what it already
+    took. ``summary`` turns the main table into the result, and ``folder`` holds the checkpoint.
     """
 
     rows: DataFrame
     store: Callable[[DataFrame, str], None]
-    result: Callable[[], DataFrame]
+    table: Table
     folder: str
+    summary: Callable[[DataFrame], DataFrame] | None = None
     stateful: bool = False
 
     def start(self, **trigger) -> StreamingQuery:
         """Start or resume the job, with a trigger such as ``processingTime="1 hour"``."""
-        writer = (
-            self.rows.writeStream.option("checkpointLocation", f"{self.folder}/checkpoint")
-            .outputMode("update")
-            .foreachBatch(lambda batch, number: self.store(batch, f"batch-{number}"))
-        )
-        # A query copies the session's settings as it starts.
         spark = self.rows.sparkSession
+        resumable = Files(spark, self.folder).glob(self.folder, "checkpoint")
+        if not resumable and any(load.label.startswith(_BATCH) for load in self.table.loads()):
+            # Batches would be numbered from 0 again, and be skipped as if they had been stored.
+            raise RuntimeError(f"{self.table.path} was streamed into, but its checkpoint is gone")
+        writer = self.rows.writeStream.option("checkpointLocation", f"{self.folder}/checkpoint")
+        writer = writer.outputMode("update").foreachBatch(self._take)
+        # A query copies the session's settings as it starts.
         with _starting, with_defaults(spark, _state_settings(spark) if self.stateful else {}):
             return (writer.trigger(**trigger) if trigger else writer).start()
 
@@ -50,6 +55,18 @@ class StreamJob:
         """Process everything that has arrived, then stop."""
         self.start(availableNow=True).awaitTermination()
 
+    def result(self) -> DataFrame:
+        """What the batches so far come to."""
+        return self.summary(self.table.read()) if self.summary else self.table.read()
+
+    def _take(self, batch: DataFrame, number: int) -> None:
+        label = f"{_BATCH}{number}"
+        if not self.table.has(label):
+            self.store(batch, label)
+        elif self.stateful:
+            # The table has this batch already, but the state only moves on if it is computed.
+            batch.write.format("noop").mode("append").save()
+
 
 def catch_up_together(spark: SparkSession, jobs: Iterable[StreamJob]) -> None:
     """Let several jobs catch up side by side, on what may be very many files."""

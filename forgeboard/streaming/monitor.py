@@ -39,7 +39,7 @@ def quality_monitor(
 
     streams = (raw_commits, raw_pull_requests, raw_issues)
     rows = union_all(map(_keys_and_times, streams, ACTIVITY_SOURCES))
-    return StreamJob(rows, store, lambda: _per_export(log.read()), folder)
+    return StreamJob(rows, store, log, folder, summary=_per_export)
 
 
 def _keys_and_times(raw: DataFrame, source: Source) -> DataFrame:

@@ -47,7 +47,7 @@ def commit_sessions(
         .where(f"author_login <> '{UNKNOWN}'")
         .select(*_AUTHOR, "author_date", "sha", "repo_full_name")
     )
-    return StreamJob(rows, store, sessions.read, folder)
+    return StreamJob(rows, store, sessions, folder)
 
 
 def _pieces_of_changed_sessions(stored: DataFrame, batch: DataFrame, gap: timedelta) -> DataFrame:

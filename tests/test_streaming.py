@@ -58,7 +58,8 @@ def deliver(watched, tables):
     for source, rows in tables.items():
         folder = Path(raw_path(watched, source))
         folder.mkdir(exist_ok=True)
-        pq.write_table(rows, folder / f"{len(list(folder.iterdir()))}.parquet")
+        pq.write_table(rows, folder / "_incomplete")
+        (folder / "_incomplete").rename(folder / f"{len(list(folder.iterdir()))}.parquet")
 
 
 def stopping_before_commit(job):
@@ -154,9 +155,30 @@ def test_a_file_is_stored_and_quarantined_once_across_a_stop(spark, tmp_path, mo
     assert ordered(warehouse.rejected(COMMITS).read(), "record") == [("cut off",)]
 
 
+def test_a_stream_that_lost_its_checkpoint_refuses_to_start(spark, tmp_path):
+    deliver(tmp_path, commits_at("03-01"))
+    job = watching(spark, str(tmp_path), ingest.new_commits, f"{tmp_path}/job")
+    job.catch_up()
+    with pytest.raises(RuntimeError, match="checkpoint is gone"):
+        replace(job, folder=f"{tmp_path}/elsewhere").catch_up()
+
+
+def test_a_running_stream_takes_files_as_they_land(spark, tmp_path):
+    deliver(tmp_path, commits_at("03-01"))
+    job = watching(spark, str(tmp_path), ingest.new_commits, f"{tmp_path}/job")
+    query = job.start(processingTime="100 milliseconds")
+    try:
+        query.processAllAvailable()
+        deliver(tmp_path, commits_at("03-01", "03-02"))
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert ordered(job.result(), "commit_sha") == [("03-01",), ("03-02",)]
+
+
 def test_starting_a_stream_leaves_the_settings_of_the_session_alone(spark, tmp_path):
     session = spark.newSession()
     before = session.conf.getAll
-    deliver(tmp_path, commits_at("03-01"))
-    watching(session, str(tmp_path), ingest.new_commits, f"{tmp_path}/job").catch_up()
+    deliver(tmp_path, {source: arrow_table(source, []) for source in SOURCES})
+    watching(session, str(tmp_path), counts.daily_activity, f"{tmp_path}/job").catch_up()
     assert session.conf.getAll == before
