@@ -16,21 +16,24 @@ SIZES = ("commits", "authors", "prs", "issues")
 
 def repository_sizes(exports: Exports) -> DataFrame:
     """Each active repository's distinct commits, authors, pull requests and issues."""
-    commits = exports.commits.where("sha IS NOT NULL")
-    things = {
-        "commits": (commits, "sha"),
-        "authors": (commits, "author_login"),
-        "prs": (exports.pull_requests, "pr_number"),
-        "issues": (exports.issues.where("NOT is_pull_request"), "issue_number"),
-    }
-    distinct = union_all(
-        rows.where(f"repo_full_name IS NOT NULL AND {identifier} IS NOT NULL").selectExpr(
-            "repo_full_name AS repo_id", f"'{size}' AS size", f"string({identifier}) AS identifier"
-        )
-        for size, (rows, identifier) in things.items()
-    ).distinct()
-    counts = [F.expr(f"count_if(size = '{size}') AS {size}") for size in SIZES]
-    return distinct.groupBy("repo_id").agg(*counts)
+
+    def things_in(rows: DataFrame, **columns: str) -> DataFrame:
+        pairs = ", ".join(f"'{size}', string({column})" for size, column in columns.items())
+        stacked = f"stack({len(columns)}, {pairs}) AS (size, thing)"
+        return rows.selectExpr("repo_full_name AS repo_id", stacked)
+
+    things = [
+        things_in(exports.commits.where("sha IS NOT NULL"), commits="sha", authors="author_login"),
+        things_in(exports.pull_requests, prs="pr_number"),
+        things_in(exports.issues.where("NOT is_pull_request"), issues="issue_number"),
+    ]
+    return (
+        union_all(things)
+        .where("repo_id IS NOT NULL AND thing IS NOT NULL")
+        .distinct()
+        .groupBy("repo_id")
+        .agg(*[F.expr(f"count_if(size = '{size}') AS {size}") for size in SIZES])
+    )
 
 
 def peer_groups(sizes: DataFrame, groups: int = 6, seed: int = 0) -> DataFrame:

@@ -53,14 +53,13 @@ def compact(raw: DataFrame, source: Source) -> DataFrame:
 def offered_and_held(
     batch: DataFrame, stored: DataFrame | None, keys: Sequence[str], order: Sequence[str]
 ) -> DataFrame:
-    """Per complete key of the batch, its greatest row there and its greatest row in ``stored``.
+    """Per complete key, its greatest row in ``batch`` and its greatest row in ``stored``.
 
     The two are the structs ``offered`` and ``held``, which compare as ``greatest_per_key`` orders
-    rows. ``held`` is null for a new key.
+    rows. Each is null if its side lacks the key.
     """
-    rows = batch.withColumn("is_offer", F.lit(True))
-    if stored is not None:
-        rows = union_all([rows, BatchKeys(batch, keys).pick(stored)])
+    offers = batch.withColumn("is_offer", F.lit(True))
+    rows = offers if stored is None else union_all([offers, stored])
     values = _ranked_values(batch, keys, order)
     return (
         rows.where(all_present(keys))
@@ -79,8 +78,9 @@ def superseding(
 
     The struct ``superseded`` holds the other columns of the row that it beats.
     """
+    rivals = None if stored is None else BatchKeys(batch, keys).pick(stored)
     return (
-        offered_and_held(batch, stored, keys, order)
+        offered_and_held(batch, rivals, keys, order)
         .where("held IS NULL OR offered > held")
         .selectExpr(*unpacked("offered", batch.columns, keys), "held AS superseded")
     )

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from forgeboard.models import silver
 from forgeboard.models.scoring import SCORED_METRICS
-from forgeboard.operators.frames import union_all
+from forgeboard.operators.frames import local_rows, union_all
 from forgeboard.operators.newest import compact
 from forgeboard.periods import LAST_DELIVERY, QUARTER_END
 from forgeboard.plans import recurring
@@ -27,6 +27,8 @@ from forgeboard.sources.archive import deliveries, read_archive, restore
 from forgeboard.sources.exports import each_export, export_dates, read_exports, read_raw
 from forgeboard.storage import loading
 
+_REPOSITORY_COLUMNS = ("repo_id", "repo_full_name", "full_name")
+
 
 def load_bronze_full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild bronze from the whole landing folder after each delivery; report modes and sizes."""
@@ -115,16 +117,13 @@ def build_warehouse(spark: SparkSession, data_dir: str, as_of: date = QUARTER_EN
     """Build and publish all nine models from the raw tables, and report the size of each."""
     warehouse = Warehouse(spark, new_folder(spark, "warehouse"), as_of, bronze_dir=data_dir)
     build(warehouse, full_refresh=True)
-    return union_all(
-        _size_of(
-            spark.table(f"{layer}_{model}"),
-            model=model,
-            layer=layer,
-            kind="view" if model in warehouse.views else "table",
-        )
+    published = {
+        (model, layer, "view" if model in warehouse.views else "table"): f"{layer}_{model}"
         for layer in ("silver", "gold")
         for model in LAYERS[layer]
-    )
+    }
+    tables = {labels: spark.table(name) for labels, name in published.items()}
+    return _sizes(spark, ["model", "layer", "kind"], tables)
 
 
 def build_warehouse_incremental(
@@ -153,8 +152,8 @@ def resume_stopped_build(
         restarted = Warehouse(spark, stopped.root, as_of)
         recurring.run_incremental(restarted, exports)
     built = ("stg_commits", "stg_issues", "fact_repo_activity", "scoring_repositories")
-    names = (*LAYERS["bronze"], *built)
-    return union_all(_size_of(restarted.read(name), table_name=name) for name in names)
+    tables = {(name,): restarted.read(name) for name in (*LAYERS["bronze"], *built)}
+    return _sizes(spark, ["table_name"], tables)
 
 
 def build_warehouse_newest_state(
@@ -220,11 +219,20 @@ def _load_each_delivery(warehouse: Warehouse, data_dir: str, *, full_refresh: bo
     return union_all(reports) if reports else run(None).limit(0)
 
 
-def _size_of(rows: DataFrame, **labels: str) -> DataFrame:
-    """The labels, the number of rows, and the number of repositories if the rows name any."""
-    named = [name for name in ("repo_id", "repo_full_name", "full_name") if name in rows.columns]
-    return rows.selectExpr(
-        *[f"'{value}' AS {name}" for name, value in labels.items()],
-        "count(*) AS row_count",
-        f"count(DISTINCT {named[0]}) AS repo_count" if named else "bigint(NULL) AS repo_count",
+def _sizes(spark: SparkSession, columns: list[str], tables: dict[tuple, DataFrame]) -> DataFrame:
+    """Each table's labels in ``columns``, its rows, and its repositories if it names any."""
+    tagged, listing = [], []
+    for labels, rows in tables.items():
+        repo = next((name for name in _REPOSITORY_COLUMNS if name in rows.columns), None)
+        tags = [f"'{label}' AS {column}" for label, column in zip(labels, columns)]
+        tagged.append(rows.selectExpr(*tags, f"string({repo or 'NULL'}) AS repo", "true AS is_row"))
+        listing.append((*labels, repo is not None))
+    schema = ", ".join([*(f"{column} string" for column in columns), "names_repos boolean"])
+    return (
+        union_all([*tagged, local_rows(spark, schema, listing)])
+        .groupBy(*columns)
+        .agg(
+            F.expr("count(is_row) AS row_count"),
+            F.expr("if(bool_or(names_repos), count(DISTINCT repo), NULL) AS repo_count"),
+        )
     )

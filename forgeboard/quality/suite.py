@@ -11,7 +11,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forgeboard.operators.frames import union_all
+from forgeboard.operators.frames import local_rows, union_all
 from forgeboard.quality import checks
 
 log = logging.getLogger(__name__)
@@ -100,16 +100,20 @@ def run_suite(
 ) -> DataFrame:
     """One row per test: ``test_name``, ``failures`` and ``passed``. ``read`` gives tables by name.
 
-    The tests form one query, so they run side by side. A test that can't be planned, for want of
-    its table or column, fails with null ``failures`` and leaves the others to run.
+    One aggregate counts the offenders of all tests. A test that can't be planned, for want of its
+    table or column, fails with null ``failures`` and leaves the others to run.
     """
     read = cache(read)
-    outcomes = []
+    offenders, starting_counts = [], []
     for name, test in (declared_tests() if tests is None else tests).items():
         try:
-            failures = test(read).selectExpr("count(*) AS failures")
+            offenders.append(test(read).select(F.lit(name).alias("test_name"), F.expr("1L AS n")))
+            starting_counts.append((name, 0))
         except (AnalysisException, FileNotFoundError) as error:
             log.error("data test %s can't run: %s", name, error)
-            failures = spark.sql("SELECT bigint(NULL) AS failures")
-        outcomes.append(failures.select(F.lit(name).alias("test_name"), "failures"))
-    return union_all(outcomes).selectExpr("*", "failures <=> 0 AS passed")
+            starting_counts.append((name, None))
+    return (
+        union_all([*offenders, local_rows(spark, "test_name string, n bigint", starting_counts)])
+        .groupBy("test_name")
+        .agg(F.expr("sum(n) AS failures"), F.expr("sum(n) <=> 0 AS passed"))
+    )

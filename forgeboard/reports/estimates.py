@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from forgeboard.functions.calendar import month_start
 from forgeboard.models.scoring import STANDARD_RULE, ScoreRule
-from forgeboard.operators.frames import union_all
 from forgeboard.runtime.scratch import checkpoint
 from forgeboard.schemas import UNKNOWN
 
@@ -92,14 +91,15 @@ def busiest_keys(rows: DataFrame, columns: Sequence[str], share: float = 0.01) -
     A second counts just those, so the long tail of rare values is never shuffled.
     """
     candidates = rows.freqItems(list(columns), support=share / 2).first()
-    counts = []
+    # All other values are counted together, under null.
+    pairs = []
     for name, values in zip(columns, candidates):
-        frequent = F.when(F.col(name).isin([v for v in values if v is not None]), F.col(name))
-        counts.append(
-            rows.groupBy(F.lit(name).alias("column_name"), frequent.alias("key_value")).count()
-        )
+        is_candidate = F.col(name).isin([value for value in values if value is not None])
+        pairs += [F.lit(name), F.when(is_candidate, F.col(name))]
     return (
-        union_all(counts)
+        rows.select(F.stack(F.lit(len(columns)), *pairs).alias("column_name", "key_value"))
+        .groupBy("column_name", "key_value")
+        .count()
         .selectExpr("*", "sum(count) OVER (PARTITION BY column_name) AS all_rows")
         .where(f"key_value IS NOT NULL AND count >= {share:f} * all_rows")
         .selectExpr("column_name", "key_value", "count AS estimated_rows")

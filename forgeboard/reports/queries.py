@@ -80,7 +80,9 @@ def star_growth_leaders(
 def activity_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Activity by language, year and quarter, with subtotals and a grand total."""
     star = Models(read_exports(spark, data_dir), QUARTER_END)
-    return activity.activity_rollup(star.fact_repo_activity, star.dim_repository, star.dim_date)
+    # No committers are reported, so the shuffle that tells them apart is left out.
+    fact = gold.sum_by_day(star.events).drop("unique_committers")
+    return activity.activity_rollup(fact, star.dim_repository, star.dim_date)
 
 
 def trailing_30d_activity(spark: SparkSession, data_dir: str) -> DataFrame:
