@@ -47,7 +47,9 @@ def dormancy_probability(commits: DataFrame, cutoff: date) -> DataFrame:
         .withColumn("label", F.expr("if(quarter > 1, double(went_dormant), NULL)"))
     )
     features = [f"ln({name})" for name in ("commits", "days", "days_in_year", "age", "idle")]
-    features += ["idle", "active_quarters / age", "days * idle / (93 - idle)"]
+    # The active days that the closing silence would have held at the quarter's earlier pace.
+    days_missed = "days * idle / (93 - idle)"
+    features += ["idle", "active_quarters / age", days_missed]
     return classify(examples, features).selectExpr(
         "repo_id", "went_dormant", "estimate AS dormancy_probability"
     )

@@ -24,6 +24,7 @@ def communities(network: Network, resolution: float = 1.0, tolerance: float = 0.
     no more modularity than ``tolerance``.
     """
     links = network.links
+    # By chance, nodes with a and b links would have a * b * chance links between them.
     chance = f"{resolution / max(network.link_count, 1)}D"
     repos = network.repos.selectExpr("repo", "repo AS community")
     authors = _best_communities(links, repos, "repo", "author", chance)

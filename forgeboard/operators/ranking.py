@@ -79,6 +79,7 @@ def with_rank(rows: DataFrame, points: str, name: str, groups: Sequence[str] = (
 
     The ranks are worked out on a histogram, so ``points`` must have a small, known range.
     """
+    # This window and the broadcast hold one row per value of the points, not one per input row.
     better = Window.partitionBy(*groups).orderBy(F.desc(points))
     ranks = (
         rows.groupBy(*groups, points)

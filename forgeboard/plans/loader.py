@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 from enum import Enum
@@ -22,6 +23,8 @@ from forgeboard.sources.csv_files import CsvFiles, read_files
 from forgeboard.storage.loading import load_append_new, load_newest, load_replace, load_upsert
 from forgeboard.storage.table import Table
 
+log = logging.getLogger(__name__)
+
 
 class Strategy(Enum):
     """How records enter a table that exists. The value is the mode that a report shows."""
@@ -83,7 +86,9 @@ def ingest(
     ``NEWEST`` the newest one of each key.
     """
     source, table = rule.source, warehouse.bronze(rule.source)
-    files = CsvFiles(read_files(warehouse.spark, landing, rule.pattern or source.file_pattern))
+    pattern = rule.pattern or source.file_pattern
+    files = CsvFiles(read_files(warehouse.spark, landing, pattern))
+    log.info("%s: %d files match %s", source.name, files.count, pattern)
     if not files.count:
         stored = warehouse.read_bronze(source)
         return LoadOutcome(source.name, "SKIP", 0, stored.limit(0), stored.limit(0), stored)

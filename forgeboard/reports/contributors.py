@@ -16,6 +16,7 @@ def retention(contributions: DataFrame) -> DataFrame:
         .select("contributor_id", month_start("contributed_at").alias("month"))
         .distinct()
     )
+    # Every member is active in the cohort's first month, so that is its busiest.
     cohort_size = F.max("active_contributors").over(Window.partitionBy("cohort_month"))
     first_month = F.min("month").over(Window.partitionBy("contributor_id"))
     months_since = F.expr("bigint(months_between(month, cohort_month)) AS months_since")
@@ -45,6 +46,7 @@ def concentration(commits: DataFrame) -> DataFrame:
     tier_commits = F.expr("each * members")
     total = F.sum(tier_commits).over(repository)
     above = F.sum(tier_commits).over(repository.orderBy(F.desc("each"))) - tier_commits
+    # How many of a tier it takes, rounded up, to get from the commits above it to half of all.
     members_needed = "(commits - 2 * above + 2 * each - 1) div (2 * each)"
     return (
         tiers.withColumns({"commits": total, "above": above})

@@ -67,5 +67,6 @@ def star_growth_leaders(history: DataFrame, since: date, top: int = 100) -> Data
         .where("stars_gained IS NOT NULL")
     )
     order = [F.desc("stars_gained"), "repo_id"]
+    # The window comes after the limit, and so numbers only the leaders.
     position = F.row_number().over(Window.orderBy(*order)).cast("bigint")
     return growth.orderBy(*order).limit(top).select(position.alias("position"), "*")

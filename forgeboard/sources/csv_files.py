@@ -5,7 +5,8 @@ values between files whose headers differ. Files are therefore read in one of tw
 
 - A small file is read as one row and split by native expressions. Exports come as very many small
   files, and this way they form a single scan, with no shuffle and no list of their names.
-- Large files are streamed by Spark's CSV reader, in one scan for each distinct header.
+- Large files are streamed by Spark's CSV reader, in one scan for each distinct header. A compressed
+  file always counts as large.
 """
 
 from __future__ import annotations
@@ -26,6 +27,7 @@ SMALL_FILE_BYTES = 32 * 2**20
 MAX_COLUMNS = 1000
 
 _FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+_COMPRESSED = r"\.(bz2|deflate|gz|lz4|snappy|zst)\z"
 _RECORD = r'(?:[^"\r\n]++|"[^"]*+"?|\r(?!\n))++'
 _FIELD = r'((?:[^",]++|"[^"]*+")*+),'
 _SCANNED_PATH = "url_decode(replace(_metadata.file_path, '+', '%2B'))"
@@ -43,7 +45,8 @@ def read_files(
     reader = spark.readStream.option("maxFileAge", ANY_FILE_AGE) if watch else spark.read
     reader = reader.format("binaryFile").schema(_FILE_SCHEMA)
     files = reader.load(folder, pathGlobFilter=pattern, recursiveFileLookup=True)
-    small = f"_metadata.file_size <= {small_file_bytes}"
+    plain = f"_metadata.file_name NOT RLIKE r'{_COMPRESSED}'"
+    small = f"(_metadata.file_size <= {small_file_bytes} AND {plain})"
     return union_all(
         [
             files.where(small).selectExpr("path", "modificationTime", "string(content) AS content"),

@@ -15,6 +15,7 @@ from forgeboard.schemas import REPOSITORIES
 from forgeboard.storage.table import Table
 from forgeboard.streaming.job import StreamJob
 
+_ISSUE = ["repo_id", "issue_number"]
 _MATCHES_SCHEMA = """repo_id string, pr_number bigint, updated_at timestamp_ntz, is_merged boolean,
                      comments int"""
 
@@ -25,37 +26,42 @@ def issue_transitions(raw_issues: DataFrame, folder: str) -> StreamJob:
     The log also holds accepted updates that changed no state, without a transition, so that one
     append records both the events and what later rows have to be newer than.
     """
-    issue = ["repo_id", "issue_number"]
     states = (
         raw_issues.where("NOT is_pull_request")
         .withColumnRenamed("repo_full_name", "repo_id")
-        .selectExpr(*issue, "export_date", "updated_at", "closed_at IS NOT NULL AS is_closed")
-        .where(all_present([*issue, "updated_at"]))
+        .selectExpr(*_ISSUE, "export_date", "updated_at", "closed_at IS NOT NULL AS is_closed")
+        .where(all_present([*_ISSUE, "updated_at"]))
     )
     schema = states.selectExpr("*", "string(NULL) AS transition").schema
     log = Table(states.sparkSession, f"{folder}/issue_log", schema=schema)
 
     def store(batch: DataFrame, label: str) -> None:
-        offered = greatest_per_key(batch, [*issue, "export_date"], ["updated_at"])
-        logged = BatchKeys(batch, issue).pick(log.read()).selectExpr(*batch.columns, "true AS held")
-        # An issue has at most one row per export here.
-        in_order = Window.partitionBy(*issue).orderBy(F.desc("held"), "export_date", "updated_at")
-        earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
-        transition = """CASE WHEN was_closed IS NULL THEN 'first_seen'
-                             WHEN is_closed AND NOT was_closed THEN 'closed'
-                             WHEN was_closed AND NOT is_closed THEN 'reopened' END AS transition"""
-        accepted = (
-            union_all([logged, offered])
-            .withColumn("last_update", F.max("updated_at").over(earlier))
-            .where("last_update IS NULL OR updated_at > last_update")
-            .withColumn("was_closed", F.lag("is_closed").over(in_order))
-            .where("held IS NULL")
-        )
-        log.append(accepted.selectExpr(*batch.columns, transition), label)
+        log.append(_accepted_states(batch, BatchKeys(batch, _ISSUE).pick(log.read())), label)
 
     return StreamJob(states, store, log, folder, lambda rows: rows.where("transition IS NOT NULL"))
 
 
+def _accepted_states(batch: DataFrame, logged: DataFrame) -> DataFrame:
+    """The batch's states that are later than all before them, each with its ``transition``.
+
+    An issue has at most one row per export in these windows.
+    """
+    offered = greatest_per_key(batch, [*_ISSUE, "export_date"], ["updated_at"])
+    in_order = Window.partitionBy(*_ISSUE).orderBy(F.desc("held"), "export_date", "updated_at")
+    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    transition = """CASE WHEN was_closed IS NULL THEN 'first_seen'
+                         WHEN is_closed AND NOT was_closed THEN 'closed'
+                         WHEN was_closed AND NOT is_closed THEN 'reopened' END AS transition"""
+    return (
+        union_all([logged.selectExpr(*batch.columns, "true AS held"), offered])
+        .withColumn("last_update", F.max("updated_at").over(earlier))
+        .where("last_update IS NULL OR updated_at > last_update")
+        .withColumn("was_closed", F.lag("is_closed").over(in_order))
+        .where("held IS NULL")
+        .selectExpr(*batch.columns, transition)
+    )
+
+
 def repository_history(raw_repositories: DataFrame, folder: str) -> StreamJob:
     """Keep a version per repository and ``updated_at``; a late one shortens the one before it."""
     name, version = list(REPOSITORIES.keys), [*REPOSITORIES.keys, "valid_from"]

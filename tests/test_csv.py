@@ -1,6 +1,7 @@
 """Reading CSV exports. All file contents, the corrupted ones too, are made up for the tests."""
 
 import csv as plain_csv
+import gzip
 import io
 import os
 from collections import Counter
@@ -133,6 +134,12 @@ def test_small_and_large_files_are_read_together(spark, tmp_path):
     ]
 
 
+def test_compressed_files_are_read_too(spark, tmp_path):
+    (tmp_path / "raw_commits_1.csv.gz").write_bytes(gzip.compress(b"message,sha\nfix,a\n"))
+    files = CsvFiles(read_files(spark, str(tmp_path), "raw_commits_*.csv.gz"))
+    assert ordered(csv.parse_records(files, COMMITS), "sha", "message") == [("a", "fix")]
+
+
 def test_files_without_a_header_are_noticed(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(csv_files, "MAX_COLUMNS", 5)
     for number in range(3):
