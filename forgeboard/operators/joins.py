@@ -13,6 +13,10 @@ from forgeboard.runtime.session import broadcast_limit, estimated_bytes
 # What Spark's own size estimates add to the values of each row.
 _BYTES_PER_ROW = 8
 
+# Only this many of the commonest keys are salted. Any other holds under a thousandth of the rows.
+_MAX_HOT_KEYS = 1000
+_MAX_SALTS = 10_000
+
 
 def join_spread(
     rows: DataFrame,
@@ -30,7 +34,8 @@ def join_spread(
     hot key to one task. Joining on a hash of the key as well prevents that reuse, and gives the
     sort a number to go by. Whether the lookup is broadcast is still left to Spark's size check.
 
-    Apart from the keys, the two sides must not share a column name.
+    Apart from the keys, the two sides must not share a column name. Don't chain two such joins on
+    the same keys: the second would rely on the partitions of the first, which then stay unsplit.
     """
     own = [quoted(name) for name in keys]
     theirs = [f"_lookup_key_{place}" for place in range(len(keys))]
@@ -44,6 +49,39 @@ def join_spread(
     return rows.join(lookup, F.expr(" AND ".join(matches)), how).drop(*theirs)
 
 
+def join_salted(
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    *,
+    condition: str = "true",
+    rows_per_salt: int = 50_000,
+) -> DataFrame:
+    """``join_spread`` for raw rows, among which one row may be repeated any number of times.
+
+    Copies compress so well that adaptive execution, which goes by bytes, overlooks them. So hot
+    keys are found by counting; their rows are dealt out over salts and their lookup rows repeated.
+    """
+    salts = F.expr(f"int(least(ceil(count / {rows_per_salt}), {_MAX_SALTS})) AS _salts")
+    commonest = rows.groupBy(*keys).count().where(f"count > {rows_per_salt}")
+    hot = commonest.orderBy(F.desc("count"), *keys).limit(_MAX_HOT_KEYS).select(*keys, salts)
+
+    def salted(side: DataFrame, salt: str) -> DataFrame:
+        counted = join_spread(side, F.broadcast(hot), keys, "left", match_nulls=True)
+        return counted.withColumn("_salt", F.expr(salt)).drop("_salts")
+
+    # A retried task reads the same partition, and so deals its rows out the same way.
+    dealt = salted(rows, "spark_partition_id() % coalesce(_salts, 1)")
+    repeated = salted(lookup, "explode(sequence(0, coalesce(_salts, 1) - 1))")
+    return join_spread(dealt, repeated, [*keys, "_salt"], how, condition=condition).drop("_salt")
+
+
+def broadcast_if_small(lookup: DataFrame) -> DataFrame:
+    """Mark a lookup for broadcast if it proves to fit the session's limit."""
+    return F.broadcast(lookup) if _fits_broadcast(lookup) else lookup
+
+
 class BatchKeys:
     """The keys of a batch, for picking the rows that it concerns out of a much larger table.
 
@@ -66,13 +104,27 @@ class BatchKeys:
 
 def unseen(batch: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows of ``batch`` whose key isn't in ``stored``. A key that holds a null never is."""
-    offered, held = batch.select(*keys), stored.select(*keys)
-    if _fits_broadcast(offered):
-        # The known keys are among the offered ones, so the same check bounds them.
-        known = F.broadcast(held.join(F.broadcast(offered.distinct()), list(keys)).distinct())
-    else:
-        known = held.distinct().join(offered.distinct(), list(keys))
-    return join_spread(batch, known, keys, "left_anti")
+    small = _fits_broadcast(batch.select(*keys))
+    known = _known_keys(batch, stored, keys, small)
+    if small:
+        # The known keys are among those of the batch, so the same check bounds them.
+        return join_spread(batch, F.broadcast(known), keys, "left_anti")
+    return join_salted(batch, known, keys, "left_anti")
+
+
+def known_keys(batch: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The distinct keys of ``batch`` that ``stored`` has too.
+
+    A job that wants one row per new key reduces its batch first and then leaves these out.
+    """
+    return _known_keys(batch, stored, keys, _fits_broadcast(batch.select(*keys)))
+
+
+def _known_keys(batch: DataFrame, stored: DataFrame, keys: Sequence[str], small: bool) -> DataFrame:
+    offered, held = batch.select(*keys).distinct(), stored.select(*keys)
+    if small:
+        return held.join(F.broadcast(offered), list(keys)).distinct()
+    return held.distinct().join(offered, list(keys))
 
 
 def _fits_broadcast(rows: DataFrame) -> bool:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from forgeboard.models import gold, silver
 from forgeboard.operators.frames import union_all
-from forgeboard.operators.joins import BatchKeys, unseen
+from forgeboard.operators.joins import BatchKeys, known_keys
 from forgeboard.runtime.session import run_together
 from forgeboard.schemas import ACTIVITY_SOURCES, COMMITS, Source
 from forgeboard.sources.exports import Exports, each_export
@@ -107,7 +107,8 @@ class ContributorRefresh:
         pull_requests = silver.stg_pull_requests(export.pull_requests, keep=["export_date"])
         activity = gold.contributions(commits, pull_requests, keep=["export_date"])
         pairs = activity.where("repo_id IS NOT NULL").select(*self._PAIR)
-        self._met.append(unseen(pairs, self._met.read(), self._PAIR).distinct(), label)
+        met_before = known_keys(pairs, self._met.read(), self._PAIR)
+        self._met.append(pairs.distinct().join(met_before, list(self._PAIR), "left_anti"), label)
 
         parts = [
             activity.selectExpr(

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from forgeboard.functions.calendar import midnight
-from forgeboard.operators.joins import join_spread
+from forgeboard.operators.joins import join_salted
 
 LOGGED_ATTRIBUTES = ("language", "license_name", "default_branch", "description", "archived")
 
@@ -41,7 +41,7 @@ def activity_by_version(history: DataFrame, commits: DataFrame) -> DataFrame:
     )
     held = "committer_date >= valid_from AND (valid_to IS NULL OR committer_date < valid_to)"
     counts = (
-        join_spread(commits, versions, ["repo_id"], condition=held)
+        join_salted(commits, versions, ["repo_id"], condition=held)
         .groupBy("repo_id", "valid_from")
         .agg(
             F.count_distinct("commit_sha").alias("commits"),

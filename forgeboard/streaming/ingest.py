@@ -7,7 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from forgeboard.models.silver import stg_commits
-from forgeboard.operators.joins import unseen
+from forgeboard.operators.joins import known_keys
 from forgeboard.operators.newest import first_exported
 from forgeboard.plans.warehouse import Warehouse
 from forgeboard.runtime.scratch import cached
@@ -37,7 +37,8 @@ def new_commits(raw_commits: DataFrame, folder: str) -> StreamJob:
     table = Table(spark, f"{folder}/stg_commits", schema=clean(raw_commits).schema)
 
     def store(batch: DataFrame, label: str) -> None:
-        new = unseen(batch, table.read().selectExpr("commit_sha AS sha"), COMMITS.keys)
-        table.append(clean(first_exported(new, COMMITS.keys, ["committer_date"])), label)
+        known = known_keys(batch, table.read().selectExpr("commit_sha AS sha"), COMMITS.keys)
+        firsts = first_exported(batch, COMMITS.keys, ["committer_date"])
+        table.append(clean(firsts.join(known, "sha", "left_anti")), label)
 
     return StreamJob(raw_commits.where("sha IS NOT NULL"), store, table, folder)

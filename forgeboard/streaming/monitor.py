@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from forgeboard.operators.frames import union_all
-from forgeboard.operators.joins import unseen
+from forgeboard.operators.joins import known_keys
 from forgeboard.runtime.scratch import cached
 from forgeboard.schemas import ACTIVITY_SOURCES, COMMITS, Source
 from forgeboard.storage.table import Table
@@ -33,8 +33,9 @@ def quality_monitor(
 
     def store(batch: DataFrame, label: str) -> None:
         with cached(batch):
-            arrivals = unseen(batch.where("key IS NOT NULL"), keys.read(), _KEY).groupBy(*_KEY)
-            keys.append(arrivals.agg(F.min("export_date").alias("export_date")), label)
+            keyed = batch.where("key IS NOT NULL")
+            firsts = keyed.groupBy(*_KEY).agg(F.min("export_date").alias("export_date"))
+            keys.append(firsts.join(known_keys(keyed, keys.read(), _KEY), _KEY, "left_anti"), label)
             log.append(_figures(batch, keys.read_load(label), log.read()), label)
 
     streams = (raw_commits, raw_pull_requests, raw_issues)

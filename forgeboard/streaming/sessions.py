@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from forgeboard.functions.calendar import epoch_micros, micros_in
 from forgeboard.operators.frames import all_present, union_all
-from forgeboard.operators.joins import BatchKeys, join_spread
+from forgeboard.operators.joins import BatchKeys, broadcast_if_small, join_spread
 from forgeboard.operators.timelines import with_islands
 from forgeboard.runtime.scratch import checkpoint
 from forgeboard.schemas import UNKNOWN
@@ -35,7 +35,7 @@ def commit_sessions(
     sessions = Table(spark, f"{folder}/sessions", key, schema=_SESSIONS_SCHEMA)
 
     def store(batch: DataFrame, label: str) -> None:
-        commits.append(batch, label)
+        commits.append(batch.distinct(), label)
         stored = sessions.read_matching(BatchKeys(batch, _AUTHOR))
         pieces = checkpoint(_pieces_of_changed_sessions(stored, batch, gap))
         absorbed = pieces.where("NOT fresh").selectExpr(*_AUTHOR, "piece_start AS session_start")
@@ -78,10 +78,12 @@ def _pieces_of_changed_sessions(stored: DataFrame, batch: DataFrame, gap: timede
 def _counted(sessions: DataFrame, commits: DataFrame) -> DataFrame:
     """The sessions with their distinct commits and repositories, matched a day at a time."""
     each_day = "explode(sequence(date(session_start), date(session_end))) AS day"
-    days, working_day = sessions.selectExpr("*", each_day), [*_AUTHOR, "day"]
-    nearby = BatchKeys(days, working_day).pick(commits.selectExpr("*", "date(author_date) AS day"))
-    during = "author_date BETWEEN session_start AND session_end"
-    inside = join_spread(nearby, days, working_day, condition=during)
+    inside = join_spread(
+        commits.selectExpr("*", "date(author_date) AS day"),
+        broadcast_if_small(sessions.selectExpr("*", each_day)),
+        [*_AUTHOR, "day"],
+        condition="author_date BETWEEN session_start AND session_end",
+    )
     return inside.groupBy(*sessions.columns).agg(
         F.count_distinct("sha").alias("commits"), F.count_distinct("repo_full_name").alias("repos")
     )

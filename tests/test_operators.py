@@ -9,7 +9,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from forgeboard.operators.frames import local_rows, union_all
-from forgeboard.operators.joins import BatchKeys, join_spread, unseen
+from forgeboard.operators.joins import BatchKeys, join_salted, join_spread, unseen
 from forgeboard.operators.newest import first_exported, greatest_per_key, superseding
 from forgeboard.operators.ranking import bucket_of, ntile_ranges, ntiles, with_position, with_rank
 from forgeboard.operators.timelines import nearby_max, with_islands, with_next_time
@@ -130,6 +130,18 @@ def test_a_hot_key_is_split_although_the_lookup_was_grouped_by_it(shuffling):
     assert max(per_task.values()) < 10_000
 
 
+@pytest.mark.parametrize("how", ["inner", "left_anti"])
+def test_copies_of_one_row_are_dealt_out_over_tasks(shuffling, how):
+    shuffling.conf.set("spark.sql.adaptive.enabled", "false")
+    shuffling.conf.set("spark.sql.shuffle.partitions", "40")
+    key = "CASE id % 3 WHEN 0 THEN 0 WHEN 1 THEN NULL ELSE id END AS key"
+    rows = shuffling.range(0, 9000, 1, 30).selectExpr(key)
+    lookup = shuffling.range(0, 9000, 2).selectExpr("id AS key", "-id AS value")
+    joined = join_salted(rows, lookup, ["key"], how, rows_per_salt=100)
+    assert bag(joined) == bag(rows.join(lookup, "key", how))
+    assert max(bag(joined.select(F.spark_partition_id())).values()) < 1000
+
+
 def test_frames_are_united_by_name(spark):
     frames = [spark.sql(f"SELECT {columns}") for columns in ("1 a, 2 b", "3 b, 4 a", "5 c")]
     assert ordered(union_all(frames)) == [(None, None, 5), (1, 2, None), (4, 3, None)]
