@@ -37,3 +37,7 @@ class Files:
     def move(self, source: str, target: str) -> None:
         if not self._system.rename(self._path(source), self._path(target)):
             raise OSError(f"could not move {source} to {target}")
+
+    def remove(self, folder: str) -> None:
+        """Delete a scratch folder that the caller made in this run."""
+        self._system.delete(self._path(folder), True)

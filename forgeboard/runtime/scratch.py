@@ -3,19 +3,22 @@
 from __future__ import annotations
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from functools import partial
 from threading import Lock
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from forgeboard.runtime.files import Files
+from forgeboard.runtime.files import Files, literal
 from forgeboard.runtime.session import is_local
 
 _SETTING = "spark.checkpoint.dir"
 _choosing_folder = Lock()
 
+Stash = Callable[[DataFrame], DataFrame]
+
 
 def shared_folder(spark: SparkSession) -> str:
     """This application's own folder under ``spark.checkpoint.dir``.
@@ -50,10 +53,17 @@ def stash(rows: DataFrame) -> DataFrame:
     Loops use this in place of ``checkpoint``, which inherits its plan's size estimate: estimates
     multiply at every join, and a few iterations make them useless and slow to compute.
     """
-    spark = rows.sparkSession
-    path = f"{shared_folder(spark)}/stash-{uuid4().hex}"
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _stash_in(shared_folder(rows.sparkSession), rows)
+
+
+@contextmanager
+def working_space(spark: SparkSession) -> Iterator[Stash]:
+    """A ``stash`` whose tables lie in a new folder, which is removed when the block ends."""
+    folder = new_folder(spark, "work")
+    try:
+        yield partial(_stash_in, folder)
+    finally:
+        Files(spark, folder).remove(folder)
 
 
 def stash_measured(rows: DataFrame, measure: str = "count(*)") -> tuple[DataFrame, float]:
@@ -70,3 +80,9 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         yield rows
     finally:
         rows.unpersist()
+
+
+def _stash_in(folder: str, rows: DataFrame) -> DataFrame:
+    path = f"{folder}/stash-{uuid4().hex}"
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(literal(path))

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import os
 import re
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from pathlib import Path
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -41,6 +43,22 @@ def is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.partition("[")[0] == "local"
 
 
+def share_package(spark: SparkSession) -> None:
+    """Let a local session's Python tasks import this package, wherever the session was started.
+
+    On a cluster the package is installed on the executors, or shipped with ``--py-files``.
+    """
+    environment, home = spark.sparkContext.environment, str(Path(__file__).parents[2])
+    folders = [name for name in environment.get("PYTHONPATH", "").split(os.pathsep) if name]
+    if is_local(spark) and home not in folders:
+        environment["PYTHONPATH"] = os.pathsep.join([*folders, home])
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """For a step whose few input rows stand for much work, so that it must not be coalesced."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def estimated_bytes(rows: DataFrame) -> int:
     """The size by which the optimizer would decide whether to broadcast ``rows``."""
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
