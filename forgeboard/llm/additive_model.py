@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from itertools import combinations
+from itertools import combinations, product
 
 import numpy as np
 
@@ -62,7 +62,8 @@ def fit_additive_model(
             np.bincount(cells, per_row, int(np.prod(shape))).reshape(shape)
             for per_row in (labels - chance, chance * (1 - chance))
         )
-        return *_tree(slope, curvature, boosting.depth, boosting.ridge), cells
+        levels = max(boosting.depth // len(term), 1)
+        return *_tree(slope, curvature, levels, boosting.ridge), cells
 
     def boost(terms: Sequence[Term], cycles: int) -> None:
         for term in list(terms) * cycles:
@@ -80,25 +81,33 @@ def fit_additive_model(
 def _tree(
     slope: np.ndarray, curvature: np.ndarray, depth: int, ridge: float
 ) -> tuple[np.ndarray, float]:
-    """The Newton step of a tree on a grid of bins, as a value per bin, and the loss that it saves."""
+    """The Newton step of a tree on a grid of bins, as a value per bin, and the loss that it saves.
+
+    A level cuts all axes at once, since an interaction may show along neither axis alone.
+    """
     step = slope.sum() / (curvature.sum() + ridge)
-    best_gain, best_cut = step * slope.sum(), None
-    for axis in range(slope.ndim if depth else 0):
-        others = tuple(other for other in range(slope.ndim) if other != axis)
-        pull, weight = np.cumsum(slope.sum(others)), np.cumsum(curvature.sum(others))
-        below = pull[:-1] ** 2 / (weight[:-1] + ridge)
-        above = (pull[-1] - pull[:-1]) ** 2 / (weight[-1] - weight[:-1] + ridge)
-        gains = below + above
-        if gains.max(initial=0) > best_gain:
-            # Of equally good cuts across empty bins, the middle one leaves the widest margin.
-            equally_good = np.flatnonzero(gains == gains.max())
-            best_gain, best_cut = gains.max(), (axis, equally_good[len(equally_good) // 2] + 1)
-    if best_cut is None:
-        return np.full(slope.shape, step), best_gain
-    axis, cut = best_cut
-    halves = zip(np.split(slope, [cut], axis), np.split(curvature, [cut], axis))
-    leaves, gains = zip(*(_tree(*half, depth - 1, ridge) for half in halves))
-    return np.concatenate(leaves, axis), sum(gains)
+    parts = zip(_corner_sums(slope), _corner_sums(curvature)) if depth else ()
+    gains = np.asarray(sum(pull**2 / (weight + ridge) for pull, weight in parts))
+    if gains.max(initial=0) <= step * slope.sum():
+        return np.full(slope.shape, step), step * slope.sum()
+
+    # Of equally good cuts across empty bins, the middle one leaves the widest margin.
+    equally_good = np.argwhere(gains == gains.max())
+    cuts = equally_good[len(equally_good) // 2] + 1
+    leaves, saved = np.empty(slope.shape), 0.0
+    for part in product(*[(slice(cut), slice(cut, None)) for cut in cuts]):
+        leaves[part], gain = _tree(slope[part], curvature[part], depth - 1, ridge)
+        saved += gain
+    return leaves, saved
+
+
+def _corner_sums(grid: np.ndarray) -> list[np.ndarray]:
+    """For every way of cutting each axis once, the sums of the halves or quadrants."""
+    corners = [grid]
+    for axis in range(grid.ndim):
+        running = [np.split(np.cumsum(corner, axis), [-1], axis) for corner in corners]
+        corners = [side for below, total in running for side in (below, total - below)]
+    return corners
 
 
 def _bin_edges(values: np.ndarray, max_bins: int) -> np.ndarray:

@@ -23,6 +23,7 @@ _UNSEEN = frozenset(
     """title script style noscript template svg canvas iframe object audio video select textarea
     button""".split()
 )
+_WHOLE_PAGE = frozenset(["", "html", "body"])
 _ENDED_BY_SIBLING = frozenset("a li dt dd td th tr".split())
 
 # Elements, ARIA roles and words of class names that mark what surrounds an article.
@@ -61,11 +62,12 @@ class _Element:
     container: _Element | None = None
     article: _Element | None = None
     unseen: bool = False
+    kind: str = ""
     furniture: bool = False
     in_body: bool = False
     has_headline: bool = False
     has_main: bool = False
-    own_words: float = 0
+    plain_words: float = 0
 
 
 def page_blocks(html: str) -> list[Block]:
@@ -73,6 +75,7 @@ def page_blocks(html: str) -> list[Block]:
 
     A block is ``in_furniture`` inside an element that is named as a menu, advert, comment or the
     like. It is ``in_body`` inside the element with the most other text, or the article around it.
+    It ``is_headline`` if it is the top-level heading that opens that body or last precedes it.
     """
     page = _Page()
     # Browsers read a marked section as a comment; the parser of some Python versions refuses it.
@@ -81,8 +84,9 @@ def page_blocks(html: str) -> list[Block]:
     page.end_block()
     _spread_furniture(page)
     _mark_body(page)
+    headline = _headline(page)
     return [
-        Block(text, n_words, links, owner.tag == "h1", owner.furniture, owner.in_body)
+        Block(text, n_words, links, owner is headline, owner.furniture, owner.in_body)
         for text, n_words, links, owner in page.blocks
     ]
 
@@ -152,7 +156,7 @@ def _child_of(parent: _Element, tag: str, attrs: dict[str, str | None], is_block
         hidden = "hidden" in attrs or _HIDING_STYLE.search(attrs.get("style") or "")
         element.unseen |= bool(hidden)
     element.unseen |= tag in _UNSEEN
-    if is_block and tag not in ("html", "body"):
+    if is_block and tag not in _WHOLE_PAGE:
         is_header = tag == "header" or words & _HEADER_WORDS
         of_article = parent.article or words & _ARTICLE_WORDS
         named = tag in _FURNITURE_TAGS or words & _FURNITURE_WORDS
@@ -162,6 +166,7 @@ def _child_of(parent: _Element, tag: str, attrs: dict[str, str | None], is_block
             element.article = element
     if tag in _CONTAINERS:
         element.container = element
+        element.kind = attrs.get("class") or ("section" if tag == "section" else "")
     return element
 
 
@@ -173,14 +178,14 @@ def _words_of(names: str) -> frozenset[str]:
 def _spread_furniture(page: _Page) -> None:
     """Furniture includes all inside it. What wraps the page, like ``has-sidebar``, is none."""
     for _, n_words, links, owner in page.blocks:
-        owner.own_words += n_words * (1 - links)
+        owner.plain_words += n_words * (1 - links)
     root, *elements = page.elements
     for element in reversed(elements):
-        element.parent.own_words += element.own_words
+        element.parent.plain_words += element.plain_words
         element.parent.has_headline |= element.has_headline
         element.parent.has_main |= element.has_main
     for element in elements:
-        holds_most = element.has_headline and 2 * element.own_words > root.own_words
+        holds_most = element.has_headline and 2 * element.plain_words > root.plain_words
         wraps_page = element.has_main or (holds_most and element.tag != "header")
         element.furniture = element.parent.furniture or (element.furniture and not wraps_page)
 
@@ -190,7 +195,12 @@ def _mark_body(page: _Page) -> None:
     weights = Counter()
     for _, n_words, links, owner in page.blocks:
         if not owner.furniture and links < 0.5:
-            weights[owner.container] += n_words * (4 if owner.container.has_headline else 1)
+            container = owner.container
+            # A division with text of its own serves as a paragraph of the one around it.
+            if owner.tag == "div" and not owner.has_headline:
+                around = owner.parent.container
+                container = container if around.tag in _WHOLE_PAGE else around
+            weights[container] += n_words * (4 if container.has_headline else 1)
     if not weights:
         return
 
@@ -199,8 +209,23 @@ def _mark_body(page: _Page) -> None:
         return bool(article and article.has_headline), bool(article), weights[container]
 
     best = max(weights, key=merit)
-    (best.article or best).in_body = True
+    body = best.article or best
+    body.in_body = True
     for element in page.elements[1:]:
+        # An unmarked article may go on in further sections of the same kind.
+        if body.kind and not best.article:
+            element.in_body |= element.parent is body.parent and element.kind == body.kind
         # Where the text lies directly in the page, other containers are still not part of it.
-        encloses = element.parent.tag not in ("", "html", "body") or element.tag not in _CONTAINERS
+        encloses = element.parent.tag not in _WHOLE_PAGE or element.tag not in _CONTAINERS
         element.in_body |= element.parent.in_body and encloses
+
+
+def _headline(page: _Page) -> _Element | None:
+    before_body, reached = None, False
+    for *_, owner in page.blocks:
+        reached |= owner.in_body
+        if owner.tag == "h1" and not owner.furniture:
+            if owner.in_body:
+                return owner
+            before_body = before_body if reached else owner
+    return before_body

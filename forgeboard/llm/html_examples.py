@@ -43,8 +43,15 @@ EXAMPLE_PAGES = {
         <aside>{_other(2, tag="h2")}{_other(64)}{_links(5, 7)}</aside>""",
     "article with unnamed link lists": f"""
         <article>{_links(1, 1, 2)}{_main(7, tag="h1")}{_main(48)}{_main(3, linked=3)}{_main(61)}
-        {_main(6, linked=6)}{_main(19)}{_main(5, linked=4)}{_main(7, 35)}
-        {_links(6, 8, 5, 11)}</article>""",
+        {_main(6, linked=6)}{_main(19)}{_main(5, linked=4)}{_main(7)}{_main(2, linked=2)}
+        {_main(12)}{_main(1, linked=1)}{_main(9, 75)}{_links(6, 8, 5, 11)}</article>""",
+    "article with link lists between its paragraphs": f"""
+        <main>{_main(4, tag="h1")}{_links(1, 2)}{_main(52)}{_links(7, 5, 9)}{_main(26)}
+        {_main(4, linked=4)}{_main(88)}{_links(3, 3)}{_main(14)}{_other(3, linked=3)}</main>""",
+    "long discussion": f"""
+        <div class="notice">{_other(21)}</div><header>{_other(2, tag="h1")}</header>
+        <article>{_main(5, tag="h1")}{_main(17, 8)}</article>
+        <div class="replies">{_other(140, 95, 210, 66)}</div><div>{_other(80, 115, 72)}</div>""",
     "article among unnamed boxes": f"""
         <div>{_other(4)}{_links(1, 2, 1)}</div><div>{_other(31)}</div>
         <article>{_main(12, tag="h1")}{_main(6, 2, 44, 9)}</article>

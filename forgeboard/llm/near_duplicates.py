@@ -116,15 +116,19 @@ def _connect(
     components: DataFrame, pairs: DataFrame, texts: DataFrame, rule: SimilarityRule, keep: Stash
 ) -> DataFrame:
     """Compare the pairs that lie in different components, and merge those that prove similar."""
-
-    def with_both(rows: DataFrame, lookup: DataFrame, of_node: str, of_other: str) -> DataFrame:
-        rows = join_spread(rows, lookup.toDF("node", of_node), ["node"])
-        return join_spread(rows, lookup.toDF("other", of_other), ["other"])
-
-    apart = keep(with_both(pairs, components, "a", "b").where("a <> b"))
+    apart = keep(_with_both(pairs, components, "a", "b").where("a <> b"))
     if apart.isEmpty():
         return components
-    similar = are_similar("text", "other_text", rule.shingle_words, rule.percent)
-    links = with_both(apart, texts, "text", "other_text").where(similar).select("a", "b")
-    merges = contract(links)
+    merges = contract(_confirmed(apart, texts, rule))
     return keep(follow_merges(components, "component", merges)) if merges else components
+
+
+def _confirmed(pairs: DataFrame, texts: DataFrame, rule: SimilarityRule) -> DataFrame:
+    similar = are_similar("text", "other_text", rule.shingle_words, rule.percent)
+    return _with_both(pairs, texts, "text", "other_text").where(similar).select(*pairs.columns)
+
+
+def _with_both(pairs: DataFrame, lookup: DataFrame, of_node: str, of_other: str) -> DataFrame:
+    """Look up a value for either end of each pair."""
+    pairs = join_spread(pairs, lookup.toDF("node", of_node), ["node"])
+    return join_spread(pairs, lookup.toDF("other", of_other), ["other"])
