@@ -32,10 +32,9 @@ def fork_families(commits: DataFrame) -> DataFrame:
 
     A fork repeats the history of its origin, so that work counts towards the score of both.
     """
-    placed = commits.where("repo_id IS NOT NULL").select("repo_id", "commit_sha")
-    holders = placed.distinct().groupBy("commit_sha").count()
-    shared = stash(holders.where("count > 1").drop("count"))
-    links = join_spread(placed, shared, ["commit_sha"], "left_semi").distinct()
+    placed = commits.where("repo_id IS NOT NULL").select("repo_id", "commit_sha").distinct()
+    shared = stash(placed.groupBy("commit_sha").count().where("count > 1").drop("count"))
+    links = join_spread(placed, shared, ["commit_sha"])
     return components(links, "commit_sha").selectExpr(
         "repo_id",
         "least_repo AS family_id",
@@ -75,9 +74,11 @@ def contract(edges: DataFrame) -> list[DataFrame]:
     """Merge the nodes of the edges ``(a, b)`` until none is left; one table of merges per step."""
     steps, edges = [], stash(_simple(edges))
     while not edges.isEmpty():
-        # Every node joins whichever of itself and its neighbours comes first in a random order.
+        # Every node joins whichever of itself and its neighbours comes first. An order holds for
+        # two steps, which dissolves any star. The first is the nodes' own, and the rest are random.
         offers = edges.selectExpr("stack(4, a, a, a, b, b, a, b, b) AS (node, option)")
-        first = F.expr(f"min(struct(xxhash64({len(steps)}, option), option)).option")
+        lot = f"xxhash64({len(steps) // 2}, option)" if len(steps) >= 2 else "0"
+        first = F.expr(f"min(struct({lot}, option)).option")
         merges = stash(offers.groupBy("node").agg(first.alias("merged_into")))
         edges = stash(_simple(merged(merged(edges, "a", merges), "b", merges)))
         steps.append(merges)
