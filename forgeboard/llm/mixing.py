@@ -75,7 +75,7 @@ class Mix:
         """
         spans = F.sort_array(F.collect_list(F.struct("first_word", "n_words"))).alias("spans")
         whole = (F.sum("n_words") == F.max("size")).alias("whole")
-        takes = self.spans.groupBy("doc_id", "epoch").agg(spans, whole)
+        takes = self.spans.groupBy("doc_id", "epoch").agg(spans, whole).hint("shuffle_hash")
         rows = self.docs.select("doc_id", F.struct("*").alias("row")).join(takes, "doc_id")
 
         def cut(words: Column) -> Column:
