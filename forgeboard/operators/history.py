@@ -7,9 +7,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from forgeboard.operators.frames import all_present
+from forgeboard.operators.frames import all_present, union_all
 from forgeboard.operators.newest import greatest_per_key, offered_and_held, unpacked
 
+_VERSION_COLUMNS = ("scd_id", "scd_updated_at", "valid_from", "valid_to")
+
 
 def version_changes(
     history: DataFrame | None, current: DataFrame, keys: Sequence[str], order: Sequence[str]
@@ -18,10 +20,12 @@ def version_changes(
 
     ``order`` starts with the change time. Only a time strictly later than that of the key's last
     version makes a new one. A key that ``current`` lacks stays open, and rows without a key or a
-    time are ignored.
+    time are ignored. A closed version keeps all its columns, even those that ``current`` lacks.
     """
-    time = order[0]
-    standing = None if history is None else history.where("valid_to IS NULL")
+    time, standing = order[0], None
+    if history is not None:
+        standing = history.where("valid_to IS NULL").drop(*_VERSION_COLUMNS)
+        current = union_all([current, standing.limit(0)])
     changes = (
         offered_and_held(current.where(all_present([time])), standing, keys, order)
         .where(f"held IS NULL OR offered.{time} > held.{time}")

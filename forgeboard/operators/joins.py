@@ -82,51 +82,17 @@ def broadcast_if_small(lookup: DataFrame) -> DataFrame:
     return F.broadcast(lookup) if _fits_broadcast(lookup) else lookup
 
 
-class BatchKeys:
-    """The keys of a batch, for picking the rows that it concerns out of a much larger table.
+def without_keys(batch: DataFrame, known: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows of ``batch`` whose key isn't in ``known``, which holds only keys of the batch.
 
-    Their size is checked when this is created. If they fit the session's broadcast limit, the
-    table is only scanned; otherwise both sides are shuffled. Adaptive execution can't make that
-    choice, as it has started to shuffle the table by the time it knows the size of the batch.
+    So the size of the batch bounds them, and decides whether they are broadcast.
     """
-
-    def __init__(self, batch: DataFrame, columns: Sequence[str], *, match_nulls: bool = False):
-        self.columns = tuple(columns)
-        self._match_nulls = match_nulls
-        keys = batch.select(*columns)
-        self._keys = F.broadcast(keys.distinct()) if _fits_broadcast(keys) else keys.distinct()
-
-    def pick(self, rows: DataFrame) -> DataFrame:
-        """The rows whose key occurs in the batch."""
-        nulls = self._match_nulls
-        return join_spread(rows, self._keys, self.columns, "left_semi", match_nulls=nulls)
-
-
-def unseen(batch: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows of ``batch`` whose key isn't in ``stored``. A key that holds a null never is."""
-    small = _fits_broadcast(batch.select(*keys))
-    known = _known_keys(batch, stored, keys, small)
-    if small:
-        # The known keys are among those of the batch, so the same check bounds them.
+    known = known.select(*keys).distinct()
+    if _fits_broadcast(batch.select(*keys)):
         return join_spread(batch, F.broadcast(known), keys, "left_anti")
     return join_salted(batch, known, keys, "left_anti")
 
 
-def known_keys(batch: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The distinct keys of ``batch`` that ``stored`` has too.
-
-    A job that wants one row per new key reduces its batch first and then leaves these out.
-    """
-    return _known_keys(batch, stored, keys, _fits_broadcast(batch.select(*keys)))
-
-
-def _known_keys(batch: DataFrame, stored: DataFrame, keys: Sequence[str], small: bool) -> DataFrame:
-    offered, held = batch.select(*keys).distinct(), stored.select(*keys)
-    if small:
-        return held.join(F.broadcast(offered), list(keys)).distinct()
-    return held.distinct().join(offered, list(keys))
-
-
 def _fits_broadcast(rows: DataFrame) -> bool:
     """Spark's estimate ignores filters, so rows that it deems too many are measured as well."""
     limit = broadcast_limit(rows.sparkSession)

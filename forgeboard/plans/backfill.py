@@ -2,29 +2,19 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forgeboard.functions.calendar import month_start
 from forgeboard.models.silver import stg_commits
-from forgeboard.operators.frames import no_rows, union_all
-from forgeboard.operators.joins import join_spread
+from forgeboard.operators.frames import union_all
+from forgeboard.operators.joins import join_salted
 from forgeboard.operators.newest import newest_rows
 from forgeboard.runtime.scratch import stash
 from forgeboard.schemas import COMMITS
 from forgeboard.storage.table import Table
 
 
-def with_month(commits: DataFrame) -> DataFrame:
-    return commits.withColumn("month", month_start("author_date"))
-
-
-def commits_by_month(spark: SparkSession, path: str) -> Table:
-    """A silver commit table that is partitioned by the ``month`` of writing."""
-    schema = with_month(stg_commits(no_rows(spark, COMMITS.schema))).schema
-    return Table(spark, path, partition_by=["month"], schema=schema)
-
-
 def backfill_commits(table: Table, raw_commits: DataFrame) -> DataFrame:
     """Add the newest row of every sha that a silver commit table lacks, and report per month.
 
@@ -35,11 +25,11 @@ def backfill_commits(table: Table, raw_commits: DataFrame) -> DataFrame:
     # Comparing the keys on their own first keeps the messages of stored commits out of the shuffle.
     stored = before.selectExpr("commit_sha AS sha").distinct()
     lacking = stash(raw_commits.select("sha").distinct().join(stored, "sha", "left_anti"))
-    late = newest_rows(join_spread(raw_commits, lacking, ["sha"], "left_semi"), COMMITS)
-    table.append(with_month(stg_commits(late)).select(*before.columns))
+    late = newest_rows(join_salted(raw_commits, lacking, ["sha"], "left_semi"), COMMITS)
+    table.append(stg_commits(late))
 
     stages = {"before": before, "added": table.read_since(version), "after": table.read()}
-    month = F.col("month") if "month" in before.columns else month_start("author_date")
+    month = month_start("author_date")
     rows = union_all(
         stage.select(month.alias("month"), F.lit(name).alias("stage"))
         for name, stage in stages.items()

@@ -12,14 +12,14 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from forgeboard.operators.frames import local_rows, union_all
+from forgeboard.operators.frames import all_present, local_rows, union_all
 from forgeboard.operators.newest import greatest_per_key
 from forgeboard.plans.warehouse import Warehouse
-from forgeboard.runtime.scratch import cached
+from forgeboard.runtime.scratch import working_space
 from forgeboard.runtime.session import run_together
 from forgeboard.schemas import COMMITS, ISSUES, PULL_REQUESTS, REPOSITORIES, Source
 from forgeboard.sources import csv
-from forgeboard.sources.csv_files import CsvFiles, read_files
+from forgeboard.sources.csv_files import CsvFiles
 from forgeboard.storage.loading import load_append_new, load_newest, load_replace, load_upsert
 from forgeboard.storage.table import Table
 
@@ -83,11 +83,11 @@ def ingest(
 
     Without files nothing changes, even on a full refresh (SKIP). A table that doesn't exist yet
     (CREATE) or is fully refreshed (FULL) takes every valid record, or under the strategy
-    ``NEWEST`` the newest one of each key.
+    ``NEWEST`` the newest one of each key; that strategy sets the records without a key aside.
     """
     source, table = rule.source, warehouse.bronze(rule.source)
     pattern = rule.pattern or source.file_pattern
-    files = CsvFiles(read_files(warehouse.spark, landing, pattern))
+    files = CsvFiles.in_folder(warehouse.spark, landing, pattern)
     log.info("%s: %d files match %s", source.name, files.count, pattern)
     if not files.count:
         stored = warehouse.read_bronze(source)
@@ -98,9 +98,13 @@ def ingest(
     else:
         mode = "FULL" if full_refresh else rule.strategy.value
     quarantine = warehouse.rejected(source)
-    with cached(csv.parse_records(files, source)) as records:
+    with working_space(warehouse.spark) as keep:
+        records = keep(csv.parse_records(files, source))
         quarantine.replace(csv.rejected_records(records, source))
-        _store(table, csv.valid_records(records), rule, afresh=mode in ("CREATE", "FULL"))
+        valid = csv.valid_records(records)
+        if rule.strategy is Strategy.NEWEST:
+            load_upsert(warehouse.keyless(source), valid.where(f"NOT {all_present(table.keys)}"))
+        _store(table, valid, rule, afresh=mode in ("CREATE", "FULL"))
     loaded = table.read_since(table.version() - 1)
     return LoadOutcome(source.name, mode, files.count, loaded, quarantine.read(), table.read())
 

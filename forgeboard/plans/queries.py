@@ -11,11 +11,11 @@ from pyspark.sql import functions as F
 
 from forgeboard.models import silver
 from forgeboard.models.scoring import SCORED_METRICS
-from forgeboard.operators.frames import local_rows, union_all
-from forgeboard.operators.newest import compact
+from forgeboard.operators.frames import all_present, local_rows, union_all
+from forgeboard.operators.newest import compact, newest_rows
 from forgeboard.periods import LAST_DELIVERY, QUARTER_END
 from forgeboard.plans import recurring
-from forgeboard.plans.backfill import backfill_commits, commits_by_month, with_month
+from forgeboard.plans.backfill import backfill_commits
 from forgeboard.plans.build import build, snapshot
 from forgeboard.plans.loader import LoadRule, Strategy, ingest, load_bronze
 from forgeboard.plans.refresh import ContributorRefresh, FactRefresh
@@ -26,6 +26,7 @@ from forgeboard.schemas import COMMITS, ISSUES, PULL_REQUESTS, REPOSITORIES, SOU
 from forgeboard.sources.archive import deliveries, read_archive, restore
 from forgeboard.sources.exports import each_export, export_dates, read_exports, read_raw
 from forgeboard.storage import loading
+from forgeboard.storage.table import Table
 
 _REPOSITORY_COLUMNS = ("repo_id", "repo_full_name", "full_name")
 
@@ -44,6 +45,36 @@ def load_bronze_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     return _load_each_delivery(warehouse, data_dir, full_refresh=False)
 
 
+def load_bronze_newest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge each delivery into bronze so that every key keeps its newest record; list them all."""
+    warehouse, exports = _new_warehouse(spark), read_exports(spark, data_dir)
+
+    def start_from_raw(source: Source) -> None:
+        raw = exports.of(source)
+        warehouse.keyless(source).replace(raw.where(f"NOT {all_present(source.keys)}"))
+        warehouse.bronze(source).replace(newest_rows(raw, source))
+
+    def listed(source: Source) -> DataFrame:
+        def first_of(*names: str) -> str:
+            return next((name for name in names if name in source.columns), "NULL")
+
+        return warehouse.read_bronze(source).selectExpr(
+            f"'{source.name}' AS table_name",
+            f"{first_of(*_REPOSITORY_COLUMNS)} AS repo_id",
+            f"string({source.keys[-1]}) AS entity_id",
+            f"string({first_of('owner_login', 'author_login', 'user_login')}) AS login",
+            f"{source.changed_at} AS changed_at",
+            f"CAST({first_of('closed_at')} AS timestamp_ntz) AS closed_at",
+            "export_date",
+        )
+
+    run_together(spark, [partial(start_from_raw, source) for source in SOURCES])
+    landing, rules = new_folder(spark, "landing"), [LoadRule(s, Strategy.NEWEST) for s in SOURCES]
+    for _ in deliveries(read_archive(spark, data_dir), landing):
+        load_bronze(warehouse, landing, rules=rules)
+    return union_all(map(listed, SOURCES))
+
+
 def load_replace(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replace the stored repository table with every valid record of the CSV exports."""
     raw, warehouse = read_raw(spark, data_dir, REPOSITORIES), _new_warehouse(spark)
@@ -80,11 +111,7 @@ def keep_newest_issues(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def incremental_append_commits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Grow silver commits export by export, by those written after the latest stored one."""
-    raw, table = read_raw(spark, data_dir, COMMITS), _new_warehouse(spark).tables["stg_commits"]
-    for label, export in each_export(raw):
-        batch = silver.stg_commits(raw.where(export))
-        loading.incremental_append(table, batch, "author_date", label)
-    return table.read()
+    return _commits_past_marks(read_raw(spark, data_dir, COMMITS)).read()
 
 
 def incremental_merge_issues(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -98,11 +125,7 @@ def incremental_merge_issues(spark: SparkSession, data_dir: str) -> DataFrame:
 def backfill_late_commits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Grow silver commits by their mark, add the late ones that it shut out, report per month."""
     raw = read_raw(spark, data_dir, COMMITS)
-    table = commits_by_month(spark, new_folder(spark, "commits"))
-    for label, export in each_export(raw):
-        batch = with_month(silver.stg_commits(raw.where(export)))
-        loading.incremental_append(table, batch, "author_date", label)
-    return backfill_commits(table, raw)
+    return backfill_commits(_commits_past_marks(raw), raw)
 
 
 def snapshot_repositories(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -140,7 +163,7 @@ def resume_stopped_build(
 ) -> DataFrame:
     """Rehearse a restart: stop the recurring job between bronze and silver, then start it twice."""
     exports, stopped = read_exports(spark, data_dir), _new_warehouse(spark, as_of)
-    last_day = max(export_dates(*exports), default=None)
+    last_day = max(export_dates(exports.commits), default=None)
 
     def stop_at_last_commits(source: Source, day: date) -> None:
         if source is COMMITS and day == last_day:
@@ -208,6 +231,14 @@ def _new_warehouse(spark: SparkSession, as_of: date | None = None) -> Warehouse:
     return Warehouse(spark, new_folder(spark, "warehouse"), as_of)
 
 
+def _commits_past_marks(raw: DataFrame) -> Table:
+    table = _new_warehouse(raw.sparkSession).tables["stg_commits"]
+    for label, export in each_export(raw):
+        batch = silver.stg_commits(raw.where(export))
+        loading.incremental_append(table, batch, "author_date", label)
+    return table
+
+
 def _load_each_delivery(warehouse: Warehouse, data_dir: str, *, full_refresh: bool) -> DataFrame:
     landing = new_folder(warehouse.spark, "landing")
 

@@ -65,16 +65,15 @@ def run_incremental(
 ) -> None:
     """Load the exports that are new by append-new, advance silver by its marks, rebuild gold.
 
-    Each table takes its exports in order, and the tables do so side by side. ``on_load`` is told
-    whenever bronze has an export, before silver takes it.
+    Each table takes its own exports in order, so one may land later than another's of the same
+    date. ``on_load`` is told whenever bronze has an export, before silver takes it.
 
     This is the cheapest way to keep up, but it is lossy: later states of a stored key, and rows
     at or before a mark, never reach gold. ``run_newest_state`` loses neither.
     """
-    days = export_dates(*exports)
 
     def follow(source: Source) -> None:
-        for day in days:
+        for day in export_dates(exports.of(source)):
             _append_export(warehouse, exports, source, day)
             if on_load:
                 on_load(source, day)
@@ -102,7 +101,6 @@ def run_newest_state(warehouse: Warehouse, exports: Exports) -> None:
 
     Closures and late rows arrive, nothing counts twice, and the order of exports doesn't matter.
     """
-    days = export_dates(*exports)
 
     def set_aside(source: Source) -> None:
         keyless = exports.of(source).where(f"NOT {all_present(source.keys)}")
@@ -110,7 +108,7 @@ def run_newest_state(warehouse: Warehouse, exports: Exports) -> None:
 
     def merge(source: Source) -> None:
         table = warehouse.bronze(source)
-        for day in days:
+        for day in export_dates(exports.of(source)):
             if not table.has(day.isoformat()):
                 batch = exports.of(source).where(exported_on(day))
                 load_newest(table, batch, source.recency, day.isoformat())

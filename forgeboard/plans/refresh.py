@@ -1,23 +1,27 @@
 """Keeping gold tables current export by export, writing only the rows that an export changes.
 
-Each job first stores its state under the export's label and then derives the change to its table
-from what it stored. A run that stops between two writes finishes correctly when it is repeated.
+Each job first stores its state under a batch's label and then derives the change to its table from
+what it stored. A run that stops between two writes finishes correctly when it is repeated. A label
+names the date and the tables that the batch had, so a table's export may land after the others.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator, Sequence
+from datetime import date
 from functools import partial
+from itertools import groupby
+from operator import itemgetter
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forgeboard.models import gold, silver
 from forgeboard.operators.frames import union_all
-from forgeboard.operators.joins import BatchKeys, known_keys
 from forgeboard.runtime.session import run_together
-from forgeboard.schemas import ACTIVITY_SOURCES, COMMITS, Source
-from forgeboard.sources.exports import Exports, each_export
-from forgeboard.storage.loading import load_newest
+from forgeboard.schemas import ACTIVITY_SOURCES, COMMITS, PULL_REQUESTS, SOURCES, Source
+from forgeboard.sources.exports import Exports, export_dates, exported_on
+from forgeboard.storage.loading import load_append_new, load_newest
 from forgeboard.storage.table import Table
 
 # A day without a repository is never measured, so its row stands for as long as it has commits.
@@ -31,8 +35,9 @@ class FactRefresh:
     """
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.table = Table(spark, f"{folder}/fact_repo_activity", gold.FACT_KEY, match_nulls=True)
-        self._journal = Table(spark, f"{folder}/journal")
+        by_day = {"keys": gold.FACT_KEY, "match_nulls": True, "month_of": "activity_date"}
+        self.table = Table(spark, f"{folder}/fact_repo_activity", **by_day)
+        self._journal = Table(spark, f"{folder}/journal", **by_day)
         self._newest = {
             source: Table(spark, f"{folder}/newest/{source.name}", source.keys)
             for source in ACTIVITY_SOURCES
@@ -40,8 +45,9 @@ class FactRefresh:
 
     def catch_up(self, exports: Exports) -> DataFrame:
         """Apply the exports that are new, oldest first, and return the table."""
-        for label, export in each_export(exports.commits, exports.pull_requests, exports.issues):
-            self.apply(exports.where(export), label)
+        state = list(self._newest.values())
+        for batch, label in _new_batches(exports, ACTIVITY_SOURCES, self.table, state):
+            self.apply(batch, label)
         return self.table.read()
 
     def apply(self, export: Exports, label: str) -> None:
@@ -56,7 +62,7 @@ class FactRefresh:
             self.table.replace(gold.daily_activity(self._journal.read()).where(_HAS_EVENTS), label)
             return
         days = self._journal.read_load(label).select(*gold.FACT_KEY)
-        events = BatchKeys(days, gold.FACT_KEY, match_nulls=True).pick(self._journal.read())
+        events = self._journal.read_matching(days)
         self.table.upsert(gold.daily_activity(events).where(_HAS_EVENTS), label, remove=days)
 
     def _keep_newest(self, export: Exports, label: str, source: Source) -> None:
@@ -91,12 +97,13 @@ class ContributorRefresh:
     def __init__(self, spark: SparkSession, folder: str):
         self.table = Table(spark, f"{folder}/dim_contributor", ["contributor_id"])
         pairs = "contributor_id string, repo_id string"
-        self._met = Table(spark, f"{folder}/repositories_met", schema=pairs)
+        self._met = Table(spark, f"{folder}/repositories_met", self._PAIR, schema=pairs)
 
     def catch_up(self, exports: Exports) -> DataFrame:
         """Apply the exports that are new, oldest first, and return the table."""
-        for label, export in each_export(exports.commits, exports.pull_requests):
-            self.apply(exports.where(export), label)
+        sources = (COMMITS, PULL_REQUESTS)
+        for batch, label in _new_batches(exports, sources, self.table, [self._met]):
+            self.apply(batch, label)
         return self.table.read()
 
     def apply(self, export: Exports, label: str) -> None:
@@ -107,8 +114,7 @@ class ContributorRefresh:
         pull_requests = silver.stg_pull_requests(export.pull_requests, keep=["export_date"])
         activity = gold.contributions(commits, pull_requests, keep=["export_date"])
         pairs = activity.where("repo_id IS NOT NULL").select(*self._PAIR)
-        met_before = known_keys(pairs, self._met.read(), self._PAIR)
-        self._met.append(pairs.distinct().join(met_before, list(self._PAIR), "left_anti"), label)
+        load_append_new(self._met, pairs.distinct(), label)
 
         parts = [
             activity.selectExpr(
@@ -122,6 +128,30 @@ class ContributorRefresh:
             self._met.read_load(label).selectExpr("contributor_id", "1L AS repos_contributed_to"),
         ]
         if self.table.exists():
-            parts.append(self.table.read_matching(BatchKeys(activity, self.table.keys)))
+            parts.append(self.table.read_matching(activity))
         totals = [fold(name).alias(name) for name, fold in self._FOLDS.items()]
         self.table.upsert(union_all(parts).groupBy("contributor_id").agg(*totals), label)
+
+
+def _new_batches(
+    exports: Exports, sources: Sequence[Source], table: Table, state: Sequence[Table]
+) -> Iterator[tuple[Exports, str]]:
+    """The batches that ``table`` lacks, each with its label: a date and the tables exported on it.
+
+    A batch that a stopped run left in the ``state`` is finished first, just as it was begun.
+    """
+    labels = dict.fromkeys(load.label for held in (table, *state) for load in held.loads())
+    labels = [label for label in labels if "__" in label]
+    taken = {(label[:10], name) for label in labels for name in label.split("__")[1:]}
+    dates = run_together(table.spark, [partial(export_dates, exports.of(s)) for s in sources])
+    offered = {(day.isoformat(), s.name) for s, days in zip(sources, dates) for day in days}
+    for day, waiting in groupby(sorted(offered - taken), itemgetter(0)):
+        labels.append("__".join([day, *(name for _, name in waiting)]))
+
+    done = {load.label for load in table.loads()}
+    for label in (label for label in labels if label not in done):
+        day, *names = label.split("__")
+        export = exports.where(exported_on(date.fromisoformat(day)))
+        yield Exports(*(export.of(s).where(F.lit(s.name in names)) for s in SOURCES)), label
+    if not table.exists():
+        yield exports.where("false"), "empty"

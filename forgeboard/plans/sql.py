@@ -60,6 +60,24 @@ def _loader_runs(source: Source) -> str:
         FROM (SELECT DISTINCT delivered_on AS run_date FROM export_files)"""
 
 
+def _newest_with_deliveries(source: Source, repo: str, login: str, closed_at: str) -> str:
+    rows = f"FROM {source.name} UNION ALL BY NAME FROM ({valid_records_of(source)})"
+    return f"""
+        SELECT '{source.name}' AS table_name, {repo} AS repo_id,
+               {source.keys[-1]}::VARCHAR AS entity_id, {login}::VARCHAR AS login,
+               {source.changed_at} AS changed_at, {closed_at}::TIMESTAMP AS closed_at, export_date
+        FROM ({over(models.newest(source), **{source.name: rows})})"""
+
+
+LOAD_BRONZE_NEWEST = " UNION ALL ".join(
+    [
+        _newest_with_deliveries(REPOSITORIES, "full_name", "owner_login", "NULL"),
+        _newest_with_deliveries(COMMITS, "repo_full_name", "author_login", "NULL"),
+        _newest_with_deliveries(PULL_REQUESTS, "repo_full_name", "user_login", "closed_at"),
+        _newest_with_deliveries(ISSUES, "repo_full_name", "NULL", "closed_at"),
+    ]
+)
+
 LOAD_BRONZE_FULL_REFRESH = " UNION ALL ".join(
     f"""SELECT run_date, table_name,
                CASE WHEN file_count = 0 THEN 'SKIP'

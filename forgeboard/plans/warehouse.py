@@ -32,6 +32,8 @@ _KEYS = {
     "stg_issues": ("repo_id", "issue_number"),
     "snap_repositories": (*REPOSITORIES.keys, "valid_from"),
 }
+# Keyed tables are bucketed. Silver commits are only ever appended, past a mark on this time.
+_MONTHS = {"stg_commits": "author_date"}
 
 
 class Warehouse:
@@ -61,7 +63,9 @@ class Warehouse:
         }
         keys = {**_KEYS, **(keys or {})}
         self.tables = {
-            name: Table(spark, f"{root}/{layer}/{name}", keys.get(name, ()))
+            name: Table(
+                spark, f"{root}/{layer}/{name}", keys.get(name, ()), month_of=_MONTHS.get(name)
+            )
             for layer, names in LAYERS.items()
             for name in names
             if name not in self.views
@@ -76,7 +80,8 @@ class Warehouse:
 
     def keyless(self, source: Source) -> Table:
         """Rows that were set aside because their key holds a null. Each export enters once."""
-        return Table(self.spark, f"{self.root}/quarantine/keyless/{source.name}", ["export_date"])
+        path = f"{self.root}/quarantine/keyless/{source.name}"
+        return Table(self.spark, path, ["export_date"], month_of="export_date")
 
     def read_bronze(self, source: Source) -> DataFrame:
         """A bronze table; one that was never loaded is empty."""

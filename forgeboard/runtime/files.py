@@ -38,6 +38,22 @@ class Files:
         if not self._system.rename(self._path(source), self._path(target)):
             raise OSError(f"could not move {source} to {target}")
 
+    def write_text(self, path: str, text: str) -> None:
+        """Create a small file, which gets its name only once it is complete."""
+        stream = self._system.create(self._path(f"{path}.partial"))
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()
+        self.move(f"{path}.partial", path)
+
+    def read_text(self, path: str) -> str:
+        stream = self._system.open(self._path(path))
+        try:
+            return stream.readAllBytes().decode()
+        finally:
+            stream.close()
+
     def remove(self, folder: str) -> None:
         """Delete a scratch folder that the caller made in this run."""
         self._system.delete(self._path(folder), True)

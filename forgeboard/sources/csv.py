@@ -10,14 +10,14 @@ from pyspark.sql import functions as F
 from forgeboard.functions.spelling import parse
 from forgeboard.operators.frames import local_rows, quoted
 from forgeboard.schemas import Source
-from forgeboard.sources.csv_files import CsvFiles, read_files
+from forgeboard.sources.csv_files import CsvFiles
 
 _OWN_COLUMNS = ("export_date", "file_name", "rejection")
 
 # Names that are added to the rows later on: by stored tables, by their loads and by snapshots.
 _RESERVED = {
     *_OWN_COLUMNS,
-    *("load_id", "load_removes", "last_upsert", "is_offer", "superseded"),
+    *("load_id", "load_part", "load_number", "is_offer", "superseded"),
     *("scd_id", "scd_updated_at", "valid_from", "valid_to"),
 }
 
@@ -29,7 +29,7 @@ def read_csv_family(
     spark: SparkSession, folder: str, source: Source, expect: Sequence[str] = ()
 ) -> DataFrame:
     """The valid records of all of a table's files in a folder; see ``parse_records``."""
-    files = CsvFiles(read_files(spark, folder, source.file_pattern))
+    files = CsvFiles.in_folder(spark, folder, source.file_pattern)
     return valid_records(parse_records(files, source, expect))
 
 

@@ -1,177 +1,134 @@
 """A family of CSV files as records of text fields, each beside the header of its own file.
 
 One call of Spark's CSV reader maps the columns of all files by position, so it would silently swap
-values between files whose headers differ. Files are therefore read in one of two ways:
-
-- A small file is read as one row and split by native expressions. Exports come as very many small
-  files, and this way they form a single scan, with no shuffle and no list of their names.
-- Large files are streamed by Spark's CSV reader, in one scan for each distinct header. A compressed
-  file always counts as large.
+values between files whose headers differ. Here it only splits the files into records, in one scan
+whatever their sizes. ``from_csv`` then gives their fields, and each file's header is joined to them.
 """
 
 from __future__ import annotations
 
-from collections import Counter, defaultdict
-from collections.abc import Sequence
+import re
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forgeboard.operators.frames import union_all
-from forgeboard.runtime.files import literal
+from forgeboard.operators.joins import join_spread
+from forgeboard.runtime.files import Files, literal
+from forgeboard.runtime.scratch import stash
 from forgeboard.sources.exports import ANY_FILE_AGE
 
-SMALL_FILE_BYTES = 32 * 2**20
-
 # More distinct header names than this means that files lack a header, and values pass for names.
-MAX_COLUMNS = 1000
-
-_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
-_COMPRESSED = r"\.(bz2|deflate|gz|lz4|snappy|zst)\z"
-_RECORD = r'(?:[^"\r\n]++|"[^"]*+"?|\r(?!\n))++'
-_FIELD = r'((?:[^",]++|"[^"]*+")*+),'
-_SCANNED_PATH = "url_decode(replace(_metadata.file_path, '+', '%2B'))"
-
-
-def read_files(
-    spark: SparkSession,
-    folder: str,
-    pattern: str,
-    *,
-    watch: bool = False,
-    small_file_bytes: int = SMALL_FILE_BYTES,
+MAX_COLUMNS = 200
+
+_DIALECT = {"escape": '"'}
+
+
+def read_records(
+    spark: SparkSession, folder: str, pattern: str, *, skip_first: bool = False, watch: bool = False
 ) -> DataFrame:
-    """One row per matching file, with the ``content`` of small ones; a stream if ``watch``."""
+    """The ``record`` texts of the matching files, with each file's ``path`` and ``modified`` time.
+
+    Files count if they lie in the folder itself, or in a subfolder named like ``2024-04-07``.
+    ``skip_first`` leaves out each file's first record. With ``watch`` this is a stream of the files
+    that are added. A blank line that ends in CRLF is an empty record.
+    """
+    # No record has this many fields, so the reader hands each over whole, without its LF or CRLF.
+    unfit = ", ".join(f"field_{place} string" for place in range(MAX_COLUMNS + 1))
     reader = spark.readStream.option("maxFileAge", ANY_FILE_AGE) if watch else spark.read
-    reader = reader.format("binaryFile").schema(_FILE_SCHEMA)
-    files = reader.load(folder, pathGlobFilter=pattern, recursiveFileLookup=True)
-    plain = f"_metadata.file_name NOT RLIKE r'{_COMPRESSED}'"
-    small = f"(_metadata.file_size <= {small_file_bytes} AND {plain})"
-    return union_all(
-        [
-            files.where(small).selectExpr("path", "modificationTime", "string(content) AS content"),
-            files.where(f"NOT {small}").select("path"),
-        ]
+    reader = reader.options(lineSep="\n", multiLine=True, header=skip_first, **_DIALECT)
+    reader = reader.options(pathGlobFilter=pattern, recursiveFileLookup=True)
+    rows = reader.csv(literal(folder), f"{unfit}, whole string", columnNameOfCorruptRecord="whole")
+
+    depth = len(re.findall("/+", Files(spark, folder).qualified(folder) + "/"))
+    path = F.col("_metadata.file_path")
+    is_delivered = path.rlike(rf"^(?:[^/]*+/++){{{depth}}}(?:\d{{4}}-\d\d-\d\d/)?[^/]*+$")
+    return rows.where(is_delivered).select(
+        path.alias("path"),
+        F.col("_metadata.file_modification_time").alias("modified"),
+        F.coalesce("whole", F.concat_ws("", "field_0", F.lit("," * MAX_COLUMNS))).alias("record"),
     )
 
 
 class CsvFiles:
-    """The files that ``read_files`` found. Their headers are read when this is created.
+    """The files that ``read_records`` gave these ``records`` of. Their headers are read here.
 
     ``count`` is the number of files, and ``with_column`` the number that have each header name.
+    Only those names leave the cluster. ``body`` holds the same records without each file's first;
+    it may be left out for a stream's batch, whose rows always come in the same order.
     """
 
-    def __init__(self, files: DataFrame):
-        self.spark = files.sparkSession
-        self._small = files.where("content IS NOT NULL")
-        self.count, self.with_column = 0, Counter()
-        large_paths = []
-        for row in _inventory(files).toLocalIterator():
-            if row.large_path:
-                large_paths.append(row.large_path)
-            else:
-                self._note(row.files_starting, {row.name: row.files})
-        self._large = _paths_by_header(self.spark, large_paths) if large_paths else {}
-        for header, paths in self._large.items():
-            self._note(len(paths), dict.fromkeys(header, len(paths)))
-
-    def records(self) -> DataFrame:
-        """Per record: ``file_name``, ``export_date``, ``header``, ``fields`` and its own text.
-
-        A delivery may lie in a subfolder named for its date, as in ``2024-04-07/``. Any other file
-        is dated by the day, in UTC, on which it was last modified.
-        """
-        large = [_scan_records(self.spark, *group) for group in self._large.items()]
-        return union_all([_split_records(self._small), *large])
-
-    def _note(self, files: int, with_column: dict[str, int]) -> None:
-        self.count += files
-        self.with_column.update({name: count for name, count in with_column.items() if name})
-        if len(self.with_column) > MAX_COLUMNS:
-            raise ValueError(f"the files have more than {MAX_COLUMNS} distinct header names")
-
-
-def _inventory(files: DataFrame) -> DataFrame:
-    """A row for each header name in the small files, and one for each large file."""
-    return (
-        files.selectExpr(
-            "if(content IS NULL, path, NULL) AS large_path",
-            f"posexplode_outer({_header('content')}) AS (place, name)",
+    def __init__(self, records: DataFrame, body: DataFrame | None = None):
+        self.spark = records.sparkSession
+        numbered = records.withColumn("serial", F.monotonically_increasing_id())
+        self._body, self._is_header = numbered, "serial = header_serial"
+        if body is not None:
+            # Where a file's first record was a blank line, its header is known by its text.
+            self._body, self._is_header = body, "starts_blank AND record = line"
+        self._headers = stash(_headers(numbered))
+        names = (
+            self._headers.select(F.posexplode("header").alias("place", "name"))
+            .groupBy("name")
+            .agg(F.count("*"), F.expr("count_if(place = 0) AS firsts"), F.max("place").alias("last"))
+            .limit(MAX_COLUMNS + 1)
+            .collect()
         )
-        .groupBy("large_path", "name")
-        .agg(F.expr("count(*) AS files"), F.expr("count_if(place = 0) AS files_starting"))
-    )
+        self.count = sum(row.firsts for row in names)
+        self.with_column = {name: files for name, files, *_ in names if name}
+        self._width = 1 + max((row.last for row in names), default=0)
+        if max(len(names), self._width) > MAX_COLUMNS:
+            raise ValueError(f"the files have more than {MAX_COLUMNS} header names")
 
+    @classmethod
+    def in_folder(cls, spark: SparkSession, folder: str, pattern: str) -> CsvFiles:
+        records = read_records(spark, folder, pattern)
+        return cls(records, read_records(spark, folder, pattern, skip_first=True))
 
-def _paths_by_header(spark: SparkSession, paths: Sequence[str]) -> dict[tuple[str, ...], list[str]]:
-    """Large files by their header, for which only the first block of each is read."""
-    first_lines = (
-        spark.read.text([literal(path) for path in paths])
-        .where("_metadata.file_block_start = 0 AND value <> ''")
-        .selectExpr(f"{_SCANNED_PATH} AS path", "monotonically_increasing_id() AS serial", "value")
-        .groupBy("path")
-        .agg(F.min_by("value", "serial").alias("line"))
-    )
-    groups = defaultdict(list)
-    for path, header in first_lines.selectExpr("path", _header("line")).collect():
-        groups[tuple(header)].append(path)
-    return groups
-
-
-def _split_records(files: DataFrame) -> DataFrame:
-    lines = f"posexplode(regexp_extract_all(content, r'{_RECORD}', 0)) AS (line, record)"
-    described = [*_provenance("path", "modificationTime"), f"{_header('content')} AS header"]
+    def records(self) -> DataFrame:
+        """Per record: ``file_name``, ``export_date``, ``header``, ``fields`` and its own text."""
+        body = self._body.where("record <> ''")
+        headed = join_spread(body, self._headers, ["path"], condition=f"NOT ({self._is_header})")
+        fields = _fields(F.col("record"), self._width).alias("fields")
+        return headed.select("file_name", "export_date", "header", "record", fields)
+
+
+def _headers(numbered: DataFrame) -> DataFrame:
+    """A row for each file. It is dated by its subfolder, or else by its last change in UTC."""
+    named_day = r"try_cast(regexp_extract(path, r'/(\d{4}-\d\d-\d\d)/[^/]*\z') AS date)"
+    modified_day = "date_from_unix_date(int(unix_seconds(modified) div 86400))"
+    unless_blank = F.expr("if(record = '', NULL, serial)")
     return (
-        files.selectExpr(*described, "content")
-        .selectExpr("* EXCEPT (content)", lines)
-        .where("line > 0")
-        .selectExpr("* EXCEPT (line)", f"{_fields('record')} AS fields")
-    )
-
-
-def _scan_records(spark: SparkSession, header: Sequence[str], paths: Sequence[str]) -> DataFrame:
-    """A record with too few or too many fields is a misfit, and is given no fields at all."""
-    columns = [f"field_{place}" for place in range(len(header))]
-    rows = spark.read.csv(
-        [literal(path) for path in paths],
-        schema=", ".join(f"{name} string" for name in [*columns, "misfit"]),
-        columnNameOfCorruptRecord="misfit",
-        header=True,
-        multiLine=True,
-        escape='"',
-        lineSep="\n",
-    )
-    # The reader takes one line ending per file. Where a line ends in CRLF, it leaves the CR behind.
-    blank = rf"field_0 = '\r' AND concat_ws('', {', '.join(columns)}) = '\r'"
-    rows = rows.where(f"({blank}) IS NOT TRUE")
-    rows = rows.withColumn(columns[-1], F.regexp_replace(columns[-1], r"\r\z", ""))
-    exact = {"escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
-    return rows.select(
-        *map(F.expr, _provenance(_SCANNED_PATH, "_metadata.file_modification_time")),
-        F.lit(list(header)).alias("header"),
-        F.coalesce("misfit", F.to_csv(F.struct(*columns), exact)).alias("record"),
-        F.when(F.isnull("misfit"), F.array(*columns)).otherwise(F.array()).alias("fields"),
+        numbered.groupBy("path", "modified")
+        .agg(
+            F.min("serial").alias("first_serial"),
+            F.min(unless_blank).alias("header_serial"),
+            F.min_by("record", unless_blank).alias("line"),
+        )
+        .where("header_serial IS NOT NULL")
+        .select(
+            *("path", "header_serial", "line"),
+            F.expr("first_serial < header_serial AS starts_blank"),
+            F.expr("url_decode(replace(substring_index(path, '/', -1), '+', '%2B')) AS file_name"),
+            F.expr(f"coalesce({named_day}, {modified_day}) AS export_date"),
+            _fields(F.ltrim("line", F.lit("\ufeff")), MAX_COLUMNS).alias("header"),
+        )
     )
 
 
-def _provenance(path: str, modified: str) -> list[str]:
-    named_day = rf"try_cast(regexp_extract({path}, r'/(\d{{4}}-\d\d-\d\d)/[^/]*\z') AS date)"
-    modified_day = f"date_from_unix_date(int(unix_seconds({modified}) div 86400))"
-    return [
-        f"substring_index({path}, '/', -1) AS file_name",
-        f"coalesce({named_day}, {modified_day}) AS export_date",
-    ]
+def _fields(record: Column, width: int) -> Column:
+    """A record's fields, null where empty; one that has more than ``width`` gets one more.
 
+    The parser fills a short record up with nulls, so the fields are counted by their separators:
+    the commas that are in the record but in none of its values.
+    """
+    names = [f"field_{place}" for place in range(width + 1)]
 
-def _header(content: str) -> str:
-    """The fields of the first line that isn't blank, without any byte order mark."""
-    line = rf"substring_index(trim(LEADING '\uFEFF\r\n' FROM {content}), '\n', 1)"
-    return _fields(rf"trim(TRAILING '\r' FROM {line})")
+    def commas(text: Column) -> Column:
+        return F.octet_length(text) - F.octet_length(F.replace(text, F.lit(",")))
 
+    def present(values: Column) -> Column:
+        return F.slice(values, 1, 1 + commas(record) - commas(F.array_join(values, "")))
 
-def _fields(record: str) -> str:
-    """The fields of a record. Most records have no quotes and need no pattern."""
-    inside = """replace(substr(field, 2, length(field) - 2), '""', '"')"""
-    unquoted = f"""transform(regexp_extract_all({record} || ',', r'{_FIELD}'),
-                             field -> if(startswith(field, '"'), {inside}, field))"""
-    return f"""if(contains({record}, '"'), {unquoted}, split({record}, ','))"""
+    # The one-element array lets the record be parsed once and used several times.
+    parsed = F.array(F.from_csv(record, ", ".join(f"{name} string" for name in names), _DIALECT))
+    listed = F.expr(f"parsed -> array({', '.join(f'parsed.{name}' for name in names)})")
+    return F.transform(F.call_function("transform", parsed, listed), present)[0]

@@ -41,8 +41,7 @@ def read_raw(spark: SparkSession, data_dir: str, source: Source) -> DataFrame:
     ``data_dir`` may also be a warehouse, whose bronze tables then serve as the raw ones.
     """
     if Files(spark, data_dir).glob(data_dir, "bronze"):
-        path = f"{data_dir}/bronze/{source.name}"
-        return Table(spark, path, source.keys, schema=source.schema).read()
+        return Table(spark, f"{data_dir}/bronze/{source.name}", schema=source.schema).read()
     return spark.read.schema(source.schema).parquet(raw_path(data_dir, source))
 
 

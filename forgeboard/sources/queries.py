@@ -13,7 +13,7 @@ from forgeboard.runtime.session import run_together
 from forgeboard.schemas import COMMITS, SOURCES, Source
 from forgeboard.sources import csv
 from forgeboard.sources.archive import read_archive, restore
-from forgeboard.sources.csv_files import CsvFiles, read_files
+from forgeboard.sources.csv_files import CsvFiles
 from forgeboard.storage.table import Table
 
 
@@ -46,6 +46,6 @@ def _of_every_family(
     landing = restore(read_archive(spark, data_dir))
 
     def of_family(source: Source) -> DataFrame:
-        return examine(CsvFiles(read_files(spark, landing, source.file_pattern)), source)
+        return examine(CsvFiles.in_folder(spark, landing, source.file_pattern), source)
 
     return union_all(run_together(spark, [partial(of_family, source) for source in SOURCES]))

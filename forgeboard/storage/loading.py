@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from forgeboard.operators.frames import all_present
 from forgeboard.operators.history import version_changes
-from forgeboard.operators.joins import unseen
+from forgeboard.operators.joins import without_keys
 from forgeboard.operators.newest import greatest_per_key, superseding
 from forgeboard.storage.table import Table
 
@@ -29,8 +29,10 @@ def load_append_new(table: Table, batch: DataFrame, label: str | None = None) ->
 
     Repeats of a new key all enter, and so does every row with a null in its key.
     """
-    if not table.has(label):
-        table.append(unseen(batch, table.read(), table.keys) if table.exists() else batch, label)
+    if not table.exists():
+        table.append(batch, label)
+    elif not table.has(label):
+        table.append(without_keys(batch, table.read_matching(batch), table.keys), label)
 
 
 def load_upsert(table: Table, batch: DataFrame, label: str | None = None) -> None:
@@ -52,7 +54,8 @@ def load_newest(
     that it replaced in a column ``superseded``, for jobs that must take back what that counted.
     """
     if not table.has(label):
-        winners = superseding(batch, _stored(table), table.keys, order)
+        rivals = table.read_matching(batch) if table.exists() else None
+        winners = superseding(batch, rivals, table.keys, order)
         table.upsert(winners if keep_superseded else winners.drop("superseded"), label)
 
 
@@ -68,7 +71,8 @@ def incremental_merge(table: Table, batch: DataFrame, time: str, label: str | No
     """
     passing = _past_mark(table, batch, time)
     keyless = passing.where(f"NOT {all_present(table.keys)}")
-    table.upsert(greatest_per_key(passing, table.keys, [time]).unionByName(keyless), label)
+    latest = greatest_per_key(passing, table.keys, [time])
+    table.upsert(latest.unionByName(keyless), label, advancing=True)
 
 
 def snapshot_scd2(
@@ -77,18 +81,13 @@ def snapshot_scd2(
     """Close and open versions in a history keyed by a natural key and ``valid_from``."""
     if not history.has(label):
         keys = [name for name in history.keys if name != "valid_from"]
-        history.upsert(version_changes(_stored(history), current, keys, order), label)
-
-
-def _stored(table: Table) -> DataFrame | None:
-    """What a load has to beat. These loads supersede only lower rows, which needn't be hidden."""
-    return table.read_unmerged() if table.exists() else None
+        stored = history.read() if history.exists() else None
+        history.upsert(version_changes(stored, current, keys, order), label)
 
 
 def _past_mark(table: Table, batch: DataFrame, time: str) -> DataFrame:
     """The rows strictly later than every stored time; all rows while no time is stored."""
-    stored = _stored(table)
-    if stored is None:
+    if not table.exists():
         return batch
-    mark = stored.agg(F.max(time)).scalar()
+    mark = table.read_latest(time).agg(F.max(time)).scalar()
     return batch.where(mark.isNull() | (F.col(time) > mark))

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from itertools import groupby
+
 from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
 from forgeboard.operators.frames import quoted
 from forgeboard.runtime.files import Files
-from forgeboard.storage.table import LOAD_ID, REMOVAL, Load, Table
+from forgeboard.storage.layout import location
+from forgeboard.storage.table import LOAD_ID, LOAD_PART, Piece, Table
 
 
 def create_view(spark: SparkSession, name: str, statement: str) -> None:
@@ -16,58 +19,45 @@ def create_view(spark: SparkSession, name: str, statement: str) -> None:
 
 def register_folder(spark: SparkSession, folder: str, name: str) -> None:
     """Point the view ``name`` at a plain folder of Parquet files."""
-    location = quoted(Files(spark, folder).qualified(folder))
-    create_view(spark, name, f"SELECT * FROM parquet.{location}")
+    qualified = quoted(Files(spark, folder).qualified(folder))
+    create_view(spark, name, f"SELECT * FROM parquet.{qualified}")
 
 
 def register_table(table: Table, name: str) -> None:
     """Point the view ``name`` at the table's current rows, in one step and without copying any.
 
-    The view reads ``<name>_loads``, an external table with a partition for each load. It keeps
-    showing these rows, whatever is written later, until the table is registered again.
+    The view picks partitions of ``<name>_loads``, an external table over the table's folders. It
+    keeps showing these rows, whatever is written later, until the table is registered again.
     """
-    loads, schema, external = table.live_loads(), table.read().schema, f"{name}_loads"
-    _declare_loads(table, external, StructType([*schema, REMOVAL]).toNullable(), loads)
-    statement = f"""
-        SELECT {", ".join(map(quoted, schema.names))}
-        FROM ({_rows_of(external, loads)}) AS stored {_hiding_superseded(table, external, loads)}
-        WHERE {REMOVAL.name} IS NULL"""
-    create_view(table.spark, name, statement)
-
-
-def _declare_loads(table: Table, external: str, schema: StructType, loads: list[Load]) -> None:
-    """Create the external table if need be, and add the columns and loads that it lacks."""
+    pieces, schema, external = table.current_pieces(), table.read().schema, f"{name}_loads"
+    _declare(table, external, schema.toNullable(), pieces)
+    current = [
+        f"{LOAD_ID.name} = '{load.id}' AND {LOAD_PART.name} IN ({', '.join(map(_part, own))})"
+        for load, own in groupby(pieces, lambda piece: piece.load)
+    ]
+    columns, condition = ", ".join(map(quoted, schema.names)), " OR ".join(current) or "false"
+    create_view(table.spark, name, f"SELECT {columns} FROM {external} WHERE {condition}")
+
+
+def _declare(table: Table, external: str, schema: StructType, pieces: list[Piece]) -> None:
+    """Create the external table if need be, and add the columns and folders that it lacks."""
     spark = table.spark
     spark.sql(
         f"""CREATE TABLE IF NOT EXISTS {external} ({schema.toDDL()}) USING parquet
-            PARTITIONED BY ({LOAD_ID.name} string)
-            {_location(Files(spark, table.path).qualified(table.path))}"""
+            PARTITIONED BY ({StructType([LOAD_ID, LOAD_PART]).toDDL()})
+            {location(Files(spark, table.path).qualified(table.path))}"""
     )
     declared = spark.table(external).columns
     if gained := [field for field in schema if field.name not in declared]:
         spark.sql(f"ALTER TABLE {external} ADD COLUMNS ({StructType(gained).toDDL()})")
-    parts = [f"PARTITION ({LOAD_ID.name} = '{load.id}') {_location(load.folder)}" for load in loads]
-    spark.sql(f"ALTER TABLE {external} ADD IF NOT EXISTS {' '.join(parts)}")
-
-
-def _rows_of(external: str, loads: list[Load]) -> str:
-    ids = ", ".join(f"'{load.id}'" for load in loads)
-    return f"SELECT * FROM {external} WHERE {LOAD_ID.name} IN ({ids})"
-
-
-def _hiding_superseded(table: Table, external: str, loads: list[Load]) -> str:
-    """The join of ``Table.read`` as SQL text, or nothing if no load is an upsert."""
-    upserts = [load for load in loads if load.kind == "upsert"]
-    if not upserts:
-        return ""
-    keys = [quoted(key) for key in table.keys]
-    equals = "<=>" if table.match_nulls else "="
-    return f"""
-        LEFT ANTI JOIN (SELECT {", ".join(keys)}, max({LOAD_ID.name}) AS last_upsert
-                        FROM ({_rows_of(external, upserts)}) GROUP BY ALL) AS upserted
-        ON {" AND ".join(f"stored.{key} {equals} upserted.{key}" for key in keys)}
-           AND {LOAD_ID.name} < last_upsert"""
+    if pieces:
+        partitions = " ".join(
+            f"""PARTITION ({LOAD_ID.name} = '{piece.load.id}', {LOAD_PART.name} = {_part(piece)})
+                {location(piece.folder)}"""
+            for piece in pieces
+        )
+        spark.sql(f"ALTER TABLE {external} ADD IF NOT EXISTS {partitions}")
 
 
-def _location(folder: str) -> str:
-    return "LOCATION '" + folder.replace("'", r"\'") + "'"
+def _part(piece: Piece) -> str:
+    return str(piece.part or 0)

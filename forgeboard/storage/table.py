@@ -1,35 +1,43 @@
 """A Parquet table that is changed by adding folders, never by rewriting them.
 
 Plain Parquet can't be updated in place, and overwriting it leaves a gap in which rows are lost.
-So every write goes to a new partition folder, a *load*, which counts only once Spark has put
-``_SUCCESS`` in it. A stopped write is therefore invisible, a reader keeps the rows it started with,
-and a load costs as much as its own rows, however large the table is. There is no log or index
-beside the folders. One writer per table is assumed.
+So every write goes to a new folder, a *load*, which counts only once it has its ``_SUCCESS`` file.
+A stopped write is therefore invisible, and a reader keeps the rows it started with.
+
+An upsert merges as it writes: its load holds the new state of the months or buckets that it
+touches. Reading is a plain scan of each part's current folders, and needs no key. There is no log
+or index beside the folders. One writer per table is assumed.
 """
 
 from __future__ import annotations
 
+import json
 import logging
 import re
-from collections.abc import Sequence
+from collections.abc import Container, Sequence
 from typing import NamedTuple
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, StringType, StructField, StructType
+from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
-from forgeboard.operators.frames import no_rows, union_all
-from forgeboard.operators.joins import BatchKeys, join_spread
+from forgeboard.operators.frames import no_rows, quoted, union_all
 from forgeboard.runtime.files import Files, literal
+from forgeboard.runtime.scratch import working_space
+from forgeboard.storage.layout import MARKS_SUCCESS, PART, Bucketed, Layout, Monthly, month_number
 
 log = logging.getLogger(__name__)
 
-# Reading hides the rows that upserts superseded; this many loads later they are dropped for good.
+# A table is rewritten as one load when its current rows lie in this many.
 COMPACT_AFTER = 24
 
 LOAD_ID = StructField("load_id", StringType())
-REMOVAL = StructField("load_removes", BooleanType())
+LOAD_PART = StructField(PART, IntegerType())
+# The load that brought a row. It stays with the row when a later load rewrites its part.
+ORIGIN = StructField("load_number", IntegerType())
+
+_WHOLE = ("replace", "compact")
 
 
 class Load(NamedTuple):
@@ -39,21 +47,37 @@ class Load(NamedTuple):
     number: int
     kind: str
     label: str
+    layout: str
     folder: str
 
     @classmethod
     def in_folder(cls, folder: str) -> Load:
         load_id = folder.rpartition("=")[2]
-        number, kind, label, _attempt = load_id.split(".")
-        return cls(load_id, int(number), kind, label, folder)
+        number, kind, label, layout, _attempt = load_id.split(".")
+        return cls(load_id, int(number), kind, label, layout, folder)
+
+
+class Piece(NamedTuple):
+    """What one load holds of one part; all of the load if the table has no parts."""
+
+    load: Load
+    part: int | None
+
+    @property
+    def subfolder(self) -> str:
+        return f"{LOAD_ID.name}={self.load.id}" + f"/{PART}={self.part}" * (self.part is not None)
+
+    @property
+    def folder(self) -> str:
+        return f"{self.load.folder.rpartition('/')[0]}/{self.subfolder}"
 
 
 class Table:
     """The table in the folder ``path``; ``keys`` identify a row for keyed loads.
 
-    A key that holds a null matches nothing, unless ``match_nulls`` is set. A table that declares
-    its ``schema`` reads as empty until its first load. A partitioned table must declare it,
-    because an empty load then leaves no file behind.
+    It is partitioned by the month of the column ``month_of`` if that is given, and otherwise
+    bucketed by its keys. A key that holds a null matches nothing, unless ``match_nulls`` is set.
+    A table that declares its ``schema`` reads as empty until its first load.
     """
 
     def __init__(
@@ -63,26 +87,28 @@ class Table:
         keys: Sequence[str] = (),
         *,
         match_nulls: bool = False,
-        partition_by: Sequence[str] = (),
+        month_of: str | None = None,
         schema: StructType | str | None = None,
     ):
-        if partition_by and schema is None:
-            raise ValueError("a partitioned table needs a declared schema")
+        if keys and month_of and month_of not in keys:
+            raise ValueError("a keyed table can be partitioned only by a column of its key")
         self.spark = spark
         self.path = path
         self.keys = tuple(keys)
         self.match_nulls = match_nulls
-        self._partition_by = tuple(partition_by)
+        self.month_of = month_of
         self._declared = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-        self._schemas: dict[str, StructType] = {}
+        self._files = Files(spark, path)
+        self._schemas: dict[Load, StructType] = {}
+        self._pieces: dict[Load, list[Piece]] = {}
 
     def loads(self) -> list[Load]:
         """Every finished load, oldest first."""
-        markers = Files(self.spark, self.path).glob(self.path, f"{LOAD_ID.name}=*/_SUCCESS")
+        markers = self._files.glob(self.path, f"{LOAD_ID.name}=*/_SUCCESS")
         return [Load.in_folder(marker.removesuffix("/_SUCCESS")) for marker in markers]
 
     def live_loads(self) -> list[Load]:
-        """The loads that make up the current rows."""
+        """The loads from the last one that holds the whole table onwards."""
         return _live(self.loads())
 
     def exists(self) -> bool:
@@ -96,39 +122,71 @@ class Table:
         """Whether the input with this label has been loaded."""
         return any(load.label == label for load in self.loads())
 
+    def current_pieces(self) -> list[Piece]:
+        """The folders that make up the current rows."""
+        return self._current(self.loads())
+
     def unused_folders(self) -> list[str]:
         """The folders that ``read`` no longer uses.
 
         Nothing is deleted here. Their Parquet files may be expired once earlier readers are done;
-        their ``_SUCCESS`` files must stay, as the record of which inputs were loaded.
+        ``_SUCCESS`` files must stay, as the record of which inputs were loaded.
         """
         loads = self.loads()
-        return [load.folder for load in loads[: len(loads) - len(_live(loads))]]
+        used = set(self._current(loads))
+        pieces = [piece for load in loads for piece in self._pieces_of(load)]
+        return [piece.folder for piece in pieces if piece not in used]
 
     def read(self) -> DataFrame:
         """The current rows. Later writes don't change the returned frame."""
-        return self._merged(self.loads())
-
-    def read_matching(self, wanted: BatchKeys) -> DataFrame:
-        """The current rows that a batch concerns, going by some or all of the table's keys."""
-        if not set(wanted.columns) <= set(self.keys):
-            raise ValueError(f"{wanted.columns} are not among the keys of the table at {self.path}")
-        return self._merged(self.loads(), wanted)
+        loads = self.loads()
+        return self._scan(loads, self._current(loads)).drop(ORIGIN.name)
 
     def read_since(self, version: int) -> DataFrame:
         """The current rows that were written after that version."""
-        return self._merged([load for load in self.loads() if load.number > version])
+        loads = self.loads()
+        later = [piece for piece in self._current(loads) if piece.load.number > version]
+        return self._scan(loads, later).where(f"{ORIGIN.name} > {version}").drop(ORIGIN.name)
 
     def read_load(self, label: str) -> DataFrame:
         """The rows that the labelled load put into the table."""
-        return self._merged([load for load in self.loads() if load.label == label])
+        *_, load = (load for load in self.loads() if load.label == label)
+        rows = self._scan([load], self._pieces_of(load))
+        return rows.where(f"{ORIGIN.name} = {load.number}").drop(ORIGIN.name)
+
+    def read_matching(self, batch: DataFrame) -> DataFrame:
+        """The current rows whose key is in ``batch``. Only the parts of those keys are read."""
+        loads = self.loads()
+        if not loads:
+            return self.read()
+        layout = self._stored_layout(loads)
+        parts = _values(batch, layout.part) if layout else None
+        return self._joined(loads, parts, batch, "left_semi").drop(ORIGIN.name)
+
+    def read_months(self, rows: DataFrame, time: str, *, and_later: bool = False) -> DataFrame:
+        """The current rows of the months in which the SQL expression ``time`` falls in ``rows``."""
+        loads = self.loads()
+        if not isinstance(self._stored_layout(loads), Monthly):
+            return self.read()
+        months = _values(rows.selectExpr(f"{time} AS time"), month_number(F.col("time")))
+        wanted = range(min(months), 2**31) if months and and_later else months
+        return self._scan(loads, self._current(loads, wanted)).drop(ORIGIN.name)
 
-    def read_unmerged(self) -> DataFrame:
-        """The current rows and some that they superseded, which saves the join that hides those.
+    def read_latest(self, time: str) -> DataFrame:
+        """Few of the current rows, but among them the one with the greatest ``time``.
 
-        This is enough for taking a maximum where a row only ever gives way to a greater one.
+        They are those of the latest month, or those from the last advancing upsert onwards. After
+        any other upsert, which may have taken the latest row away, they are all the rows.
         """
-        return _without_bookkeeping(self._scan(self.live_loads()))
+        loads = self.loads()
+        pieces = self._current(loads)
+        only_added = all(piece.load.kind != "upsert" for piece in pieces)
+        if pieces and only_added and self._stored_layout(loads) == Monthly(time):
+            pieces = self._current(loads, {max(piece.part for piece in pieces)})
+        elif only_added:
+            last = max((p.load.number for p in pieces if p.load.kind == "advance"), default=0)
+            pieces = [piece for piece in pieces if piece.load.number >= last]
+        return self._scan(loads, pieces).drop(ORIGIN.name)
 
     def replace(self, rows: DataFrame, label: str | None = None) -> None:
         """Make ``rows`` the whole table, schema included."""
@@ -136,92 +194,163 @@ class Table:
 
     def append(self, rows: DataFrame, label: str | None = None) -> None:
         """Add ``rows``, aligned by column name, unless this label was loaded before."""
-        self._add(rows, "append", label)
+        if loads := self._loads_to_build_on(rows, label):
+            self._write(_aligned(rows, self._schema(loads)), "append", label, loads)
 
     def upsert(
-        self, rows: DataFrame, label: str | None = None, *, remove: DataFrame | None = None
+        self,
+        rows: DataFrame,
+        label: str | None = None,
+        *,
+        remove: DataFrame | None = None,
+        advancing: bool = False,
     ) -> None:
         """Let ``rows`` take the place of the stored rows with their keys, once per label.
 
         Stored rows with a key in ``remove`` go as well, whether or not they have a successor.
+        ``advancing`` says that the rows are all later than the stored ones; see ``read_latest``.
         """
         if not self.keys:
             raise ValueError(f"the table at {self.path} has no key to upsert by")
+        if not (loads := self._loads_to_build_on(rows, label)):
+            return
+        changes = _aligned(rows, self._schema(loads))
+        changes = changes.withColumn(ORIGIN.name, F.lit(loads[-1].number + 1))
         if remove is not None:
-            rows = union_all([rows, remove.select(*self.keys, F.lit(True).alias(REMOVAL.name))])
-        if len(self.live_loads()) >= COMPACT_AFTER:
-            self.compact()
-        self._add(rows, "upsert", label)
+            changes = union_all([changes, remove.select(*self.keys)])
+        with working_space(self.spark) as keep:
+            changes = keep(changes)
+            parts = _values(changes, self._stored_layout(loads).part)
+            staying = self._joined(loads, parts, changes, "left_anti")
+            arriving = changes.where(f"{ORIGIN.name} IS NOT NULL")
+            self._write(arriving, "advance" if advancing else "upsert", label, loads, staying, parts)
 
     def compact(self) -> None:
-        """Rewrite the current rows as one load, which is the cheapest form to read."""
-        loads = self.loads()
-        if len(_live(loads)) > 1:
-            self._write(self._merged(loads), "compact", None, loads)
+        """Rewrite the current rows as one load, in as many buckets as this session calls for."""
+        loads, layout = self.loads(), self._new_layout()
+        if len(_live(loads)) > 1 or (loads and layout and loads[-1].layout != layout.tag):
+            self._write(self._scan(loads, self._current(loads)), "compact", None, loads)
 
-    def _add(self, rows: DataFrame, kind: str, label: str | None) -> None:
+    def _loads_to_build_on(self, rows: DataFrame, label: str | None) -> list[Load]:
+        """None if the rows are the first and have been written, or if their label is known."""
         loads = self.loads()
         if not loads:
             self._write(rows, "replace", label, loads)
-        elif all(load.label != label for load in loads):
-            self._write(_aligned(rows, self._schema_of(loads[-1])), kind, label, loads)
-
-    def _write(self, rows: DataFrame, kind: str, label: str | None, loads: list[Load]) -> None:
+        if not loads or any(load.label == label for load in loads):
+            return []
+        pieces = self._current(loads)
+        rearranged = (loads[-1].layout or self._new_layout()) and not self._stored_layout(loads)
+        if rearranged or len({piece.load for piece in pieces}) >= COMPACT_AFTER:
+            self._write(self._scan(loads, pieces), "compact", None, loads)
+            return self.loads()
+        return loads
+
+    def _new_layout(self) -> Layout | None:
+        if self.month_of:
+            return Monthly(self.month_of)
+        return Bucketed.for_session(self.spark, self.keys) if self.keys else None
+
+    def _stored_layout(self, loads: list[Load]) -> Layout | None:
+        """The layout of the stored rows, if it goes by this table's month or keys."""
+        tag = loads[-1].layout if loads else ""
+        if self.month_of:
+            return Monthly(self.month_of) if Monthly(self.month_of).tag == tag else None
+        return Bucketed.from_tag(tag, self.keys)
+
+    def _write(
+        self,
+        rows: DataFrame,
+        kind: str,
+        label: str | None,
+        loads: list[Load],
+        staying: DataFrame | None = None,
+        rewritten: Sequence[int] = (),
+    ) -> None:
+        """Write a load. ``staying`` are stored rows, which already lie together by part."""
         if label is not None and not re.fullmatch(r"[A-Za-z0-9_-]+", label):
             raise ValueError(f"a label is made of letters, digits, '-' and '_', not {label!r}")
         number = loads[-1].number + 1 if loads else 1
-        load_id = f"{number:08d}.{kind}.{label or ''}.{uuid4().hex[:8]}"
-        if self._partition_by:
-            rows = rows.hint("rebalance", *self._partition_by)
-        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.partitionBy(*self._partition_by).parquet(f"{self.path}/{LOAD_ID.name}={load_id}")
-        self._schemas[load_id] = rows.schema
-        log.info("%s: finished load %s", self.path, load_id)
-
-    def _schema_of(self, load: Load) -> StructType:
-        """The table's columns as of a load; each load carries all the columns before it."""
+        layout = self._new_layout() if kind in _WHOLE else self._stored_layout(loads)
+        names = [f"{number:08d}", kind, label or "", layout.tag if layout else "", uuid4().hex[:8]]
+        folder = self._files.qualified(f"{self.path}/{LOAD_ID.name}={'.'.join(names)}")
+
+        schema = rows.drop(ORIGIN.name).schema
+        if ORIGIN.name not in rows.columns:
+            rows = rows.withColumn(ORIGIN.name, F.lit(number))
+        if layout:
+            rows = rows.withColumn(PART, layout.part).hint("rebalance", PART)
+        if staying is not None:
+            rows = union_all([rows, staying.withColumn(PART, layout.part)])
+        if layout:
+            layout.save(rows, folder)
+        else:
+            rows.write.option(MARKS_SUCCESS, False).parquet(folder)
+        # A part that has lost all its rows is replaced by an empty folder.
+        for part in rewritten:
+            self._files.make_folder(f"{folder}/{PART}={part}")
+        self._files.write_text(f"{folder}/_SUCCESS", schema.json())
+        log.info("finished %s", folder)
+
+    def _schema(self, loads: list[Load]) -> StructType:
+        """The table's columns; each load has all those before it, and lists them in its marker."""
         if self._declared is not None:
             return self._declared
-        if load.id not in self._schemas:
-            self._schemas[load.id] = self.spark.read.parquet(literal(load.folder)).schema
-        return StructType([field for field in self._schemas[load.id] if field.name != REMOVAL.name])
-
-    def _scan(self, loads: list[Load], wanted: BatchKeys | None = None) -> DataFrame:
-        if not loads and self._declared is None:
-            raise FileNotFoundError(f"no such rows have been written at {self.path}")
         if not loads:
-            return no_rows(self.spark, StructType([*self._declared, REMOVAL, LOAD_ID]))
-        schema = StructType([*self._schema_of(loads[-1]), REMOVAL, LOAD_ID])
-        reader = self.spark.read.schema(schema).option("basePath", self.path)
-        rows = reader.parquet(*[literal(load.folder) for load in loads])
-        return rows if wanted is None else wanted.pick(rows)
-
-    def _merged(self, loads: list[Load], wanted: BatchKeys | None = None) -> DataFrame:
-        """The rows of these loads, without those whose key a later one of them upserted."""
-        live = _live(loads)
-        rows = self._scan(live, wanted)
-        upserts = [load for load in live[1:] if load.kind == "upsert"]
-        if upserts:
-            upserted = self._scan(upserts, wanted).groupBy(*self.keys)
-            rows = join_spread(
-                rows,
-                upserted.agg(F.max(LOAD_ID.name).alias("last_upsert")),
-                self.keys,
-                "left_anti",
-                condition=f"{LOAD_ID.name} < last_upsert",
-                match_nulls=self.match_nulls,
-            )
-        return _without_bookkeeping(rows)
+            raise FileNotFoundError(f"no rows have been written at {self.path}")
+        if (last := loads[-1]) not in self._schemas:
+            described = json.loads(self._files.read_text(f"{last.folder}/_SUCCESS"))
+            self._schemas[last] = StructType.fromJson(described)
+        return self._schemas[last]
+
+    def _pieces_of(self, load: Load) -> list[Piece]:
+        if not load.layout:
+            return [Piece(load, None)]
+        if load not in self._pieces:
+            folders = self._files.glob(load.folder, f"{PART}=*")
+            self._pieces[load] = [Piece(load, int(name.rpartition("=")[2])) for name in folders]
+        return self._pieces[load]
+
+    def _current(self, loads: list[Load], parts: Container[int] | None = None) -> list[Piece]:
+        pieces: list[Piece] = []
+        for load in _live(loads):
+            own = self._pieces_of(load)
+            replaced = () if load.kind == "append" else {piece.part for piece in own}
+            pieces = [piece for piece in pieces if piece.part not in replaced] + own
+        return [piece for piece in pieces if parts is None or piece.part in parts]
+
+    def _scan(self, loads: list[Load], pieces: list[Piece]) -> DataFrame:
+        schema = StructType([*self._schema(loads), ORIGIN])
+        if not pieces:
+            return no_rows(self.spark, schema)
+        reader = self.spark.read.schema(schema).option("recursiveFileLookup", True)
+        return reader.parquet(*[literal(piece.folder) for piece in pieces])
+
+    def _joined(
+        self, loads: list[Load], parts: Container[int] | None, batch: DataFrame, how: str
+    ) -> DataFrame:
+        """Join the stored rows of some parts to the distinct keys of a batch."""
+        pieces, layout = self._current(loads, parts), self._stored_layout(loads)
+        names = [f"_key_{place}" for place in range(len(self.keys))]
+        keys = batch.select(*map(quoted, self.keys)).toDF(*names).distinct()
+        if pieces and isinstance(layout, Bucketed):
+            schema, root = StructType([*self._schema(loads), ORIGIN]), self._files.qualified(self.path)
+            stored = layout.read(self.spark, root, [piece.subfolder for piece in pieces], schema)
+            keys = keys.repartition(layout.count, *names)
+        else:
+            stored = self._scan(loads, pieces)
+        equals = "<=>" if self.match_nulls else "="
+        matches = [f"{quoted(key)} {equals} {name}" for key, name in zip(self.keys, names)]
+        return stored.join(keys, F.expr(" AND ".join(matches)), how)
 
 
 def _live(loads: list[Load]) -> list[Load]:
-    """The loads from the last one that holds the whole table onwards."""
-    start = max((load.number for load in loads if load.kind in ("replace", "compact")), default=0)
+    start = max((load.number for load in loads if load.kind in _WHOLE), default=0)
     return [load for load in loads if load.number >= start]
 
 
-def _without_bookkeeping(rows: DataFrame) -> DataFrame:
-    return rows.where(f"{REMOVAL.name} IS NULL").drop(REMOVAL.name, LOAD_ID.name)
+def _values(rows: DataFrame, part: Column) -> set[int]:
+    """The parts that some rows fall in. The calendar or the buckets bound their number."""
+    return set(rows.agg(F.collect_set(part)).first()[0])
 
 
 def _aligned(rows: DataFrame, stored: StructType) -> DataFrame:

@@ -52,7 +52,7 @@ def leaderboard(
             partial(load_newest, repositories, listed, REPOSITORIES.recency, label),
         ]
         run_together(spark, writes)
-        board.replace(_scored(repositories.read_unmerged(), activity.read(), as_of), label)
+        board.replace(_scored(repositories.read(), activity.read(), as_of), label)
 
     # Rows that make no event still move the date on.
     dates = [stream.select("export_date") for stream in streams]

@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from forgeboard.operators.frames import all_present, union_all
-from forgeboard.operators.joins import BatchKeys
 from forgeboard.operators.newest import first_exported, greatest_per_key
 from forgeboard.operators.timelines import nearby_max, with_next_time
 from forgeboard.schemas import REPOSITORIES
@@ -33,10 +32,10 @@ def issue_transitions(raw_issues: DataFrame, folder: str) -> StreamJob:
         .where(all_present([*_ISSUE, "updated_at"]))
     )
     schema = states.selectExpr("*", "string(NULL) AS transition").schema
-    log = Table(states.sparkSession, f"{folder}/issue_log", schema=schema)
+    log = Table(states.sparkSession, f"{folder}/issue_log", _ISSUE, schema=schema)
 
     def store(batch: DataFrame, label: str) -> None:
-        log.append(_accepted_states(batch, BatchKeys(batch, _ISSUE).pick(log.read())), label)
+        log.append(_accepted_states(batch, log.read_matching(batch)), label)
 
     return StreamJob(states, store, log, folder, lambda rows: rows.where("transition IS NOT NULL"))
 
@@ -67,16 +66,13 @@ def repository_history(raw_repositories: DataFrame, folder: str) -> StreamJob:
     name, version = list(REPOSITORIES.keys), [*REPOSITORIES.keys, "valid_from"]
     states = raw_repositories.withColumnRenamed("updated_at", "valid_from")
     schema = states.selectExpr("*", "valid_from AS valid_to").schema
-    history = Table(states.sparkSession, f"{folder}/repository_history", version, schema=schema)
+    history = Table(states.sparkSession, f"{folder}/repository_history", name, schema=schema)
 
     def store(batch: DataFrame, label: str) -> None:
-        stored = history.read_matching(BatchKeys(batch, name))
-        held = stored.selectExpr(*batch.columns, "true AS held", "valid_to AS held_until")
-        versions = first_exported(union_all([batch, held]), version)
-        changed = with_next_time(versions, name, "valid_from", "valid_to").where(
-            "held IS NULL OR valid_to IS DISTINCT FROM held_until"
-        )
-        history.upsert(changed.select(*stored.columns), label)
+        stored = history.read_matching(batch)
+        versions = first_exported(batch.unionByName(stored.drop("valid_to")), version)
+        timelines = with_next_time(versions, name, "valid_from", "valid_to")
+        history.upsert(timelines.select(*stored.columns), label)
 
     return StreamJob(states.where(all_present(version)), store, history, folder)
 
@@ -94,13 +90,13 @@ def pull_request_comments(
     """
     spark, pull_request = raw_issues.sparkSession, ["repo_id", "pr_number"]
     state = [*pull_request, "updated_at"]
-    timeline = Table(spark, f"{folder}/timeline")
-    matches = Table(spark, f"{folder}/pull_request_comments", state, schema=_MATCHES_SCHEMA)
+    timeline = Table(spark, f"{folder}/timeline", pull_request)
+    matches = Table(spark, f"{folder}/pull_request_comments", pull_request, schema=_MATCHES_SCHEMA)
 
     def store(batch: DataFrame, label: str) -> None:
         totals = [F.max(name).alias(name) for name in ("is_merged", "entry")]
         timeline.append(batch.groupBy(*state).agg(*totals), label)
-        affected = BatchKeys(timeline.read_load(label), pull_request).pick(timeline.read())
+        affected = timeline.read_matching(timeline.read_load(label))
         found = nearby_max(
             affected, pull_request, "updated_at", "entry", reach, is_merged="max(is_merged)"
         )

@@ -7,15 +7,15 @@ from pyspark.sql import functions as F
 
 from forgeboard.models import gold
 from forgeboard.operators.frames import all_present, union_all
-from forgeboard.operators.joins import BatchKeys
 from forgeboard.storage.table import Table
 from forgeboard.streaming.job import StreamJob, first_sightings
 
 _PERIOD = ["repo_id", "period_start"]
 _PERIODS_SCHEMA = """repo_id string, period_start date, period_end date, commits bigint,
                      committers bigint"""
-_VALUE = ["repo_id", "is_sha", "value"]
-_COUNTED_SCHEMA = "repo_id string, is_sha boolean, value string, period_starts array<date>"
+_VALUE = ["repo_id", "is_sha", "value", "month"]
+_COUNTED_SCHEMA = """repo_id string, is_sha boolean, value string, month date,
+                     period_starts array<date>"""
 
 
 def daily_activity(
@@ -30,7 +30,8 @@ def daily_activity(
     logins = events.where("committer_login IS NOT NULL").select(*gold.FACT_KEY, "committer_login")
     days = gold.sum_by_day(union_all([events.drop("committer_login"), first_sightings(logins)]))
     path = f"{folder}/fact_repo_activity"
-    fact = Table(days.sparkSession, path, gold.FACT_KEY, match_nulls=True, schema=days.schema)
+    by_day = {"keys": gold.FACT_KEY, "match_nulls": True, "month_of": "activity_date"}
+    fact = Table(days.sparkSession, path, schema=days.schema, **by_day)
     return StreamJob(days, fact.upsert, fact, folder, stateful=True)
 
 
@@ -38,21 +39,22 @@ def sliding_commits(raw_commits: DataFrame, folder: str, weeks: int = 4) -> Stre
     """Distinct commits and committers per repository, in periods that start every Monday.
 
     A sliding ``window`` would copy every commit into each of its periods, and keep every copy as
-    state. Here a sha or login is stored once, with the periods in which it has been counted.
+    state. Here a sha or login is stored once a month, with the periods it has been counted in.
     """
     spark = raw_commits.sparkSession
-    counted = Table(spark, f"{folder}/counted", schema=_COUNTED_SCHEMA)
-    periods = Table(spark, f"{folder}/sliding_commits", _PERIOD, schema=_PERIODS_SCHEMA)
+    counted = Table(spark, f"{folder}/counted", _VALUE, month_of="month", schema=_COUNTED_SCHEMA)
+    path = f"{folder}/sliding_commits"
+    periods = Table(spark, path, _PERIOD, month_of="period_start", schema=_PERIODS_SCHEMA)
 
     def store(batch: DataFrame, label: str) -> None:
-        counted.append(_uncounted(batch, counted.read(), weeks), label)
+        counted.append(_uncounted(batch, counted, weeks), label)
         gains = counted.read_load(label).selectExpr(
             "repo_id",
             "explode(period_starts) AS period_start",
             "bigint(is_sha) AS commits",
             "bigint(NOT is_sha) AS committers",
         )
-        stored = periods.read_matching(BatchKeys(gains, _PERIOD))
+        stored = periods.read_matching(gains)
         totals = [
             F.expr(f"period_start + {7 * weeks} AS period_end"),
             F.expr("sum(commits) AS commits"),
@@ -72,16 +74,17 @@ def sliding_commits(raw_commits: DataFrame, folder: str, weeks: int = 4) -> Stre
     return StreamJob(sightings, store, periods, folder)
 
 
-def _uncounted(sightings: DataFrame, counted: DataFrame, weeks: int) -> DataFrame:
-    """Each value with the periods that it now falls in and wasn't counted in before.
+def _uncounted(sightings: DataFrame, counted: Table, weeks: int) -> DataFrame:
+    """Each value with the periods that it now falls in and wasn't counted in before, by month.
 
-    The arrays hold a few dates for each week, however often a value is seen.
+    The arrays hold five dates at most, however often a value is seen.
     """
     starts = ", ".join(f"monday - {7 * back}" for back in range(weeks))
-    reached = f"flatten(transform(collect_set(monday), monday -> array({starts})))"
-    new = f"array_except({reached}, flatten(collect_list(period_starts))) AS period_starts"
+    reached = sightings.selectExpr("*", f"explode(array({starts})) AS start")
+    reached = reached.withColumn("month", F.trunc("start", "month"))
+    new = "array_except(collect_set(start), flatten(collect_list(period_starts))) AS period_starts"
     return (
-        union_all([sightings, BatchKeys(sightings, _VALUE).pick(counted)])
+        union_all([reached, counted.read_matching(reached)])
         .groupBy(*_VALUE)
         .agg(F.expr(new))
         .where("size(period_starts) > 0")

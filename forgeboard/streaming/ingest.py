@@ -7,13 +7,12 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from forgeboard.models.silver import stg_commits
-from forgeboard.operators.joins import known_keys
 from forgeboard.operators.newest import first_exported
 from forgeboard.plans.warehouse import Warehouse
-from forgeboard.runtime.scratch import cached
+from forgeboard.runtime.scratch import working_space
 from forgeboard.schemas import COMMITS, Source
 from forgeboard.sources import csv
-from forgeboard.sources.csv_files import CsvFiles, read_files
+from forgeboard.sources.csv_files import CsvFiles, read_records
 from forgeboard.storage.table import Table
 from forgeboard.streaming.job import StreamJob
 
@@ -21,24 +20,25 @@ from forgeboard.streaming.job import StreamJob
 def csv_ingest(warehouse: Warehouse, landing: str, source: Source) -> StreamJob:
     """Append the valid records of each new CSV file to bronze, and quarantine the others."""
 
-    def store(files: DataFrame, label: str) -> None:
-        with cached(csv.parse_records(CsvFiles(files), source)) as records:
+    def store(batch: DataFrame, label: str) -> None:
+        with working_space(warehouse.spark) as keep:
+            records = keep(csv.parse_records(CsvFiles(batch), source))
             warehouse.rejected(source).append(csv.rejected_records(records, source), label)
             warehouse.bronze(source).append(csv.valid_records(records), label)
 
-    files = read_files(warehouse.spark, landing, source.file_pattern, watch=True)
+    texts = read_records(warehouse.spark, landing, source.file_pattern, watch=True)
     folder = f"{warehouse.root}/streams/{source.name}"
-    return StreamJob(files, store, warehouse.bronze(source), folder)
+    return StreamJob(texts, store, warehouse.bronze(source), folder)
 
 
 def new_commits(raw_commits: DataFrame, folder: str) -> StreamJob:
     """Append each commit to silver once, as first exported, however late or often it arrives."""
     spark, clean = raw_commits.sparkSession, partial(stg_commits, keep=["export_date"])
-    table = Table(spark, f"{folder}/stg_commits", schema=clean(raw_commits).schema)
+    table = Table(spark, f"{folder}/stg_commits", ["commit_sha"], schema=clean(raw_commits).schema)
 
     def store(batch: DataFrame, label: str) -> None:
-        known = known_keys(batch, table.read().selectExpr("commit_sha AS sha"), COMMITS.keys)
-        firsts = first_exported(batch, COMMITS.keys, ["committer_date"])
-        table.append(clean(firsts.join(known, "sha", "left_anti")), label)
+        known = table.read_matching(batch.selectExpr("sha AS commit_sha"))
+        firsts = clean(first_exported(batch, COMMITS.keys, ["committer_date"]))
+        table.append(firsts.join(known, "commit_sha", "left_anti"), label)
 
     return StreamJob(raw_commits.where("sha IS NOT NULL"), store, table, folder)

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from forgeboard.operators.frames import union_all
-from forgeboard.operators.joins import known_keys
 from forgeboard.runtime.scratch import cached
 from forgeboard.schemas import ACTIVITY_SOURCES, COMMITS, Source
 from forgeboard.storage.table import Table
@@ -28,14 +27,14 @@ def quality_monitor(
     rows at or before it.
     """
     spark = raw_commits.sparkSession
-    keys = Table(spark, f"{folder}/keys", schema=_KEYS_SCHEMA)
+    keys = Table(spark, f"{folder}/keys", _KEY, schema=_KEYS_SCHEMA)
     log = Table(spark, f"{folder}/figures", schema=_FIGURES_SCHEMA)
 
     def store(batch: DataFrame, label: str) -> None:
         with cached(batch):
             keyed = batch.where("key IS NOT NULL")
             firsts = keyed.groupBy(*_KEY).agg(F.min("export_date").alias("export_date"))
-            keys.append(firsts.join(known_keys(keyed, keys.read(), _KEY), _KEY, "left_anti"), label)
+            keys.append(firsts.join(keys.read_matching(keyed), _KEY, "left_anti"), label)
             log.append(_figures(batch, keys.read_load(label), log.read()), label)
 
     streams = (raw_commits, raw_pull_requests, raw_issues)

@@ -37,22 +37,22 @@ def stream_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_new_commits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silver commits fed from a stream, each passed on once however late or often it arrives."""
-    return replay(spark, data_dir, ingest.new_commits)
+    return replay(spark, data_dir, ingest.new_commits).result()
 
 
 def stream_quality_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each export's missing keys, repeated keys and rows behind the high-water mark."""
-    return replay(spark, data_dir, monitor.quality_monitor)
+    return replay(spark, data_dir, monitor.quality_monitor).result()
 
 
 def stream_issue_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """An event for every time that an issue first appears, closes or reopens."""
-    return replay(spark, data_dir, changes.issue_transitions)
+    return replay(spark, data_dir, changes.issue_transitions).result()
 
 
 def stream_repository_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The type-2 history of repositories, with late versions slotted into their place."""
-    return replay(spark, data_dir, changes.repository_history).select(
+    return replay(spark, data_dir, changes.repository_history).result().select(
         "full_name",
         "valid_from",
         "valid_to",
@@ -67,24 +67,24 @@ def stream_repository_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_pr_comments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each state of a pull request with the comment count of its entry among the issues."""
-    return replay(spark, data_dir, changes.pull_request_comments)
+    return replay(spark, data_dir, changes.pull_request_comments).result()
 
 
 def stream_daily_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily fact table, kept current from streams of commits, pull requests and issues."""
-    return replay(spark, data_dir, counts.daily_activity)
+    return replay(spark, data_dir, counts.daily_activity).result()
 
 
 def stream_sliding_commits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each repository's commits and committers in four-week periods that start every Monday."""
-    return replay(spark, data_dir, counts.sliding_commits)
+    return replay(spark, data_dir, counts.sliding_commits).result()
 
 
 def stream_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """The leaderboard, republished after every export with its 30-day period moved forward."""
-    return replay(spark, data_dir, board.leaderboard)
+    return replay(spark, data_dir, board.leaderboard).result()
 
 
 def stream_commit_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each author's commits grouped into work sessions, mended when late commits arrive."""
-    return replay(spark, data_dir, sessions.commit_sessions)
+    return replay(spark, data_dir, sessions.commit_sessions).result()

@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from functools import partial
-from math import ceil
+from itertools import groupby
 from posixpath import basename
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 from forgeboard.runtime.files import Files
 from forgeboard.runtime.scratch import new_folder
@@ -17,13 +17,10 @@ from forgeboard.sources.exports import raw_path, read_raw
 from forgeboard.streaming.job import StreamJob, sources_of, watching
 
 
-def replay(
-    spark: SparkSession, data_dir: str, define: Callable[..., StreamJob], deliveries: int = 3
-) -> DataFrame:
-    """Deliver the raw tables to a watched folder, oldest export first; return the job's result.
+def replay(spark: SparkSession, data_dir: str, define: Callable[..., StreamJob]) -> StreamJob:
+    """Deliver the raw tables to a watched folder, one export per batch and the oldest first.
 
-    The exports are shared out over at most ``deliveries``, so that a long history doesn't mean
-    ever more batches. The job stops after each, and is defined anew and resumed for the next.
+    The job stops after each, and is defined anew and resumed for the next.
     """
     folder = new_folder(spark, "replay")
     files = Files(spark, folder)
@@ -36,12 +33,9 @@ def replay(
         writer.parquet(raw_path(waiting, source))
 
     run_together(spark, [partial(split, source) for source in sources_of(define)])
-    parts = files.glob(waiting, "*/export_date=*")
-    exports = sorted(set(map(basename, parts)))
-    together = max(ceil(len(exports) / deliveries), 1)
-    for first in range(0, len(exports), together):
-        for part in parts:
-            if basename(part) in exports[first : first + together]:
-                files.move(part, watched + part.removeprefix(waiting))
+    parts = sorted(files.glob(waiting, "*/export_date=*"), key=basename)
+    for _, export in groupby(parts, basename):
+        for part in export:
+            files.move(part, watched + part.removeprefix(waiting))
         new_job().catch_up()
-    return new_job().result()
+    return new_job()

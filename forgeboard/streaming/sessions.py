@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from forgeboard.functions.calendar import epoch_micros, micros_in
 from forgeboard.operators.frames import all_present, union_all
-from forgeboard.operators.joins import BatchKeys, broadcast_if_small, join_spread
+from forgeboard.operators.joins import broadcast_if_small, join_spread
 from forgeboard.operators.timelines import with_islands
 from forgeboard.runtime.scratch import checkpoint
 from forgeboard.schemas import UNKNOWN
@@ -30,17 +30,22 @@ def commit_sessions(
 ) -> StreamJob:
     """Keep each author's sessions; only a pause of more than ``gap`` starts a new one."""
     spark = raw_commits.sparkSession
-    commits = Table(spark, f"{folder}/commits")
-    key = [*_AUTHOR, "session_start"]
-    sessions = Table(spark, f"{folder}/sessions", key, schema=_SESSIONS_SCHEMA)
+    commits = Table(spark, f"{folder}/commits", month_of="author_date")
+    # Sessions lie in the month of their end, since a commit can't affect those that ended before it.
+    key, path = [*_AUTHOR, "session_end"], f"{folder}/sessions"
+    sessions = Table(spark, path, key, month_of="session_end", schema=_SESSIONS_SCHEMA)
+    reach = f"timestampadd(MICROSECOND, -{micros_in(gap)}, author_date)"
+    spanned = "explode(sequence(trunc(session_start, 'month'), date(session_end), INTERVAL 1 MONTH))"
 
     def store(batch: DataFrame, label: str) -> None:
         commits.append(batch.distinct(), label)
-        stored = sessions.read_matching(BatchKeys(batch, _AUTHOR))
+        recent = sessions.read_months(batch, reach, and_later=True)
+        stored = join_spread(recent, batch.select(*_AUTHOR).distinct(), _AUTHOR, "left_semi")
         pieces = checkpoint(_pieces_of_changed_sessions(stored, batch, gap))
-        absorbed = pieces.where("NOT fresh").selectExpr(*_AUTHOR, "piece_start AS session_start")
-        changed = pieces.select(*key, "session_end").distinct()
-        sessions.upsert(_counted(changed, commits.read()), label, remove=absorbed)
+        absorbed = pieces.where("NOT fresh").selectExpr(*_AUTHOR, "piece_end AS session_end")
+        changed = pieces.select(*_AUTHOR, "session_start", "session_end").distinct()
+        recounted = _counted(changed, commits.read_months(pieces, spanned))
+        sessions.upsert(recounted, label, remove=absorbed)
 
     rows = (
         raw_commits.where(all_present(["sha", "author_date"]))

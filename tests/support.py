@@ -77,14 +77,14 @@ def plan_of(rows: DataFrame) -> str:
 
 
 @contextmanager
-def stopping_before_write(monkeypatch, table: str, label: str | None = None) -> Iterator[None]:
-    """Expect the block to be stopped when it is about to write that load of the named table."""
+def stopping_before_write(monkeypatch, table: str, label: str = "") -> Iterator[None]:
+    """Expect the block to be stopped when it is about to write a load whose label starts so."""
     write = Table._write
 
-    def stop_or_write(self, rows, kind, load_label, loads):
-        if self.path.endswith(f"/{table}") and label in (None, load_label):
+    def stop_or_write(self, rows, kind, load_label, *rest):
+        if self.path.endswith(f"/{table}") and (load_label or "").startswith(label):
             raise RuntimeError("stopped by the test")
-        write(self, rows, kind, load_label, loads)
+        write(self, rows, kind, load_label, *rest)
 
     with monkeypatch.context() as patch, pytest.raises(Exception, match="stopped by the test"):
         patch.setattr(Table, "_write", stop_or_write)

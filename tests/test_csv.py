@@ -4,6 +4,7 @@ import csv as plain_csv
 import gzip
 import io
 import os
+import random
 from collections import Counter
 from datetime import date, datetime, timezone
 
@@ -15,19 +16,13 @@ from forgeboard.operators.frames import local_rows
 from forgeboard.schemas import COMMITS, ISSUES
 from forgeboard.sources import csv, csv_files
 from forgeboard.sources.archive import read_archive, restore
-from forgeboard.sources.csv_files import SMALL_FILE_BYTES, CsvFiles, read_files
+from forgeboard.sources.csv_files import CsvFiles
 from tests.support import at, ordered
 
 
-@pytest.fixture(params=[SMALL_FILE_BYTES, 0], ids=["small files", "large files"])
-def family(request, spark):
-    """Opens a family of files in each of the two ways of reading them."""
-
-    def opened(folder, source):
-        pattern = source.file_pattern
-        return CsvFiles(read_files(spark, str(folder), pattern, small_file_bytes=request.param))
-
-    return opened
+@pytest.fixture
+def family(spark):
+    return lambda folder, source: CsvFiles.in_folder(spark, str(folder), source.file_pattern)
 
 
 @pytest.mark.parametrize(
@@ -80,6 +75,44 @@ def test_columns_align_by_name_and_text_is_kept_exactly(family, tmp_path):
     ]
 
 
+def test_line_endings_are_told_from_quoted_returns(family, tmp_path):
+    content = '\r\n\nsha,message\r\na,"x\r"\nb,"x\r"\r\nc,x\r\n\r\nd,"\r\n"\ne, x \n f,'
+    (tmp_path / "raw_commits_1.csv").write_bytes(content.encode())
+    records = csv.parse_records(family(tmp_path, COMMITS), COMMITS)
+    expected = [(" f", None), ("a", "x\r"), ("b", "x\r"), ("c", "x"), ("d", "\r\n"), ("e", " x ")]
+    assert ordered(records, "sha", "message") == expected
+    assert csv.rejected_records(records, COMMITS).isEmpty()
+
+
+def test_random_files_of_every_size_are_read_exactly(family, tmp_path):
+    chance, expected = random.Random(3), Counter()
+    parts = ["a", " ", ",", '"', "\n", "\r\n", "\r", "\\", "é🙂", "#", "long text " * 30]
+    for number, n_records in enumerate([*range(40), 60_000]):
+        lines = ["x,y,z"]
+        for _ in range(n_records):
+            n_fields = chance.choice([2, 3, 3, 3, 4])
+            row = ["".join(chance.choices(parts, k=chance.randrange(4))) for _ in range(n_fields)]
+            written = io.StringIO()
+            plain_csv.writer(written).writerow(row)
+            lines.append(written.getvalue().removesuffix("\r\n"))
+            expected[lines[-1], *row] += 1
+        content = "".join(chance.choice(["\n", "\r\n", "\n\r\n"]) + line for line in lines)
+        ending = chance.choice(["", "\n", "\r\n"])
+        (tmp_path / f"raw_commits_{number}.csv").write_bytes((content + ending).encode())
+    records = family(tmp_path, COMMITS).records().select("record", "fields").collect()
+    assert Counter((text, *(field or "" for field in row)) for text, row in records) == expected
+
+
+def test_only_the_folder_and_its_dated_subfolders_are_read(family, tmp_path):
+    landing = tmp_path / "a [landing]"
+    for subfolder in (".", "2024-04-07", "backup", "backup/2024-04-07", "2024-04-07/old"):
+        (landing / subfolder).mkdir(exist_ok=True)
+        (landing / subfolder / "raw_commits_1.csv").write_text(f"sha\n{subfolder}\n")
+    files = family(landing, COMMITS)
+    assert files.count == 2
+    assert ordered(csv.parse_records(files, COMMITS), "sha") == [(".",), ("2024-04-07",)]
+
+
 def test_a_rejection_names_the_first_unfit_column_in_table_order(family, tmp_path):
     lines = ["comments,issue_number,state", "1,2,", "1,2", "1,2,open,", "many,two,open"]
     (tmp_path / "raw_issues_1.csv").write_text("\n".join(lines))
@@ -124,10 +157,10 @@ def test_fields_equal_those_of_a_plain_csv_reader(spark, family, awkward_dir):
     assert Counter((*row.header, *(text or "" for text in row.fields)) for row in whole) == expected
 
 
-def test_small_and_large_files_are_read_together(spark, tmp_path):
+def test_a_schema_report_counts_files_and_values(family, tmp_path):
     (tmp_path / "raw_commits_small.csv").write_text("sha\na\n")
     (tmp_path / "raw_commits_large.csv").write_text("verified,sha\n" + "true,b\n" * 5)
-    files = CsvFiles(read_files(spark, str(tmp_path), COMMITS.file_pattern, small_file_bytes=10))
+    files = family(tmp_path, COMMITS)
     assert ordered(csv.schema_report(files, COMMITS).drop("table_name")) == [
         ("sha", True, 2, 0, 6, "string"),
         ("verified", False, 1, 1, 5, "boolean"),
@@ -136,7 +169,7 @@ def test_small_and_large_files_are_read_together(spark, tmp_path):
 
 def test_compressed_files_are_read_too(spark, tmp_path):
     (tmp_path / "raw_commits_1.csv.gz").write_bytes(gzip.compress(b"message,sha\nfix,a\n"))
-    files = CsvFiles(read_files(spark, str(tmp_path), "raw_commits_*.csv.gz"))
+    files = CsvFiles.in_folder(spark, str(tmp_path), "raw_commits_*.csv.gz")
     assert ordered(csv.parse_records(files, COMMITS), "sha", "message") == [("a", "fix")]
 
 

@@ -8,13 +8,14 @@ import pytest
 
 from forgeboard.models import gold, silver
 from forgeboard.plans import recurring
-from forgeboard.plans.backfill import backfill_commits, commits_by_month, with_month
-from forgeboard.plans.build import build, update_silver
+from forgeboard.plans.backfill import backfill_commits
+from forgeboard.plans.build import build, snapshot, update_silver
 from forgeboard.plans.loader import LoadRule, Strategy, ingest, load_bronze
 from forgeboard.plans.refresh import ContributorRefresh, FactRefresh
 from forgeboard.plans.release import release
 from forgeboard.plans.warehouse import Warehouse
-from forgeboard.schemas import COMMITS, ISSUES
+from forgeboard.reports.queries import repository_change_log
+from forgeboard.schemas import COMMITS, ISSUES, REPOSITORIES
 from tests.support import at, bag, exports_of, ordered, records, stopping_before_write
 
 JANUARY, FEBRUARY = date(2024, 1, 31), date(2024, 2, 29)
@@ -95,7 +96,7 @@ def test_a_table_without_files_is_left_alone_even_by_a_full_refresh(warehouse, l
 
 @pytest.mark.parametrize(
     ("table", "label"),
-    [("raw_commits", "2024-02-29"), ("stg_commits", "bronze-2"), ("scoring_repositories", None)],
+    [("raw_commits", "2024-02-29"), ("stg_commits", "bronze-2"), ("scoring_repositories", "")],
 )
 def test_a_stopped_run_ends_like_an_unbroken_one(warehouse, exports, monkeypatch, table, label):
     with stopping_before_write(monkeypatch, table, label):
@@ -183,9 +184,54 @@ def test_a_repository_met_again_is_not_counted_again(spark, tmp_path, exports, m
     ]
 
 
-def test_a_backfill_touches_only_the_months_that_gain_commits(spark, tmp_path, exports):
-    table = commits_by_month(spark, str(tmp_path))
-    table.replace(with_month(silver.stg_commits(exports.commits.where("sha <> 'late'"))))
+def _through_the_warehouse(run):
+    def job(spark, folder, exports):
+        warehouse = Warehouse(spark, folder, FEBRUARY)
+        run(warehouse, exports)
+        return warehouse.read("fact_repo_activity")
+
+    return job
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        _through_the_warehouse(recurring.run_incremental),
+        _through_the_warehouse(recurring.run_newest_state),
+        lambda spark, folder, exports: FactRefresh(spark, folder).catch_up(exports),
+        lambda spark, folder, exports: ContributorRefresh(spark, folder).catch_up(exports),
+    ],
+    ids=["incremental", "newest state", "fact", "contributors"],
+)
+def test_an_export_that_lands_after_the_others_is_still_loaded(spark, tmp_path, exports, job):
+    columns = "export_date repo_full_name pr_number user_login created_at"
+    late = records(columns, (FEBRUARY, "a/one", 2, "eve", "02-03"))
+    complete = exports._replace(pull_requests=exports_of(spark, pull_requests=late).pull_requests)
+    before = bag(job(spark, f"{tmp_path}/twice", exports))
+    at_once = bag(job(spark, f"{tmp_path}/once", complete))
+    assert bag(job(spark, f"{tmp_path}/twice", complete)) == at_once != before
+
+
+def test_a_stopped_batch_is_finished_before_a_late_export(spark, tmp_path, exports, monkeypatch):
+    early = exports._replace(issues=exports.issues.where("month(export_date) = 1"))
+    with stopping_before_write(monkeypatch, "journal", "2024-02-29"):
+        FactRefresh(spark, f"{tmp_path}/stopped").catch_up(early)
+    at_once = FactRefresh(spark, f"{tmp_path}/once").catch_up(exports)
+    assert bag(FactRefresh(spark, f"{tmp_path}/stopped").catch_up(exports)) == bag(at_once)
+
+
+def test_history_reports_read_the_snapshots_of_a_warehouse(spark, warehouse):
+    for state in (("a/one", "01-05", "Go"), ("a/one", "02-05", "Rust")):
+        listed = records("full_name updated_at language", state)
+        warehouse.bronze(REPOSITORIES).replace(exports_of(spark, repositories=listed).repositories)
+        snapshot(warehouse)
+    changes = ordered(repository_change_log(spark, warehouse.root))
+    assert changes == [("a/one", at("02-05"), "language", "Go", "Rust")]
+
+
+def test_a_backfill_touches_only_the_months_that_gain_commits(warehouse, tmp_path, exports):
+    table = warehouse.tables["stg_commits"]
+    table.replace(silver.stg_commits(exports.commits.where("sha <> 'late'")))
     before = files_in(tmp_path)
     assert ordered(backfill_commits(table, exports.commits)) == [
         (date(2023, 12, 1), 0, 1, 1),
@@ -194,7 +240,7 @@ def test_a_backfill_touches_only_the_months_that_gain_commits(spark, tmp_path, e
     ]
     assert before.items() <= files_in(tmp_path).items()
     added = set(tmp_path.rglob("*.parquet")) - set(before)
-    assert {path.parent.name for path in added} == {"month=2023-12-01"}
+    assert {path.parent.name for path in added} == {"load_part=202312"}
     assert backfill_commits(table, exports.commits).where("rows_added > 0").isEmpty()
 
 

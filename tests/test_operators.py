@@ -9,7 +9,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from forgeboard.operators.frames import local_rows, union_all
-from forgeboard.operators.joins import BatchKeys, join_salted, join_spread, unseen
+from forgeboard.operators.joins import join_salted, join_spread, without_keys
 from forgeboard.operators.newest import first_exported, greatest_per_key, superseding
 from forgeboard.operators.ranking import bucket_of, ntile_ranges, ntiles, with_position, with_rank
 from forgeboard.operators.timelines import nearby_max, with_islands, with_next_time
@@ -101,9 +101,9 @@ def test_null_keys_match_only_on_request(request, session):
     rows = [("a", 1), ("a", None), (None, None), ("b", 1)]
     table = local_rows(request.getfixturevalue(session), "name string, number int", rows)
     batch, keys = table.where("name IS DISTINCT FROM 'b'"), ["name", "number"]
-    assert ordered(BatchKeys(batch, keys).pick(table)) == [("a", 1)]
-    assert bag(BatchKeys(batch, keys, match_nulls=True).pick(table)) == Counter(rows[:3])
-    assert bag(unseen(table.union(table), batch, keys)) == Counter(2 * rows[1:])
+    assert ordered(join_spread(table, batch, keys, "left_semi")) == [("a", 1)]
+    assert bag(join_spread(table, batch, keys, "left_semi", match_nulls=True)) == Counter(rows[:3])
+    assert bag(without_keys(table.union(table), batch, keys)) == Counter(2 * rows[1:])
 
 
 @pytest.mark.parametrize(("batch_size", "broadcast"), [(100, True), (1000, False)])
@@ -111,9 +111,10 @@ def test_keys_are_broadcast_only_within_the_limit(spark, batch_size, broadcast):
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "4k")
     table = session.range(100_000)
-    picked = BatchKeys(table.where(f"id < {batch_size}"), ["id"]).pick(table)
-    assert ("BroadcastHashJoin" in plan_of(picked)) == broadcast
-    assert picked.count() == batch_size
+    batch = table.where(f"id < {batch_size}")
+    unknown = without_keys(batch, batch.where("id < 10"), ["id"])
+    assert ("BroadcastHashJoin LeftAnti" in plan_of(unknown)) == broadcast
+    assert unknown.count() == batch_size - 10
 
 
 def test_a_hot_key_is_split_although_the_lookup_was_grouped_by_it(shuffling):

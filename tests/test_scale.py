@@ -18,7 +18,6 @@ SHUFFLES = {
     "stg_commits": 0,
     "stg_pull_requests": 0,
     "stg_issues": 0,
-    "read_csv_family": 0,
     "check_not_null": 0,
     "check_chronology": 0,
     "dim_repository": 1,
@@ -46,6 +45,12 @@ def test_work_is_spread_over_tasks_with_few_shuffles(shuffling, sample_dir, name
     assert len(re.findall(r"^\(\d+\) Exchange", plan, re.MULTILINE)) <= SHUFFLES[name]
 
 
+def test_csv_records_meet_their_headers_without_a_shuffle(spark, sample_dir):
+    plan = plan_of(QUERIES["read_csv_family"](spark, sample_dir))
+    assert len(re.findall(r"^\(\d+\) Scan csv", plan, re.MULTILINE)) == 1
+    assert not re.search(r"\) Exchange|Python", plan)
+
+
 def test_the_fact_table_reads_each_table_once_and_no_messages(spark, sample_dir):
     plan = plan_of(QUERIES["fact_repo_activity"](spark, sample_dir))
     schemas = re.findall("ReadSchema: (.*)", plan)

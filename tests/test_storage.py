@@ -1,5 +1,6 @@
 """Stored tables, and what each kind of load leaves in them. Rows are (key, time, payload)."""
 
+import re
 from collections import Counter
 from functools import partial
 from pathlib import Path
@@ -12,7 +13,7 @@ from forgeboard.storage import loading
 from forgeboard.storage import table as table_module
 from forgeboard.storage.metastore import register_table
 from forgeboard.storage.table import Table
-from tests.support import bag, ordered
+from tests.support import bag, ordered, plan_of
 
 SCHEMA = "key string, time int, payload string"
 
@@ -98,6 +99,88 @@ def test_a_snapshot_opens_versions_only_for_later_times(spark, tmp_path, rows):
     assert history.read().select("scd_id").distinct().count() == 7
 
 
+def test_a_closed_version_keeps_the_columns_that_later_exports_drop(spark, tmp_path, rows):
+    history = Table(spark, str(tmp_path), ["key", "valid_from"])
+    loading.snapshot_scd2(history, rows(("a", 1, "first")), ["time"])
+    loading.snapshot_scd2(history, spark.sql("SELECT 'a' AS key, 2 AS time, 7 AS added"), ["time"])
+    loading.snapshot_scd2(history, rows(("a", 3, "third")), ["time"])
+    assert ordered(history.read(), "valid_from", "valid_to", "payload", "added") == [
+        (1, 2, "first", None),
+        (2, 3, None, 7),
+        (3, None, "third", None),
+    ]
+
+
+def test_the_rows_do_not_depend_on_the_key_of_the_reader(spark, tmp_path, rows):
+    writer = Table(spark, str(tmp_path), ["key", "payload"])
+    writer.upsert(rows(("a", 1, "origin"), ("b", 1, "origin")))
+    writer.upsert(rows(("a", 2, "fork"), ("b", 2, "origin")))
+    for keys in ([], ["key"], writer.keys):
+        stored = Table(spark, writer.path, keys).read()
+        assert ordered(stored) == [("a", 1, "origin"), ("a", 2, "fork"), ("b", 2, "origin")]
+    Table(spark, writer.path, ["key"]).upsert(rows(("a", 3, "rekeyed")))
+    assert ordered(writer.read()) == [("a", 3, "rekeyed"), ("b", 2, "origin")]
+
+
+@pytest.mark.parametrize(
+    "load", [loading.load_append_new, loading.load_upsert, merge_past_mark, keep_newest]
+)
+def test_a_keyed_load_never_shuffles_the_stored_rows(shuffling, tmp_path, monkeypatch, load):
+    def numbered(start, stop, time):
+        columns = ("string(id) AS key", f"{time} AS time", "'x' AS payload")
+        return shuffling.range(start, stop).selectExpr(*columns)
+
+    plans, join = [], Table._joined
+    monkeypatch.setattr(Table, "_joined", lambda *given: plans.append(join(*given)) or plans[-1])
+    shuffling.conf.set("spark.sql.shuffle.partitions", "2")
+    table = Table(shuffling, str(tmp_path), ["key"])
+    table.replace(numbered(0, 1000, 1))
+    shuffling.conf.set("spark.sql.shuffle.partitions", "7")
+    load(table, numbered(900, 1100, 2))
+    assert table.read().count() == 1100
+
+    assert plans
+    for plan in map(plan_of, plans):
+        stored_side = re.search(r"SortMergeJoin.*?Scan parquet", plan, re.DOTALL)[0]
+        assert "Bucketed: true" in plan
+        assert "Exchange" not in stored_side
+    assert not [t for t in shuffling.catalog.listTables() if t.name.startswith("forgeboard_")]
+
+
+def test_an_upsert_rewrites_only_the_buckets_of_its_keys(spark, table, rows):
+    table.replace(rows(*[(str(n), 1, "x") for n in range(100)]))
+    before = table.current_pieces()
+    table.upsert(rows(("7", 2, "y")))
+    assert len(set(before) - set(table.current_pieces())) == 1
+    assert "Join" not in plan_of(table.read())
+    assert table.read().count() == 100
+
+
+def test_a_monthly_table_reads_only_the_months_in_question(spark, tmp_path):
+    days = spark.range(100).selectExpr("if(id > 0, DATE '2023-11-01' + int(id), NULL) AS day")
+    table = Table(spark, str(tmp_path), ["day"], month_of="day")
+    table.replace(days)
+
+    def months(rows):
+        return {Path(file).parent.name.partition("=")[2] for file in rows.inputFiles()}
+
+    new_year = days.where("day = '2024-01-01'")
+    assert months(table.read_latest("day")) == {"202402"}
+    assert months(table.read_matching(new_year)) == {"202401"}
+    assert months(table.read_months(new_year, "day", and_later=True)) == {"202401", "202402"}
+    table.upsert(days.limit(0), remove=days.where("month(day) = 1"))
+    assert table.read().count() == 69
+
+
+def test_the_mark_of_a_merged_table_comes_from_its_last_merge(table, rows):
+    merge_past_mark(table, rows(*[(str(n), n, "x") for n in range(100)]))
+    merge_past_mark(table, rows(("7", 200, "y")))
+    merge_past_mark(table, rows(("8", 150, "behind the mark")))
+    latest = table.read_latest("time")
+    assert len({Path(file).parent for file in latest.inputFiles()}) == 1
+    assert max(row.time for row in latest.collect()) == 200
+
+
 @pytest.mark.parametrize("write", [Table.replace, Table.append, Table.upsert])
 def test_a_write_that_fails_halfway_changes_nothing(spark, table, rows, write):
     table.replace(rows(*STORED))
@@ -139,11 +222,12 @@ def test_removed_keys_may_come_back(table, rows):
 def test_compaction_keeps_the_rows_and_the_labels(table, rows, monkeypatch):
     monkeypatch.setattr(table_module, "COMPACT_AFTER", 3)
     for time in range(4):
-        table.upsert(rows(("a", time, "x"), (f"b{time}", time, "x")), f"batch-{time}")
-    assert [load.kind for load in table.live_loads()] == ["compact", "upsert"]
-    assert len(table.unused_folders()) == 3
+        table.append(rows(("a", time, "x"), ("b", time, "x")), f"batch-{time}")
+    assert [load.kind for load in table.live_loads()] == ["compact", "append"]
+    assert len({Path(folder).parent for folder in table.unused_folders()}) == 3
     assert table.has("batch-0")
-    assert ordered(table.read(), "key", "time") == [("a", 3), *((f"b{n}", n) for n in range(4))]
+    assert ordered(table.read(), "key", "time") == [(key, n) for key in "ab" for n in range(4)]
+    assert ordered(table.read_since(2), "time") == [(2,), (2,), (3,), (3,)]
 
 
 def test_columns_are_aligned_by_name_and_may_be_added(spark, table, rows):

@@ -12,9 +12,10 @@ from pyspark.errors import StreamingQueryException
 
 from forgeboard.plans.warehouse import Warehouse
 from forgeboard.schemas import COMMITS, SOURCES
-from forgeboard.sources.exports import raw_path
+from forgeboard.sources.exports import export_dates, raw_path, read_exports
 from forgeboard.streaming import board, changes, counts, ingest, monitor, sessions, sql
 from forgeboard.streaming.job import watching
+from forgeboard.streaming.replay import replay
 from tests.support import (
     arrow_table,
     assert_matches_sql,
@@ -104,6 +105,13 @@ def test_the_result_depends_on_neither_batches_nor_restarts(runs, define):
     runs[define].result()
 
 
+def test_a_replay_stores_a_board_for_every_export(spark, awkward_dir):
+    boards = replay(spark, awkward_dir, board.leaderboard).table
+    exports = export_dates(*read_exports(spark, awkward_dir))
+    assert len(exports) > 3
+    assert [load.label for load in boards.loads()] == [f"batch-{n}" for n in range(len(exports))]
+
+
 def commits_at(*times):
     columns = "sha repo_full_name author_login committer_login author_date committer_date"
     rows = records(columns, *[(time, "a/one", "ann", "ann", time, time) for time in times])
