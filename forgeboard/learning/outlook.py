@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from forgeboard.learning.fitting import classify, regress
 from forgeboard.reports.activity import applied_commits
 
-# A forecast looks back this many months, and as many past months serve as its examples.
+# A forecast's features look back this many months.
 _MONTHS = 12
 
 
@@ -59,29 +59,28 @@ def commit_forecast(commits: DataFrame, month: date) -> DataFrame:
     """Each repository's commits in the month that starts on ``month``, forecast and actual.
 
     One linear model of ln(1 + commits) on the months before is fitted to all repositories, with
-    each of their last twelve months as an example.
+    every month since a repository's first commit as an example.
     """
-    # Anything older than the examples look back only tells that the repository existed by then.
-    reach = 2 * _MONTHS
     monthly = (
         _with_months_back(commits, month)
         .where("months_back >= 0")
-        .groupBy("repo_id", F.expr(f"least(months_back, {reach + 1}) AS months_back"))
-        .agg(F.expr(f"count(DISTINCT if(months_back > {reach}, NULL, commit_sha)) AS commits"))
+        .groupBy("repo_id", "months_back")
+        .agg(F.expr("count(DISTINCT commit_sha) AS commits"))
     )
-    series = ", ".join(f"sum(if(months_back = {back}, commits, 0))" for back in range(reach + 1))
+    series = F.expr("map_from_entries(collect_list(struct(months_back, commits))) AS series")
+    lags = ", ".join(f"log1p(zeroifnull(series[target + {lag + 1}]))" for lag in range(_MONTHS))
     examples = (
         monthly.groupBy("repo_id")
-        .agg(F.expr(f"array({series}) AS series"), F.expr("max(months_back) AS oldest"))
-        .selectExpr("*", f"explode(sequence(0, {_MONTHS})) AS target")
-        .where("target < oldest")
+        .agg(series, F.expr("max(months_back) AS oldest"))
+        .where("oldest > 0")
+        .selectExpr("*", "explode(sequence(0, oldest - 1)) AS target")
         .selectExpr(
             "repo_id",
-            "series[target + 1] AS previous_commits",
-            "series[target] AS actual_commits",
-            f"transform(slice(series, target + 2, {_MONTHS}), n -> log1p(n)) AS lags",
+            "zeroifnull(series[target + 1]) AS previous_commits",
+            "zeroifnull(series[target]) AS actual_commits",
+            f"array({lags}) AS lags",
             f"least(oldest - target, {_MONTHS}) AS age",
-            "if(target > 0, log1p(series[target]), NULL) AS label",
+            "if(target > 0, log1p(zeroifnull(series[target])), NULL) AS label",
         )
     )
 

@@ -13,6 +13,9 @@ from forgeboard.sources.exports import Exports
 
 SIZES = ("commits", "authors", "prs", "issues")
 
+# K-means ends when its centres stop moving, never for having taken too many steps.
+_UNTIL_SETTLED = 2**31 - 1
+
 
 def repository_sizes(exports: Exports) -> DataFrame:
     """Each active repository's distinct commits, authors, pull requests and issues."""
@@ -43,7 +46,7 @@ def peer_groups(sizes: DataFrame, groups: int = 6, seed: int = 0) -> DataFrame:
         return sizes.selectExpr("*", "0 AS cluster_id")
     points = sizes.withColumn("features", array_to_vector(F.array(*map(F.log1p, SIZES))))
     # The block solver fails when there are fewer distinct points than groups.
-    model = KMeans(k=groups, seed=seed, maxIter=50, tol=0.01, solver="row").fit(points)
+    model = KMeans(k=groups, seed=seed, maxIter=_UNTIL_SETTLED, tol=0.01, solver="row").fit(points)
     heights = [(centre.sum(), number) for number, centre in enumerate(model.clusterCenters())]
     numbers = F.lit([sorted(heights).index(height) for height in heights])
     cluster_id = numbers[F.col("prediction")].alias("cluster_id")

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from forgeboard.functions.calendar import midnight
 from forgeboard.network.links import LINK, by_people
-from forgeboard.network.similarity import most_similar
 from forgeboard.operators.frames import union_all
 from forgeboard.operators.joins import join_spread
 from forgeboard.operators.ranking import with_position
@@ -19,12 +18,13 @@ from forgeboard.runtime.scratch import stash
 _HALF_LIFE_DAYS = 60
 
 
-def recommend(commits: DataFrame, cutoff: date, top: int = 10, neighbours: int = 30) -> DataFrame:
+def recommend(commits: DataFrame, cutoff: date, top: int = 10, paths: int = 128) -> DataFrame:
     """For each author active before ``cutoff``, the ``top`` repositories they haven't worked on.
 
-    This is an item-based nearest-neighbour model. Each of an author's repositories votes for its
-    most similar ``neighbours``, by their similarity and by how lively they are. Where that gives
-    too few, the liveliest repositories of all fill the list.
+    This is a random-walk model. From each of an author's repositories a walk goes to a fellow author
+    and on to a repository of theirs, which gets a vote by the chance of that and by how lively it
+    is. The chances are estimated from ``paths`` walks per link, so the work is linear in the links.
+    Where that gives too few, the liveliest repositories of all fill the list.
     """
     idle_days = f"datediff('{cutoff}', max(author_date))"
     links = stash(
@@ -38,13 +38,10 @@ def recommend(commits: DataFrame, cutoff: date, top: int = 10, neighbours: int =
     charts = stash(charts.selectExpr("repo_id", "liveliness", "position AS chart_place"))
     known = join_spread(links.select(*LINK), charts.drop("liveliness"), ["repo_id"])
 
-    similar = most_similar(links.select(*LINK), top=neighbours, min_shared=1)
-    votes = join_spread(
-        similar, charts.withColumnRenamed("repo_id", "related_repo_id"), ["related_repo_id"]
-    ).selectExpr("repo_id", "chart_place", "sqrt(similarity) * liveliness AS vote")
+    votes = join_spread(_walks(links.select(*LINK), paths), charts, ["repo_id"])
     options = union_all(
         [
-            join_spread(links, votes, ["repo_id"]).select("author_login", "chart_place", "vote"),
+            votes.selectExpr("author_login", "chart_place", "sqrt(chance) * liveliness AS vote"),
             _chart_fillers(known, top),
             known.selectExpr("author_login", "chart_place", "true AS known"),
         ]
@@ -63,6 +60,37 @@ def recommend(commits: DataFrame, cutoff: date, top: int = 10, neighbours: int =
     )
 
 
+def _walks(links: DataFrame, paths: int) -> DataFrame:
+    """For each link, the ``chance`` of reaching each ``repo_id`` in two steps."""
+    bridges = links.groupBy("author_login").count().where("count > 1")
+    onward = stash(join_spread(links, bridges, ["author_login"], "left_semi"))
+    walks = links.selectExpr(
+        "author_login", "repo_id AS origin", "repo_id AS node", f"{paths}L AS paths", "1D AS chance"
+    )
+    for exits in (onward.select(*LINK), onward.select(*reversed(LINK))):
+        walks = _step(walks, exits.toDF("node", "next"))
+    arrivals = walks.groupBy("author_login", "origin", F.expr("node AS repo_id"))
+    return arrivals.agg(F.sum("chance").alias("chance"))
+
+
+def _step(walks: DataFrame, exits: DataFrame) -> DataFrame:
+    """Share each walk's paths out over its node's exits, from a random one of them onwards."""
+    exits = with_position(exits, ["node", "next"])
+    nodes = exits.groupBy("node").agg(F.min("position").alias("first"), F.count("*").alias("degree"))
+    taken = "first + (pmod(xxhash64(author_login, origin, node), degree) + nth) % degree AS position"
+    branched = (
+        join_spread(walks, nodes, ["node"])
+        .withColumn("branches", F.least("paths", "degree"))
+        .selectExpr("*", "explode(sequence(1, branches)) AS nth")
+        .selectExpr(
+            *("author_login", "origin", taken),
+            *("paths div branches AS paths", "chance / branches AS chance"),
+        )
+    )
+    arrivals = exits.selectExpr("position", "next AS node")
+    return join_spread(branched, arrivals, ["position"]).drop("position")
+
+
 def _chart_fillers(known: DataFrame, top: int) -> DataFrame:
     """Chart places that include each author's first ``top`` unknown ones.
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from forgeboard.network.links import Network
 from forgeboard.operators.joins import join_spread
-from forgeboard.runtime.scratch import stash, stash_measured
+from forgeboard.runtime.scratch import stash, working_space
 
 _ITERATIONS_PER_PLAN = 5
 
@@ -36,17 +36,19 @@ def pagerank(network: Network, iterations: int = 20, damping: float = 0.85) -> D
 def core(links: DataFrame, k: int = 3) -> DataFrame:
     """The repositories of the k-core, with their authors inside it and in all.
 
-    Nodes with fewer than ``k`` links are peeled off until there are none.
+    Nodes with fewer than ``k`` links are peeled off until there are none. The links are stored
+    once: each layer only takes its own links off the degrees of the nodes that remain.
     """
-
-    def well_linked(rows: DataFrame, node: str) -> DataFrame:
-        keepers = rows.groupBy(node).count().where(f"count >= {k}")
-        return join_spread(rows, keepers, [node], "left_semi")
-
-    links, size = stash_measured(links)
-    kept, size_before = links, None
-    while size and size != size_before:
-        size_before = size
-        kept, size = stash_measured(well_linked(well_linked(kept, "author_login"), "repo_id"))
-    inside = kept.groupBy("repo_id").agg(F.expr("count(*) AS core_authors"))
-    return inside.join(links.groupBy("repo_id").agg(F.expr("count(*) AS authors")), "repo_id")
+    repo, author = "'r' || repo_id", "'a' || author_login"
+    both_ways = f"stack(2, {repo}, {author}, {author}, {repo}) AS (node, neighbour)"
+    with working_space(links.sparkSession) as keep:
+        ties = keep(links.selectExpr(both_ways))
+        nodes = keep(ties.groupBy("node").agg(F.expr("count(*) AS degree")))
+        nodes = nodes.withColumn("at_first", F.col("degree"))
+        while not (peeled := nodes.where(f"degree < {k}").select("node")).isEmpty():
+            lost = join_spread(ties, peeled, ["node"]).groupBy(F.expr("neighbour AS node")).count()
+            staying = nodes.where(f"degree >= {k}").join(lost, "node", "left")
+            nodes = keep(staying.selectExpr("node", "degree - zeroifnull(count) AS degree", "at_first"))
+        repos = nodes.where("startswith(node, 'r')")
+        named = ("substr(node, 2) AS repo_id", "degree AS core_authors", "at_first AS authors")
+        return stash(repos.selectExpr(*named))

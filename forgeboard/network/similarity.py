@@ -1,8 +1,8 @@
 """Each repository's nearest neighbours by the Jaccard similarity of their authors, exactly.
 
 Repositories are paired only through ordinary authors, who have a bounded number of them. A *hub*
-has too many to pair up. But among repositories with the same hubs, the smallest are the most
-similar to any other, so only those few need to be offered as partners, and nothing is missed.
+has too many to pair up. But among repositories that all have certain hubs, the smallest are the
+most similar to any other, so only those few need to be offered as partners, and nothing is missed.
 """
 
 from __future__ import annotations
@@ -16,6 +16,9 @@ from forgeboard.runtime.scratch import stash, stash_measured
 
 HUB_SIZE = 64
 
+# A repository with more hubs than this has too many combinations of them to list.
+_FEW_HUBS = 6
+
 _PAIR = ("repo_id", "size", "related_repo_id", "related_size")
 _AS_RELATED = ("repo_id AS related_repo_id", "size AS related_size")
 
@@ -57,40 +60,60 @@ def most_similar(
 def _offers_through_hubs(hubs: DataFrame, top: int, min_shared: int, limit: int) -> list[DataFrame]:
     """Pairs that include every top partner with which a repository shares nothing but hubs.
 
-    Repositories with the same hubs form a team, and teams are paired in place of repositories.
-    Hubs that are in more than ``limit`` teams wait for another pass, whose teams are fewer for
-    ignoring the hubs already dealt with. The limit doubles each time, so the passes end.
+    Repositories with few hubs meet in their combinations of hubs, at a bounded cost each. Any others
+    are paired through the hubs that are in at most ``limit`` teams, which are then ignored. That
+    leaves them fewer hubs for the next pass. The limit doubles each time, so the passes end.
     """
-    offers, waiting = [], 1
-    while waiting:
-        # A 128-bit digest stands for the set of hubs, which may be too large to collect.
+    offers = []
+    while True:
+        # A 128-bit digest stands for the team: the set of hubs, which may be too large to collect.
         digest = ", ".join(f"bit_xor(xxhash64({seed}, author_login))" for seed in (1, 2))
         members = hubs.groupBy("repo_id", "size").agg(
             F.expr(f"concat_ws(':', {digest}) AS team"), F.expr("count(*) AS hubs")
         )
-        members = stash(members.where(f"hubs >= {min_shared}").drop("hubs"))
-        teamed = join_spread(hubs, members.drop("size"), ["repo_id"]).select("team", "author_login")
-        team_hubs, waiting = stash_measured(
-            _with_count(teamed.distinct(), "author_login", "teams"), f"count_if(teams > {limit})"
-        )
-
-        settled = team_hubs.where(f"teams <= {limit}")
-        rivals = settled.selectExpr("author_login", "team AS related_team")
-        team_pairs = settled.join(rivals, "author_login").select("team", "related_team").distinct()
-        # One more than ``top``, since a repository may be among the smallest of its own team.
-        smallest_first = Window.partitionBy("team").orderBy("size", "repo_id")
-        smallest = (
-            members.withColumn("place", F.row_number().over(smallest_first))
-            .where(f"place <= {top + 1}")
-            .selectExpr("team AS related_team", *_AS_RELATED)
+        members = members.where(f"hubs >= {min_shared}")
+        members, with_many = stash_measured(
+            members.selectExpr("* EXCEPT (hubs)", f"hubs > {_FEW_HUBS} AS many"), "count_if(many)"
         )
-        per_team = join_spread(team_pairs, smallest, ["related_team"])
-        offers.append(join_spread(members, per_team, ["team"]).select(*_PAIR))
-
+        teamed = join_spread(hubs, members.drop("size"), ["repo_id"])
+        offers.append(_offers_by_combination(teamed.where("NOT many"), top, min_shared))
+        if not with_many:
+            return offers
+
+        team_hubs = teamed.select("team", "many", "author_login").distinct()
+        team_hubs = stash(_with_count(team_hubs, "author_login", "teams"))
+        offers.append(_offers_by_team(team_hubs.where(f"teams <= {limit}"), members, top))
         unsettled = team_hubs.where(f"teams > {limit}").select("author_login").distinct()
         hubs = join_spread(hubs, unsettled, ["author_login"], "left_semi")
         limit *= 2
-    return offers
+
+
+def _offers_by_combination(hubs: DataFrame, top: int, min_shared: int) -> DataFrame:
+    """For each combination of a repository's hubs, the smallest repositories that have them all."""
+    holders = (
+        hubs.groupBy("repo_id", "size")
+        .agg(F.expr("sort_array(collect_list(author_login)) AS hubs"))
+        .selectExpr("*", "explode(sequence(1, shiftleft(1, size(hubs)) - 1)) AS chosen")
+        .where(f"bit_count(chosen) >= {min_shared}")
+        .selectExpr("repo_id", "size", "filter(hubs, (hub, n) -> getbit(chosen, n) = 1) AS shared")
+    )
+    return join_spread(holders, _smallest(holders, "shared", top), ["shared"]).select(*_PAIR)
+
+
+def _offers_by_team(team_hubs: DataFrame, members: DataFrame, top: int) -> DataFrame:
+    """Each team with many hubs and each team that shares one, offering their smallest members."""
+    rivals = team_hubs.selectExpr("author_login", "team AS rival")
+    meetings = team_hubs.where("many").join(rivals, "author_login")
+    team_pairs = meetings.selectExpr("stack(2, team, rival, rival, team) AS (own, team)").distinct()
+    offered = join_spread(team_pairs, _smallest(members, "team", top), ["team"]).drop("team")
+    return join_spread(members, offered.withColumnRenamed("own", "team"), ["team"]).select(*_PAIR)
+
+
+def _smallest(repos: DataFrame, group: str, top: int) -> DataFrame:
+    """One more than ``top`` per group, since a repository may be among the smallest of its own."""
+    place = F.row_number().over(Window.partitionBy(group).orderBy("size", "repo_id"))
+    leading = repos.withColumn("place", place).where(f"place <= {top + 1}")
+    return leading.selectExpr(group, *_AS_RELATED)
 
 
 def _shared_links(pairs: DataFrame, links: DataFrame) -> DataFrame:

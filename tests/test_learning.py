@@ -1,7 +1,7 @@
 """Learned models: better than the naive answer on held-out rows, and blind to those rows."""
 
 from collections import Counter, defaultdict
-from datetime import datetime
+from datetime import date, datetime
 from functools import partial
 from shutil import copytree
 
@@ -12,6 +12,7 @@ import pytest
 
 from forgeboard.learning import queries
 from forgeboard.learning.fitting import classify, with_group_effect
+from forgeboard.learning.outlook import commit_forecast
 from forgeboard.learning.peers import SIZES, peer_groups
 from forgeboard.models import sql as models
 from forgeboard.network.sql import LINKS
@@ -192,6 +193,14 @@ def test_the_forecast_beats_repeating_last_month(predicted):
     assert errors.predicted_commits < errors.previous_commits
 
 
+def test_the_forecast_learns_from_commits_of_years_ago(spark, sample_dir):
+    commits, month = queries.stg_commits(spark, sample_dir), date(2024, 3, 1)
+    thinned = commits.where("year(committer_date) <> 2020 OR month(committer_date) % 2 = 0")
+    one, other = (ordered(commit_forecast(rows, month)) for rows in (commits, thinned))
+    assert [row[:3] for row in one] == [row[:3] for row in other]
+    assert [row[3] for row in one] != pytest.approx([row[3] for row in other], rel=1e-3)
+
+
 def test_inferred_languages_beat_naming_the_commonest(predicted):
     rows = predicted(queries.infer_missing_language).dropna(subset="known_language")
     commonest = rows.known_language.value_counts(normalize=True).max()

@@ -6,7 +6,7 @@ from itertools import product
 
 import pytest
 
-from forgeboard.network import queries, sql
+from forgeboard.network import queries, similarity, sql
 from forgeboard.network.centrality import core, pagerank
 from forgeboard.network.communities import communities
 from forgeboard.network.components import contract, follow_merges
@@ -25,8 +25,9 @@ def complete(repos, authors):
     return set(product(repos, authors))
 
 
-@pytest.mark.parametrize("min_shared", [1, 2])
-def test_hubs_change_nothing_about_the_most_similar(graph, min_shared):
+@pytest.mark.parametrize(("min_shared", "few_hubs"), [(1, 6), (2, 6), (1, 2), (2, 2)])
+def test_hubs_change_nothing_about_the_most_similar(graph, monkeypatch, min_shared, few_hubs):
+    monkeypatch.setattr(similarity, "_FEW_HUBS", few_hubs)
     chance, repos = random.Random(2), [f"r{number:02}" for number in range(40)]
     reaches = [40, 30, 20, 12, *chance.choices([1, 2, 3, 4], k=50)]
     links = {(repo, f"a{n}") for n, k in enumerate(reaches) for repo in chance.sample(repos, k)}
@@ -44,6 +45,25 @@ def test_hubs_change_nothing_about_the_most_similar(graph, min_shared):
     assert ordered(most_similar(graph(links), 3, min_shared, hub_size=4)) == expected
 
 
+def test_candidates_grow_with_the_repositories_among_many_hubs(graph, monkeypatch):
+    candidates, shared_links = [], similarity._shared_links
+
+    def counting(pairs, links):
+        candidates.append(pairs.count())
+        return shared_links(pairs, links)
+
+    monkeypatch.setattr(similarity, "_shared_links", counting)
+    chance, hubs = random.Random(1), [f"hub{number}" for number in range(40)]
+    for size in (4000, 8000):
+        most_similar(graph((f"r{n}", hub) for n in range(size) for hub in chance.sample(hubs, 3)))
+    assert candidates[0] <= 24 * 4000
+    assert candidates[1] <= 2.2 * candidates[0]
+
+
+def test_a_star_contracts_in_two_steps(spark):
+    assert len(contract(spark.range(1000).selectExpr("id AS a", "500L AS b"))) == 2
+
+
 def test_a_long_chain_contracts_in_few_steps(spark):
     steps = contract(spark.range(299).selectExpr("id AS a", "id + 1 AS b"))
     assert len(steps) <= 12
