@@ -115,7 +115,9 @@ def recent_activity_of_events(events: DataFrame, as_of: date, days: int = RECENT
     return recent_activity(daily_activity(fold_old_days(events, as_of, days)), as_of, days)
 
 
-def repo_metrics(repositories: DataFrame, recent: DataFrame) -> DataFrame:
+def repo_metrics(
+    repositories: DataFrame, recent: DataFrame, groups: Sequence[str] = ()
+) -> DataFrame:
     """Listed repositories that were ever active, with their merge and resolution ratios."""
 
     def ratio(part: str, whole: str) -> Column:
@@ -125,7 +127,7 @@ def repo_metrics(repositories: DataFrame, recent: DataFrame) -> DataFrame:
         "pr_merge_ratio": ratio("total_merged_lifetime", "total_prs_lifetime_lifetime"),
         "issue_resolution_ratio": ratio("total_issues_closed_lifetime", "total_issues_lifetime"),
     }
-    return repositories.join(recent, "repo_id").withColumns(ratios)
+    return repositories.join(recent, [*groups, "repo_id"]).withColumns(ratios)
 
 
 def standings(

@@ -11,6 +11,7 @@ from forgeboard.models.lineage import Models
 from forgeboard.operators.frames import union_all
 from forgeboard.periods import QUARTER_END
 from forgeboard.quality import anomalies, audits, checks
+from forgeboard.quality.profile import profile
 from forgeboard.quality.suite import run_suite
 from forgeboard.schemas import COMMITS, ISSUES, PULL_REQUESTS, REPOSITORIES, SOURCES, Source
 from forgeboard.sources.exports import read_exports, read_raw
@@ -108,6 +109,11 @@ def export_differences(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.export_differences(read_raw(spark, data_dir, REPOSITORIES))
 
 
+def profile_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The nulls, range and commonest value of every column in every export."""
+    return union_all(profile(read_raw(spark, data_dir, source), source) for source in SOURCES)
+
+
 def audit_clock_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Commits dated after their export, by an unset clock, or applied before they were written."""
     return anomalies.clock_anomalies(read_raw(spark, data_dir, COMMITS))

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from forgeboard.models import sql as models
-from forgeboard.schemas import ISSUES, PULL_REQUESTS, REPOSITORIES, SOURCES
+from forgeboard.schemas import ISSUES, PULL_REQUESTS, REPOSITORIES, SOURCES, Source
 
 WITH_MODELS = f"""
 WITH stg_repositories AS ({models.STG_REPOSITORIES}), stg_commits AS ({models.STG_COMMITS}),
@@ -183,3 +183,25 @@ SELECT *, first(spelling) OVER alike AS usual_spelling, first(mentions) OVER ali
 FROM (SELECT *, count(*) AS mentions FROM mentioned WHERE spelling IS NOT NULL GROUP BY ALL)
 WINDOW alike AS (PARTITION BY kind, lower(trim(spelling, ' ')) ORDER BY mentions DESC, spelling)
 QUALIFY row_number() OVER alike > 1"""
+
+
+def _profile_of(source: Source, column: str) -> str:
+    is_time = source.columns[column] == "timestamp_ntz"
+    shown = "strftime(value, '%Y-%m-%d %H:%M:%S')" if is_time else "value::VARCHAR"
+    return f"""
+    SELECT *, null_count / row_count - lag(null_count / row_count) OVER (ORDER BY export_date)
+                  AS null_share_change
+    FROM (SELECT '{source.name}' AS table_name, export_date, '{column}' AS column_name,
+                 sum(n)::BIGINT AS row_count, sum(if(value IS NULL, n, 0))::BIGINT AS null_count,
+                 count(value) AS distinct_count,
+                 arg_min({shown}, value) AS min_value, arg_max({shown}, value) AS max_value,
+                 first({shown} ORDER BY n DESC, value) FILTER (value IS NOT NULL) AS top_value,
+                 max(if(value IS NULL, 0, n)) AS top_count
+          FROM (SELECT export_date, {column} AS value, count(*) AS n
+                FROM {source.name} GROUP BY ALL)
+          GROUP BY export_date)"""
+
+
+PROFILE_BRONZE = " UNION ALL ".join(
+    _profile_of(source, column) for source in SOURCES for column in source.columns
+)

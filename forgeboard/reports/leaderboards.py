@@ -18,6 +18,7 @@ from forgeboard.models.scoring import (
     STANDARD_RULE,
     ScoreRule,
     recent_activity,
+    repo_metrics,
     standings,
 )
 from forgeboard.operators.frames import union_all
@@ -34,10 +35,7 @@ def leaderboard_history(exports: Exports) -> DataFrame:
     All run dates are scored together, so the raw tables aren't read again for each.
     """
     run_dates = date_array(export_dates(exports.repositories))
-    listed = _listed_by_run(exports.repositories, run_dates)
-    recent = _recent_by_run(exports, run_dates)
-    metrics = checkpoint(listed.join(recent, ["run_date", "repo_id"]))
-
+    metrics = metrics_by_run(exports, run_dates)
     runs = Window.partitionBy("repo_id").orderBy(F.array_position(run_dates, F.col("run_date")))
     return (
         standings(metrics, groups=["run_date"])
@@ -47,6 +45,12 @@ def leaderboard_history(exports: Exports) -> DataFrame:
     )
 
 
+def metrics_by_run(exports: Exports, run_dates: Column) -> DataFrame:
+    """The stars and metrics of each repository on each ``run_date``, from the rows known by then."""
+    listed = _listed_by_run(exports.repositories, run_dates)
+    return checkpoint(repo_metrics(listed, _recent_by_run(exports, run_dates), ["run_date"]))
+
+
 def compare_rules(metrics: DataFrame, rule: ScoreRule) -> DataFrame:
     """Buckets, score and rank under ``rule``, beside the rank under the standard rule."""
     metrics = checkpoint(metrics.select("repo_id", *SCORED_METRICS))
@@ -141,25 +145,35 @@ def _listed_by_run(repositories: DataFrame, run_dates: Column) -> DataFrame:
     """The repositories whose newest row, as far as exported by each run date, isn't archived."""
     exported = greatest_per_key(repositories, ["full_name", "export_date"], ["updated_at"])
     # No two exports tie, so the columns that break ties needn't be copied to every later run.
-    states = exported.select("full_name", *REPOSITORIES.recency, "archived")
+    states = exported.select("full_name", *REPOSITORIES.recency, "archived", "stargazers_count")
     known = _known_by_run(states, run_dates)
     newest = greatest_per_key(known, ["run_date", "full_name"], REPOSITORIES.recency)
-    return newest.where("NOT archived").selectExpr("run_date", "full_name AS repo_id")
+    listed = newest.where("NOT archived")
+    return listed.selectExpr("run_date", "full_name AS repo_id", "stargazers_count AS stars_count")
 
 
 def _recent_by_run(exports: Exports, run_dates: Column) -> DataFrame:
-    """The scored metrics of every repository that had shown any activity by each run date."""
+    """The metrics of every repository that had shown any activity by each run date."""
     activity = exports.commits, exports.pull_requests, exports.issues
     events = gold.events_of_raw(*activity, keep=["export_date"])
-    # An event is copied only to the run or two in which it is recent. That a repository has been
-    # active at all is told by its first export.
+    # An event is copied only to the run or two in which it is recent. Lifetime totals come from
+    # one row per repository and export.
     in_period = _known_by_run(events, run_dates).where(f"activity_date >= run_date - {RECENT_DAYS}")
     fact = gold.daily_activity(in_period, ["run_date"])
     recent = recent_activity(fact, F.col("run_date"), groups=["run_date"])
-    first_seen = events.groupBy("repo_id").agg(F.min("export_date").alias("export_date"))
+    amounts = {
+        "total_prs_lifetime_lifetime": "prs_opened",
+        "total_merged_lifetime": "prs_merged",
+        "total_issues_lifetime": "issues_opened",
+        "total_issues_closed_lifetime": "issues_closed",
+    }
+    exported = events.groupBy("repo_id", "export_date").agg(
+        *[F.sum(amount).alias(total) for total, amount in amounts.items()]
+    )
     return (
-        _known_by_run(first_seen, run_dates)
-        .join(recent, ["run_date", "repo_id"], "left")
-        .select("run_date", "repo_id", *SCORED_METRICS)
-        .fillna(0, ["commits_30d", "prs_merged_30d", "unique_committers_30d"])
+        _known_by_run(exported, run_dates)
+        .groupBy("run_date", "repo_id")
+        .agg(*[F.sum(total).alias(total) for total in amounts])
+        .join(recent.drop(*amounts), ["run_date", "repo_id"], "left")
+        .fillna(0, ["commits_30d", "prs_merged_30d", "unique_committers_30d", *amounts])
     )

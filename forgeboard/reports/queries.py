@@ -11,7 +11,9 @@ from forgeboard.models.lineage import Models
 from forgeboard.models.queries import repo_metrics, stg_commits, stg_issues, stg_pull_requests
 from forgeboard.operators.history import replay_history
 from forgeboard.periods import QUARTER_END, QUARTER_START
+from forgeboard.plans.warehouse import Warehouse
 from forgeboard.reports import activity, contributors, estimates, leaderboards, lifecycle, versions
+from forgeboard.reports.backtest import backtest
 from forgeboard.runtime.scratch import new_folder
 from forgeboard.schemas import COMMITS, ISSUES, PULL_REQUESTS, REPOSITORIES
 from forgeboard.sources.exports import read_exports, read_raw
@@ -25,6 +27,11 @@ def leaderboard_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return leaderboards.leaderboard_history(read_exports(spark, data_dir))
 
 
+def score_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well past scores, their parts and the stars foretold the next 30 days' commits."""
+    return backtest(read_exports(spark, data_dir))
+
+
 def scoring_custom_weights(
     spark: SparkSession,
     data_dir: str,
@@ -164,6 +171,10 @@ def _scores_with(spark: SparkSession, data_dir: str, as_of: date, *columns: str)
 
 
 def _history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A warehouse's stored snapshots, or else what a snapshot of every export would have left."""
+    snapshots = Warehouse(spark, data_dir).tables["snap_repositories"]
+    if snapshots.exists():
+        return snapshots.read()
     raw = read_raw(spark, data_dir, REPOSITORIES)
     return replay_history(raw, REPOSITORIES.keys, *REPOSITORIES.recency)
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from forgeboard.models import sql as models
 from forgeboard.plans.sql import SNAPSHOT_REPOSITORIES
+from forgeboard.reports.backtest import MEASURES
 from forgeboard.schemas import SOURCES
 
 _SCORES_ON_RUN_DATE = models.over(
@@ -23,6 +24,30 @@ SELECT this.* EXCLUDE (run), previous.repo_rank AS previous_rank,
 FROM boards AS this
 LEFT JOIN boards AS previous ON previous.repo_id = this.repo_id AND previous.run = this.run - 1"""
 
+SCORE_BACKTEST = f"""
+WITH runs AS (
+    SELECT DISTINCT export_date AS run_date FROM raw_repositories
+    WHERE export_date + 30 <= (SELECT max(export_date) FROM raw_repositories)),
+boards AS MATERIALIZED (FROM runs, LATERAL ({_SCORES_ON_RUN_DATE})),
+observed AS (
+    SELECT run_date, unnest({list(MEASURES)}) AS measure,
+           round(unnest([{", ".join(MEASURES)}]), 6) AS x,
+           (SELECT count(DISTINCT sha) FROM raw_commits
+            WHERE repo_full_name = repo_id
+              AND committer_date::DATE - run_date BETWEEN 1 AND 30) AS y
+    FROM boards),
+ranked AS (
+    SELECT *, rank() OVER by_x + count(*) OVER by_x AS a, rank() OVER by_y + count(*) OVER by_y AS b
+    FROM observed WHERE x IS NOT NULL
+    WINDOW by_x AS (PARTITION BY run_date, measure ORDER BY x),
+           by_y AS (PARTITION BY run_date, measure ORDER BY y))
+SELECT run_date, measure, count(x) AS repo_count,
+       if(least(count(DISTINCT x), count(DISTINCT y)) > 1, round(corr(a, b), 9), NULL)
+           AS correlation
+FROM (SELECT run_date, unnest({list(MEASURES)}) AS measure FROM runs)
+LEFT JOIN ranked USING (run_date, measure)
+GROUP BY run_date, measure"""
+
 SCORING_CUSTOM_WEIGHTS = f"""
 WITH bucketed AS (
     SELECT repo_id, ntile(100) OVER (ORDER BY commits_30d, repo_id) AS a,
