@@ -45,6 +45,8 @@ def slices(texts: pa.Array, max_bytes: int) -> Iterator[slice]:
     while start < len(texts):
         stop = max(start + 1, int(np.searchsorted(bounds, bounds[start] + max_bytes, "right")) - 1)
         yield slice(start, stop)
+        # Arrow would keep what the slice needed, in every worker and beyond the end of the task.
+        pa.default_memory_pool().release_unused()
         start = stop
 
 

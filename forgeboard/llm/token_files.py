@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from functools import partial
 from itertools import chain, groupby, islice
 from operator import itemgetter
 from uuid import uuid4
@@ -31,7 +32,8 @@ from forgeboard.runtime.session import share_package, shuffle_partitions
 
 _INDEX = """doc_id long, n_tokens long, position long, stored_bytes long, checksum long,
             start long, file string"""
-_TOKENS_PER_BATCH = 2_000_000
+_DOCUMENTS = "doc_id long, start long, n_tokens long, ids binary"
+_TOKENS_PER_BATCH = 1_000_000
 
 
 def write_token_files(
@@ -92,20 +94,7 @@ def token_index(spark: SparkSession, folder: str) -> DataFrame:
     It has ``doc_id``, ``n_tokens``, its ``start`` among all tokens, and where its frame lies.
     """
     folder = Files(spark, folder).qualified(folder)
-
-    def entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        system, path = _file_system(folder)
-        for listed in chain.from_iterable(batch.to_pylist() for batch in batches):
-            with system.open_input_file(f"{path}/{listed['file']}") as file:
-                index = read_index(file)
-            start = listed["start"] + bounds_of(index["n_tokens"])[:-1]
-            name = pa.repeat(listed["file"], len(start))
-            yield pa.record_batch({**index, "start": start, "file": name})
-
-    share_package(spark)
-    manifest = spark.read.parquet(literal(f"{folder}/manifest"))
-    spread = manifest.repartitionByRange(shuffle_partitions(spark), "file")
-    return spread.mapInArrow(entries, _INDEX)
+    return _manifest(spark, folder).mapInArrow(partial(_index_of, folder), _INDEX)
 
 
 def read_token_files(
@@ -117,22 +106,43 @@ def read_token_files(
     integers, whatever width the files use.
     """
     folder = Files(spark, folder).qualified(folder)
-    index = token_index(spark, folder)
-    if wanted is not None:
-        index = index.join(wanted.select("doc_id"), "doc_id", "left_semi")
-        index = index.repartitionByRange(shuffle_partitions(spark), "start")
-        index = index.sortWithinPartitions("start")
+    if wanted is None:
+        return _manifest(spark, folder).mapInArrow(
+            lambda files: _documents_at(folder, _index_of(folder, files)), _DOCUMENTS
+        )
+    return (
+        token_index(spark, folder)
+        .join(wanted.select("doc_id"), "doc_id", "left_semi")
+        .repartitionByRange(shuffle_partitions(spark), "start")
+        .sortWithinPartitions("start")
+        .mapInArrow(partial(_documents_at, folder), _DOCUMENTS)
+    )
 
-    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        system, path = _file_system(folder)
-        for batch in batches:
-            portion = bounds_of(batch["n_tokens"].to_numpy())[:-1] // _TOKENS_PER_BATCH
-            for number in np.unique(portion):
-                rows = batch.filter(pa.array(portion == number))
-                ids = pa.array(_decoded(system, path, rows), pa.binary())
-                yield rows.select(["doc_id", "start", "n_tokens"]).append_column("ids", ids)
 
-    return index.mapInArrow(read, "doc_id long, start long, n_tokens long, ids binary")
+def _manifest(spark: SparkSession, folder: str) -> DataFrame:
+    share_package(spark)
+    files = spark.read.parquet(literal(f"{folder}/manifest"))
+    return files.repartitionByRange(shuffle_partitions(spark), "file")
+
+
+def _index_of(folder: str, files: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    system, path = _file_system(folder)
+    for listed in chain.from_iterable(batch.to_pylist() for batch in files):
+        with system.open_input_file(f"{path}/{listed['file']}") as file:
+            index = read_index(file)
+        start = listed["start"] + bounds_of(index["n_tokens"])[:-1]
+        name = pa.repeat(listed["file"], len(start))
+        yield pa.record_batch({**index, "start": start, "file": name})
+
+
+def _documents_at(folder: str, index: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    system, path = _file_system(folder)
+    for batch in index:
+        portion = bounds_of(batch["n_tokens"].to_numpy())[:-1] // _TOKENS_PER_BATCH
+        for number in np.unique(portion):
+            rows = batch.filter(pa.array(portion == number))
+            ids = pa.array(_decoded(system, path, rows), pa.binary())
+            yield rows.select(["doc_id", "start", "n_tokens"]).append_column("ids", ids)
 
 
 def _decoded(system: FileSystem, path: str, index: pa.RecordBatch) -> Iterator[bytes]:

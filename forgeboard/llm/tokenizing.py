@@ -19,8 +19,8 @@ from tokenizers import Tokenizer
 from forgeboard.llm.arrays import binary_array, utf8_bytes
 
 # Looking a slice up costs as much as the remembered parts are many, so slices are large.
-ENCODING_SLICE_BYTES = 12 << 20
-_REMEMBERED_PARTS = 1_000_000
+ENCODING_SLICE_BYTES = 8 << 20
+_REMEMBERED_PARTS = 600_000
 _WORDS_PER_CALL = 200
 
 # Cutting must leave the ids of these unchanged, or the vocabulary is given whole texts.
