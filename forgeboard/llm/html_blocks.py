@@ -38,6 +38,9 @@ _FURNITURE_WORDS = frozenset(
 _HEADER_WORDS = frozenset(["header", "head"])
 _ARTICLE_WORDS = frozenset("article main post entry story".split())
 
+# A top heading with this many words beside it heads a story, rather than a site and its motto.
+_STORY_WORDS = 30
+
 _NAME_PARTS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
@@ -107,7 +110,7 @@ class _Page(HTMLParser):
             self.end_block()
         elif tag == "br":
             self.handle_data(" ")
-        if tag in _VOID:
+        if tag in _VOID or (tag == "a" and "href" not in dict(attrs)):
             return
         if tag in _ENDED_BY_SIBLING and self._open[-1].tag == tag:
             self._close(tag)
@@ -191,24 +194,29 @@ def _spread_furniture(page: _Page) -> None:
 
 
 def _mark_body(page: _Page) -> None:
-    """Text in a marked article goes before any other, and text beside the headline counts more."""
-    weights = Counter()
+    """Text counts more in a marked article, and more again where it follows a top heading."""
+    words, headed = Counter(), set()
     for _, n_words, links, owner in page.blocks:
-        if not owner.furniture and links < 0.5:
-            container = owner.container
-            # A division with text of its own serves as a paragraph of the one around it.
-            if owner.tag == "div" and not owner.has_headline:
-                around = owner.parent.container
-                container = container if around.tag in _WHOLE_PAGE else around
-            weights[container] += n_words * (4 if container.has_headline else 1)
-    if not weights:
+        if owner.furniture or links >= 0.5:
+            continue
+        container = owner.container
+        # A division with text of its own serves as a paragraph of the one around it.
+        if owner.tag == "div" and not owner.has_headline:
+            around = owner.parent.container
+            container = container if around.tag in _WHOLE_PAGE else around
+        words[container] += n_words
+        if owner.tag == "h1":
+            headed.add(container)
+    if not words:
         return
 
     def merit(container: _Element) -> tuple[bool, bool, int]:
-        article = container.article
-        return bool(article and article.has_headline), bool(article), weights[container]
+        article, has_heading = container.article, container in headed
+        is_story = has_heading and words[container] >= _STORY_WORDS
+        weight = words[container] * (4 if article else 1) * (4 if has_heading else 1)
+        return bool(article and article.has_headline), is_story, weight
 
-    best = max(weights, key=merit)
+    best = max(words, key=merit)
     body = best.article or best
     body.in_body = True
     for element in page.elements[1:]:

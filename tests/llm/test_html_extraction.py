@@ -38,6 +38,8 @@ LAYOUTS = {
     "unnamed divisions": f"""<div class="a1">{MENU}</div><div class="a2">{NOISE}</div>
         <div class="a3"><h1>{TITLE}</h1>{BODY}</div><div class="a4"><div><a href="/u">Ann</a>
         <p>{prose(60, 6)}</p></div></div><div class="a5">&copy; {NOISE}</div>""",
+    "more comment than story": f"""<a name="top"><div><h1>{TITLE}</h1>{BODY}</div>
+        <div>{f"<p>{LONG_NOISE}</p>" * 5}</div><div><article><p>{NOISE}</p></article></div>""",
     "divisions as paragraphs": f"""<div>{MENU}</div><div><div>{TITLE}</div><div>{FIRST}</div>
         <div>{SHORT}</div><div>{LAST}</div></div><div>{MENU}{NOISE}</div>""",
     "table": f"""<table><tr><td>{MENU}<td><h1>{TITLE}</h1>{BODY}<td>{NOISE}<tr><td>{NOISE}
@@ -108,7 +110,7 @@ def test_rows_are_handled_where_they_lie_and_keep_their_columns(spark, tree):
 
 
 def test_blocks_know_their_neighbours(spark):
-    page = "<p>one <a>two</a></p><p>three</p><p><a>four five six</a></p>"
+    page = "<p>one <a href>two</a></p><p>three</p><p><a href>four five six</a></p>"
     table = block_table(local_rows(spark, "page_id long, html string", [(1, page)]))
     columns = ["previous_words", "previous_link_density", "next_words", "next_link_density"]
     assert ordered(table, "place", *columns) == [(0, 0, 0, 1, 0), (1, 2, 0.5, 3, 1), (2, 1, 0, 0, 0)]
