@@ -235,7 +235,7 @@ _ARGUMENTS = {
     "--bronze": {"metavar": "DATA", "help": "use this folder of raw tables as bronze"},
     "--strategy": _repeatable(_strategy, "TABLE=NAME", "replace, append_new, upsert or newest"),
     "--pattern": _repeatable(_per_table, "TABLE=GLOB", "which files belong to a table"),
-    "--key": _repeatable(_per_table, "TABLE=A,B", "another key; give it to every command alike"),
+    "--key": _repeatable(_per_table, "TABLE=A,B", "another key for the loads of a table"),
     "--tolerate": _repeatable(str, "PATTERN", "tests that may fail, such as 'unique:raw_*'"),
     "--prefix": {"default": "", "help": "what to put before each database's name, such as dev_"},
     "--every": {"metavar": "INTERVAL", "help": "keep running, and look this often: '10 minutes'"},

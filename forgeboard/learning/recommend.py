@@ -21,10 +21,10 @@ _HALF_LIFE_DAYS = 60
 def recommend(commits: DataFrame, cutoff: date, top: int = 10, paths: int = 128) -> DataFrame:
     """For each author active before ``cutoff``, the ``top`` repositories they haven't worked on.
 
-    This is a random-walk model. From each of an author's repositories a walk goes to a fellow author
-    and on to a repository of theirs, which gets a vote by the chance of that and by how lively it
-    is. The chances are estimated from ``paths`` walks per link, so the work is linear in the links.
-    Where that gives too few, the liveliest repositories of all fill the list.
+    This is a random-walk model. From each of an author's repositories a walk goes to a fellow
+    author and on to a repository of theirs, which gets a vote by the chance of that and by how
+    lively it is. The chances are estimated from ``paths`` walks per link, so the work is linear in
+    the links. Where that gives too few, the liveliest repositories of all fill the list.
     """
     idle_days = f"datediff('{cutoff}', max(author_date))"
     links = stash(
@@ -76,14 +76,14 @@ def _walks(links: DataFrame, paths: int) -> DataFrame:
 def _step(walks: DataFrame, exits: DataFrame) -> DataFrame:
     """Share each walk's paths out over its node's exits, from a random one of them onwards."""
     exits = with_position(exits, ["node", "next"])
-    nodes = exits.groupBy("node").agg(F.min("position").alias("first"), F.count("*").alias("degree"))
-    taken = "first + (pmod(xxhash64(author_login, origin, node), degree) + nth) % degree AS position"
+    nodes = exits.groupBy("node").agg(F.expr("min(position) first"), F.expr("count(*) degree"))
+    start = "pmod(xxhash64(author_login, origin, node), degree)"
     branched = (
         join_spread(walks, nodes, ["node"])
         .withColumn("branches", F.least("paths", "degree"))
         .selectExpr("*", "explode(sequence(1, branches)) AS nth")
         .selectExpr(
-            *("author_login", "origin", taken),
+            *("author_login", "origin", f"first + ({start} + nth) % degree AS position"),
             *("paths div branches AS paths", "chance / branches AS chance"),
         )
     )

@@ -48,7 +48,8 @@ def core(links: DataFrame, k: int = 3) -> DataFrame:
         while not (peeled := nodes.where(f"degree < {k}").select("node")).isEmpty():
             lost = join_spread(ties, peeled, ["node"]).groupBy(F.expr("neighbour AS node")).count()
             staying = nodes.where(f"degree >= {k}").join(lost, "node", "left")
-            nodes = keep(staying.selectExpr("node", "degree - zeroifnull(count) AS degree", "at_first"))
+            degree = "degree - zeroifnull(count) AS degree"
+            nodes = keep(staying.selectExpr("node", degree, "at_first"))
         repos = nodes.where("startswith(node, 'r')")
         named = ("substr(node, 2) AS repo_id", "degree AS core_authors", "at_first AS authors")
         return stash(repos.selectExpr(*named))

@@ -60,7 +60,7 @@ def most_similar(
 def _offers_through_hubs(hubs: DataFrame, top: int, min_shared: int, limit: int) -> list[DataFrame]:
     """Pairs that include every top partner with which a repository shares nothing but hubs.
 
-    Repositories with few hubs meet in their combinations of hubs, at a bounded cost each. Any others
+    Repositories with few hubs meet in their combinations of hubs, at a bounded cost each. Others
     are paired through the hubs that are in at most ``limit`` teams, which are then ignored. That
     leaves them fewer hubs for the next pass. The limit doubles each time, so the passes end.
     """

@@ -1,4 +1,4 @@
-"""Column profiles of each export, to notice one whose nulls, ranges or common values have shifted."""
+"""Column profiles of each export, to notice one whose nulls, ranges or top values have shifted."""
 
 from __future__ import annotations
 

@@ -54,7 +54,8 @@ def backtest(exports: Exports, days: int = 30) -> DataFrame:
 
 def _rank_correlations(observed: DataFrame) -> DataFrame:
     """Both sides of all trials are ranked in one range sort; ties take their mean rank."""
-    sides = observed.selectExpr(*_TRIAL, "repo_id", "posexplode(array(value, outcome)) AS (side, x)")
+    both = "posexplode(array(value, outcome)) AS (side, x)"
+    sides = observed.selectExpr(*_TRIAL, "repo_id", both)
     placed, tie = with_position(sides, ["x", "repo_id"], [*_TRIAL, "side"]), [*_TRIAL, "side", "x"]
     ranks = placed.groupBy(*tie).agg(F.expr("(min(position) + max(position)) / 2 AS rank"))
     correlation = "try_divide(covar_pop(a, b), stddev_pop(a) * stddev_pop(b))"

@@ -46,7 +46,7 @@ def leaderboard_history(exports: Exports) -> DataFrame:
 
 
 def metrics_by_run(exports: Exports, run_dates: Column) -> DataFrame:
-    """The stars and metrics of each repository on each ``run_date``, from the rows known by then."""
+    """Each repository's stars and metrics on each ``run_date``, from the rows known by then."""
     listed = _listed_by_run(exports.repositories, run_dates)
     return checkpoint(repo_metrics(listed, _recent_by_run(exports, run_dates), ["run_date"]))
 

@@ -2,7 +2,7 @@
 
 One call of Spark's CSV reader maps the columns of all files by position, so it would silently swap
 values between files whose headers differ. Here it only splits the files into records, in one scan
-whatever their sizes. ``from_csv`` then gives their fields, and each file's header is joined to them.
+whatever their sizes. ``from_csv`` gives their fields, and each file's header is joined to them.
 """
 
 from __future__ import annotations
@@ -68,7 +68,7 @@ class CsvFiles:
         names = (
             self._headers.select(F.posexplode("header").alias("place", "name"))
             .groupBy("name")
-            .agg(F.count("*"), F.expr("count_if(place = 0) AS firsts"), F.max("place").alias("last"))
+            .agg(*map(F.expr, ["count(*)", "count_if(place = 0) AS firsts", "max(place) AS last"]))
             .limit(MAX_COLUMNS + 1)
             .collect()
         )

@@ -87,7 +87,7 @@ class Bucketed:
 
     @contextmanager
     def _declared(self, spark: SparkSession, schema: StructType, clauses: str) -> Iterator[str]:
-        """Spark takes buckets only from the catalog. Dropping an external table leaves its files."""
+        """Spark takes buckets only from the catalog. Dropping an external table keeps its files."""
         name, keys = f"forgeboard_{uuid4().hex}", ", ".join(map(quoted, self.keys))
         spark.sql(
             f"""CREATE TABLE {name} ({schema.toNullable().toDDL()}) USING parquet

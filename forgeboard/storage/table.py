@@ -223,7 +223,8 @@ class Table:
             parts = _values(changes, self._stored_layout(loads).part)
             staying = self._joined(loads, parts, changes, "left_anti")
             arriving = changes.where(f"{ORIGIN.name} IS NOT NULL")
-            self._write(arriving, "advance" if advancing else "upsert", label, loads, staying, parts)
+            kind = "advance" if advancing else "upsert"
+            self._write(arriving, kind, label, loads, staying, parts)
 
     def compact(self) -> None:
         """Rewrite the current rows as one load, in as many buckets as this session calls for."""
@@ -232,7 +233,10 @@ class Table:
             self._write(self._scan(loads, self._current(loads)), "compact", None, loads)
 
     def _loads_to_build_on(self, rows: DataFrame, label: str | None) -> list[Load]:
-        """None if the rows are the first and have been written, or if their label is known."""
+        """The loads, compacted if that is due; none if the rows need no further write.
+
+        That is so if their label is known, or if they are the first and have just been written.
+        """
         loads = self.loads()
         if not loads:
             self._write(rows, "replace", label, loads)
@@ -333,7 +337,8 @@ class Table:
         names = [f"_key_{place}" for place in range(len(self.keys))]
         keys = batch.select(*map(quoted, self.keys)).toDF(*names).distinct()
         if pieces and isinstance(layout, Bucketed):
-            schema, root = StructType([*self._schema(loads), ORIGIN]), self._files.qualified(self.path)
+            schema = StructType([*self._schema(loads), ORIGIN])
+            root = self._files.qualified(self.path)
             stored = layout.read(self.spark, root, [piece.subfolder for piece in pieces], schema)
             keys = keys.repartition(layout.count, *names)
         else:

@@ -31,11 +31,12 @@ def commit_sessions(
     """Keep each author's sessions; only a pause of more than ``gap`` starts a new one."""
     spark = raw_commits.sparkSession
     commits = Table(spark, f"{folder}/commits", month_of="author_date")
-    # Sessions lie in the month of their end, since a commit can't affect those that ended before it.
+    # Sessions lie in the month of their end, as a commit can't affect those that ended before it.
     key, path = [*_AUTHOR, "session_end"], f"{folder}/sessions"
     sessions = Table(spark, path, key, month_of="session_end", schema=_SESSIONS_SCHEMA)
     reach = f"timestampadd(MICROSECOND, -{micros_in(gap)}, author_date)"
-    spanned = "explode(sequence(trunc(session_start, 'month'), date(session_end), INTERVAL 1 MONTH))"
+    first_month = "trunc(date(session_start), 'month')"
+    spanned = f"explode(sequence({first_month}, date(session_end), INTERVAL 1 MONTH))"
 
     def store(batch: DataFrame, label: str) -> None:
         commits.append(batch.distinct(), label)
