@@ -112,9 +112,10 @@ def mix_sources(docs: DataFrame, weight: Column, rule: MixRule = MixRule()) -> M
     sources = stash(_targets(sizes, weight, rule))
     slots = _slots(_shard_counts(sources, rule), sources, rule)
     block_start = f"block * {rule.block_words}"
+    # Slots are spun out of a small table, by whose size Spark would take them fit to broadcast.
     spans = (
         _blocks(sizes, sources, rule)
-        .join(slots, ["source_rank", "block"])
+        .join(slots.hint("merge"), ["source_rank", "block"])
         .withColumn("low", F.expr(f"greatest(start, {block_start})"))
         .withColumn("high", F.expr(f"least(start + size, {block_start} + slot_words)"))
         .where("high > low")
