@@ -22,9 +22,9 @@ from pyspark.sql import functions as F
 from forgeboard.llm.corpus import one_row_per_id
 from forgeboard.llm.lsh_forest import forest_candidates
 from forgeboard.llm.prefix_filter import pivot_pairs, prefix_entries, remaining_pairs
-from forgeboard.llm.shingles import are_similar, sketch
+from forgeboard.llm.shingles import are_similar, may_be_similar, sketch
 from forgeboard.network.components import contract, follow_merges
-from forgeboard.operators.joins import broadcast_if_small, join_salted, join_spread
+from forgeboard.operators.joins import join_salted, join_spread
 from forgeboard.runtime.scratch import Stash, stash, working_space
 
 
@@ -58,7 +58,7 @@ def near_duplicate_groups(docs: DataFrame, rule: SimilarityRule = SimilarityRule
 def drop_near_duplicates(docs: DataFrame, rule: SimilarityRule = SimilarityRule()) -> DataFrame:
     """The one row of each group that ``near_duplicate_groups`` keeps, with all its columns."""
     docs = one_row_per_id(docs)
-    dropped = broadcast_if_small(_groups(docs, rule).where("NOT kept").select("doc_id"))
+    dropped = _groups(docs, rule).where("NOT kept").select("doc_id").hint("shuffle_hash")
     return docs.join(dropped, docs["doc_id"] == dropped["doc_id"], "left_anti")
 
 
@@ -70,29 +70,31 @@ def _groups(docs: DataFrame, rule: SimilarityRule) -> DataFrame:
         sets = keep(
             sketches.where("size > 0")
             .groupBy("digest", "size")
-            .agg(F.min("doc_id").alias("node"), F.first("signature").alias("signature"))
+            .agg(
+                F.min("doc_id").alias("node"),
+                *(F.first(name).alias(name) for name in ("signature", "parity")),
+            )
         )
         candidates = keep(forest_candidates(sets, rule.leaf_size, rule.percent))
-        components = _components(candidates, texts, rule, keep)
+        components = _components(candidates, sets, texts, rule, keep)
         least = components.groupBy("component").agg(F.min("node").alias("least"))
-        names = (
-            sets.join(join_spread(components, least, ["component"]), "node", "left")
-            .selectExpr("digest", "coalesce(least, node) AS name")
-        )
+        named = sets.join(join_spread(components, least, ["component"]), "node", "left")
+        names = named.selectExpr("digest", "coalesce(least, node) AS name")
         return stash(
-            join_salted(sketches.drop("signature"), names, ["digest"], "left")
+            join_salted(sketches, names, ["digest"], "left")
             .selectExpr("doc_id", "size AS n_shingles", "coalesce(name, doc_id) AS component_id")
             .withColumn("kept", F.expr("doc_id = component_id"))
         )
 
 
 def _components(
-    candidates: DataFrame, all_texts: DataFrame, rule: SimilarityRule, keep: Stash
+    candidates: DataFrame, sets: DataFrame, all_texts: DataFrame, rule: SimilarityRule, keep: Stash
 ) -> DataFrame:
     """A ``component`` label for each ``node`` that has a candidate."""
-    involved = keep(candidates.selectExpr("explode(array(node, other)) AS node").distinct())
-    texts = keep(all_texts.join(broadcast_if_small(involved), "node", "left_semi"))
-    components = involved.selectExpr("node", "node AS component")
+    ends = candidates.selectExpr("explode(array(node, other)) AS node").distinct()
+    nodes = keep(sets.join(ends, "node").selectExpr("node", "size", "parity", "node AS component"))
+    # The corpus is shuffled once, and not sorted; the waves then move only these texts.
+    texts = keep(all_texts.join(nodes.hint("shuffle_hash"), "node", "left_semi"))
     pairs = candidates.where("node <> other")
 
     closest = (
@@ -100,35 +102,40 @@ def _components(
         .agg(F.expr("array(min(other), min(struct(-affinity, other)).other) AS others"))
         .selectExpr("node", "explode(array_distinct(others)) AS other")
     )
-    components = _connect(components, closest, texts, rule, keep)
+    nodes = _connect(nodes, closest, texts, rule, keep)
 
-    crowded = texts.join(candidates.where("node = other"), "node", "left_semi")
+    crowded = nodes.join(candidates.where("node = other"), "node", "left_semi").join(texts, "node")
     entries = prefix_entries(crowded, rule.shingle_words, rule.percent, keep)
     likely = pairs.where("complete").select("node", "other")
     likely = likely.union(pivot_pairs(entries, rule.percent)).distinct()
-    components = _connect(components, likely, texts, rule, keep)
+    nodes = _connect(nodes, likely, texts, rule, keep)
 
-    rest = remaining_pairs(entries.join(components, "node"), rule.percent, keep).distinct()
-    return _connect(components, rest, texts, rule, keep)
+    labelled = entries.join(nodes.select("node", "component"), "node")
+    rest = remaining_pairs(labelled, rule.percent, keep).distinct()
+    return _connect(nodes, rest, texts, rule, keep).select("node", "component")
 
 
 def _connect(
-    components: DataFrame, pairs: DataFrame, texts: DataFrame, rule: SimilarityRule, keep: Stash
+    nodes: DataFrame, pairs: DataFrame, texts: DataFrame, rule: SimilarityRule, keep: Stash
 ) -> DataFrame:
     """Compare the pairs that lie in different components, and merge those that prove similar."""
-    apart = keep(_with_both(pairs, components, "a", "b").where("a <> b"))
+    apart = keep(
+        _with_both(pairs, nodes.select("node", F.struct("component", "size", "parity")))
+        .where(f"a.component <> b.component AND {may_be_similar(rule.percent)}")
+        .selectExpr("node", "other", "struct(a.component AS a, b.component AS b) AS components")
+    )
     if apart.isEmpty():
-        return components
-    merges = contract(_confirmed(apart, texts, rule))
-    return keep(follow_merges(components, "component", merges)) if merges else components
+        return nodes
+    merges = contract(_confirmed(apart, texts, rule).select("components.*"))
+    return keep(follow_merges(nodes, "component", merges)) if merges else nodes
 
 
 def _confirmed(pairs: DataFrame, texts: DataFrame, rule: SimilarityRule) -> DataFrame:
-    similar = are_similar("text", "other_text", rule.shingle_words, rule.percent)
-    return _with_both(pairs, texts, "text", "other_text").where(similar).select(*pairs.columns)
+    similar = are_similar("a", "b", rule.shingle_words, rule.percent)
+    return _with_both(pairs, texts).where(similar).select(*pairs.columns)
 
 
-def _with_both(pairs: DataFrame, lookup: DataFrame, of_node: str, of_other: str) -> DataFrame:
-    """Look up a value for either end of each pair."""
-    pairs = join_spread(pairs, lookup.toDF("node", of_node), ["node"])
-    return join_spread(pairs, lookup.toDF("other", of_other), ["other"])
+def _with_both(pairs: DataFrame, lookup: DataFrame) -> DataFrame:
+    """Add what a table of nodes and values has for the two ends of each pair, as ``a`` and ``b``."""
+    pairs = join_spread(pairs, lookup.toDF("node", "a"), ["node"])
+    return join_spread(pairs, lookup.toDF("other", "b"), ["other"])

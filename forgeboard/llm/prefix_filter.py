@@ -10,20 +10,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from forgeboard.llm.shingles import PARITY_LONGS, hashed_set
+from forgeboard.llm.shingles import may_be_similar, shingle_hashes
 from forgeboard.operators.joins import join_spread
 from forgeboard.runtime.scratch import Stash
 
 _ENTRIES_PER_SALT = 2000
 
 
-def prefix_entries(texts: DataFrame, width: int, percent: int, keep: Stash) -> DataFrame:
+def prefix_entries(sets: DataFrame, width: int, percent: int, keep: Stash) -> DataFrame:
     """A row for each ``shingle`` that may be the first which a ``node`` shares with a similar set.
 
-    ``reach`` is the size of the largest set that it could then be similar to.
+    ``reach`` is the size of the largest set that it could then be similar to. ``sets`` has each
+    node's ``text``, ``size`` and ``parity``.
     """
-    sets = keep(texts.select("node", hashed_set(width).alias("set")).select("node", "set.*"))
-    held = sets.selectExpr("node", "size(shingles) AS size", "explode(shingles) AS shingle")
+    sets = keep(sets.select("node", "size", "parity", shingle_hashes(width).alias("shingles")))
+    held = sets.selectExpr("node", "size", "explode(shingles) AS shingle")
     shared = held.groupBy("shingle").count().where("count > 1")
     commonest_first = Window.partitionBy("node").orderBy(F.desc("count"), "shingle")
     return keep(
@@ -32,7 +33,7 @@ def prefix_entries(texts: DataFrame, width: int, percent: int, keep: Stash) -> D
         .where(f"100 * overlap >= {percent}L * size")
         .withColumn("reach", F.expr(f"{100 + percent} * overlap div {percent} - size"))
         .join(sets.select("node", "parity"), "node")
-        .selectExpr("shingle", "node", "bigint(size) AS size", "reach", "parity")
+        .select("shingle", "node", "size", "reach", "parity")
     )
 
 
@@ -85,9 +86,8 @@ def remaining_pairs(entries: DataFrame, percent: int, keep: Stash) -> DataFrame:
 
 def _may_match(percent: int) -> str:
     """What must hold if the entries ``a`` and ``b`` are similar and this is their first shingle."""
-    flips = " + ".join(f"bit_count(a.parity[{n}] ^ b.parity[{n}])" for n in range(PARITY_LONGS))
-    return f"""a.node <> b.node AND a.size <= b.reach AND b.size <= a.reach
-               AND {100 + percent} * ({flips}) <= {100 - percent} * (a.size + b.size)"""
+    within_reach = "a.size <= b.reach AND b.size <= a.reach"
+    return f"a.node <> b.node AND {within_reach} AND {may_be_similar(percent)}"
 
 
 def _as_pairs(matches: DataFrame) -> DataFrame:

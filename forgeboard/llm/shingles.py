@@ -26,34 +26,38 @@ _MIXER = np.uint64(0x9E3779B97F4A7C15)
 
 
 def sketch(width: int, n_bands: int) -> Column:
-    """A struct of the set's ``size``, a 128-bit ``digest`` of it, and its MinHash ``signature``."""
+    """A struct of the set's ``size``, 128-bit ``digest``, MinHash ``signature`` and ``parity``."""
 
     def compute(texts: pa.Array) -> pa.Array:
         hashes, bounds = hashed_sets(texts, width)
         digests = map(xxhash.xxh3_128_digest, np.split(hashes, bounds[1:-1]))
-        signatures = _rows_as_lists(_signatures(hashes, bounds, n_bands))
-        fields = [np.diff(bounds), pa.array(digests, pa.binary()), signatures]
-        return pa.StructArray.from_arrays(fields, ["size", "digest", "signature"])
+        fields = {
+            "size": np.diff(bounds),
+            "digest": pa.array(digests, pa.binary()),
+            "signature": _rows_as_lists(_signatures(hashes, bounds, n_bands)),
+            "parity": _rows_as_lists(_parities(hashes, bounds)),
+        }
+        return pa.StructArray.from_arrays(list(fields.values()), list(fields))
 
-    return from_text(compute, "struct<size long, digest binary, signature array<long>>")
+    fields = "size long, digest binary, signature array<long>, parity array<long>"
+    return from_text(compute, f"struct<{fields}>")
 
 
-def hashed_set(width: int) -> Column:
-    """A struct of the hashes of all ``shingles``, and a bitmap of their ``parity``.
-
-    Each shingle flips one bit, so two sets differ in at least as many shingles as bits.
-    """
-
+def shingle_hashes(width: int) -> Column:
     def compute(texts: pa.Array) -> pa.Array:
         hashes, bounds = hashed_sets(texts, width)
-        signed, n_bits = hashes.view(np.int64), 64 * PARITY_LONGS
-        flips = np.zeros((len(texts), n_bits), np.uint8)
-        np.bitwise_xor.at(flips, (owners(bounds), signed % n_bits), 1)
-        parity = _rows_as_lists(np.packbits(flips, axis=1).view(np.int64))
-        shingles = pa.ListArray.from_arrays(bounds.astype(np.int32), signed)
-        return pa.StructArray.from_arrays([shingles, parity], ["shingles", "parity"])
+        return pa.ListArray.from_arrays(bounds.astype(np.int32), hashes.view(np.int64))
 
-    return from_text(compute, "struct<shingles array<long>, parity array<long>>")
+    return from_text(compute, "array<long>")
+
+
+def may_be_similar(percent: int) -> str:
+    """A condition on the ``size`` and ``parity`` of structs ``a`` and ``b`` that similar sets meet.
+
+    Each shingle flips one bit of its set's parity, so sets differ in no fewer shingles than bits.
+    """
+    flips = " + ".join(f"bit_count(a.parity[{n}] ^ b.parity[{n}])" for n in range(PARITY_LONGS))
+    return f"{100 + percent} * ({flips}) <= {100 - percent} * (a.size + b.size)"
 
 
 def are_similar(one: str, other: str, width: int, percent: int) -> Column:
@@ -115,6 +119,13 @@ def _signatures(hashes: np.ndarray, bounds: np.ndarray, n_bands: int) -> np.ndar
     return digits.view(np.int64)
 
 
+def _parities(hashes: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    parities = np.zeros((len(bounds) - 1) * PARITY_LONGS, np.int64)
+    bits = owners(bounds) * 64 * PARITY_LONGS + hashes.view(np.int64) % (64 * PARITY_LONGS)
+    np.bitwise_xor.at(parities, bits >> 6, 1 << (bits & 63))
+    return parities.reshape(-1, PARITY_LONGS)
+
+
 def _rows_as_lists(matrix: np.ndarray) -> pa.ListArray:
     bounds = np.arange(len(matrix) + 1, dtype=np.int32) * matrix.shape[1]
     return pa.ListArray.from_arrays(bounds, matrix.ravel())
