@@ -67,25 +67,31 @@ class Mix:
             "doc_id", "size", "source_size", "target", "coalesce(taken, 0) AS taken", "source"
         )
 
-    def documents(self) -> DataFrame:
-        """The input rows, once per epoch that takes from them.
-
-        A row is unchanged unless a block boundary divides it and the epoch takes only some of its
-        blocks. Its text is then those words, in order and with their white space.
-        """
-        spans = F.sort_array(F.collect_list(F.struct("first_word", "n_words"))).alias("spans")
-        whole = (F.sum("n_words") == F.max("size")).alias("whole")
-        takes = self.spans.groupBy("doc_id", "epoch").agg(spans, whole).hint("shuffle_hash")
-        rows = self.docs.select("doc_id", F.struct("*").alias("row")).join(takes, "doc_id")
+    def passages(self) -> DataFrame:
+        """The ``spans`` with their ``text``: exactly the words taken, with their white space."""
+        spans = self.spans.groupBy("doc_id").agg(F.collect_list(F.struct("*")).alias("spans"))
 
         def cut(words: Column) -> Column:
-            parts = F.transform("spans", lambda s: F.slice(words, s.first_word + 1, s.n_words))
-            return F.array_join(F.flatten(parts), "")
+            def with_text(span: Column) -> Column:
+                taken = F.slice(words, span["first_word"] + 1, span["n_words"])
+                return span.withField("text", F.array_join(taken, ""))
+
+            return F.transform("spans", with_text)
 
-        # The one-element array makes the text split once, however many spans it has.
-        words = F.array(F.regexp_extract_all("row.text", F.lit(f"{WORD}{SPACE}*"), 0))
-        text = F.when(F.col("whole"), F.col("row.text")).otherwise(F.transform(words, cut)[0])
-        return rows.select(F.col("row").withField("text", text).alias("row")).select("row.*")
+        # The one-element array makes a text split once, however many spans it has.
+        words = F.array(F.regexp_extract_all("text", F.lit(f"{WORD}{SPACE}*"), 0))
+        texts = self.docs.select("doc_id", "text").join(spans.hint("shuffle_hash"), "doc_id")
+        return texts.select(F.inline(F.transform(words, cut)[0]))
+
+    def documents(self) -> DataFrame:
+        """The mix rounded to whole input rows, for a later packing that is to cut as few as it can.
+
+        A document goes with the block that holds its middle word, and so comes once for each epoch
+        that draws this block. Each source keeps its target on average.
+        """
+        middles = self.spans.where("size div 2 - first_word BETWEEN 0 AND n_words - 1")
+        rows = self.docs.select("doc_id", F.struct("*").alias("row"))
+        return rows.join(middles.select("doc_id").hint("shuffle_hash"), "doc_id").select("row.*")
 
 
 def cyclic_weights(*weights: float) -> Column:

@@ -8,7 +8,7 @@ import corpus_pipeline
 from forgeboard.llm import recipe
 from forgeboard.operators.frames import local_rows
 from forgeboard.runtime.scratch import stash
-from tests.llm.support import ODD_TEXTS, documents, edited, prose, token_ids, with_clashes, words
+from tests.llm.support import ODD_TEXTS, documents, edited, prose, token_ids, with_clashes
 from tests.support import bag, ordered
 
 CLEAN = {n: prose(80 + 7 * n, n) for n in range(40)} | {40: prose(20_000, "long")}
@@ -54,12 +54,12 @@ def test_all_but_the_last_stage_keep_the_columns(results):
     assert all(rows.dtypes == results["input"].dtypes for rows in list(results.values())[:-1])
 
 
-def test_the_mix_has_its_volume(results):
-    mixed = results["source_mix"].collect()
-    volume = 1.5 * sum(len(words(text)) for text in CLEAN.values())
-    assert sum(len(words(row.text)) for row in mixed) == pytest.approx(volume, abs=2)
-    assert max(ids_in(results["source_mix"]).values()) == 2
-    assert all(row.n_chars == len(row.text) for row in mixed)
+def test_the_mix_repeats_whole_documents_as_it_drew_them(results):
+    copies = ids_in(results["source_mix"])
+    assert set(bag(results["source_mix"])) <= set(bag(results["near_duplicates"]))
+    assert max(copies.values()) == 2
+    for row in recipe.training_mix(results["near_duplicates"]).report().collect():
+        assert abs(copies[row.doc_id] - row.taken / row["size"]) < 1
 
 
 def test_every_token_of_the_mix_is_packed(results):

@@ -7,11 +7,11 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from forgeboard.llm import queries
-from forgeboard.llm.corpus import read_table
+from forgeboard.llm import queries, recipe
+from forgeboard.llm.corpus import WORD, read_table
 from forgeboard.llm.mixing import MixRule, cyclic_weights, mix_sources, named_weights, permuted
 from tests.llm.support import ODD_TEXTS, documents, prose, with_clashes, words
-from tests.support import ordered, plan_of
+from tests.support import bag, ordered, plan_of
 
 RULE = MixRule(volume=1.5, max_epochs=2, block_words=16, shard_blocks=50)
 WEIGHTS = (3, 1, 2)
@@ -92,19 +92,30 @@ def test_shards_are_full_and_their_source_counts_vary_like_a_multinomial(mix):
     assert per_shard.var() == pytest.approx(RULE.shard_blocks * share * (1 - share), rel=0.5)
 
 
-def test_the_mixed_documents_hold_exactly_the_taken_words(mix, docs):
+def test_passages_hold_exactly_the_taken_words(mix, docs):
     texts = {row.doc_id: row.text for row in docs.collect()}
-    taken = defaultdict(list)
-    for span in mix.spans.orderBy("first_word").collect():
-        own = words(texts[span.doc_id]) if span["size"] < 1000 else texts[span.doc_id].split()
-        taken[span.doc_id, span.epoch] += own[span.first_word : span.first_word + span.n_words]
-    mixed = mix.documents()
-    rows = mixed.collect()
-    assert mixed.columns == docs.columns
-    expected = sorted((doc_id, own) for (doc_id, _), own in taken.items())
-    assert sorted((row.doc_id, words(row.text)) for row in rows) == expected
-    whole = [row for row in rows if words(row.text) == words(texts[row.doc_id])]
-    assert whole and all(row.text == texts[row.doc_id] for row in whole)
+    split = {doc_id: words(text) for doc_id, text in texts.items()}
+    passages = mix.passages()
+    assert ordered(passages.drop("text")) == ordered(mix.spans)
+    for row in passages.collect():
+        assert words(row.text) == split[row.doc_id][row.first_word : row.first_word + row.n_words]
+        assert row.text in texts[row.doc_id]
+
+
+def test_whole_documents_follow_the_block_of_their_middle_word(mix, docs):
+    rows, expected = {row.doc_id: tuple(row) for row in docs.collect()}, Counter()
+    for span in mix.spans.collect():
+        if span["size"] // 2 in range(span.first_word, span.first_word + span.n_words):
+            expected[rows[span.doc_id]] += 1
+    assert set(expected.values()) == {1, 2}
+    assert bag(mix.documents()) == expected
+
+
+def test_whole_documents_come_near_the_targets(spark, large_sample_dir):
+    mix = recipe.training_mix(read_table(spark, large_sample_dir, "documents"))
+    taken = mix.documents().groupBy("source").agg(F.sum(F.regexp_count("text", F.lit(WORD))))
+    targets = dict(ordered(mix.sources, "source", "target"))
+    assert dict(taken.collect()) == pytest.approx(targets, rel=0.1)
 
 
 def test_a_source_without_weight_gives_nothing(spark):
