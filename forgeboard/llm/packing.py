@@ -4,7 +4,7 @@ Each step range-sorts the waiting pieces together with the gaps of the open sequ
 first. In that order gaps and pieces pair up like brackets: a piece takes its successor, the
 smallest unclaimed gap that holds it, and of two pieces that want one gap the higher ranked wins.
 Bracket depth is a running sum, so all partitions sweep at once. The gaps are then updated, and
-the pieces that found none go into the next step. Typical corpora take under ten steps.
+the pieces that found none go into the next step. Typical corpora take about ten steps.
 """
 
 from __future__ import annotations
@@ -126,12 +126,14 @@ def _counts_by_size(state: DataFrame, capacity: int) -> tuple[np.ndarray, np.nda
 
 
 def _sequences_needed(waiting: np.ndarray, gaps: np.ndarray) -> int:
-    """How many more sequences any packing of the waiting pieces would have to open.
+    """How many more sequences any packing of the longer waiting pieces would have to open.
 
     For each length, the pieces at least that long must fit the gaps at least that large, both by
-    their tokens and by their number. The longest piece therefore finds a gap in every step.
+    their tokens and by their number. The longest piece therefore finds a gap in every step. None
+    are opened yet for pieces under a third as long, which are better spent on filling gaps.
     """
     capacity, sizes = len(waiting) - 1, np.arange(len(waiting))
+    waiting = np.where(3 * sizes > np.flatnonzero(waiting)[-1], waiting, 0)
 
     def from_each_size(counts: np.ndarray) -> np.ndarray:
         return np.cumsum(counts[::-1])[::-1]
