@@ -26,8 +26,10 @@ MAX_REPEAT_PERCENT = 50
 # Fitting collects one row per pattern of votes, of which there are 3 to this power at most.
 MAX_RULES = 12
 
-# Before any document is seen, a rule counts as right in 8 of 10 votes on either kind of document.
-_PRIOR_VOTES, _PRIOR_ACCURACY = 10, 0.8
+# What is believed before any document is seen, with the weight of so many documents: most are good,
+# a rule seldom objects to a good one, and a bad one offends only some of the rules.
+_PRIOR_WEIGHT = 10
+_PRIOR_GOOD_SHARE, _PRIOR_ON_GOOD, _PRIOR_ON_BAD = 0.8, 0.95, 0.4
 
 
 @dataclass(frozen=True)
@@ -129,31 +131,32 @@ def keep_passing(docs: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
 
 
 def _expectation_maximisation(
-    votes: np.ndarray, counts: np.ndarray, tolerance: float = 1e-7
+    votes: np.ndarray, counts: np.ndarray, tolerance: float = 1e-7, max_steps: int = 10_000
 ) -> tuple[float, np.ndarray, np.ndarray]:
     says_good, says_bad = (votes == GOOD).astype(float), (votes == BAD).astype(float)
     voted = says_good + says_bad
 
-    def smoothed(right: np.ndarray, cast: np.ndarray) -> np.ndarray:
-        return (right + _PRIOR_VOTES * _PRIOR_ACCURACY) / (cast + _PRIOR_VOTES)
+    def smoothed(right: np.ndarray, cast: np.ndarray, prior: float) -> np.ndarray:
+        return (right + _PRIOR_WEIGHT * prior) / (cast + _PRIOR_WEIGHT)
 
-    # Junk is usually bad in only a few ways, so the start is that every objection halves the odds.
+    # To start with, every objection halves the chance of being good.
     posterior = 0.5 ** says_bad.sum(axis=1)
-    while True:
+    for _ in range(max_steps):
         good, bad = counts * posterior, counts * (1 - posterior)
-        good_share = float(smoothed(good.sum(), counts.sum()))
-        on_good = smoothed(good @ says_good, good @ voted)
-        on_bad = smoothed(bad @ says_bad, bad @ voted)
+        good_share = float(smoothed(good.sum(), counts.sum(), _PRIOR_GOOD_SHARE))
+        on_good = smoothed(good @ says_good, good @ voted, _PRIOR_ON_GOOD)
+        on_bad = smoothed(bad @ says_bad, bad @ voted, _PRIOR_ON_BAD)
         # A rule that seems worse than chance is taken to say nothing: it votes alike on both kinds.
         misleading = on_good + on_bad < 1
-        alike = (counts @ says_good + _PRIOR_VOTES) / (counts @ voted + 2 * _PRIOR_VOTES)
+        alike = smoothed(counts @ says_good, counts @ voted, 0.5)
         on_good, on_bad = np.where(misleading, [alike, 1 - alike], [on_good, on_bad])
 
         in_favour, against = _evidence(on_good, on_bad)
         log_odds = _logit(good_share) + says_good @ in_favour + says_bad @ against
         previous, posterior = posterior, 1 / (1 + np.exp(-log_odds))
         if np.abs(posterior - previous).max(initial=0) < tolerance:
-            return good_share, on_good, on_bad
+            break
+    return good_share, on_good, on_bad
 
 
 def _evidence(on_good: np.ndarray, on_bad: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
