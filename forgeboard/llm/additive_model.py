@@ -47,7 +47,7 @@ class AdditiveModel:
 def fit_additive_model(
     features: np.ndarray, labels: np.ndarray, boosting: Boosting = Boosting()
 ) -> AdditiveModel:
-    """Fit to a matrix of rows by features and labels of 0 or 1. Without rows, all scores are 0.5."""
+    """Fit to a matrix of rows by features and labels of 0 or 1. Without rows, scores are 0.5."""
     edges = tuple(_bin_edges(column, boosting.max_bins) for column in features.T)
     bins = _binned(features, edges)
     intercept = float(np.log((labels.sum() + 1) / (len(labels) - labels.sum() + 1)))

@@ -140,7 +140,7 @@ class _Page(HTMLParser):
         self._parts, self._link_chars = [], 0
 
     def _close(self, tag: str) -> None:
-        """End the innermost such element and all that was left open in it; stray tags do nothing."""
+        """End the innermost such element and all that is open in it; stray tags do nothing."""
         while self._open_tags[tag]:
             element = self._open.pop()
             self._open_tags[element.tag] -= 1

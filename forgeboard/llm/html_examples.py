@@ -76,8 +76,8 @@ EXAMPLE_PAGES = {
     "unnamed divisions": f"""
         <div>{_other(3)}</div><div>{_other(6, tag="div", linked=6)}</div>
         <div>{_other(29, linked=2)}</div><div>{_main(10, tag="h1")}{_main(57, 2, 8, 101, 15)}</div>
-        <div><div>{_other(2, linked=2)}{_other(36)}</div><div>{_other(1, linked=1)}{_other(62)}</div>
-        </div><div>{_links(1, 2, 1)}{_other(10)}</div>""",
+        <div><div>{_other(2, linked=2)}{_other(36)}</div>
+        <div>{_other(1, linked=1)}{_other(62)}</div></div><div>{_links(1, 2, 1)}{_other(10)}</div>""",
     "table layout": f"""
         <table><tr><td>{_other(4)}</td></tr><tr><td>{_links(1, 2, 1, 3)}</td>
         <td>{_main(5, tag="h2")}{_main(73, 26, 3)}</td><td>{_other(12, linked=3)}</td></tr>

@@ -136,6 +136,6 @@ def _confirmed(pairs: DataFrame, texts: DataFrame, rule: SimilarityRule) -> Data
 
 
 def _with_both(pairs: DataFrame, lookup: DataFrame) -> DataFrame:
-    """Add what a table of nodes and values has for the two ends of each pair, as ``a`` and ``b``."""
+    """Add what a table of nodes and values has for each pair's two ends, as ``a`` and ``b``."""
     pairs = join_spread(pairs, lookup.toDF("node", "a"), ["node"])
     return join_spread(pairs, lookup.toDF("other", "b"), ["other"])

@@ -38,7 +38,7 @@ def prefix_entries(sets: DataFrame, width: int, percent: int, keep: Stash) -> Da
 
 
 def pivot_pairs(entries: DataFrame, percent: int) -> DataFrame:
-    """Each entry with the one of its shingle that has most room to spare, where they may be similar.
+    """Each entry with the one of its shingle that has most room to spare, if they may be similar.
 
     That connects nearly all of a large group with a linear number of comparisons.
     """
@@ -57,7 +57,7 @@ def remaining_pairs(entries: DataFrame, percent: int, keep: Stash) -> DataFrame:
     """
     buckets = (
         entries.groupBy("shingle", "component")
-        .agg(F.count("*").alias("count"), F.min("size").alias("size"), F.max("reach").alias("reach"))
+        .agg(*map(F.expr, ["count(*) AS count", "min(size) AS size", "max(reach) AS reach"]))
         .groupBy("shingle")
         .agg(
             F.expr("count(*) AS n_components"),

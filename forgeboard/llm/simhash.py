@@ -93,7 +93,7 @@ def near_pairs(
     )
     each_tile = "explode(sequence(0, n_tiles - 1))"
     ones = tiles.selectExpr(*bucket, "tile", f"{each_tile} AS other_tile", "members")
-    others = tiles.selectExpr(*bucket, f"{each_tile} AS tile", "tile AS other_tile", "members AS rest")
+    others = ones.toDF(*bucket, "other_tile", "tile", "rest")
 
     def is_close(other: Column) -> Column:
         own = F.col("fingerprint")

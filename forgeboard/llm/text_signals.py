@@ -43,7 +43,7 @@ _ORDINARY_WORD = r"^[\pP]?[\pL\pM]+([-'’][\pL\pM]+)*[)\"”’]?[.,;:!?]?[)\"
 
 
 def text_signals(column: str = "text") -> Column:
-    """A struct of all ``COUNTS`` and ``SIGNALS``; each is 0 for a null text or one without words."""
+    """A struct of all ``COUNTS`` and ``SIGNALS``; each is 0 for a null or blank text."""
     fields = [f"{name} long" for name in COUNTS] + [f"{name} double" for name in SIGNALS]
 
     def as_struct(texts: pa.Array) -> pa.Array:

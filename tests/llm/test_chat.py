@@ -15,6 +15,7 @@ from tests.support import ordered
 TURNS = "conv_id long, turn long, role string, text string"
 DIGESTS = ("conv_id", "n_turns", "turns_sha256", "loss_chars", "loss_sha256")
 NAMES = {"s": "system", "u": "user", "a": "assistant", "t": "tool", "x": "stranger"}
+OVERLAPPING_MARKERS = ChatTemplate(ROLES, "", "<<", "<>", "><", "")
 
 
 def digests_of(conv_id, turns):
@@ -51,7 +52,7 @@ def test_a_template_declares_markers_and_loss(spark):
         ChatTemplate({"bot": Role(("nobody",))})
 
 
-@pytest.mark.parametrize("template", [ChatTemplate(), ChatTemplate(ROLES, "", "<<", "<>", "><", "")])
+@pytest.mark.parametrize("template", [ChatTemplate(), OVERLAPPING_MARKERS])
 def test_no_text_can_forge_a_marker(spark, template):
     draw, parts = random.Random(0), [*template.controls, "\\", "<", ">", "|", "<|im_", "\n", "$0"]
     texts = ["".join(draw.choices(parts, k=draw.randint(1, 7))) for _ in range(600)]

@@ -113,7 +113,8 @@ def test_blocks_know_their_neighbours(spark):
     page = "<p>one <a href>two</a></p><p>three</p><p><a href>four five six</a></p>"
     table = block_table(local_rows(spark, "page_id long, html string", [(1, page)]))
     columns = ["previous_words", "previous_link_density", "next_words", "next_link_density"]
-    assert ordered(table, "place", *columns) == [(0, 0, 0, 1, 0), (1, 2, 0.5, 3, 1), (2, 1, 0, 0, 0)]
+    expected = [(0, 0, 0, 1, 0), (1, 2, 0.5, 3, 1), (2, 1, 0, 0, 0)]
+    assert ordered(table, "place", *columns) == expected
     assert [block.text for block in page_blocks(page)] == ["one two", "three", "four five six"]
 
 
