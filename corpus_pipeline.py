@@ -7,8 +7,9 @@ No documents give no rows at every stage.
 
 from __future__ import annotations
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from forgeboard.llm import recipe
 from forgeboard.llm.corpus import read_table
@@ -16,6 +17,7 @@ from forgeboard.llm.near_duplicates import drop_near_duplicates
 from forgeboard.llm.quality_classifier import MIN_SCORE, quality_score
 from forgeboard.llm.quality_rules import keep_passing
 from forgeboard.runtime.scratch import stash
+from forgeboard.runtime.session import create_session
 
 
 def filter_by_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -42,12 +44,11 @@ def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each document as often as the mix takes it, cut down to the blocks that it takes.
+    """Each document as often as the mix takes it: never, once or twice.
 
     Rows without words or without an id go, a repeated id counts once, and null is a source.
     """
-    mixed = recipe.training_mix(docs).documents()
-    return mixed.withColumn("n_chars", F.length("text").cast("long"))
+    return recipe.training_mix(docs).documents()
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -70,3 +71,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = stash(stage(spark, docs, sf_dir))
     return docs
+
+
+if __name__ == "__main__":
+    parser = ArgumentParser(description=__doc__)
+    parser.add_argument("data", help="folder with documents.parquet and labels.parquet")
+    parser.add_argument("output", help="new folder for the packed pieces")
+    args = parser.parse_args()
+    run(create_session(), args.data).write.parquet(args.output)
