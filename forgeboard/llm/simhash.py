@@ -13,9 +13,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forgeboard.llm.corpus import SPACE, text_or_empty
-from forgeboard.operators.frames import quoted
+from forgeboard.operators.frames import quoted, union_all
 from forgeboard.operators.joins import join_salted, join_spread
-from forgeboard.runtime.scratch import stash
+from forgeboard.runtime.scratch import stash, stash_measured
 
 BITS = 64
 
@@ -65,7 +65,7 @@ def as_hex(fingerprint: str) -> Column:
 
 
 def near_pairs(
-    prints: DataFrame, radius: int = 3, blocks: int = 6, tile_size: int = 2048
+    prints: DataFrame, radius: int = 3, blocks: int = 6, bucket_size: int = 256
 ) -> DataFrame:
     """All pairs of different fingerprints within ``radius`` bits, each once, with the ``distance``.
 
@@ -74,26 +74,25 @@ def near_pairs(
 
     Of the ``blocks`` of bits, close fingerprints agree on all but ``radius``. There is one table
     for each such choice, which brings those blocks to the front as its key. More blocks mean more
-    tables but fewer chance meetings. A crowded bucket is compared in tiles, over many tasks.
+    tables but fewer chance meetings. A bucket of over ``bucket_size`` fingerprints is divided again
+    in the same way, by the bits outside its key. That bounds the comparisons and loses no pair.
     """
-    masks = _table_masks(radius, blocks)
+    masks, limit = _table_masks(radius, blocks), max(bucket_size, 2**radius)
     classes = prints.where("fingerprint IS NOT NULL").groupBy("fingerprint")
-    entries = (
-        stash(classes.agg(F.count("*").alias("n_docs")))
-        .select("*", F.posexplode(masks).alias("choice", "mask"))
-        .selectExpr("choice", "fingerprint & mask AS prefix", "fingerprint", "n_docs")
-    )
-    bucket = ["choice", "prefix"]
-    shared = entries.groupBy(*bucket).count().where("count > 1")
-    shared = shared.selectExpr(*bucket, f"ceil(count / {tile_size}) AS n_tiles")
-    tiles = stash(
-        join_spread(entries, shared, bucket)
-        .groupBy(*bucket, "n_tiles", F.expr("pmod(xxhash64(fingerprint), n_tiles) AS tile"))
-        .agg(F.collect_list(F.struct("fingerprint", "n_docs")).alias("members"))
-    )
-    each_tile = "explode(sequence(0, n_tiles - 1))"
-    ones = tiles.selectExpr(*bucket, "tile", f"{each_tile} AS other_tile", "members")
-    others = ones.toDF(*bucket, "other_tile", "tile", "rest")
+    entries = stash(classes.agg(F.count("*").alias("n_docs")))
+    entries = entries.select("*", F.posexplode(masks).alias("choice", "mask"))
+    bucket, levels = ["choice", "mask", "prefix"], []
+    while True:
+        entries = entries.withColumn("prefix", F.expr("fingerprint & mask"))
+        shared = entries.groupBy(*bucket).count().where("count > 1")
+        met, n_crowded = stash_measured(
+            join_spread(entries, shared, bucket), f"count_if(count > {limit})"
+        )
+        levels.append(met.where(f"count <= {limit}"))
+        if not n_crowded:
+            break
+        crowded = met.where(f"count > {limit}").drop("count", "prefix")
+        entries = crowded.withColumn("mask", F.explode(_longer_masks(radius))).distinct()
 
     def is_close(other: Column) -> Column:
         own = F.col("fingerprint")
@@ -103,9 +102,11 @@ def near_pairs(
         return (own < other["fingerprint"]) & (F.bit_count(difference) <= radius) & in_first_table
 
     return (
-        ones.join(others, [*bucket, "tile", "other_tile"])
-        .select("choice", "rest", F.inline("members"))
-        .select("fingerprint", "n_docs", F.explode(F.filter("rest", is_close)).alias("close"))
+        union_all(levels)
+        .groupBy(*bucket)
+        .agg(F.collect_set(F.struct("fingerprint", "n_docs")).alias("members"))
+        .select("choice", "members", F.inline("members"))
+        .select("fingerprint", "n_docs", F.explode(F.filter("members", is_close)).alias("close"))
         .selectExpr(
             "fingerprint",
             "n_docs",
@@ -113,6 +114,7 @@ def near_pairs(
             "close.n_docs AS other_docs",
             "bit_count(fingerprint ^ close.fingerprint) AS distance",
         )
+        .distinct()
     )
 
 
@@ -141,3 +143,11 @@ def _table_masks(radius: int, blocks: int) -> Column:
     masks = [sum(chosen) for chosen in combinations(block_masks, blocks - radius)]
     signed = [mask - (mask >> (BITS - 1) << BITS) for mask in masks]
     return F.array(*(F.lit(mask).cast("long") for mask in signed))
+
+
+def _longer_masks(radius: int) -> Column:
+    """The ``mask`` with each of ``radius`` + 1 shares of its free bits; a close pair keeps one."""
+    free = "filter(sequence(0, 63), bit -> getbit(mask, bit) = 0)"
+    dealt = f"filter({free}, (bit, nth) -> nth % {radius + 1} = share)"
+    longer = f"aggregate({dealt}, mask, (bits, bit) -> bits | shiftleft(1L, bit))"
+    return F.expr(f"transform(sequence(0, {radius}), share -> {longer})")

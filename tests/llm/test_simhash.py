@@ -58,12 +58,12 @@ def test_repeated_and_unnamed_rows_pool_their_votes(spark):
     assert ordered(fingerprints(docs)) == [(None, by_voting("def ghij")), (1, by_voting("a bc"))]
 
 
-@pytest.mark.parametrize(("radius", "blocks", "tile_size"), [(3, 6, 2048), (4, 5, 7)])
-def test_the_tables_find_every_close_pair_once(shuffling, radius, blocks, tile_size):
+@pytest.mark.parametrize(("radius", "blocks", "bucket_size"), [(3, 6, 256), (3, 4, 20), (1, 2, 2)])
+def test_the_tables_find_every_close_pair_once(shuffling, radius, blocks, bucket_size):
     prints = clustered_prints()
     sizes = Counter(prints)
     rows = local_rows(shuffling, PRINTS, list(enumerate(prints)))
-    assert ordered(near_pairs(rows, radius, blocks, tile_size)) == [
+    assert ordered(near_pairs(rows, radius, blocks, bucket_size)) == [
         (one, sizes[one], other, sizes[other], distance(one, other))
         for one, other in combinations(sorted(sizes), 2)
         if distance(one, other) <= radius
