@@ -153,6 +153,7 @@ def _targets(sizes: DataFrame, weight: Column, rule: MixRule) -> DataFrame:
 
     Sources run out in the order of their ceiling per weight. Each supposes that those before it
     have, which gives a share per weight; the greatest of these is the one that fills the volume.
+    These windows are unpartitioned, but hold only that one row per source.
     """
     everything, by_name = Window.partitionBy(), Window.orderBy(F.asc_nulls_last("source"))
     scarcest_first = Window.orderBy(F.try_divide("ceiling", "weight"), "source_rank")

@@ -1,7 +1,7 @@
 """Quality filtering by weak supervision: rules vote or abstain, and their votes are weighed.
 
 No labels are needed. Expectation-maximisation estimates from the rules' agreement how accurate each
-is on good and on bad documents (Dawid and Skene, 1979). A document is judged by its posterior
+is on good and on bad documents (Dawid and Skene, 1979). A document stays or goes by its posterior
 probability of being good, so one unreliable objection does not remove it.
 """
 
@@ -108,10 +108,10 @@ def fit_votes(rows: DataFrame, signals: Column, rules: Sequence[Rule] = RULES) -
     return VoteModel(tuple(rules), good_share, tuple(on_good.tolist()), tuple(on_bad.tolist()))
 
 
-def judge(measured: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
+def with_verdicts(measured: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
     """Fit the rules to a stored column ``signals`` and replace it by the fields of the verdict.
 
-    Each row is judged by its own whole text, and counts in the fit as often as it occurs. A null
+    Each row is rated by its own whole text, and counts in the fit as often as it occurs. A null
     or empty text has no words and fails the base test. Other columns are kept, null or not, unless
     the verdict has one of the same name. No rows give no rows.
     """
@@ -121,7 +121,7 @@ def judge(measured: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
 
 
 def keep_passing(docs: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
-    """The rows that ``judge`` would keep, unchanged.
+    """The rows that ``with_verdicts`` would keep, unchanged.
 
     Texts are measured twice, to fit and to filter, and so are never shuffled or stored.
     """

@@ -10,7 +10,7 @@ from forgeboard.llm.corpus import read_table
 from forgeboard.llm.html_extraction import extract_main_text
 from forgeboard.llm.near_duplicates import near_duplicate_groups
 from forgeboard.llm.quality_classifier import classify
-from forgeboard.llm.quality_rules import judge
+from forgeboard.llm.quality_rules import with_verdicts
 from forgeboard.llm.text_signals import text_signals
 from forgeboard.llm.token_counts import length_histogram
 from forgeboard.llm.token_files import read_token_files, write_token_files
@@ -27,7 +27,7 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 def rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's counts, and whether the weighed votes of the quality rules keep it."""
     docs = read_table(spark, data_dir, "documents")
-    return judge(stash(docs.select("doc_id", text_signals().alias("signals"))))
+    return with_verdicts(stash(docs.select("doc_id", text_signals().alias("signals"))))
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from forgeboard.llm import queries
 from forgeboard.llm.corpus import read_table
-from forgeboard.llm.quality_rules import RULES, Rule, fit_votes, judge, keep_passing
+from forgeboard.llm.quality_rules import RULES, Rule, fit_votes, keep_passing, with_verdicts
 from forgeboard.llm.text_signals import COUNTS, text_signals
 from forgeboard.operators.frames import local_rows
 from tests.llm.support import ODD_TEXTS, documents, prose, with_clashes, words
@@ -40,7 +40,7 @@ def counts_of(text):
 
 
 def verdicts(docs):
-    return judge(docs.withColumn("signals", text_signals()))
+    return with_verdicts(docs.withColumn("signals", text_signals()))
 
 
 def test_sample_counts_are_exact_and_verdicts_agree_with_the_labels(spark, sample_dir):
@@ -50,8 +50,8 @@ def test_sample_counts_are_exact_and_verdicts_agree_with_the_labels(spark, sampl
     assert ordered(found, "doc_id", *COUNTS, "base_failed") == expected
 
     labels = read_table(spark, sample_dir, "labels").selectExpr("doc_id", "quality = 1 AS good")
-    judged = found.join(labels, "doc_id")
-    assert judged.where("kept <> (good AND NOT base_failed)").count() <= 0.01 * judged.count()
+    rated = found.join(labels, "doc_id")
+    assert rated.where("kept <> (good AND NOT base_failed)").count() <= 0.01 * rated.count()
 
 
 def test_odd_and_long_texts_are_counted_exactly(spark):
