@@ -195,8 +195,9 @@ def test_the_forecast_beats_repeating_last_month(predicted):
 
 def test_the_forecast_learns_from_commits_of_years_ago(spark, sample_dir):
     commits, month = queries.stg_commits(spark, sample_dir), date(2024, 3, 1)
-    thinned = commits.where("year(committer_date) <> 2020 OR month(committer_date) % 2 = 0")
-    one, other = (ordered(commit_forecast(rows, month)) for rows in (commits, thinned))
+    extra = commits.where("year(committer_date) = 2020 AND month(committer_date) % 2 = 0")
+    busier = commits.union(extra.withColumn("commit_sha", extra.commit_sha.substr(2, 39)))
+    one, other = (ordered(commit_forecast(rows, month)) for rows in (commits, busier))
     assert [row[:3] for row in one] == [row[:3] for row in other]
     assert [row[3] for row in one] != pytest.approx([row[3] for row in other], rel=1e-3)
 
