@@ -18,11 +18,14 @@ from pyspark.sql.types import StructType
 
 from forgeboard.operators.frames import quoted
 from forgeboard.runtime.files import literal
-from forgeboard.runtime.session import is_local, shuffle_partitions
+from forgeboard.runtime.session import estimated_bytes, shuffle_partitions
 
 PART = "load_part"
 UNDATED = -(2**31)
 
+BUCKET_BYTES = 32 * 2**20
+MIN_BUCKETS = 2
+
 # The option that has Spark write ``_SUCCESS``. A table does that itself, once a load is complete.
 MARKS_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 
@@ -32,6 +35,7 @@ class Monthly:
     """A part for each month of ``time``, numbered like 202403, and one for the undated rows."""
 
     time: str
+    is_small = False
 
     @property
     def tag(self) -> str:
@@ -53,10 +57,10 @@ class Bucketed:
     count: int
 
     @classmethod
-    def for_session(cls, spark: SparkSession, keys: tuple[str, ...]) -> Bucketed:
-        """As many buckets as shuffle partitions; on one machine, no more than it has cores."""
-        count, cores = shuffle_partitions(spark), spark.sparkContext.defaultParallelism
-        return cls(keys, min(count, cores) if is_local(spark) else count)
+    def for_rows(cls, rows: DataFrame, keys: tuple[str, ...]) -> Bucketed:
+        """Enough buckets for the estimated size of the rows, up to one per shuffle partition."""
+        wanted = min(estimated_bytes(rows) // BUCKET_BYTES, shuffle_partitions(rows.sparkSession))
+        return cls(keys, max(wanted, MIN_BUCKETS))
 
     @classmethod
     def from_tag(cls, tag: str, keys: tuple[str, ...]) -> Bucketed | None:
@@ -71,6 +75,14 @@ class Bucketed:
     def part(self) -> Column:
         return F.pmod(F.hash(*map(quoted, self.keys)), self.count)
 
+    @property
+    def is_small(self) -> bool:
+        """Whether the rows are too few to be worth a job for picking or gathering their parts."""
+        return self.count == MIN_BUCKETS
+
+    def is_outgrown_by(self, rows: DataFrame) -> bool:
+        return Bucketed.for_rows(rows, self.keys).count >= 4 * self.count
+
     def save(self, rows: DataFrame, folder: str) -> None:
         clauses = f"OPTIONS ('{MARKS_SUCCESS}' false) PARTITIONED BY ({PART}) {location(folder)}"
         with self._declared(rows.sparkSession, rows.schema, clauses) as name:

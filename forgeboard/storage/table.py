@@ -14,7 +14,7 @@ from __future__ import annotations
 import json
 import logging
 import re
-from collections.abc import Container, Sequence
+from collections.abc import Container, Iterable, Sequence
 from typing import NamedTuple
 from uuid import uuid4
 
@@ -25,6 +25,7 @@ from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 from forgeboard.operators.frames import no_rows, quoted, union_all
 from forgeboard.runtime.files import Files, literal
 from forgeboard.runtime.scratch import working_space
+from forgeboard.runtime.session import broadcast_limit, estimated_bytes
 from forgeboard.storage.layout import MARKS_SUCCESS, PART, Bucketed, Layout, Monthly, month_number
 
 log = logging.getLogger(__name__)
@@ -160,7 +161,7 @@ class Table:
         if not loads:
             return self.read()
         layout = self._stored_layout(loads)
-        parts = _values(batch, layout.part) if layout else None
+        parts = _parts_of(batch, layout) if layout else None
         return self._joined(loads, parts, batch, "left_semi").drop(ORIGIN.name)
 
     def read_months(self, rows: DataFrame, time: str, *, and_later: bool = False) -> DataFrame:
@@ -218,18 +219,19 @@ class Table:
         changes = changes.withColumn(ORIGIN.name, F.lit(loads[-1].number + 1))
         if remove is not None:
             changes = union_all([changes, remove.select(*self.keys)])
+        layout = self._stored_layout(loads)
         with working_space(self.spark) as keep:
-            changes = keep(changes)
-            parts = _values(changes, self._stored_layout(loads).part)
+            changes = changes if layout.is_small else keep(changes)
+            parts = _parts_of(changes, layout)
             staying = self._joined(loads, parts, changes, "left_anti")
             arriving = changes.where(f"{ORIGIN.name} IS NOT NULL")
             kind = "advance" if advancing else "upsert"
-            self._write(arriving, kind, label, loads, staying, parts)
+            self._write(arriving, kind, label, loads, staying=staying, rewritten=parts)
 
     def compact(self) -> None:
-        """Rewrite the current rows as one load, in as many buckets as this session calls for."""
-        loads, layout = self.loads(), self._new_layout()
-        if len(_live(loads)) > 1 or (loads and layout and loads[-1].layout != layout.tag):
+        """Rewrite the current rows as one load, in as many buckets as their size calls for."""
+        loads = self.loads()
+        if len(_live(loads)) > 1:
             self._write(self._scan(loads, self._current(loads)), "compact", None, loads)
 
     def _loads_to_build_on(self, rows: DataFrame, label: str | None) -> list[Load]:
@@ -242,17 +244,20 @@ class Table:
             self._write(rows, "replace", label, loads)
         if not loads or any(load.label == label for load in loads):
             return []
-        pieces = self._current(loads)
-        rearranged = (loads[-1].layout or self._new_layout()) and not self._stored_layout(loads)
-        if rearranged or len({piece.load for piece in pieces}) >= COMPACT_AFTER:
-            self._write(self._scan(loads, pieces), "compact", None, loads)
+        pieces, layout = self._current(loads), self._stored_layout(loads)
+        if isinstance(layout, Bucketed):
+            unsuited = any(map(layout.is_outgrown_by, (rows, self._scan(loads, pieces))))
+        else:
+            unsuited = not layout and (loads[-1].layout or self.keys or self.month_of)
+        if unsuited or len({piece.load for piece in pieces}) >= COMPACT_AFTER:
+            self._write(self._scan(loads, pieces), "compact", None, loads, room_for=rows)
             return self.loads()
         return loads
 
-    def _new_layout(self) -> Layout | None:
+    def _new_layout(self, *rows: DataFrame) -> Layout | None:
         if self.month_of:
             return Monthly(self.month_of)
-        return Bucketed.for_session(self.spark, self.keys) if self.keys else None
+        return Bucketed.for_rows(max(rows, key=estimated_bytes), self.keys) if self.keys else None
 
     def _stored_layout(self, loads: list[Load]) -> Layout | None:
         """The layout of the stored rows, if it goes by this table's month or keys."""
@@ -267,14 +272,21 @@ class Table:
         kind: str,
         label: str | None,
         loads: list[Load],
+        *,
         staying: DataFrame | None = None,
-        rewritten: Sequence[int] = (),
+        rewritten: Iterable[int] = (),
+        room_for: DataFrame | None = None,
     ) -> None:
-        """Write a load. ``staying`` are stored rows, which already lie together by part."""
+        """Write a load. ``staying`` are the other rows of the ``rewritten`` parts.
+
+        They already lie together by part, and so aren't shuffled.
+        """
         if label is not None and not re.fullmatch(r"[A-Za-z0-9_-]+", label):
             raise ValueError(f"a label is made of letters, digits, '-' and '_', not {label!r}")
         number = loads[-1].number + 1 if loads else 1
-        layout = self._new_layout() if kind in _WHOLE else self._stored_layout(loads)
+        layout = self._stored_layout(loads)
+        if kind in _WHOLE:
+            layout = self._new_layout(rows, rows if room_for is None else room_for)
         names = [f"{number:08d}", kind, label or "", layout.tag if layout else "", uuid4().hex[:8]]
         folder = self._files.qualified(f"{self.path}/{LOAD_ID.name}={'.'.join(names)}")
 
@@ -282,7 +294,8 @@ class Table:
         if ORIGIN.name not in rows.columns:
             rows = rows.withColumn(ORIGIN.name, F.lit(number))
         if layout:
-            rows = rows.withColumn(PART, layout.part).hint("rebalance", PART)
+            rows = rows.withColumn(PART, layout.part)
+            rows = rows if layout.is_small else rows.hint("rebalance", PART)
         if staying is not None:
             rows = union_all([rows, staying.withColumn(PART, layout.part)])
         if layout:
@@ -332,17 +345,23 @@ class Table:
     def _joined(
         self, loads: list[Load], parts: Container[int] | None, batch: DataFrame, how: str
     ) -> DataFrame:
-        """Join the stored rows of some parts to the distinct keys of a batch."""
+        """Join the stored rows of some parts to the keys of a batch.
+
+        Keys that are too many to broadcast are shuffled to the buckets, unless they would swamp
+        those of a table that is still far smaller than the batch.
+        """
         pieces, layout = self._current(loads, parts), self._stored_layout(loads)
         names = [f"_key_{place}" for place in range(len(self.keys))]
-        keys = batch.select(*map(quoted, self.keys)).toDF(*names).distinct()
-        if pieces and isinstance(layout, Bucketed):
+        keys = batch.select(*map(quoted, self.keys)).toDF(*names)
+        if estimated_bytes(keys) <= broadcast_limit(batch.sparkSession):
+            stored, keys = self._scan(loads, pieces), F.broadcast(keys)
+        elif pieces and isinstance(layout, Bucketed) and not layout.is_outgrown_by(keys):
             schema = StructType([*self._schema(loads), ORIGIN])
             root = self._files.qualified(self.path)
             stored = layout.read(self.spark, root, [piece.subfolder for piece in pieces], schema)
-            keys = keys.repartition(layout.count, *names)
+            keys = keys.distinct().repartition(layout.count, *names)
         else:
-            stored = self._scan(loads, pieces)
+            stored, keys = self._scan(loads, pieces), keys.distinct()
         equals = "<=>" if self.match_nulls else "="
         matches = [f"{quoted(key)} {equals} {name}" for key, name in zip(self.keys, names)]
         return stored.join(keys, F.expr(" AND ".join(matches)), how)
@@ -353,6 +372,10 @@ def _live(loads: list[Load]) -> list[Load]:
     return [load for load in loads if load.number >= start]
 
 
+def _parts_of(batch: DataFrame, layout: Layout) -> set[int]:
+    return set(range(layout.count)) if layout.is_small else _values(batch, layout.part)
+
+
 def _values(rows: DataFrame, part: Column) -> set[int]:
     """The parts that some rows fall in. The calendar or the buckets bound their number."""
     return set(rows.agg(F.collect_set(part)).first()[0])

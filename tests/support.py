@@ -81,10 +81,10 @@ def stopping_before_write(monkeypatch, table: str, label: str = "") -> Iterator[
     """Expect the block to be stopped when it is about to write a load whose label starts so."""
     write = Table._write
 
-    def stop_or_write(self, rows, kind, load_label, *rest):
+    def stop_or_write(self, rows, kind, load_label, loads, **options):
         if self.path.endswith(f"/{table}") and (load_label or "").startswith(label):
             raise RuntimeError("stopped by the test")
-        write(self, rows, kind, load_label, *rest)
+        write(self, rows, kind, load_label, loads, **options)
 
     with monkeypatch.context() as patch, pytest.raises(Exception, match="stopped by the test"):
         patch.setattr(Table, "_write", stop_or_write)

@@ -9,7 +9,7 @@ import pytest
 from pyspark.errors import PySparkException
 
 from forgeboard.operators.frames import local_rows
-from forgeboard.storage import loading
+from forgeboard.storage import layout, loading
 from forgeboard.storage import table as table_module
 from forgeboard.storage.metastore import register_table
 from forgeboard.storage.table import Table
@@ -28,7 +28,9 @@ def rows(spark):
 
 
 @pytest.fixture
-def table(spark, tmp_path):
+def table(spark, tmp_path, monkeypatch):
+    """It has a bucket per shuffle partition, as if it were large."""
+    monkeypatch.setattr(layout, "BUCKET_BYTES", 1)
     return Table(spark, str(tmp_path / "a [table]"), ["key"])
 
 
@@ -156,6 +158,14 @@ def test_an_upsert_rewrites_only_the_buckets_of_its_keys(spark, table, rows):
     assert table.read().count() == 100
 
 
+def test_a_table_gets_more_buckets_as_it_grows(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(layout, "BUCKET_BYTES", 10_000)
+    table = Table(spark, str(tmp_path), ["id"])
+    for size, n_buckets in ((10, 2), (20, 2), (50_000, 8)):
+        table.upsert(spark.range(size))
+        assert (table.read().count(), len(table.current_pieces())) == (size, n_buckets)
+
+
 def test_a_monthly_table_reads_only_the_months_in_question(spark, tmp_path):
     days = spark.range(100).selectExpr("if(id > 0, DATE '2023-11-01' + int(id), NULL) AS day")
     table = Table(spark, str(tmp_path), ["day"], month_of="day")
