@@ -28,15 +28,29 @@ _ENDED_BY_SIBLING = frozenset("a li dt dd td th tr".split())
 
 # Elements, ARIA roles and words of class names that mark what surrounds an article.
 _FURNITURE_TAGS = frozenset("nav aside footer form dialog menu".split())
-_FURNITURE_WORDS = frozenset(
+_ADVERT_WORDS = frozenset(
+    "ad ads advert adverts advertisement advertising sponsor sponsored promo".split()
+)
+_FURNITURE_WORDS = _ADVERT_WORDS | frozenset(
     """nav navbar navigation menu menubar breadcrumb breadcrumbs pagination pager toolbar topbar
     masthead banner footer foot contentinfo copyright legal sidebar side aside complementary widget
-    related recommended share sharing social ad ads advert adverts advertisement advertising sponsor
-    sponsored promo cookie cookies consent gdpr notice alert dialog alertdialog modal popup
-    newsletter subscribe signup login search comment comments reply replies discussion""".split()
+    related recommended share sharing social cookie cookies consent gdpr notice alert dialog
+    alertdialog modal popup newsletter subscribe signup login search comment comments reply replies
+    discussion""".split()
 )
 _HEADER_WORDS = frozenset(["header", "head"])
-_ARTICLE_WORDS = frozenset("article main post entry story".split())
+_TITLE_WORDS = _HEADER_WORDS | {"title", "headline", "meta"}
+_ARTICLE_WORDS = frozenset("article post entry story".split())
+
+# The parts of class names that give an element's topic or state, rather than say what it is.
+_QUALIFIERS = re.compile(
+    r"""(?<![a-z]) (?:has|with|without|no|tag|category) [-_] \S*
+        | (?<!\S) \S*? [-_] (?:open|closed|enabled|disabled|free) (?!\S)""",
+    re.VERBOSE,
+)
+_COMMENTS_HEADING = re.compile(
+    r"(\d+|reader) (comments?|repl(y|ies))|comments \(\d+\)|leave a (comment|reply)", re.IGNORECASE
+)
 
 # A top heading with this many words beside it heads a story, rather than a site and its motto.
 _STORY_WORDS = 30
@@ -70,7 +84,12 @@ class _Element:
     in_body: bool = False
     has_headline: bool = False
     has_main: bool = False
+    has_article: bool = False
+    may_wrap: bool = False
+    is_post: bool = False
     plain_words: float = 0
+    words_so_far: int = 0
+    n_blocks: int = 0
 
 
 def page_blocks(html: str) -> list[Block]:
@@ -104,7 +123,7 @@ class _Page(HTMLParser):
         self._parts, self._link_chars, self._owner = [], 0, root
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        is_block = tag in _TEXT_BLOCKS or tag in _CONTAINERS
+        is_block = _is_block(tag)
         if is_block:
             self._close("p")
             self.end_block()
@@ -122,7 +141,7 @@ class _Page(HTMLParser):
             self._owner = element
 
     def handle_endtag(self, tag: str) -> None:
-        if tag in _TEXT_BLOCKS or tag in _CONTAINERS:
+        if _is_block(tag):
             self.end_block()
         self._close(tag)
 
@@ -137,6 +156,7 @@ class _Page(HTMLParser):
             text = " ".join(words)
             links = self._link_chars / (len(text) - len(words) + 1)
             self.blocks.append((text, len(words), links, self._owner))
+            _note_block(self._owner, text, len(words))
         self._parts, self._link_chars = [], 0
 
     def _close(self, tag: str) -> None:
@@ -151,31 +171,77 @@ class _Page(HTMLParser):
                 return
 
 
+@lru_cache(maxsize=1024)
+def _is_block(tag: str) -> bool:
+    """A custom element is inline, unless it is named like ``site-header`` or ``comment-list``."""
+    if "-" in tag:
+        return bool(_words_of(tag) & (_FURNITURE_WORDS | _HEADER_WORDS))
+    return tag in _TEXT_BLOCKS or tag in _CONTAINERS
+
+
 def _child_of(parent: _Element, tag: str, attrs: dict[str, str | None], is_block: bool) -> _Element:
     element = _Element(tag, parent, parent.container, parent.article, parent.unseen)
-    words = frozenset()
+    names = tag if "-" in tag else ""
     if attrs:
-        words = _words_of(" ".join(attrs.get(name) or "" for name in ("class", "id", "role")))
+        names += " " + _names_in(attrs, tag)
         hidden = "hidden" in attrs or _HIDING_STYLE.search(attrs.get("style") or "")
         element.unseen |= bool(hidden)
     element.unseen |= tag in _UNSEEN
-    if is_block and tag not in _WHOLE_PAGE:
-        is_header = tag == "header" or words & _HEADER_WORDS
-        of_article = parent.article or words & _ARTICLE_WORDS
-        named = tag in _FURNITURE_TAGS or words & _FURNITURE_WORDS
-        element.furniture = bool(named or (is_header and not of_article))
-        element.has_headline, element.has_main = tag == "h1", tag == "main"
-        if tag in ("article", "main") or (words & _ARTICLE_WORDS and not parent.article):
-            element.article = element
+    if not is_block:
+        element.unseen |= tag != "a" and not _ADVERT_WORDS.isdisjoint(_words_of(names))
+    elif tag not in _WHOLE_PAGE:
+        element.has_main = "main" in (tag, attrs.get("role"))
+        _read_names(element, names)
     if tag in _CONTAINERS:
         element.container = element
         element.kind = attrs.get("class") or ("section" if tag == "section" else "")
     return element
 
 
+def _names_in(attrs: dict[str, str | None], tag: str) -> str:
+    """A heading's id and a long label only repeat the text, and so say nothing of its part."""
+    names = [attrs.get("class"), attrs.get("role"), attrs.get("itemprop")]
+    if tag not in _HEADINGS:
+        names.append(attrs.get("id"))
+    if (label := attrs.get("aria-label")) and tag != "article" and label.count(" ") < 2:
+        names.append(label)
+    return " ".join(filter(None, names))
+
+
+def _read_names(element: _Element, names: str) -> None:
+    """Note what a block's tag and names say of its part in the page."""
+    tag, around, words = element.tag, element.parent.article, _words_of(names)
+    is_header = tag == "header" or words & _HEADER_WORDS
+    heads_site = is_header and not (around or words & _ARTICLE_WORDS)
+    # An article within an article whose story has been told is a comment on it.
+    is_reply = around and tag == around.tag == "article" and around.words_so_far >= _STORY_WORDS
+    named = tag in _FURNITURE_TAGS or words & _FURNITURE_WORDS
+    element.furniture = bool(named or heads_site or is_reply)
+    element.has_headline, element.has_article = tag == "h1", tag == "article"
+    element.may_wrap = tag == "form" or (tag == "div" and "sidebar" in words)
+    element.is_post = not _ARTICLE_WORDS.isdisjoint(names.split())
+    named_article = (words & _ARTICLE_WORDS or "main" in words) and not words & _TITLE_WORDS
+    if tag in ("article", "main") or (named_article and not around):
+        element.article = element
+
+
 @lru_cache(maxsize=4096)
 def _words_of(names: str) -> frozenset[str]:
-    return frozenset(part.lower() for part in _NAME_PARTS.findall(names))
+    return frozenset(part.lower() for part in _NAME_PARTS.findall(_QUALIFIERS.sub("", names)))
+
+
+def _note_block(owner: _Element, text: str, n_words: int) -> None:
+    """Count a finished block. A box that opens with a heading like "3 comments" is furniture."""
+    box = owner.container
+    opens_box = not box.n_blocks and box.tag in ("div", "section") and owner.tag != "h1"
+    if opens_box and owner.tag in _HEADINGS and _COMMENTS_HEADING.fullmatch(text):
+        box.furniture = True
+    if owner.article:
+        owner.article.words_so_far += n_words
+    # Only none, one and several are told apart, so a deep page is not climbed for every block.
+    while box and box.n_blocks < 2:
+        box.n_blocks += 1
+        box = box.parent and box.parent.container
 
 
 def _spread_furniture(page: _Page) -> None:
@@ -187,8 +253,10 @@ def _spread_furniture(page: _Page) -> None:
         element.parent.plain_words += element.plain_words
         element.parent.has_headline |= element.has_headline
         element.parent.has_main |= element.has_main
+        element.parent.has_article |= element.has_article
     for element in elements:
-        holds_most = element.has_headline and 2 * element.plain_words > root.plain_words
+        has_story = element.has_headline or (element.may_wrap and element.has_article)
+        holds_most = has_story and 2 * element.plain_words > root.plain_words
         wraps_page = element.has_main or (holds_most and element.tag != "header")
         element.furniture = element.parent.furniture or (element.furniture and not wraps_page)
 
@@ -200,9 +268,11 @@ def _mark_body(page: _Page) -> None:
         if owner.furniture or links >= 0.5:
             continue
         container = owner.container
-        # A division with text of its own serves as a paragraph of the one around it.
-        if owner.tag == "div" and not owner.has_headline:
-            around = owner.parent.container
+        # A division with text of its own, or a single block, is a paragraph of the one around it.
+        wraps_one = container.n_blocks == 1 and container is not container.article
+        is_paragraph = container.tag == "div" and (owner is container or wraps_one)
+        if is_paragraph and not container.has_headline:
+            around = container.parent.container
             container = container if around.tag in _WHOLE_PAGE else around
         words[container] += n_words
         if owner.tag == "h1":
@@ -217,7 +287,7 @@ def _mark_body(page: _Page) -> None:
         return bool(article and article.has_headline), is_story, weight
 
     best = max(words, key=merit)
-    body = best.article or best
+    body = _post_around(best) or best.article or best
     body.in_body = True
     for element in page.elements[1:]:
         # An unmarked article may go on in further sections of the same kind.
@@ -228,6 +298,16 @@ def _mark_body(page: _Page) -> None:
         element.in_body |= element.parent.in_body and encloses
 
 
+def _post_around(container: _Element) -> _Element | None:
+    """A named post with the headline, where the page marks only its whole main region."""
+    region = container.article
+    while region and region.tag != "article" and container is not region:
+        if container.is_post and container.has_headline:
+            return container
+        container = container.parent
+    return None
+
+
 def _headline(page: _Page) -> _Element | None:
     before_body, reached = None, False
     for *_, owner in page.blocks:

@@ -51,6 +51,40 @@ LAYOUTS = {
         <form><label>Mail</label><input></form><div style="display: none">{NOISE}</div>""",
 }
 
+STORY, COMMENT = f"<h1>{TITLE}</h1>{BODY}", f"<p>{LONG_NOISE}</p>"
+
+# Layouts whose names mislead, or that mark their furniture by other means than a class.
+MISLEADING_LAYOUTS = {
+    "topics as classes": f"""<article class="post tag-social category-legal">{STORY}</article>
+        <div id="comments">{COMMENT}</div>""",
+    "states as classes": f"""<article class="comments-open ad-free">{STORY}</article>
+        <div id="comments">{COMMENT}</div>""",
+    "wrapper with a sidebar": f"""<div class="layout-with-sidebar"><div><h2>{TITLE}</h2>{BODY}</div>
+        <div class="sidebar">{NOISE}</div></div>""",
+    "wrapper named after its sidebar": f"""<div class="page sidebar-left"><article><h2>{TITLE}</h2>
+        {BODY}</article><div class="sidebar">{NOISE}</div></div>""",
+    "teasers in a sidebar": f"""<div>{STORY}</div><div class="sidebar"><article>{COMMENT}</article>
+        </div>""",
+    "main role inside a form": f'<form><div role="main"><h2>{TITLE}</h2>{BODY}</div></form>',
+    "ids made from headings": f"""<article><h1 id="social-search">{TITLE}</h1><p>{FIRST}</p>
+        <h2 id="legal-notice">{SHORT}</h2><p>{LAST}</p></article>""",
+    "main header": f"""<div class="main-header"><h1>Site</h1><p>{NOISE}</p></div>
+        <div><h2>{TITLE}</h2>{BODY}</div>""",
+    "title apart from the post": f"""<div class="post-title"><h1>{TITLE}</h1></div>
+        <div class="post-body">{BODY}</div>""",
+    "post in the main region": f'<main><div class="post">{STORY}</div><div>{COMMENT}</div></main>',
+    "wrapped paragraphs": f"""<div><h1>{TITLE}</h1><div><p>{FIRST}</div><div><p>{SHORT}</div>
+        <div><p>{LAST}</div></div><div>{NOISE}</div>""",
+    "nested articles": f"<article>{STORY}<section><article>{COMMENT}</article></section></article>",
+    "comments by heading": f"<main>{STORY}<div><h3>3 comments</h3>{COMMENT}</div></main>",
+    "comments by label": f'<main>{STORY}<section aria-label="Comments">{COMMENT}</section></main>',
+    "comments by property": f'<article>{STORY}<div itemprop="comment">{COMMENT}</div></article>',
+    "custom elements": f"""<site-header>{NOISE}</site-header><main>{STORY}<comment-list>{COMMENT}
+        </comment-list></main>""",
+    "inline adverts": f"""<article><h1>{TITLE}</h1><p>{FIRST} <span class="ad">{NOISE}</span></p>
+        <pre><span class="comment">{SHORT}</span></pre><ins class="ads">{NOISE}</ins><p>{LAST}""",
+}
+
 
 @pytest.fixture(scope="module")
 def tree(spark):
@@ -79,9 +113,10 @@ def test_sample_pages_give_exactly_their_articles(spark, sample_dir):
     assert ordered(queries.page_texts(spark, sample_dir)) == expected
 
 
-def test_held_out_layouts_give_only_the_article(extract):
-    found = dict(zip(LAYOUTS, extract(*LAYOUTS.values())))
-    assert found == dict.fromkeys(LAYOUTS, "\n\n".join([TITLE, FIRST, SHORT, LAST]))
+@pytest.mark.parametrize("layouts", [LAYOUTS, MISLEADING_LAYOUTS], ids=["plain", "misleading"])
+def test_held_out_layouts_give_only_the_article(extract, layouts):
+    found = dict(zip(layouts, extract(*layouts.values())))
+    assert found == dict.fromkeys(layouts, "\n\n".join([TITLE, FIRST, SHORT, LAST]))
 
 
 def test_references_are_decoded_and_white_space_collapsed(extract):
