@@ -58,6 +58,7 @@ class Mix:
     sizes: DataFrame
     sources: DataFrame
     spans: DataFrame
+    rule: MixRule
 
     def report(self) -> DataFrame:
         """Per document: its ``size``, ``source_size`` and ``target``, and the words ``taken``."""
@@ -86,12 +87,21 @@ class Mix:
     def documents(self) -> DataFrame:
         """The mix rounded to whole input rows, for a later packing that is to cut as few as it can.
 
-        A document goes with the block that holds its middle word, and so comes once for each epoch
-        that draws this block. Each source keeps its target on average.
+        A document comes once for each epoch that takes all of it. One that is taken in part is
+        rounded up or down, so that its source misses the target by half a document at most.
         """
-        middles = self.spans.where("size div 2 - first_word BETWEEN 0 AND n_words - 1")
+        has_middle = "size div 2 - first_word BETWEEN 0 AND n_words - 1"
+        drawn = stash(
+            self.spans.groupBy("doc_id", "source_rank", "size").agg(
+                F.expr("sum(n_words) div size AS whole"),
+                F.expr("sum(n_words) % size AS part"),
+                F.expr(f"count_if({has_middle}) AS middles"),
+            )
+        )
+        copies = drawn.selectExpr("explode(array_repeat(doc_id, int(whole))) AS doc_id")
+        copies = copies.union(_rounded_up(drawn.where("part > 0"), self.rule))
         rows = self.docs.select("doc_id", F.struct("*").alias("row"))
-        return rows.join(middles.select("doc_id").hint("shuffle_hash"), "doc_id").select("row.*")
+        return rows.join(copies.hint("shuffle_hash"), "doc_id").select("row.*")
 
 
 def cyclic_weights(*weights: float) -> Column:
@@ -129,9 +139,10 @@ def mix_sources(docs: DataFrame, weight: Column, rule: MixRule = MixRule()) -> M
             *("shard", "slot", f"low - {block_start} AS `offset`", "epoch", "doc_id", "size"),
             "int(low - start) AS first_word",
             "int(high - low) AS n_words",
+            "source_rank",
         )
     )
-    return Mix(docs, sizes, sources, spans)
+    return Mix(docs, sizes, sources, spans, rule)
 
 
 def permuted(index: Column, size: Column, *key: Column) -> Column:
@@ -182,27 +193,43 @@ def _targets(sizes: DataFrame, weight: Column, rule: MixRule) -> DataFrame:
 
 
 def _blocks(sizes: DataFrame, sources: DataFrame, rule: MixRule) -> DataFrame:
-    """Each document's ``start`` in its shuffled source, once for every ``block`` that it touches.
+    """Each document's ``start`` in its shuffled source, once for every ``block`` it touches."""
+    ranks = sources.select("source", "source_rank")
+    ranked = join_spread(sizes.where("size > 0"), ranks, ["source"], match_nulls=True)
+    touched = f"sequence(start div {rule.block_words}, (start + size - 1) div {rule.block_words})"
+    return _end_to_end(ranked, rule).selectExpr(
+        "source_rank", "doc_id", "size", "start", f"explode({touched}) AS block"
+    )
+
+
+def _rounded_up(partial: DataFrame, rule: MixRule) -> DataFrame:
+    """The ids of partly taken documents whose whole sizes make up their source's ``part`` words.
+
+    A document goes with the block that holds its middle word, which favours no length. What that
+    leaves over or short is evened out by the shortest documents: those with a drawn middle queue
+    longest first, the others behind them shortest first, and the queue is cut at the words owed.
+    """
+    tier = F.expr("if(middles > whole, -1, 1) * (1 + floor(log2(size)))")
+    queue = _end_to_end(partial.withColumn("tier", tier), rule, "tier")
+    owed = partial.groupBy("source_rank").agg(F.sum("part").alias("owed"))
+    within = "2 * start + size <= 2 * owed"
+    return join_spread(queue, owed, ["source_rank"], condition=within).select("doc_id")
+
+
+def _end_to_end(docs: DataFrame, rule: MixRule, *tiers: str) -> DataFrame:
+    """Add each document's ``start`` in its source, which is ordered by ``tiers`` and then by lot.
 
     The running sum goes by strata of the shuffling hash, so no task sorts a whole source.
     """
-    bits = (32 * shuffle_partitions(sizes.sparkSession)).bit_length()
-    ranks = sources.select("source", "source_rank")
-    shuffled = (
-        join_spread(sizes.where("size > 0"), ranks, ["source"], match_nulls=True)
-        .withColumn("lot", F.xxhash64(F.lit(rule.seed), "doc_id"))
-        .withColumn("stratum", F.shiftright("lot", 64 - bits))
-    )
-    stratum = ["source_rank", "stratum"]
-    earlier_strata = _sum_before("words", Window.partitionBy("source_rank").orderBy("stratum"))
+    bits = (32 * shuffle_partitions(docs.sparkSession)).bit_length()
+    lot = F.xxhash64(F.lit(rule.seed), "doc_id")
+    shuffled = docs.withColumns({"lot": lot, "stratum": F.shiftright(lot, 64 - bits)})
+    stratum = ["source_rank", *tiers, "stratum"]
+    earlier = _sum_before("words", Window.partitionBy("source_rank").orderBy(*tiers, "stratum"))
     strata = shuffled.groupBy(*stratum).agg(F.sum("size").alias("words"))
     within = _sum_before("size", Window.partitionBy(*stratum).orderBy("lot", "doc_id"))
-    touched = f"sequence(start div {rule.block_words}, (start + size - 1) div {rule.block_words})"
-    return (
-        shuffled.join(strata.withColumn("earlier", earlier_strata), stratum)
-        .withColumn("start", F.col("earlier") + within)
-        .selectExpr("source_rank", "doc_id", "size", "start", f"explode({touched}) AS block")
-    )
+    placed = shuffled.join(strata.withColumn("earlier", earlier), stratum)
+    return placed.withColumn("start", F.col("earlier") + within)
 
 
 def _shard_counts(sources: DataFrame, rule: MixRule) -> DataFrame:

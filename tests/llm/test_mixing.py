@@ -102,20 +102,24 @@ def test_passages_hold_exactly_the_taken_words(mix, docs):
         assert row.text in texts[row.doc_id]
 
 
-def test_whole_documents_follow_the_block_of_their_middle_word(mix, docs):
-    rows, expected = {row.doc_id: tuple(row) for row in docs.collect()}, Counter()
-    for span in mix.spans.collect():
-        if span["size"] // 2 in range(span.first_word, span.first_word + span.n_words):
-            expected[rows[span.doc_id]] += 1
-    assert set(expected.values()) == {1, 2}
-    assert bag(mix.documents()) == expected
+def test_whole_documents_miss_a_target_by_half_a_document_at_most(mix, docs):
+    rows, copies = {row.doc_id: tuple(row) for row in docs.collect()}, bag(mix.documents())
+    assert set(copies) <= set(rows.values())
+    assert set(copies.values()) == {1, 2}
+    excess, longest_cut = Counter(), Counter()
+    for row in mix.report().where("size > 0").collect():
+        rounding = copies[rows[row.doc_id]] * row["size"] - row.taken
+        assert abs(rounding) < row["size"]
+        excess[row.source] += rounding
+        longest_cut[row.source] = max(longest_cut[row.source], row["size"] * bool(rounding))
+    assert all(2 * abs(excess[source]) <= longest_cut[source] for source in excess)
 
 
 def test_whole_documents_come_near_the_targets(spark, large_sample_dir):
     mix = recipe.training_mix(read_table(spark, large_sample_dir, "documents"))
     taken = mix.documents().groupBy("source").agg(F.sum(F.regexp_count("text", F.lit(WORD))))
     targets = dict(ordered(mix.sources, "source", "target"))
-    assert dict(taken.collect()) == pytest.approx(targets, rel=0.1)
+    assert dict(taken.collect()) == pytest.approx(targets, rel=0.01)
 
 
 def test_a_source_without_weight_gives_nothing(spark):
