@@ -167,8 +167,11 @@ def _targets(sizes: DataFrame, weight: Column, rule: MixRule) -> DataFrame:
     These windows are unpartitioned, but hold only that one row per source.
     """
     everything, by_name = Window.partitionBy(), Window.orderBy(F.asc_nulls_last("source"))
-    scarcest_first = Window.orderBy(F.try_divide("ceiling", "weight"), "source_rank")
-    from_here = scarcest_first.rowsBetween(0, Window.unboundedFollowing)
+    supply = F.try_divide("ceiling", "weight")
+    scarcest_first = Window.orderBy(supply, "source_rank")
+    # Summed from the other end: Spark adds up a frame that reaches to the last row anew for each.
+    scarcest_last = Window.orderBy(supply.desc(), F.desc("source_rank"))
+    from_here = scarcest_last.rowsBetween(Window.unboundedPreceding, 0)
     volume = F.sum("source_size").over(everything) * float(rule.volume)
     share = F.try_divide(
         volume - _sum_before("ceiling", scarcest_first), F.sum("weight").over(from_here)
