@@ -22,6 +22,12 @@ MAX_COLUMNS = 200
 
 _DIALECT = {"escape": '"'}
 
+# Hadoop looks for a checksum beside each local file, and can't name it if the file has a colon.
+_WITHOUT_LOCAL_CHECKSUMS = {
+    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "fs.file.impl.disable.cache": "true",
+}
+
 
 def read_records(
     spark: SparkSession, folder: str, pattern: str, *, skip_first: bool = False, watch: bool = False
@@ -37,6 +43,7 @@ def read_records(
     reader = spark.readStream.option("maxFileAge", ANY_FILE_AGE) if watch else spark.read
     reader = reader.options(lineSep="\n", multiLine=True, header=skip_first, **_DIALECT)
     reader = reader.options(pathGlobFilter=pattern, recursiveFileLookup=True)
+    reader = reader.options(**_WITHOUT_LOCAL_CHECKSUMS)
     rows = reader.csv(literal(folder), f"{unfit}, whole string", columnNameOfCorruptRecord="whole")
 
     depth = len(re.findall("/+", Files(spark, folder).qualified(folder) + "/"))
@@ -96,9 +103,11 @@ def _headers(numbered: DataFrame) -> DataFrame:
     named_day = r"try_cast(regexp_extract(path, r'/(\d{4}-\d\d-\d\d)/[^/]*\z') AS date)"
     modified_day = "date_from_unix_date(int(unix_seconds(modified) div 86400))"
     unless_blank = F.expr("if(record = '', NULL, serial)")
+    # Gathering a file's one time as a set has Spark group by hash; it would else sort all records.
     return (
-        numbered.groupBy("path", "modified")
+        numbered.groupBy("path")
         .agg(
+            F.array_max(F.collect_set("modified")).alias("modified"),
             F.min("serial").alias("first_serial"),
             F.min(unless_blank).alias("header_serial"),
             F.min_by("record", unless_blank).alias("line"),

@@ -137,6 +137,13 @@ def test_files_are_dated_by_their_folder_or_else_their_last_change(family, tmp_p
     assert ordered(records, "sha", "export_date") == expected
 
 
+def test_a_file_name_may_hold_a_time_of_day(family, tmp_path):
+    name = "raw_commits_2024-04-07T10:00.csv"
+    (tmp_path / name).write_text("sha\na\n")
+    records = csv.parse_records(family(tmp_path, COMMITS), COMMITS)
+    assert ordered(records, "file_name", "sha") == [(name, "a")]
+
+
 def test_a_very_long_field_is_read_whole(family, tmp_path):
     message = 'a "quoted" word,\n' * 100_000
     escaped = message.replace('"', '""')

@@ -154,7 +154,7 @@ def test_a_file_is_stored_and_quarantined_once_across_a_stop(spark, tmp_path, mo
     landing, warehouse = tmp_path / "landing", Warehouse(spark, f"{tmp_path}/warehouse")
     landing.mkdir()
     # The second record is corrupted on purpose; both are made up for the test.
-    (landing / "raw_commits_1.csv").write_text("sha,verified\nsound,yes\ncut off\n")
+    (landing / "raw_commits_10:00.csv").write_text("sha,verified\nsound,yes\ncut off\n")
     job = ingest.csv_ingest(warehouse, str(landing), COMMITS)
     with stopping_before_write(monkeypatch, "bronze/raw_commits"):
         job.catch_up()
