@@ -17,14 +17,17 @@ from forgeboard.runtime.scratch import stash
 # An author who last committed this many days ago counts half towards a repository's liveliness.
 _HALF_LIFE_DAYS = 60
 
+# Scores that agree to this many decimals are tied, whatever order their votes were added in.
+_DECIMALS = 9
 
-def recommend(commits: DataFrame, cutoff: date, top: int = 10, paths: int = 128) -> DataFrame:
+
+def recommend(commits: DataFrame, cutoff: date, top: int = 10) -> DataFrame:
     """For each author active before ``cutoff``, the ``top`` repositories they haven't worked on.
 
     This is a random-walk model. From each of an author's repositories a walk goes to a fellow
     author and on to a repository of theirs, which gets a vote by the chance of that and by how
-    lively it is. The chances are estimated from ``paths`` walks per link, so the work is linear in
-    the links. Where that gives too few, the liveliest repositories of all fill the list.
+    lively it is. The chances are exact: every such walk counts. Where that gives too few, the
+    liveliest repositories of all fill the list.
     """
     idle_days = f"datediff('{cutoff}', max(author_date))"
     links = stash(
@@ -38,10 +41,11 @@ def recommend(commits: DataFrame, cutoff: date, top: int = 10, paths: int = 128)
     charts = stash(charts.selectExpr("repo_id", "liveliness", "position AS chart_place"))
     known = join_spread(links.select(*LINK), charts.drop("liveliness"), ["repo_id"])
 
-    votes = join_spread(_walks(links.select(*LINK), paths), charts, ["repo_id"])
+    offers = join_spread(_chances(links.select(*LINK)), charts, ["repo_id"])
+    offers = offers.selectExpr("origin", "chart_place", "sqrt(chance) * liveliness AS vote")
     options = union_all(
         [
-            votes.selectExpr("author_login", "chart_place", "sqrt(chance) * liveliness AS vote"),
+            _votes(links.selectExpr("author_login", "repo_id AS origin"), offers, top),
             _chart_fillers(known, top),
             known.selectExpr("author_login", "chart_place", "true AS known"),
         ]
@@ -49,7 +53,7 @@ def recommend(commits: DataFrame, cutoff: date, top: int = 10, paths: int = 128)
     best_first = Window.partitionBy("author_login").orderBy(F.desc("score"), "chart_place")
     chosen = (
         options.groupBy("author_login", "chart_place")
-        .agg(F.expr("round(sum(vote), 9) AS score"), F.expr("max(known) AS known"))
+        .agg(F.expr(f"round(sum(vote), {_DECIMALS}) AS score"), F.expr("max(known) AS known"))
         .where("known IS NULL")
         .withColumn("place", F.row_number().over(best_first))
         .where(f"place <= {top}")
@@ -60,35 +64,48 @@ def recommend(commits: DataFrame, cutoff: date, top: int = 10, paths: int = 128)
     )
 
 
-def _walks(links: DataFrame, paths: int) -> DataFrame:
-    """For each link, the ``chance`` of reaching each ``repo_id`` in two steps."""
-    bridges = links.groupBy("author_login").count().where("count > 1")
-    onward = stash(join_spread(links, bridges, ["author_login"], "left_semi"))
-    walks = links.selectExpr(
-        "author_login", "repo_id AS origin", "repo_id AS node", f"{paths}L AS paths", "1D AS chance"
+def _chances(links: DataFrame) -> DataFrame:
+    """For each repository as ``origin``, the ``chance`` of reaching each ``repo_id`` in two steps.
+
+    All authors of the origin share these. An author of n repositories lies on n * n walks.
+    """
+    bridges = links.groupBy("author_login").agg(F.expr("count(*) AS exits")).where("exits > 1")
+    onward = stash(join_spread(links, bridges, ["author_login"]))
+    fellows = onward.groupBy("repo_id").agg(F.expr("count(*) AS fellows"))
+    halfway = join_spread(onward, fellows, ["repo_id"]).selectExpr(
+        "repo_id AS origin", "author_login", "1D / fellows / exits AS chance"
+    )
+    walks = halfway.join(onward.select(*LINK), "author_login")
+    return walks.groupBy("origin", "repo_id").agg(F.sum("chance").alias("chance"))
+
+
+def _votes(origins: DataFrame, offers: DataFrame, top: int) -> DataFrame:
+    """Each author's whole ``vote`` for every chart place that can be among their ``top``.
+
+    Of an author's origins, the one with the most offers is looked up rather than listed, so that a
+    crowded repository doesn't pair all its authors with all that it reaches. That changes no
+    result: what it alone offers after its best ``degree + top`` has ``top`` unknown places ahead.
+    """
+    offers = offers.withColumn("weakness", -F.round("vote", _DECIMALS))
+    offers = stash(with_position(offers, ["origin", "weakness", "chart_place"]))
+    spans = offers.groupBy("origin").agg(F.expr("min(position) first"), F.expr("count(*) reach"))
+    origins = stash(join_spread(origins, spans, ["origin"]))
+    authors = origins.groupBy("author_login").agg(
+        F.expr("max(struct(reach, origin)).origin AS widest"), F.expr("count(*) AS degree")
+    )
+    needed = f"if(origin = widest, least(reach, degree + {top}), reach)"
+    listed = join_spread(origins, authors, ["author_login"]).selectExpr(
+        "author_login", "widest", f"explode(sequence(first, first + {needed} - 1)) AS position"
+    )
+    candidates = (
+        join_spread(listed, offers, ["position"])
+        .groupBy("author_login", "widest", "chart_place")
+        .agg(F.expr("sum(if(origin = widest, 0, vote)) AS others"))
     )
-    for exits in (onward.select(*LINK), onward.select(*reversed(LINK))):
-        walks = _step(walks, exits.toDF("node", "next"))
-    arrivals = walks.groupBy("author_login", "origin", F.expr("node AS repo_id"))
-    return arrivals.agg(F.sum("chance").alias("chance"))
-
-
-def _step(walks: DataFrame, exits: DataFrame) -> DataFrame:
-    """Share each walk's paths out over its node's exits, from a random one of them onwards."""
-    exits = with_position(exits, ["node", "next"])
-    nodes = exits.groupBy("node").agg(F.expr("min(position) first"), F.expr("count(*) degree"))
-    start = "pmod(xxhash64(author_login, origin, node), degree)"
-    branched = (
-        join_spread(walks, nodes, ["node"])
-        .withColumn("branches", F.least("paths", "degree"))
-        .selectExpr("*", "explode(sequence(1, branches)) AS nth")
-        .selectExpr(
-            *("author_login", "origin", f"first + ({start} + nth) % degree AS position"),
-            *("paths div branches AS paths", "chance / branches AS chance"),
-        )
+    lookup = offers.selectExpr("origin AS widest", "chart_place", "vote")
+    return join_spread(candidates, lookup, ["widest", "chart_place"], "left").selectExpr(
+        "author_login", "chart_place", "others + coalesce(vote, 0) AS vote"
     )
-    arrivals = exits.selectExpr("position", "next AS node")
-    return join_spread(branched, arrivals, ["position"]).drop("position")
 
 
 def _chart_fillers(known: DataFrame, top: int) -> DataFrame:
