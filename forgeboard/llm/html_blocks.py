@@ -7,6 +7,7 @@ from collections import Counter
 from dataclasses import dataclass
 from functools import lru_cache
 from html.parser import HTMLParser
+from itertools import groupby
 from typing import NamedTuple
 
 # HTML elements, by what they mean for the flow of text.
@@ -41,6 +42,7 @@ _FURNITURE_WORDS = _ADVERT_WORDS | frozenset(
 _HEADER_WORDS = frozenset(["header", "head"])
 _TITLE_WORDS = _HEADER_WORDS | {"title", "headline", "meta"}
 _ARTICLE_WORDS = frozenset("article post entry story".split())
+_TEXT_WORDS = _ARTICLE_WORDS | frozenset("main content body text continued chapter".split())
 
 # The parts of class names that give an element's topic or state, rather than say what it is.
 _QUALIFIERS = re.compile(
@@ -54,6 +56,8 @@ _COMMENTS_HEADING = re.compile(
 
 # A top heading with this many words beside it heads a story, rather than a site and its motto.
 _STORY_WORDS = 30
+# A block with this many words is a paragraph, rather than a byline or a caption.
+_PARAGRAPH_WORDS = 15
 
 _NAME_PARTS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
@@ -87,16 +91,25 @@ class _Element:
     has_article: bool = False
     may_wrap: bool = False
     is_post: bool = False
+    named_text: bool = False
     plain_words: float = 0
     words_so_far: int = 0
     n_blocks: int = 0
 
 
+class _Text(NamedTuple):
+    text: str
+    n_words: int
+    links: float
+    owner: _Element
+
+
 def page_blocks(html: str) -> list[Block]:
     """The blocks in page order, with character references decoded and white space collapsed.
 
     A block is ``in_furniture`` inside an element that is named as a menu, advert, comment or the
-    like. It is ``in_body`` inside the element with the most other text, or the article around it.
+    like. It is ``in_body`` inside the element with the most other text, or the article around it,
+    and in every other part of the page where that story begins or goes on.
     It ``is_headline`` if it is the top-level heading that opens that body or last precedes it.
     """
     page = _Page()
@@ -105,8 +118,10 @@ def page_blocks(html: str) -> list[Block]:
     page.close()
     page.end_block()
     _spread_furniture(page)
-    _mark_body(page)
+    body = _mark_body(page)
     headline = _headline(page)
+    if body:
+        _mark_other_parts(page, body, headline)
     return [
         Block(text, n_words, links, owner is headline, owner.furniture, owner.in_body)
         for text, n_words, links, owner in page.blocks
@@ -155,7 +170,7 @@ class _Page(HTMLParser):
         if words := "".join(self._parts).split():
             text = " ".join(words)
             links = self._link_chars / (len(text) - len(words) + 1)
-            self.blocks.append((text, len(words), links, self._owner))
+            self.blocks.append(_Text(text, len(words), links, self._owner))
             _note_block(self._owner, text, len(words))
         self._parts, self._link_chars = [], 0
 
@@ -220,6 +235,7 @@ def _read_names(element: _Element, names: str) -> None:
     element.has_headline, element.has_article = tag == "h1", tag == "article"
     element.may_wrap = tag == "form" or (tag == "div" and "sidebar" in words)
     element.is_post = not _ARTICLE_WORDS.isdisjoint(names.split())
+    element.named_text = tag in ("article", "main") or bool(words & _TEXT_WORDS)
     named_article = (words & _ARTICLE_WORDS or "main" in words) and not words & _TITLE_WORDS
     if tag in ("article", "main") or (named_article and not around):
         element.article = element
@@ -261,7 +277,7 @@ def _spread_furniture(page: _Page) -> None:
         element.furniture = element.parent.furniture or (element.furniture and not wraps_page)
 
 
-def _mark_body(page: _Page) -> None:
+def _mark_body(page: _Page) -> _Element | None:
     """Text counts more in a marked article, and more again where it follows a top heading."""
     words, headed = Counter(), set()
     for _, n_words, links, owner in page.blocks:
@@ -278,7 +294,7 @@ def _mark_body(page: _Page) -> None:
         if owner.tag == "h1":
             headed.add(container)
     if not words:
-        return
+        return None
 
     def merit(container: _Element) -> tuple[bool, bool, int]:
         article, has_heading = container.article, container in headed
@@ -296,6 +312,107 @@ def _mark_body(page: _Page) -> None:
         # Where the text lies directly in the page, other containers are still not part of it.
         encloses = element.parent.tag not in _WHOLE_PAGE or element.tag not in _CONTAINERS
         element.in_body |= element.parent.in_body and encloses
+    return body
+
+
+def _mark_other_parts(page: _Page, body: _Element, headline: _Element | None) -> None:
+    """Add to the body each box from the headline on that holds more of the story.
+
+    Such a box has the lead, or is named as text. An unnamed one must not come after foreign text.
+    It is longer than a story that is only a lead so far, opens with a subheading, or is built and
+    written like the part before it.
+    """
+    story = _Prose()
+    story.add(_prose_in([block for block in page.blocks if block.owner.in_body]))
+    last, unbroken, begun, reached = body, True, headline is None, False
+    for box, named, blocks in _parts(page, body):
+        own = [block for block in blocks if not block.owner.furniture]
+        title = next((place for place, block in enumerate(own) if block.owner is headline), None)
+        reached |= box is body
+        begun |= reached or title is not None
+        if box is body or not begun:
+            last, unbroken = body, True
+            continue
+        own, part = own[title:], _Prose()
+        part.add(lengths := _prose_in(own))
+        is_twin = (box.tag, box.kind, box.parent) == (last.tag, last.kind, last.parent)
+        if not lengths or _is_listing(own):
+            belongs = False
+        elif title is not None:
+            belongs = part.words >= _PARAGRAPH_WORDS
+        elif part.words < _STORY_WORDS:
+            belongs = box.named_text and is_twin
+        else:
+            follows_lead = reached and story.paragraphs < 2 and part.words > story.words
+            is_headed = own[0].owner.tag in _HEADINGS
+            goes_on = not last.article and (is_headed or (is_twin and part.reads_like(story)))
+            belongs = named or (unbroken and (follows_lead or goes_on))
+        if belongs:
+            for block in own:
+                block.owner.in_body = True
+            story.add(lengths)
+            last, unbroken = box, True
+        else:
+            paragraphs = sum(block.n_words >= _PARAGRAPH_WORDS for block in blocks)
+            unbroken &= paragraphs < 2 and part.words < _STORY_WORDS
+
+
+def _parts(page: _Page, body: _Element) -> list[tuple[_Element, bool, list[_Text]]]:
+    """The body and the largest boxes beside it: whether each is named as text, and its blocks."""
+    around, element = set(), body
+    while element:
+        around.add(element)
+        element = element.parent
+    boxes, named, aside = {}, set(), set()
+    for element in page.elements:
+        stands_beside = element.parent in around and element.tag in _CONTAINERS
+        boxes[element] = element if element in around or stands_beside else boxes[element.parent]
+        if element in around:
+            continue
+        # A sidebar or form without the body wraps no page, so an article in it proves nothing.
+        if element.may_wrap or element.parent in aside:
+            aside.add(element)
+        elif element.named_text or element.parent in named:
+            named.add(element)
+    runs = groupby(page.blocks, lambda block: body if block.owner.in_body else boxes[block.owner])
+    parts = []
+    for box, run in runs:
+        blocks = list(run)
+        is_named = any(block.owner in named and not block.owner.furniture for block in blocks)
+        parts.append((box, is_named, blocks))
+    return parts
+
+
+@dataclass(slots=True)
+class _Prose:
+    words: int = 0
+    squares: int = 0
+    paragraphs: int = 0
+
+    def add(self, lengths: list[int]) -> None:
+        for length in lengths:
+            self.words += length
+            self.squares += length * length
+            self.paragraphs += length >= _PARAGRAPH_WORDS
+
+    def reads_like(self, other: _Prose) -> bool:
+        """Whether it has several paragraphs, and their usual length is within a factor of two."""
+        own, theirs = self.squares * other.words, other.squares * self.words
+        return self.paragraphs > 1 and max(own, theirs) <= 2 * min(own, theirs)
+
+
+def _is_prose(block: _Text) -> bool:
+    return block.links < 0.5 and not block.owner.furniture and block.owner.tag not in _HEADINGS
+
+
+def _prose_in(blocks: list[_Text]) -> list[int]:
+    return [block.n_words for block in blocks if _is_prose(block)]
+
+
+def _is_listing(blocks: list[_Text]) -> bool:
+    """Most of the text of teasers and comments comes straight after a linked title or name."""
+    introduced = [block for before, block in zip(blocks, blocks[1:]) if before.links >= 0.5]
+    return 2 * len(_prose_in(introduced)) > len(_prose_in(blocks))
 
 
 def _post_around(container: _Element) -> _Element | None:

@@ -86,6 +86,16 @@ EXAMPLE_PAGES = {
         <div>{_links(1, 1, 1)}</div><section>{_main(6, tag="h1")}{_main(90, 55)}</section>
         <section>{_main(68, 104, 59)}</section><section>{_main(130, 77)}</section>
         <div>{_links(2, 1)}{_other(7)}</div>""",
+    "lead apart from the text": f"""
+        <div class="opening">{_main(7, tag="h1")}{_main(41)}</div>
+        <div class="copy">{_main(96, 3, 64, 120)}{_links(4, 6, 5)}</div><div>{_other(19)}</div>""",
+    "story in two articles": f"""
+        <article>{_main(8, tag="h1")}{_main(62, 35)}</article><div class="ad">{_other(20)}</div>
+        <article>{_main(49, 4, 81)}</article>
+        <article>{_other(6, tag="h2", linked=6)}{_other(34)}</article>""",
+    "story in several divisions": f"""
+        <div>{_main(5, tag="h1")}{_main(58, 43)}</div><div>{_main(67, 2, 39)}</div>
+        <div>{_main(3, tag="h2")}{_main(110)}</div><div>{_links(1, 2)}{_other(23)}</div>""",
     "bare page": f"""
         {_links(1, 1, 2)}{_main(4, tag="h1")}{_main(42, 6, 18)}{_other(4, linked=4)}
         {_other(3, linked=3)}<div>{_other(9)}</div>""",

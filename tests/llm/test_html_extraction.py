@@ -119,6 +119,31 @@ def test_held_out_layouts_give_only_the_article(extract, layouts):
     assert found == dict.fromkeys(layouts, "\n\n".join([TITLE, FIRST, SHORT, LAST]))
 
 
+def test_a_story_in_several_containers_is_kept_whole(extract):
+    lead, rest = prose(35, 7), [SHORT, *(prose(50, seed) for seed in range(10, 50))]
+    opening, blocks = f"<h1>{TITLE}</h1><p>{lead}</p>", [f"<p>{text}</p>" for text in rest]
+    early, late = "".join(blocks[:5]), "".join(blocks[5:])
+    layouts = {
+        "intro": f'<div class="intro">{opening}</div><div class="content">{early}{late}</div>',
+        "wrapped intro": f"<div><div class='a1'>{opening}</div></div><div>{early}{late}</div>",
+        "loose paragraphs": f"<div>{opening}</div>{early}{late}",
+        "article after the lead": f"<div>{opening}</div><article>{early}{late}</article>",
+        "two articles": f"""<article>{opening}{early}</article><aside>{COMMENT * 2}</aside>
+            <article>{late}</article>""",
+        "two divisions": f"<div>{opening}{early}</div><div>{late}</div>",
+    }
+    teaser = f"<article><h2><a href='/next'>{TITLE}</a></h2><p>{FIRST}</p></article>"
+    after = f'{teaser}<div id="comments">{COMMENT}</div><div>{NOISE}</div>'
+    found = dict(zip(layouts, extract(*(f"{MENU}{page}{after}" for page in layouts.values()))))
+    assert found == dict.fromkeys(layouts, "\n\n".join([TITLE, lead, *rest]))
+
+
+def test_a_short_lead_and_a_headed_part_are_kept(extract):
+    page = f"""<div class="a1"><h1>{TITLE}</h1><p>{LAST}</p></div><div class="a2">{BODY * 3}</div>
+        <div class="a3"><h2>{SHORT}</h2><p>{FIRST}</p></div><div class="a4">{NOISE}</div>"""
+    assert extract(page) == ["\n\n".join([TITLE, LAST, *[FIRST, SHORT, LAST] * 3, SHORT, FIRST])]
+
+
 def test_references_are_decoded_and_white_space_collapsed(extract):
     page = "<article><p>\n a&amp;b &lt;i&gt;\t<b>bo</b>ld<br>&#x1F642; <a href=x>go</a> on </p>"
     assert extract(page) == ["a&b <i> bold 🙂 go on"]
