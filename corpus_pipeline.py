@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from forgeboard.llm import recipe
 from forgeboard.llm.corpus import read_table
 from forgeboard.llm.near_duplicates import drop_near_duplicates
+from forgeboard.llm.packing import assemble
 from forgeboard.llm.quality_classifier import MIN_SCORE, quality_score
 from forgeboard.llm.quality_rules import keep_passing
 from forgeboard.runtime.scratch import stash
@@ -52,8 +53,8 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place the pieces of every row, repeats included. A null text is the end id alone."""
-    return recipe.packing_plan(docs)
+    """Pack the token ids of every row, repeats included. A null text is the end id alone."""
+    return recipe.packed_tokens(docs)
 
 
 STAGES = [
@@ -66,7 +67,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Take the folder's documents through all stages, and return the packed pieces."""
+    """Take the folder's documents through all stages, and return the packed pieces with ids."""
     docs = read_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
         docs = stash(stage(spark, docs, sf_dir))
@@ -76,6 +77,6 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 if __name__ == "__main__":
     parser = ArgumentParser(description=__doc__)
     parser.add_argument("data", help="folder with documents.parquet and labels.parquet")
-    parser.add_argument("output", help="new folder for the packed pieces")
+    parser.add_argument("output", help="new folder for the training sequences, one per row")
     args = parser.parse_args()
-    run(create_session(), args.data).write.parquet(args.output)
+    assemble(run(create_session(), args.data)).write.parquet(args.output)

@@ -32,8 +32,17 @@ def training_mix(docs: DataFrame) -> Mix:
     return mix_sources(docs, cyclic_weights(*SOURCE_WEIGHTS), MIX_RULE)
 
 
+def packed_tokens(docs: DataFrame) -> DataFrame:
+    """Each piece with its ``ids`` and its place, brought together in the order of its sequence."""
+    packed = best_fit(_pieces(docs), SEQUENCE_TOKENS)
+    return packed.repartition("sequence_id").sortWithinPartitions("sequence_id", "offset")
+
+
 def packing_plan(docs: DataFrame) -> DataFrame:
     """Each piece's place in the sequences, with a checksum standing in for its ids."""
-    vocabulary = Vocabulary.load(PACKING_VOCABULARY)
-    pieces = cut_pieces(docs, vocabulary, SEQUENCE_TOKENS, PACKING_END_ID)
+    pieces = _pieces(docs)
     return best_fit(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
+
+
+def _pieces(docs: DataFrame) -> DataFrame:
+    return cut_pieces(docs, Vocabulary.load(PACKING_VOCABULARY), SEQUENCE_TOKENS, PACKING_END_ID)

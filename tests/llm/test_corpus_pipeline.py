@@ -6,9 +6,10 @@ import pytest
 
 import corpus_pipeline
 from forgeboard.llm import recipe
+from forgeboard.llm.packing import assemble
 from forgeboard.operators.frames import local_rows
 from forgeboard.runtime.scratch import stash
-from tests.llm.support import ODD_TEXTS, documents, edited, prose, token_ids, with_clashes
+from tests.llm.support import ODD_TEXTS, as_bytes, documents, edited, prose, token_ids, with_clashes
 from tests.support import bag, ordered
 
 CLEAN = {n: prose(80 + 7 * n, n) for n in range(40)} | {40: prose(20_000, "long")}
@@ -69,6 +70,14 @@ def test_every_token_of_the_mix_is_packed(results):
     assert ordered(results["packing"].groupBy("doc_id").sum("length")) == sorted(expected.items())
 
 
+def test_the_sequences_hold_the_token_ids_of_the_mix(results):
+    sequences = {row.sequence_id: row.ids for row in assemble(results["packing"]).collect()}
+    for row in results["packing"].collect():
+        ids = [*token_ids(recipe.PACKING_VOCABULARY, CLEAN[row.doc_id]), recipe.PACKING_END_ID]
+        stored = sequences[row.sequence_id][4 * row.offset : 4 * (row.offset + row.length)]
+        assert stored == row.ids == as_bytes(ids[row.start : row.start + row.length])
+
+
 def test_an_empty_corpus_passes_through(spark, tmp_path):
     write_folder(spark, tmp_path, [], [])
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
