@@ -22,8 +22,11 @@ from forgeboard.llm.tokenizing import ENCODING_SLICE_BYTES, Vocabulary
 from forgeboard.operators.frames import no_rows, union_all
 from forgeboard.runtime.scratch import Stash, stash, working_space
 from forgeboard.runtime.session import share_package
+from forgeboard.storage.layout import stash_in_buckets
 
 _PIECES = "doc_id long, piece int, start long, length long, ids binary"
+# Rows get their places in blocks of this many. As a power of two, it divides each task's first id.
+BLOCK_ROWS = 2**13
 
 
 def cut_pieces(docs: DataFrame, vocabulary: Vocabulary, capacity: int, end_id: int) -> DataFrame:
@@ -66,12 +69,16 @@ def best_fit(pieces: DataFrame, capacity: int) -> DataFrame:
 
     All other columns are kept, and those two replaced. Equal and repeated rows are each placed.
     A row whose length is null or under 1 gets nulls; one over ``capacity`` is an error. Only
-    lengths and ids pass through the steps, and only counts per length leave the cluster.
+    lengths and ids pass through the steps, and only counts per length leave the cluster. The rows
+    themselves are written once and never shuffled: their places are sent to them.
     """
     spark = pieces.sparkSession
     row = F.struct("*").alias("row")
-    numbered = stash(pieces.select(row, F.monotonically_increasing_id().alias("id")))
+    block = F.expr(f"id div {BLOCK_ROWS} AS block")
+    numbered = pieces.select(row, F.monotonically_increasing_id().alias("id"))
+    numbered = stash_in_buckets(numbered.select("*", block), "block")
     state = numbered.selectExpr("false AS is_gap", "bigint(row.length) AS size", "id")
+    placeless = state.where("size IS NULL OR size < 1").select("id")
     state = state.where("size > 0")
     placements, n_sequences = [no_rows(spark, "id long, size long, sequence_id long")], 0
 
@@ -93,9 +100,12 @@ def best_fit(pieces: DataFrame, capacity: int) -> DataFrame:
         offset = (filled - F.col("size")).alias("offset")
         places = stash(union_all(placements).select("id", "sequence_id", offset))
 
-    result = F.col("row").withField("sequence_id", F.col("sequence_id"))
-    result = result.withField("offset", F.col("offset"))
-    return numbered.join(places, "id", "left").select(result.alias("row")).select("row.*")
+    in_order = F.sort_array(F.collect_list(F.struct(*places.columns))).alias("places")
+    blocks = union_all([places, placeless]).groupBy(block).agg(in_order)
+    place = F.expr(f"places[int(id % {BLOCK_ROWS})]")
+    result = F.col("row").withField("sequence_id", place["sequence_id"])
+    result = result.withField("offset", place["offset"]).alias("row")
+    return numbered.join(blocks.hint("shuffle_hash"), "block").select(result).select("row.*")
 
 
 def assemble(packed: DataFrame) -> DataFrame:

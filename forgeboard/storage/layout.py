@@ -18,6 +18,7 @@ from pyspark.sql.types import StructType
 
 from forgeboard.operators.frames import quoted
 from forgeboard.runtime.files import literal
+from forgeboard.runtime.scratch import new_folder
 from forgeboard.runtime.session import estimated_bytes, shuffle_partitions
 
 PART = "load_part"
@@ -114,6 +115,18 @@ class Bucketed:
 Layout = Monthly | Bucketed
 
 
+def stash_in_buckets(rows: DataFrame, key: str) -> DataFrame:
+    """Compute ``rows`` once into a scratch table that a join on ``key`` needn't shuffle.
+
+    A task writes a file for each bucket that it meets, so it should hold few values of the key.
+    """
+    spark = rows.sparkSession
+    layout, folder = Bucketed((key,), shuffle_partitions(spark)), new_folder(spark, "stash")
+    layout.save(rows.withColumn(PART, layout.part), folder)
+    root, _, name = folder.rpartition("/")
+    return layout.read(spark, root, [name], rows.schema)
+
+
 def month_number(time: Column) -> Column:
     return F.coalesce(F.year(time) * 100 + F.month(time), F.lit(UNDATED))
 

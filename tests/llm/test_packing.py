@@ -7,13 +7,13 @@ from collections import Counter
 
 import pytest
 
-from forgeboard.llm import queries, recipe
+from forgeboard.llm import packing, queries, recipe
 from forgeboard.llm.corpus import read_table
 from forgeboard.llm.packing import assemble, best_fit, cut_pieces
 from forgeboard.llm.tokenizing import Vocabulary
 from forgeboard.operators.frames import local_rows
 from tests.llm.support import ODD_TEXTS, as_bytes, documents, prose, token_ids, with_clashes
-from tests.support import bag, ordered
+from tests.support import bag, ordered, plan_of, shuffles_of
 
 WORDS = recipe.PACKING_VOCABULARY
 
@@ -99,3 +99,18 @@ def test_lengths_that_cannot_be_placed(spark):
 
 def test_no_documents_give_no_rows(spark):
     assert recipe.packing_plan(documents(spark, [])).collect() == []
+
+
+def test_token_ids_are_shuffled_only_into_their_sequences(shuffling):
+    packed = recipe.packed_tokens(documents(shuffling, [prose(50, 0)]))
+    assert shuffles_of("ids|row", plan_of(packed)) == 1
+
+
+def test_rows_get_their_own_places_across_blocks_and_tasks(spark, monkeypatch):
+    monkeypatch.setattr(packing, "BLOCK_ROWS", 4)
+    length = "array(5, NULL, 3, 0, 8)[int(id % 5)] AS length"
+    pieces = spark.range(0, 50, 1, 3).selectExpr("id", length)
+    packed = best_fit(pieces, 8)
+    assert bag(packed.select(*pieces.columns)) == bag(pieces)
+    assert bag(packed.where("sequence_id IS NULL").select("length")) == {(None,): 10, (0,): 10}
+    assert count_sequences(packed.where("length > 0"), 8) == 20

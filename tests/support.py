@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections import Counter
 from collections.abc import Iterator
 from contextlib import contextmanager, redirect_stdout
@@ -76,6 +77,11 @@ def plan_of(rows: DataFrame) -> str:
     return text.getvalue()
 
 
+def shuffles_of(column: str, plan: str) -> int:
+    """How many shuffles of a plan carry a column whose name matches the pattern ``column``."""
+    return len(re.findall(rf"\) Exchange\nInput .*\b(?:{column})#", plan))
+
+
 @contextmanager
 def stopping_before_write(monkeypatch, table: str, label: str = "") -> Iterator[None]:
     """Expect the block to be stopped when it is about to write a load whose label starts so."""
