@@ -12,6 +12,8 @@ from forgeboard.runtime.session import broadcast_limit, estimated_bytes
 
 # What Spark's own size estimates add to the values of each row.
 _BYTES_PER_ROW = 8
+# An estimate is believed only if the rows would still fit at this many times the size.
+_ESTIMATE_MARGIN = 32
 
 # Only this many of the commonest keys are salted. Any other holds under a thousandth of the rows.
 _MAX_HOT_KEYS = 1000
@@ -78,8 +80,8 @@ def join_salted(
 
 
 def broadcast_if_small(lookup: DataFrame) -> DataFrame:
-    """Mark a lookup for broadcast if it proves to fit the session's limit."""
-    return F.broadcast(lookup) if _fits_broadcast(lookup) else lookup
+    """Mark a lookup for broadcast if it proves to fit the session's limit, and else against it."""
+    return lookup.hint("broadcast" if fits_broadcast(lookup) else "merge")
 
 
 def without_keys(batch: DataFrame, known: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -88,17 +90,20 @@ def without_keys(batch: DataFrame, known: DataFrame, keys: Sequence[str]) -> Dat
     So the size of the batch bounds them, and decides whether they are broadcast.
     """
     known = known.select(*keys).distinct()
-    if _fits_broadcast(batch.select(*keys)):
+    if fits_broadcast(batch.select(*keys)):
         return join_spread(batch, F.broadcast(known), keys, "left_anti")
     return join_salted(batch, known, keys, "left_anti")
 
 
-def _fits_broadcast(rows: DataFrame) -> bool:
-    """Spark's estimate ignores filters, so rows that it deems too many are measured as well."""
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether the rows are within the session's limit; all but the plainly small are measured.
+
+    Spark's estimate errs both ways: it ignores filters, and it goes by compressed files.
+    """
     limit = broadcast_limit(rows.sparkSession)
     if limit <= 0:
         return False
-    if estimated_bytes(rows) <= limit:
+    if estimated_bytes(rows) * _ESTIMATE_MARGIN <= limit:
         return True
     text = f"concat_ws('', {', '.join(map(quoted, rows.columns))})"
     size = rows.selectExpr(f"coalesce(sum(octet_length({text}) + {_BYTES_PER_ROW}), 0)")

@@ -26,6 +26,8 @@ UNDATED = -(2**31)
 
 BUCKET_BYTES = 32 * 2**20
 MIN_BUCKETS = 2
+# A task sorts a bucket's decoded rows, which are several times as large as their files.
+_DECODED = 4
 
 # The option that has Spark write ``_SUCCESS``. A table does that itself, once a load is complete.
 MARKS_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
@@ -60,8 +62,7 @@ class Bucketed:
     @classmethod
     def for_rows(cls, rows: DataFrame, keys: tuple[str, ...]) -> Bucketed:
         """Enough buckets for the estimated size of the rows, up to one per shuffle partition."""
-        wanted = min(estimated_bytes(rows) // BUCKET_BYTES, shuffle_partitions(rows.sparkSession))
-        return cls(keys, max(wanted, MIN_BUCKETS))
+        return cls(keys, max(_buckets_wanted(rows), MIN_BUCKETS))
 
     @classmethod
     def from_tag(cls, tag: str, keys: tuple[str, ...]) -> Bucketed | None:
@@ -82,7 +83,7 @@ class Bucketed:
         return self.count == MIN_BUCKETS
 
     def is_outgrown_by(self, rows: DataFrame) -> bool:
-        return Bucketed.for_rows(rows, self.keys).count >= 4 * self.count
+        return _buckets_wanted(rows) >= 4 * self.count
 
     def save(self, rows: DataFrame, folder: str) -> None:
         clauses = f"OPTIONS ('{MARKS_SUCCESS}' false) PARTITIONED BY ({PART}) {location(folder)}"
@@ -135,5 +136,10 @@ def location(folder: str) -> str:
     return "LOCATION '" + re.sub(r"['\\]", r"\\\g<0>", folder) + "'"
 
 
+def _buckets_wanted(rows: DataFrame) -> int:
+    filled = _DECODED * estimated_bytes(rows) // BUCKET_BYTES
+    return min(filled, shuffle_partitions(rows.sparkSession))
+
+
 def _digest(columns: Sequence[str]) -> str:
     return f"{crc32(','.join(columns).encode()):08x}"

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
 from forgeboard.operators.frames import no_rows, quoted, union_all
+from forgeboard.operators.joins import fits_broadcast
 from forgeboard.runtime.files import Files, literal
 from forgeboard.runtime.scratch import working_space
 from forgeboard.runtime.session import broadcast_limit, estimated_bytes
@@ -353,15 +354,18 @@ class Table:
         pieces, layout = self._current(loads, parts), self._stored_layout(loads)
         names = [f"_key_{place}" for place in range(len(self.keys))]
         keys = batch.select(*map(quoted, self.keys)).toDF(*names)
-        if estimated_bytes(keys) <= broadcast_limit(batch.sparkSession):
+        seem_few = estimated_bytes(keys) <= broadcast_limit(batch.sparkSession)
+        # Left to its estimate, Spark would broadcast any number of keys that compress well.
+        shuffled = keys.distinct().hint("merge") if seem_few else keys.distinct()
+        if seem_few and fits_broadcast(keys):
             stored, keys = self._scan(loads, pieces), F.broadcast(keys)
         elif pieces and isinstance(layout, Bucketed) and not layout.is_outgrown_by(keys):
             schema = StructType([*self._schema(loads), ORIGIN])
             root = self._files.qualified(self.path)
             stored = layout.read(self.spark, root, [piece.subfolder for piece in pieces], schema)
-            keys = keys.distinct().repartition(layout.count, *names)
+            keys = shuffled.repartition(layout.count, *names)
         else:
-            stored, keys = self._scan(loads, pieces), keys.distinct()
+            stored, keys = self._scan(loads, pieces), shuffled
         equals = "<=>" if self.match_nulls else "="
         matches = [f"{quoted(key)} {equals} {name}" for key, name in zip(self.keys, names)]
         return stored.join(keys, F.expr(" AND ".join(matches)), how)

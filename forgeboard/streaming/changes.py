@@ -96,7 +96,9 @@ def pull_request_comments(
     def store(batch: DataFrame, label: str) -> None:
         totals = [F.max(name).alias(name) for name in ("is_merged", "entry")]
         timeline.append(batch.groupBy(*state).agg(*totals), label)
-        affected = timeline.read_matching(timeline.read_load(label))
+        arrived = timeline.read_load(label)
+        # The first batch is the whole timeline, so there is nothing to look up.
+        affected = timeline.read_matching(arrived) if timeline.version() > 1 else arrived
         found = nearby_max(
             affected, pull_request, "updated_at", "entry", reach, is_merged="max(is_merged)"
         )

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from contextlib import contextmanager, redirect_stdout
 from datetime import date, datetime
@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from forgeboard.schemas import SOURCES, Source
 from forgeboard.sources.exports import Exports
+from forgeboard.storage.layout import Bucketed, Monthly
 from forgeboard.storage.table import Table
 
 _ARROW_TYPES = {
@@ -82,6 +83,19 @@ def shuffles_of(column: str, plan: str) -> int:
     return len(re.findall(rf"\) Exchange\nInput .*\b(?:{column})#", plan))
 
 
+def plans_of_writes(monkeypatch) -> dict[str, list[str]]:
+    """From now on, the plan of each load into a table with parts, by the table's name."""
+    plans = defaultdict(list)
+    for kind in (Bucketed, Monthly):
+
+        def record(self, rows, folder, save=kind.save):
+            plans[folder.split("/")[-2]].append(plan_of(rows))
+            save(self, rows, folder)
+
+        monkeypatch.setattr(kind, "save", record)
+    return plans
+
+
 @contextmanager
 def stopping_before_write(monkeypatch, table: str, label: str = "") -> Iterator[None]:
     """Expect the block to be stopped when it is about to write a load whose label starts so."""

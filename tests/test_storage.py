@@ -273,3 +273,21 @@ def test_the_catalog_shows_a_table_as_it_was_last_registered(spark, tmp_path, ro
     assert bag(reader.table("default.registered")) == Counter(STORED)
     register_table(table, "default.registered")
     assert bag(spark.newSession().table("default.registered")) == bag(table.read())
+
+
+def test_keys_are_not_broadcast_just_because_they_compress_well(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "16k")
+    keys = session.range(0, 5000, 1, 1).selectExpr("repeat('k', 200) || id % 100 AS key")
+    keys.write.parquet(f"{tmp_path}/batch")
+    table = Table(session, f"{tmp_path}/table", ["key"])
+    table.replace(keys.limit(3))
+    matching = table.read_matching(session.read.parquet(f"{tmp_path}/batch"))
+    assert "Broadcast" not in plan_of(matching)
+    assert matching.count() == 3
+
+
+def test_buckets_leave_room_for_decoding(spark, tmp_path, monkeypatch):
+    spark.range(0, 1000, 1, 1).write.parquet(f"{tmp_path}/rows")
+    monkeypatch.setattr(layout, "BUCKET_BYTES", next(tmp_path.rglob("*.parquet")).stat().st_size)
+    assert layout.Bucketed.for_rows(spark.read.parquet(f"{tmp_path}/rows"), ("id",)).count == 4
