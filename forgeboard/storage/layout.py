@@ -61,8 +61,14 @@ class Bucketed:
 
     @classmethod
     def for_rows(cls, rows: DataFrame, keys: tuple[str, ...]) -> Bucketed:
-        """Enough buckets for the estimated size of the rows, up to one per shuffle partition."""
-        return cls(keys, max(_buckets_wanted(rows), MIN_BUCKETS))
+        """Enough buckets for the estimated size of the rows, up to one per shuffle partition.
+
+        Their number divides that of the partitions, so a shuffle by the key splits them cleanly.
+        """
+        wanted, most = _buckets_wanted(rows), shuffle_partitions(rows.sparkSession)
+        if wanted <= MIN_BUCKETS:
+            return cls(keys, MIN_BUCKETS)
+        return cls(keys, next(count for count in range(wanted, most + 1) if most % count == 0))
 
     @classmethod
     def from_tag(cls, tag: str, keys: tuple[str, ...]) -> Bucketed | None:
@@ -82,6 +88,10 @@ class Bucketed:
         """Whether the rows are too few to be worth a job for picking or gathering their parts."""
         return self.count == MIN_BUCKETS
 
+    def divides_shuffles(self, spark: SparkSession) -> bool:
+        """Whether each partition of a shuffle by the keys holds rows of one bucket only."""
+        return shuffle_partitions(spark) % self.count == 0
+
     def is_outgrown_by(self, rows: DataFrame) -> bool:
         return _buckets_wanted(rows) >= 4 * self.count
 

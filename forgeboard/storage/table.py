@@ -80,6 +80,9 @@ class Table:
     It is partitioned by the month of the column ``month_of`` if that is given, and otherwise
     bucketed by its keys. A key that holds a null matches nothing, unless ``match_nulls`` is set.
     A table that declares its ``schema`` reads as empty until its first load.
+
+    A write may be told that its rows are ``grouped``: they come from a shuffle by the table's key,
+    and need no second one to reach their buckets. If that is untrue, it only makes more files.
     """
 
     def __init__(
@@ -190,14 +193,15 @@ class Table:
             pieces = [piece for piece in pieces if piece.load.number >= last]
         return self._scan(loads, pieces).drop(ORIGIN.name)
 
-    def replace(self, rows: DataFrame, label: str | None = None) -> None:
+    def replace(self, rows: DataFrame, label: str | None = None, *, grouped: bool = False) -> None:
         """Make ``rows`` the whole table, schema included."""
-        self._write(rows, "replace", label, self.loads())
+        self._write(rows, "replace", label, self.loads(), grouped=grouped)
 
-    def append(self, rows: DataFrame, label: str | None = None) -> None:
+    def append(self, rows: DataFrame, label: str | None = None, *, grouped: bool = False) -> None:
         """Add ``rows``, aligned by column name, unless this label was loaded before."""
-        if loads := self._loads_to_build_on(rows, label):
-            self._write(_aligned(rows, self._schema(loads)), "append", label, loads)
+        if loads := self._loads_to_build_on(rows, label, grouped):
+            added = _aligned(rows, self._schema(loads))
+            self._write(added, "append", label, loads, grouped=grouped)
 
     def upsert(
         self,
@@ -206,6 +210,7 @@ class Table:
         *,
         remove: DataFrame | None = None,
         advancing: bool = False,
+        grouped: bool = False,
     ) -> None:
         """Let ``rows`` take the place of the stored rows with their keys, once per label.
 
@@ -214,7 +219,7 @@ class Table:
         """
         if not self.keys:
             raise ValueError(f"the table at {self.path} has no key to upsert by")
-        if not (loads := self._loads_to_build_on(rows, label)):
+        if not (loads := self._loads_to_build_on(rows, label, grouped)):
             return
         changes = _aligned(rows, self._schema(loads))
         changes = changes.withColumn(ORIGIN.name, F.lit(loads[-1].number + 1))
@@ -227,7 +232,9 @@ class Table:
             staying = self._joined(loads, parts, changes, "left_anti")
             arriving = changes.where(f"{ORIGIN.name} IS NOT NULL")
             kind = "advance" if advancing else "upsert"
-            self._write(arriving, kind, label, loads, staying=staying, rewritten=parts)
+            self._write(
+                arriving, kind, label, loads, staying=staying, rewritten=parts, grouped=grouped
+            )
 
     def compact(self) -> None:
         """Rewrite the current rows as one load, in as many buckets as their size calls for."""
@@ -235,14 +242,14 @@ class Table:
         if len(_live(loads)) > 1:
             self._write(self._scan(loads, self._current(loads)), "compact", None, loads)
 
-    def _loads_to_build_on(self, rows: DataFrame, label: str | None) -> list[Load]:
+    def _loads_to_build_on(self, rows: DataFrame, label: str | None, grouped: bool) -> list[Load]:
         """The loads, compacted if that is due; none if the rows need no further write.
 
         That is so if their label is known, or if they are the first and have just been written.
         """
         loads = self.loads()
         if not loads:
-            self._write(rows, "replace", label, loads)
+            self._write(rows, "replace", label, loads, grouped=grouped)
         if not loads or any(load.label == label for load in loads):
             return []
         pieces, layout = self._current(loads), self._stored_layout(loads)
@@ -277,6 +284,7 @@ class Table:
         staying: DataFrame | None = None,
         rewritten: Iterable[int] = (),
         room_for: DataFrame | None = None,
+        grouped: bool = False,
     ) -> None:
         """Write a load. ``staying`` are the other rows of the ``rewritten`` parts.
 
@@ -296,7 +304,9 @@ class Table:
             rows = rows.withColumn(ORIGIN.name, F.lit(number))
         if layout:
             rows = rows.withColumn(PART, layout.part)
-            rows = rows if layout.is_small else rows.hint("rebalance", PART)
+            by_key = grouped and isinstance(layout, Bucketed)
+            gathered = by_key and layout.divides_shuffles(rows.sparkSession)
+            rows = rows if gathered or layout.is_small else rows.hint("rebalance", PART)
         if staying is not None:
             rows = union_all([rows, staying.withColumn(PART, layout.part)])
         if layout:

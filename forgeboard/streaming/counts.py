@@ -13,7 +13,7 @@ from forgeboard.streaming.job import StreamJob, first_sightings
 _PERIOD = ["repo_id", "period_start"]
 _PERIODS_SCHEMA = """repo_id string, period_start date, period_end date, commits bigint,
                      committers bigint"""
-_VALUE = ["repo_id", "is_sha", "value", "month"]
+_VALUE = ["value", "repo_id", "is_sha", "month"]
 _COUNTED_SCHEMA = """repo_id string, is_sha boolean, value string, month date,
                      period_starts array<date>"""
 
@@ -40,14 +40,14 @@ def sliding_commits(raw_commits: DataFrame, folder: str, weeks: int = 4) -> Stre
 
     A sliding ``window`` would copy every commit into each of its periods, and keep every copy as
     state. Here a sha or login is stored once a month, with the periods it has been counted in.
+    Both tables are bucketed, so a batch shuffles only the rows it meets, however far back they lie.
     """
     spark = raw_commits.sparkSession
-    counted = Table(spark, f"{folder}/counted", _VALUE, month_of="month", schema=_COUNTED_SCHEMA)
-    path = f"{folder}/sliding_commits"
-    periods = Table(spark, path, _PERIOD, month_of="period_start", schema=_PERIODS_SCHEMA)
+    counted = Table(spark, f"{folder}/counted", _VALUE, schema=_COUNTED_SCHEMA)
+    periods = Table(spark, f"{folder}/sliding_commits", _PERIOD, schema=_PERIODS_SCHEMA)
 
     def store(batch: DataFrame, label: str) -> None:
-        counted.append(_uncounted(batch, counted, weeks), label)
+        counted.append(_uncounted(batch, counted, weeks), label, grouped=True)
         gains = counted.read_load(label).selectExpr(
             "repo_id",
             "explode(period_starts) AS period_start",
@@ -60,7 +60,8 @@ def sliding_commits(raw_commits: DataFrame, folder: str, weeks: int = 4) -> Stre
             F.expr("sum(commits) AS commits"),
             F.expr("sum(committers) AS committers"),
         ]
-        periods.upsert(union_all([gains, stored]).groupBy(*_PERIOD).agg(*totals), label)
+        updated = union_all([gains, stored]).groupBy(*_PERIOD).agg(*totals)
+        periods.upsert(updated, label, grouped=True)
 
     sightings = (
         raw_commits.where(all_present(["sha", "repo_full_name", "committer_date"]))
@@ -77,15 +78,23 @@ def sliding_commits(raw_commits: DataFrame, folder: str, weeks: int = 4) -> Stre
 def _uncounted(sightings: DataFrame, counted: Table, weeks: int) -> DataFrame:
     """Each value with the periods that it now falls in and wasn't counted in before, by month.
 
-    The arrays hold five dates at most, however often a value is seen.
+    A month has five Mondays at most. They are gathered as bits, since an aggregate of arrays would
+    sort and spill all of its input.
     """
     starts = ", ".join(f"monday - {7 * back}" for back in range(weeks))
     reached = sightings.selectExpr("*", f"explode(array({starts})) AS start")
     reached = reached.withColumn("month", F.trunc("start", "month"))
-    new = "array_except(collect_set(start), flatten(collect_list(period_starts))) AS period_starts"
+    known = counted.read_matching(reached).selectExpr(*_VALUE, "explode(period_starts) AS known")
+
+    def bits(monday: str) -> str:
+        return f"coalesce(bit_or(shiftleft(1, int((day({monday}) - 1) div 7))), 0)"
+
+    first_monday = "month + pmod(-weekday(month), 7)"
+    mondays = [f"if(getbit(new, {n}) = 1, {first_monday} + {7 * n}, NULL)" for n in range(5)]
     return (
-        union_all([reached, counted.read_matching(reached)])
+        union_all([reached, known])
         .groupBy(*_VALUE)
-        .agg(F.expr(new))
-        .where("size(period_starts) > 0")
+        .agg(F.expr(f"{bits('start')} & ~{bits('known')} AS new"))
+        .where("new <> 0")
+        .selectExpr(*_VALUE, f"array_compact(array({', '.join(mondays)})) AS period_starts")
     )

@@ -13,6 +13,7 @@ from pyspark.errors import StreamingQueryException
 from forgeboard.plans.warehouse import Warehouse
 from forgeboard.schemas import COMMITS, SOURCES
 from forgeboard.sources.exports import export_dates, raw_path, read_exports
+from forgeboard.storage import layout
 from forgeboard.streaming import board, changes, counts, ingest, monitor, sessions, sql
 from forgeboard.streaming.job import watching
 from forgeboard.streaming.replay import replay
@@ -21,6 +22,7 @@ from tests.support import (
     assert_matches_sql,
     at,
     ordered,
+    plans_of_writes,
     records,
     stopping_before_write,
 )
@@ -190,3 +192,17 @@ def test_starting_a_stream_leaves_the_settings_of_the_session_alone(spark, tmp_p
     deliver(tmp_path, {source: arrow_table(source, []) for source in SOURCES})
     watching(session, str(tmp_path), counts.daily_activity, f"{tmp_path}/job").catch_up()
     assert session.conf.getAll == before
+
+
+def test_sliding_counts_meet_their_history_in_its_buckets(shuffling, tmp_path, monkeypatch):
+    monkeypatch.setattr(layout, "BUCKET_BYTES", 1)
+    plans = plans_of_writes(monkeypatch)
+    for time in ("01-29 00:00", "01-30 00:00"):
+        deliver(tmp_path, commits_at(time))
+        job = watching(shuffling, str(tmp_path), counts.sliding_commits, f"{tmp_path}/job")
+        job.catch_up()
+    assert ordered(job.result(), "commits", "committers") == 4 * [(2, 1)]
+    for table in ("counted", "sliding_commits"):
+        assert "Bucketed: true" in plans[table][-1]
+        assert "REBALANCE" not in plans[table][-1]
+        assert "ObjectHashAggregate" not in plans[table][-1]
