@@ -31,11 +31,12 @@ _HAS_EVENTS = "repo_id IS NULL OR commits_count + prs_opened + issues_opened + i
 class FactRefresh:
     """The daily fact table over each key's newest row, kept in ``folder``.
 
-    Beside it lie those rows, and a journal of the events that they added and took back.
+    Beside it lie those rows, and a journal of the events that they added and took back. Both it
+    and the table are bucketed, so that the changed days are sent to them, not through the driver.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
-        by_day = {"keys": gold.FACT_KEY, "match_nulls": True, "month_of": "activity_date"}
+        by_day = {"keys": gold.FACT_KEY, "match_nulls": True}
         self.table = Table(spark, f"{folder}/fact_repo_activity", **by_day)
         self._journal = Table(spark, f"{folder}/journal", **by_day)
         self._newest = {
@@ -59,11 +60,12 @@ class FactRefresh:
         self._journal.append(gold.tallied(self._changed_events(label)), label)
 
         if not self.table.exists():
-            self.table.replace(gold.daily_activity(self._journal.read()).where(_HAS_EVENTS), label)
+            facts = gold.daily_activity(self._journal.read()).where(_HAS_EVENTS)
+            self.table.replace(facts, label, grouped=True)
             return
         days = self._journal.read_load(label).select(*gold.FACT_KEY)
-        events = self._journal.read_matching(days)
-        self.table.upsert(gold.daily_activity(events).where(_HAS_EVENTS), label, remove=days)
+        facts = gold.daily_activity(self._journal.read_matching(days)).where(_HAS_EVENTS)
+        self.table.upsert(facts, label, remove=days, grouped=True)
 
     def _keep_newest(self, export: Exports, label: str, source: Source) -> None:
         rows = export.of(source)

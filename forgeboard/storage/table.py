@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
-from forgeboard.operators.frames import no_rows, quoted, union_all
+from forgeboard.operators.frames import all_present, no_rows, quoted, union_all
 from forgeboard.operators.joins import fits_broadcast
 from forgeboard.runtime.files import Files, literal
 from forgeboard.runtime.scratch import working_space
@@ -353,6 +353,11 @@ class Table:
         reader = self.spark.read.schema(schema).option("recursiveFileLookup", True)
         return reader.parquet(*[literal(piece.folder) for piece in pieces])
 
+    def _scan_buckets(self, loads: list[Load], pieces: list[Piece], layout: Bucketed) -> DataFrame:
+        schema = StructType([*self._schema(loads), ORIGIN])
+        root = self._files.qualified(self.path)
+        return layout.read(self.spark, root, [piece.subfolder for piece in pieces], schema)
+
     def _joined(
         self, loads: list[Load], parts: Container[int] | None, batch: DataFrame, how: str
     ) -> DataFrame:
@@ -367,18 +372,24 @@ class Table:
         seem_few = estimated_bytes(keys) <= broadcast_limit(batch.sparkSession)
         # Left to its estimate, Spark would broadcast any number of keys that compress well.
         shuffled = keys.distinct().hint("merge") if seem_few else keys.distinct()
+
+        def join(stored: DataFrame, wanted: DataFrame, match_nulls: bool) -> DataFrame:
+            equals = "<=>" if match_nulls else "="
+            matches = [f"{quoted(key)} {equals} {name}" for key, name in zip(self.keys, names)]
+            return stored.join(wanted, F.expr(" AND ".join(matches)), how)
+
         if seem_few and fits_broadcast(keys):
-            stored, keys = self._scan(loads, pieces), F.broadcast(keys)
-        elif pieces and isinstance(layout, Bucketed) and not layout.is_outgrown_by(keys):
-            schema = StructType([*self._schema(loads), ORIGIN])
-            root = self._files.qualified(self.path)
-            stored = layout.read(self.spark, root, [piece.subfolder for piece in pieces], schema)
-            keys = shuffled.repartition(layout.count, *names)
-        else:
-            stored, keys = self._scan(loads, pieces), shuffled
-        equals = "<=>" if self.match_nulls else "="
-        matches = [f"{quoted(key)} {equals} {name}" for key, name in zip(self.keys, names)]
-        return stored.join(keys, F.expr(" AND ".join(matches)), how)
+            return join(self._scan(loads, pieces), F.broadcast(keys), self.match_nulls)
+        if not pieces or not isinstance(layout, Bucketed) or layout.is_outgrown_by(keys):
+            return join(self._scan(loads, pieces), shuffled, self.match_nulls)
+        stored = self._scan_buckets(loads, pieces, layout)
+        dealt = shuffled.repartition(layout.count, *names)
+        if not self.match_nulls:
+            return join(stored, dealt, match_nulls=False)
+        # A null-safe join can't use the buckets, so only the keys that hold a null go through one.
+        complete, lacking = all_present(self.keys), shuffled.where(f"NOT {all_present(names)}")
+        others = join(stored.where(f"NOT {complete}"), lacking, match_nulls=True)
+        return join(stored.where(complete), dealt, match_nulls=False).union(others)
 
 
 def _live(loads: list[Load]) -> list[Load]:

@@ -16,7 +16,16 @@ from forgeboard.plans.release import release
 from forgeboard.plans.warehouse import Warehouse
 from forgeboard.reports.queries import repository_change_log
 from forgeboard.schemas import COMMITS, ISSUES, REPOSITORIES
-from tests.support import at, bag, exports_of, ordered, records, stopping_before_write
+from forgeboard.storage import layout
+from tests.support import (
+    at,
+    bag,
+    exports_of,
+    ordered,
+    plans_of_writes,
+    records,
+    stopping_before_write,
+)
 
 JANUARY, FEBRUARY = date(2024, 1, 31), date(2024, 2, 29)
 
@@ -261,3 +270,18 @@ def test_a_release_covers_bronze_that_is_kept_elsewhere(spark, tmp_path, awkward
     assert len(names) == 13
     for name in names:
         assert bag(spark.newSession().table(name)) == bag(warehouse.read(name.partition(".")[2]))
+
+
+@pytest.fixture
+def large_writes(monkeypatch):
+    """The plans of all loads, with a bucket per shuffle partition as if every table were large."""
+    monkeypatch.setattr(layout, "BUCKET_BYTES", 1)
+    return plans_of_writes(monkeypatch)
+
+
+def test_changed_days_are_sent_to_the_buckets_of_the_facts(shuffling, tmp_path, large_writes):
+    again = {**COMMIT_ROWS[1], "export_date": FEBRUARY, "sha": "homeless too"}
+    exports = exports_of(shuffling, commits=[*COMMIT_ROWS[:4], again])
+    facts = FactRefresh(shuffling, str(tmp_path)).catch_up(exports)
+    assert ordered(facts, "repo_id", "date_id") == [(None, 20240121), ("b/two", 20240205)]
+    assert "Bucketed: true" in large_writes["fact_repo_activity"][-1]
