@@ -112,7 +112,7 @@ def run_newest_state(warehouse: Warehouse, exports: Exports) -> None:
             if not table.has(day.isoformat()):
                 batch = exports.of(source).where(exported_on(day))
                 load_newest(table, batch, source.recency, day.isoformat())
-        if not check_unique(warehouse.read_bronze(source), source.keys).isEmpty():
+        if not check_unique(warehouse.read_bronze(source, by_key=True), source.keys).isEmpty():
             raise ValueError(f"{table.path} holds a key twice; was it loaded in another way?")
 
     steps = [partial(step, source) for step in (merge, set_aside) for source in SOURCES]

@@ -83,12 +83,12 @@ class Warehouse:
         path = f"{self.root}/quarantine/keyless/{source.name}"
         return Table(self.spark, path, ["export_date"], month_of="export_date")
 
-    def read_bronze(self, source: Source) -> DataFrame:
-        """A bronze table; one that was never loaded is empty."""
+    def read_bronze(self, source: Source, *, by_key: bool = False) -> DataFrame:
+        """A bronze table, as ``Table.read`` gives it; one that was never loaded is empty."""
         if self.bronze_dir is not None:
             return read_raw(self.spark, self.bronze_dir, source)
         if self.bronze(source).exists():
-            return self.bronze(source).read()
+            return self.bronze(source).read(by_key=by_key)
         return no_rows(self.spark, f"{source.schema}, file_name string")
 
     def read(self, name: str) -> DataFrame:

@@ -61,6 +61,11 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def parquet_codec(spark: SparkSession) -> str:
+    """The session's own choice, or else Zstandard, which unlike Snappy shrinks hexadecimal ids."""
+    return spark.conf.get("spark.sql.parquet.compression.codec", None) or "zstd"
+
+
 def estimated_bytes(rows: DataFrame) -> int:
     """The size by which the optimizer would decide whether to broadcast ``rows``."""
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())

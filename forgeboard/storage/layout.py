@@ -19,7 +19,7 @@ from pyspark.sql.types import StructType
 from forgeboard.operators.frames import quoted
 from forgeboard.runtime.files import literal
 from forgeboard.runtime.scratch import new_folder
-from forgeboard.runtime.session import estimated_bytes, shuffle_partitions
+from forgeboard.runtime.session import estimated_bytes, parquet_codec, shuffle_partitions
 
 PART = "load_part"
 UNDATED = -(2**31)
@@ -49,7 +49,8 @@ class Monthly:
         return month_number(F.col(self.time))
 
     def save(self, rows: DataFrame, folder: str) -> None:
-        rows.write.option(MARKS_SUCCESS, False).partitionBy(PART).parquet(folder)
+        writer = rows.write.option(MARKS_SUCCESS, False).partitionBy(PART)
+        writer.parquet(folder, compression=parquet_codec(rows.sparkSession))
 
 
 @dataclass(frozen=True)
@@ -96,7 +97,8 @@ class Bucketed:
         return _buckets_wanted(rows) >= 4 * self.count
 
     def save(self, rows: DataFrame, folder: str) -> None:
-        clauses = f"OPTIONS ('{MARKS_SUCCESS}' false) PARTITIONED BY ({PART}) {location(folder)}"
+        options = f"'{MARKS_SUCCESS}' false, compression '{parquet_codec(rows.sparkSession)}'"
+        clauses = f"OPTIONS ({options}) PARTITIONED BY ({PART}) {location(folder)}"
         with self._declared(rows.sparkSession, rows.schema, clauses) as name:
             rows.write.insertInto(name)
 

@@ -56,7 +56,8 @@ def load_newest(
     if not table.has(label):
         rivals = table.read_matching(batch) if table.exists() else None
         winners = superseding(batch, rivals, table.keys, order)
-        table.upsert(winners if keep_superseded else winners.drop("superseded"), label)
+        winners = winners if keep_superseded else winners.drop("superseded")
+        table.upsert(winners, label, grouped=True)
 
 
 def incremental_append(table: Table, batch: DataFrame, time: str, label: str | None = None) -> None:

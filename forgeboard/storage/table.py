@@ -142,10 +142,16 @@ class Table:
         pieces = [piece for load in loads for piece in self._pieces_of(load)]
         return [piece.folder for piece in pieces if piece not in used]
 
-    def read(self) -> DataFrame:
-        """The current rows. Later writes don't change the returned frame."""
+    def read(self, *, by_key: bool = False) -> DataFrame:
+        """The current rows. Later writes don't change the returned frame.
+
+        ``by_key`` reads a bucket per task, so that grouping the rows by their key shuffles nothing.
+        """
         loads = self.loads()
-        return self._scan(loads, self._current(loads)).drop(ORIGIN.name)
+        pieces, layout = self._current(loads), self._stored_layout(loads)
+        if by_key and pieces and isinstance(layout, Bucketed):
+            return self._scan_buckets(loads, pieces, layout).drop(ORIGIN.name)
+        return self._scan(loads, pieces).drop(ORIGIN.name)
 
     def read_since(self, version: int) -> DataFrame:
         """The current rows that were written after that version."""

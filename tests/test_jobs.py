@@ -4,6 +4,7 @@ from collections import Counter
 from datetime import date
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from forgeboard.models import gold, silver
@@ -22,8 +23,10 @@ from tests.support import (
     bag,
     exports_of,
     ordered,
+    plan_of,
     plans_of_writes,
     records,
+    shuffles_of,
     stopping_before_write,
 )
 
@@ -285,3 +288,13 @@ def test_changed_days_are_sent_to_the_buckets_of_the_facts(shuffling, tmp_path,
     facts = FactRefresh(shuffling, str(tmp_path)).catch_up(exports)
     assert ordered(facts, "repo_id", "date_id") == [(None, 20240121), ("b/two", 20240205)]
     assert "Bucketed: true" in large_writes["fact_repo_activity"][-1]
+
+
+def test_the_newest_state_shuffles_each_export_once(warehouse, exports, large_writes):
+    recurring.run_newest_state(warehouse, exports)
+    merges = [plan for plan in large_writes["raw_commits"] if "hash(sha" in plan]
+    assert ["REBALANCE" in plan for plan in merges] == [False, False]
+    per_key = warehouse.read_bronze(COMMITS, by_key=True).groupBy("sha").count()
+    assert shuffles_of("sha", plan_of(per_key)) == 0
+    files = Path(warehouse.bronze(COMMITS).path).rglob("*.parquet")
+    assert {pq.read_metadata(file).row_group(0).column(0).compression for file in files} == {"ZSTD"}
