@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forgeboard.operators.frames import quoted
-from forgeboard.runtime.session import broadcast_limit, estimated_bytes
+from forgeboard.runtime.session import broadcast_limit, estimated_bytes, shuffle_partitions
 
 # What Spark's own size estimates add to the values of each row.
 _BYTES_PER_ROW = 8
@@ -18,6 +18,7 @@ _ESTIMATE_MARGIN = 32
 # Only this many of the commonest keys are salted. Any other holds under a thousandth of the rows.
 _MAX_HOT_KEYS = 1000
 _MAX_SALTS = 10_000
+_ROWS_PER_SALT = 50_000
 
 
 def join_spread(
@@ -58,7 +59,7 @@ def join_salted(
     how: str = "inner",
     *,
     condition: str = "true",
-    rows_per_salt: int = 50_000,
+    rows_per_salt: int = _ROWS_PER_SALT,
 ) -> DataFrame:
     """``join_spread`` for raw rows, among which one row may be repeated any number of times.
 
@@ -84,12 +85,26 @@ def broadcast_if_small(lookup: DataFrame) -> DataFrame:
     return lookup.hint("broadcast" if fits_broadcast(lookup) else "merge")
 
 
-def without_keys(batch: DataFrame, known: DataFrame, keys: Sequence[str]) -> DataFrame:
+def spreads_evenly(rows: DataFrame, keys: Sequence[str]) -> bool:
+    """Whether a shuffle by the keys would leave no task with far more than its share of rows."""
+    tasks = shuffle_partitions(rows.sparkSession)
+    shares = rows.groupBy(F.pmod(F.hash(*map(quoted, keys)), tasks)).count()
+    sizes = [size for _, size in shares.collect()]
+    return max(sizes, default=0) <= max(_ROWS_PER_SALT, 2 * sum(sizes) / tasks)
+
+
+def without_keys(
+    batch: DataFrame, known: DataFrame, keys: Sequence[str], *, grouped: bool = False
+) -> DataFrame:
     """The rows of ``batch`` whose key isn't in ``known``, which holds only keys of the batch.
 
-    So the size of the batch bounds them, and decides whether they are broadcast.
+    So the size of the batch bounds them, and decides whether they are broadcast. A batch that
+    ``spreads_evenly`` may instead be ``grouped``: it is shuffled by its keys alone, and stays so.
     """
     known = known.select(*keys).distinct()
+    if grouped:
+        unknown = batch.join(known.hint("merge"), list(keys), "left_anti")
+        return unknown.select(*map(quoted, batch.columns))
     if fits_broadcast(batch.select(*keys)):
         return join_spread(batch, F.broadcast(known), keys, "left_anti")
     return join_salted(batch, known, keys, "left_anti")

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from forgeboard.operators.frames import all_present
 from forgeboard.operators.history import version_changes
-from forgeboard.operators.joins import without_keys
+from forgeboard.operators.joins import spreads_evenly, without_keys
 from forgeboard.operators.newest import greatest_per_key, superseding
 from forgeboard.storage.table import Table
 
@@ -32,7 +32,10 @@ def load_append_new(table: Table, batch: DataFrame, label: str | None = None) ->
     if not table.exists():
         table.append(batch, label)
     elif not table.has(label):
-        table.append(without_keys(batch, table.read_matching(batch), table.keys), label)
+        # Unless a key is hot, one shuffle brings the rows to the known keys and to their buckets.
+        grouped = table.has_many_buckets() and spreads_evenly(batch, table.keys)
+        new = without_keys(batch, table.read_matching(batch), table.keys, grouped=grouped)
+        table.append(new, label, grouped=grouped)
 
 
 def load_upsert(table: Table, batch: DataFrame, label: str | None = None) -> None:

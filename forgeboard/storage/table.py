@@ -127,6 +127,11 @@ class Table:
         """Whether the input with this label has been loaded."""
         return any(load.label == label for load in self.loads())
 
+    def has_many_buckets(self) -> bool:
+        """Whether rows must be gathered by their key before they are written."""
+        layout = self._stored_layout(self.loads())
+        return isinstance(layout, Bucketed) and not layout.is_small
+
     def current_pieces(self) -> list[Piece]:
         """The folders that make up the current rows."""
         return self._current(self.loads())

@@ -298,3 +298,10 @@ def test_the_newest_state_shuffles_each_export_once(warehouse, exports, large_wr
     assert shuffles_of("sha", plan_of(per_key)) == 0
     files = Path(warehouse.bronze(COMMITS).path).rglob("*.parquet")
     assert {pq.read_metadata(file).row_group(0).column(0).compression for file in files} == {"ZSTD"}
+
+
+def test_an_incremental_run_shuffles_new_commits_once(shuffling, tmp_path, large_writes):
+    warehouse = Warehouse(shuffling, str(tmp_path), FEBRUARY)
+    recurring.run_incremental(warehouse, exports_of(shuffling, commits=COMMIT_ROWS))
+    assert [shuffles_of("message", plan) for plan in large_writes["raw_commits"]] == [1, 1]
+    assert warehouse.read("raw_commits").count() == 6
