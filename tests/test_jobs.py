@@ -305,3 +305,12 @@ def test_an_incremental_run_shuffles_new_commits_once(shuffling, tmp_path, large
     recurring.run_incremental(warehouse, exports_of(shuffling, commits=COMMIT_ROWS))
     assert [shuffles_of("message", plan) for plan in large_writes["raw_commits"]] == [1, 1]
     assert warehouse.read("raw_commits").count() == 6
+
+
+def test_a_resumed_run_moves_no_export_twice(shuffling, tmp_path, monkeypatch, large_writes):
+    exports = exports_of(shuffling, commits=COMMIT_ROWS)
+    with stopping_before_write(monkeypatch, "stg_commits", "bronze-2"):
+        recurring.run_incremental(Warehouse(shuffling, str(tmp_path), FEBRUARY), exports)
+    recurring.run_incremental(Warehouse(shuffling, str(tmp_path), FEBRUARY), exports)
+    assert [shuffles_of("message", plan) for plan in large_writes["raw_commits"]] == [1, 1]
+    assert len(large_writes["stg_commits"]) == 2
