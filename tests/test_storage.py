@@ -13,7 +13,7 @@ from forgeboard.storage import layout, loading
 from forgeboard.storage import table as table_module
 from forgeboard.storage.metastore import register_table
 from forgeboard.storage.table import Table
-from tests.support import bag, ordered, plan_of
+from tests.support import bag, ordered, plan_of, plans_of_writes
 
 SCHEMA = "key string, time int, payload string"
 
@@ -291,3 +291,21 @@ def test_buckets_leave_room_for_decoding(spark, tmp_path, monkeypatch):
     spark.range(0, 1000, 1, 1).write.parquet(f"{tmp_path}/rows")
     monkeypatch.setattr(layout, "BUCKET_BYTES", next(tmp_path.rglob("*.parquet")).stat().st_size)
     assert layout.Bucketed.for_rows(spark.read.parquet(f"{tmp_path}/rows"), ("id",)).count == 4
+
+
+def test_appending_new_keys_does_not_rewrite_the_table(shuffling, tmp_path, monkeypatch):
+    monkeypatch.setattr(layout, "BUCKET_BYTES", 8000)
+    shuffling.conf.set("spark.sql.shuffle.partitions", "16")
+    table = Table(shuffling, str(tmp_path), ["id"])
+    for start in (0, 900):
+        loading.load_append_new(table, shuffling.range(start, start + 1000))
+    assert [load.kind for load in table.loads()] == ["replace", "append"]
+    assert table.read().count() == 1900
+
+
+def test_a_batch_with_a_hot_key_is_salted(shuffling, table, monkeypatch):
+    plans, table = plans_of_writes(monkeypatch), Table(shuffling, table.path, ["id"])
+    loading.load_append_new(table, shuffling.range(10))
+    loading.load_append_new(table, shuffling.range(60_000).selectExpr("least(id, 10) AS id"))
+    assert "_salt" in plans["a [table]"][-1]
+    assert table.read().count() == 60_000
