@@ -11,7 +11,7 @@ from pyspark.sql import SparkSession
 
 from forgeboard.runtime.files import Files
 from forgeboard.runtime.scratch import new_folder
-from forgeboard.runtime.session import run_together
+from forgeboard.runtime.session import parquet_codec, run_together
 from forgeboard.schemas import Source
 from forgeboard.sources.exports import raw_path, read_raw
 from forgeboard.streaming.job import StreamJob, sources_of, watching
@@ -30,7 +30,7 @@ def replay(spark: SparkSession, data_dir: str, define: Callable[..., StreamJob])
     def split(source: Source) -> None:
         files.make_folder(raw_path(watched, source))
         writer = read_raw(spark, data_dir, source).write.partitionBy("export_date")
-        writer.parquet(raw_path(waiting, source))
+        writer.parquet(raw_path(waiting, source), compression=parquet_codec(spark))
 
     run_together(spark, [partial(split, source) for source in sources_of(define)])
     parts = sorted(files.glob(waiting, "*/export_date=*"), key=basename)

@@ -21,6 +21,7 @@ from forgeboard.storage.table import Table
 from forgeboard.streaming.job import StreamJob
 
 _AUTHOR = ["author_login"]
+_AUTHOR_DAY = [*_AUTHOR, "day"]
 _SESSIONS_SCHEMA = """author_login string, session_start timestamp_ntz, session_end timestamp_ntz,
                       commits bigint, repos bigint"""
 
@@ -30,23 +31,25 @@ def commit_sessions(
 ) -> StreamJob:
     """Keep each author's sessions; only a pause of more than ``gap`` starts a new one."""
     spark = raw_commits.sparkSession
-    commits = Table(spark, f"{folder}/commits", month_of="author_date")
+    commits = Table(spark, f"{folder}/commits", _AUTHOR_DAY)
     # Sessions lie in the month of their end, as a commit can't affect those that ended before it.
     key, path = [*_AUTHOR, "session_end"], f"{folder}/sessions"
     sessions = Table(spark, path, key, month_of="session_end", schema=_SESSIONS_SCHEMA)
     reach = f"timestampadd(MICROSECOND, -{micros_in(gap)}, author_date)"
-    first_month = "trunc(date(session_start), 'month')"
-    spanned = f"explode(sequence({first_month}, date(session_end), INTERVAL 1 MONTH))"
+    day = "date(author_date) AS day"
 
     def store(batch: DataFrame, label: str) -> None:
-        commits.append(batch.distinct(), label)
+        if commits.exists() and "day" not in commits.read().columns:
+            # Commits that were stored by month get their day once.
+            commits.replace(commits.read().selectExpr("*", day))
+        commits.append(batch.distinct().selectExpr("*", day), label)
         recent = sessions.read_months(batch, reach, and_later=True)
-        stored = join_spread(recent, batch.select(*_AUTHOR).distinct(), _AUTHOR, "left_semi")
+        authors = broadcast_if_small(batch.groupBy(*_AUTHOR).agg(F.expr(f"min({reach}) AS since")))
+        stored = join_spread(recent, authors, _AUTHOR, "semi", condition="session_end >= since")
         pieces = checkpoint(_pieces_of_changed_sessions(stored, batch, gap))
         absorbed = pieces.where("NOT fresh").selectExpr(*_AUTHOR, "piece_end AS session_end")
         changed = pieces.select(*_AUTHOR, "session_start", "session_end").distinct()
-        recounted = _counted(changed, commits.read_months(pieces, spanned))
-        sessions.upsert(recounted, label, remove=absorbed)
+        sessions.upsert(_counted(changed, commits), label, remove=absorbed)
 
     rows = (
         raw_commits.where(all_present(["sha", "author_date"]))
@@ -81,13 +84,17 @@ def _pieces_of_changed_sessions(stored: DataFrame, batch: DataFrame, gap: timede
     return pieces.withColumns(bounds).where("changed").drop("slot", "island", "changed")
 
 
-def _counted(sessions: DataFrame, commits: DataFrame) -> DataFrame:
-    """The sessions with their distinct commits and repositories, matched a day at a time."""
+def _counted(sessions: DataFrame, commits: Table) -> DataFrame:
+    """The sessions with their distinct commits and repositories, matched a day at a time.
+
+    Only the commits of their authors on their days leave the buckets.
+    """
     each_day = "explode(sequence(date(session_start), date(session_end))) AS day"
+    days = sessions.selectExpr("*", each_day)
     inside = join_spread(
-        commits.selectExpr("*", "date(author_date) AS day"),
-        broadcast_if_small(sessions.selectExpr("*", each_day)),
-        [*_AUTHOR, "day"],
+        commits.read_matching(days),
+        broadcast_if_small(days),
+        _AUTHOR_DAY,
         condition="author_date BETWEEN session_start AND session_end",
     )
     return inside.groupBy(*sessions.columns).agg(

@@ -14,6 +14,7 @@ from forgeboard.plans.warehouse import Warehouse
 from forgeboard.schemas import COMMITS, SOURCES
 from forgeboard.sources.exports import export_dates, raw_path, read_exports
 from forgeboard.storage import layout
+from forgeboard.storage.table import Table
 from forgeboard.streaming import board, changes, counts, ingest, monitor, sessions, sql
 from forgeboard.streaming.job import watching
 from forgeboard.streaming.replay import replay
@@ -206,3 +207,26 @@ def test_sliding_counts_meet_their_history_in_its_buckets(shuffling, tmp_path, m
         assert "Bucketed: true" in plans[table][-1]
         assert "REBALANCE" not in plans[table][-1]
         assert "ObjectHashAggregate" not in plans[table][-1]
+
+
+@pytest.mark.parametrize("stored_by_month", [False, True])
+def test_a_recount_takes_only_the_days_of_its_sessions(
+    shuffling, tmp_path, monkeypatch, stored_by_month
+):
+    deliver(tmp_path, commits_at("03-01 10:00", "03-20 10:00"))
+    job = watching(shuffling, str(tmp_path), sessions.commit_sessions, f"{tmp_path}/job")
+    job.catch_up()
+    if stored_by_month:
+        monthly = Table(shuffling, f"{tmp_path}/job/commits", month_of="author_date")
+        monthly.replace(monthly.read().drop("day"))
+    joined, join = [], sessions.join_spread
+
+    def record(rows, *given, **options):
+        joined.append(rows)
+        return join(rows, *given, **options)
+
+    monkeypatch.setattr(sessions, "join_spread", record)
+    deliver(tmp_path, commits_at("03-01 11:00"))
+    job.catch_up()
+    assert ordered(joined[-1], "sha") == [("03-01 10:00",), ("03-01 11:00",)]
+    assert ordered(job.result(), "commits") == [(1,), (2,)]
