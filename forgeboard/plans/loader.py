@@ -111,7 +111,8 @@ def ingest(
 
 def _store(table: Table, records: DataFrame, rule: LoadRule, *, afresh: bool) -> None:
     if rule.strategy is Strategy.NEWEST and afresh:
-        load_replace(table, greatest_per_key(records, table.keys, rule.source.recency))
+        newest = greatest_per_key(records, table.keys, rule.source.recency)
+        load_replace(table, newest, grouped=True)
     elif rule.strategy is Strategy.NEWEST:
         load_newest(table, records, rule.source.recency)
     elif rule.strategy is Strategy.REPLACE or afresh:

@@ -52,7 +52,7 @@ def load_bronze_newest(spark: SparkSession, data_dir: str) -> DataFrame:
     def start_from_raw(source: Source) -> None:
         raw = exports.of(source)
         warehouse.keyless(source).replace(raw.where(f"NOT {all_present(source.keys)}"))
-        warehouse.bronze(source).replace(newest_rows(raw, source))
+        warehouse.bronze(source).replace(newest_rows(raw, source), grouped=True)
 
     def listed(source: Source) -> DataFrame:
         def first_of(*names: str) -> str:

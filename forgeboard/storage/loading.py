@@ -18,10 +18,12 @@ from forgeboard.operators.newest import greatest_per_key, superseding
 from forgeboard.storage.table import Table
 
 
-def load_replace(table: Table, batch: DataFrame, label: str | None = None) -> None:
-    """Make the batch the whole table. Nothing is deduplicated."""
+def load_replace(
+    table: Table, batch: DataFrame, label: str | None = None, *, grouped: bool = False
+) -> None:
+    """Make the batch the whole table. Nothing is deduplicated. For ``grouped``, see ``Table``."""
     if not table.has(label):
-        table.replace(batch, label)
+        table.replace(batch, label, grouped=grouped)
 
 
 def load_append_new(table: Table, batch: DataFrame, label: str | None = None) -> None:

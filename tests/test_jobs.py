@@ -314,3 +314,10 @@ def test_a_resumed_run_moves_no_export_twice(shuffling, tmp_path, monkeypatch, l
     recurring.run_incremental(Warehouse(shuffling, str(tmp_path), FEBRUARY), exports)
     assert [shuffles_of("message", plan) for plan in large_writes["raw_commits"]] == [1, 1]
     assert len(large_writes["stg_commits"]) == 2
+
+
+def test_the_newest_records_reach_their_buckets_in_one_shuffle(warehouse, landing, large_writes):
+    deliver_issues(landing, "a/one,1,,open", "a/one,1,2024-01-03 00:00:00,closed")
+    outcome = ingest(warehouse, str(landing), LoadRule(ISSUES, Strategy.NEWEST))
+    assert ordered(outcome.stored, "state") == [("closed",)]
+    assert shuffles_of("issue_number", large_writes["raw_issues"][-1]) == 1
