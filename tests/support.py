@@ -8,6 +8,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager, redirect_stdout
 from datetime import date, datetime
 from io import StringIO
+from threading import Lock
 
 import duckdb
 import pyarrow as pa
@@ -85,11 +86,13 @@ def shuffles_of(column: str, plan: str) -> int:
 
 def plans_of_writes(monkeypatch) -> dict[str, list[str]]:
     """From now on, the plan of each load into a table with parts, by the table's name."""
-    plans = defaultdict(list)
+    # Tables are written side by side, and a plan is read from the one standard output.
+    plans, explaining = defaultdict(list), Lock()
     for kind in (Bucketed, Monthly):
 
         def record(self, rows, folder, save=kind.save):
-            plans[folder.split("/")[-2]].append(plan_of(rows))
+            with explaining:
+                plans[folder.split("/")[-2]].append(plan_of(rows))
             save(self, rows, folder)
 
         monkeypatch.setattr(kind, "save", record)
