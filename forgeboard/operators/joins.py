@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forgeboard.operators.frames import quoted
+from forgeboard.operators.key_filter import KeyFilter
 from forgeboard.runtime.session import broadcast_limit, estimated_bytes, shuffle_partitions
 
 # What Spark's own size estimates add to the values of each row.
@@ -110,6 +111,19 @@ def without_keys(
     return join_salted(batch, known, keys, "left_anti")
 
 
+def without_few_keys(batch: DataFrame, known: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """``without_keys`` for a batch that is mostly new. ``known`` is read several times.
+
+    If the known keys are too many to broadcast, only the rows that pass their filter are shuffled.
+    """
+    known = known.select(*map(quoted, keys))
+    if fits_broadcast(known):
+        return join_spread(batch, F.broadcast(known), keys, "left_anti")
+    if not (sieve := KeyFilter.of(known, keys)):
+        return without_keys(batch, known, keys)
+    return sieve.failing(batch).unionByName(without_keys(sieve.passing(batch), known, keys))
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether the rows are within the session's limit; all but the plainly small are measured.
 

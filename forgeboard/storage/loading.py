@@ -13,8 +13,11 @@ from pyspark.sql import functions as F
 
 from forgeboard.operators.frames import all_present
 from forgeboard.operators.history import version_changes
-from forgeboard.operators.joins import spreads_evenly, without_keys
+from forgeboard.operators.joins import spreads_evenly, without_few_keys, without_keys
+from forgeboard.operators.key_filter import KeyFilter
 from forgeboard.operators.newest import greatest_per_key, superseding
+from forgeboard.runtime.scratch import cached
+from forgeboard.runtime.session import broadcast_limit
 from forgeboard.storage.table import Table
 
 
@@ -30,10 +33,20 @@ def load_append_new(table: Table, batch: DataFrame, label: str | None = None) ->
     """Add the rows whose key isn't stored yet, for facts that never change, such as commits.
 
     Repeats of a new key all enter, and so does every row with a null in its key.
+
+    New rows are written where they are read, and a broadcast filter of the batch's keys picks the
+    stored keys to compare them with. Buckets cost a shuffle of every row, so a table gets them
+    only when it is compacted, or meets a batch that is too large for such a filter.
     """
+    if table.has(label):
+        return
     if not table.exists():
-        table.append(batch, label)
-    elif not table.has(label):
+        loose = not table.has_parts() and broadcast_limit(batch.sparkSession) > 0
+        table.append(batch, label, loose=loose)
+    elif not table.has_parts() and (offered := KeyFilter.of(batch, table.keys)):
+        with cached(offered.passing(table.read().select(*table.keys))) as known:
+            table.append(without_few_keys(batch, known, table.keys), label, loose=True)
+    else:
         # Unless a key is hot, one shuffle brings the rows to the known keys and to their buckets.
         grouped = table.has_many_buckets() and spreads_evenly(batch, table.keys)
         new = without_keys(batch, table.read_matching(batch), table.keys, grouped=grouped)

@@ -26,7 +26,7 @@ from forgeboard.operators.frames import all_present, no_rows, quoted, union_all
 from forgeboard.operators.joins import fits_broadcast
 from forgeboard.runtime.files import Files, literal
 from forgeboard.runtime.scratch import working_space
-from forgeboard.runtime.session import broadcast_limit, estimated_bytes
+from forgeboard.runtime.session import broadcast_limit, estimated_bytes, parquet_codec
 from forgeboard.storage.layout import MARKS_SUCCESS, PART, Bucketed, Layout, Monthly, month_number
 
 log = logging.getLogger(__name__)
@@ -83,6 +83,9 @@ class Table:
 
     A write may be told that its rows are ``grouped``: they come from a shuffle by the table's key,
     and need no second one to reach their buckets. If that is untrue, it only makes more files.
+
+    An append may be ``loose``: unless the table has buckets already, it gets none, and each task
+    writes the rows that it holds. The next write that isn't loose puts the table into buckets.
     """
 
     def __init__(
@@ -127,6 +130,10 @@ class Table:
         """Whether the input with this label has been loaded."""
         return any(load.label == label for load in self.loads())
 
+    def has_parts(self) -> bool:
+        """Whether the rows are divided into months or buckets."""
+        return bool(self.month_of) or any(load.layout for load in self.live_loads())
+
     def has_many_buckets(self) -> bool:
         """Whether rows must be gathered by their key before they are written."""
         layout = self._stored_layout(self.loads())
@@ -208,11 +215,18 @@ class Table:
         """Make ``rows`` the whole table, schema included."""
         self._write(rows, "replace", label, self.loads(), grouped=grouped)
 
-    def append(self, rows: DataFrame, label: str | None = None, *, grouped: bool = False) -> None:
+    def append(
+        self,
+        rows: DataFrame,
+        label: str | None = None,
+        *,
+        grouped: bool = False,
+        loose: bool = False,
+    ) -> None:
         """Add ``rows``, aligned by column name, unless this label was loaded before."""
-        if loads := self._loads_to_build_on(rows, label, grouped):
+        if loads := self._loads_to_build_on(rows, label, grouped, loose):
             added = _aligned(rows, self._schema(loads))
-            self._write(added, "append", label, loads, grouped=grouped)
+            self._write(added, "append", label, loads, grouped=grouped, loose=loose)
 
     def upsert(
         self,
@@ -253,21 +267,24 @@ class Table:
         if len(_live(loads)) > 1:
             self._write(self._scan(loads, self._current(loads)), "compact", None, loads)
 
-    def _loads_to_build_on(self, rows: DataFrame, label: str | None, grouped: bool) -> list[Load]:
+    def _loads_to_build_on(
+        self, rows: DataFrame, label: str | None, grouped: bool, loose: bool = False
+    ) -> list[Load]:
         """The loads, compacted if that is due; none if the rows need no further write.
 
         That is so if their label is known, or if they are the first and have just been written.
         """
         loads = self.loads()
         if not loads:
-            self._write(rows, "replace", label, loads, grouped=grouped)
+            self._write(rows, "replace", label, loads, grouped=grouped, loose=loose)
         if not loads or any(load.label == label for load in loads):
             return []
         pieces, layout = self._current(loads), self._stored_layout(loads)
         if isinstance(layout, Bucketed):
             unsuited = any(map(layout.is_outgrown_by, (rows, self._scan(loads, pieces))))
         else:
-            unsuited = not layout and (loads[-1].layout or self.keys or self.month_of)
+            needs_parts = self.month_of or (self.keys and not loose)
+            unsuited = not layout and (loads[-1].layout or needs_parts)
         if unsuited or len({piece.load for piece in pieces}) >= COMPACT_AFTER:
             self._write(self._scan(loads, pieces), "compact", None, loads, room_for=rows)
             return self.loads()
@@ -296,6 +313,7 @@ class Table:
         rewritten: Iterable[int] = (),
         room_for: DataFrame | None = None,
         grouped: bool = False,
+        loose: bool = False,
     ) -> None:
         """Write a load. ``staying`` are the other rows of the ``rewritten`` parts.
 
@@ -305,7 +323,7 @@ class Table:
             raise ValueError(f"a label is made of letters, digits, '-' and '_', not {label!r}")
         number = loads[-1].number + 1 if loads else 1
         layout = self._stored_layout(loads)
-        if kind in _WHOLE:
+        if kind in _WHOLE and (self.month_of or not loose):
             layout = self._new_layout(rows, rows if room_for is None else room_for)
         names = [f"{number:08d}", kind, label or "", layout.tag if layout else "", uuid4().hex[:8]]
         folder = self._files.qualified(f"{self.path}/{LOAD_ID.name}={'.'.join(names)}")
@@ -323,7 +341,8 @@ class Table:
         if layout:
             layout.save(rows, folder)
         else:
-            rows.write.option(MARKS_SUCCESS, False).parquet(folder)
+            writer = rows.write.option(MARKS_SUCCESS, False)
+            writer.parquet(folder, compression=parquet_codec(rows.sparkSession))
         # A part that has lost all its rows is replaced by an empty folder.
         for part in rewritten:
             self._files.make_folder(f"{folder}/{PART}={part}")

@@ -13,7 +13,7 @@ from forgeboard.storage import layout, loading
 from forgeboard.storage import table as table_module
 from forgeboard.storage.metastore import register_table
 from forgeboard.storage.table import Table
-from tests.support import bag, ordered, plan_of, plans_of_writes
+from tests.support import bag, ordered, plan_of, plans_of_writes, shuffles_of
 
 SCHEMA = "key string, time int, payload string"
 
@@ -309,3 +309,48 @@ def test_a_batch_with_a_hot_key_is_salted(shuffling, table, monkeypatch):
     loading.load_append_new(table, shuffling.range(60_000).selectExpr("least(id, 10) AS id"))
     assert "_salt" in plans["a [table]"][-1]
     assert table.read().count() == 60_000
+
+
+@pytest.fixture
+def hashed(spark):
+    """Numbered rows, in a session that can broadcast about 170 of their keys or filter 6,500."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "8k")
+    columns = ("sha(string(nullif(id, 1))) AS key", "int(id % 2) AS time", "string(id) AS payload")
+    return lambda start, stop: session.range(start, stop, 1, 2).selectExpr(*columns)
+
+
+def test_new_rows_are_appended_without_a_shuffle(table, hashed, monkeypatch):
+    plans, write = plans_of_writes(monkeypatch)["a [table]"], Table._write
+
+    def record(self, rows, *given, **options):
+        plans.append(plan_of(rows))
+        write(self, rows, *given, **options)
+
+    monkeypatch.setattr(Table, "_write", record)
+    table = Table(hashed(0, 0).sparkSession, table.path, table.keys)
+    loading.load_append_new(table, hashed(0, 3000))
+    loading.load_append_new(table, hashed(2950, 5000))
+    assert {shuffles_of("key|payload", plan) for plan in plans} == {0}
+    assert [load.kind for load in table.loads()] == ["replace", "append"]
+    assert bag(table.read()) == bag(hashed(0, 5000))
+
+
+@pytest.mark.parametrize("keys", [["key"], ["time", "key"]])
+@pytest.mark.parametrize(("n_new", "gets_buckets"), [(1000, False), (2000, True)])
+def test_a_crowded_filter_loses_no_new_row(tmp_path, hashed, keys, n_new, gets_buckets):
+    stored, new, keyless = hashed(-3000, 5000), hashed(5000, 5000 + n_new), hashed(1, 2)
+    new = new.union(hashed(5000, 5200))
+    table = Table(stored.sparkSession, str(tmp_path), keys)
+    loading.load_append_new(table, stored)
+    loading.load_append_new(table, hashed(0, 5000).union(new))
+    assert bag(table.read()) == bag(stored) + bag(new) + bag(keyless)
+    assert bool(table.loads()[-1].layout) == gets_buckets
+
+
+def test_new_keys_are_still_told_from_known_ones_after_a_compaction(table, rows, monkeypatch):
+    monkeypatch.setattr(table_module, "COMPACT_AFTER", 2)
+    for time in range(4):
+        loading.load_append_new(table, rows(*[(str(n), time, "x") for n in range(time + 1)]))
+    assert table.live_loads()[0].kind == "compact"
+    assert ordered(table.read(), "key", "time") == [(str(n), n) for n in range(4)]
