@@ -91,7 +91,7 @@ def _append_export(warehouse: Warehouse, exports: Exports, source: Source, day:
         return
     batch = exports.of(source).where(exported_on(day))
     if source is REPOSITORIES:
-        table.append(batch, label)
+        table.append(batch, label, loose=True)
     else:
         load_append_new(table, batch, label)
 

@@ -79,8 +79,11 @@ def load_newest(
 
 
 def incremental_append(table: Table, batch: DataFrame, time: str, label: str | None = None) -> None:
-    """Add the rows past the table's high-water mark. Keys aren't checked."""
-    table.append(_past_mark(table, batch, time), label)
+    """Add the rows past the table's high-water mark. Keys aren't checked.
+
+    In a monthly table nothing is shuffled: each task writes a file for every month that it meets.
+    """
+    table.append(_past_mark(table, batch, time), label, loose=True)
 
 
 def incremental_merge(table: Table, batch: DataFrame, time: str, label: str | None = None) -> None:

@@ -333,9 +333,11 @@ class Table:
             rows = rows.withColumn(ORIGIN.name, F.lit(number))
         if layout:
             rows = rows.withColumn(PART, layout.part)
-            by_key = grouped and isinstance(layout, Bucketed)
-            gathered = by_key and layout.divides_shuffles(rows.sparkSession)
-            rows = rows if gathered or layout.is_small else rows.hint("rebalance", PART)
+            if isinstance(layout, Bucketed):
+                stay = layout.is_small or (grouped and layout.divides_shuffles(rows.sparkSession))
+            else:
+                stay = loose
+            rows = rows if stay else rows.hint("rebalance", PART)
         if staying is not None:
             rows = union_all([rows, staying.withColumn(PART, layout.part)])
         if layout:

@@ -321,3 +321,14 @@ def test_the_newest_records_reach_their_buckets_in_one_shuffle(warehouse, landin
     outcome = ingest(warehouse, str(landing), LoadRule(ISSUES, Strategy.NEWEST))
     assert ordered(outcome.stored, "state") == [("closed",)]
     assert shuffles_of("issue_number", large_writes["raw_issues"][-1]) == 1
+
+
+def test_a_resumed_run_stores_its_texts_unshuffled(warehouse, exports, monkeypatch, large_writes):
+    with stopping_before_write(monkeypatch, "stg_commits", "bronze-2"):
+        recurring.run_incremental(warehouse, exports)
+    recurring.run_incremental(Warehouse(warehouse.spark, warehouse.root, FEBRUARY), exports)
+    assert [shuffles_of("message", plan) for plan in large_writes["stg_commits"]] == [0, 0]
+    assert [name for name in large_writes if name.startswith("raw_")] == []
+    silver_commits = warehouse.tables["stg_commits"]
+    assert [piece.part for piece in silver_commits.current_pieces()] == [202401, 202402]
+    assert ordered(silver_commits.read(), "commit_sha") == [("homeless",), ("moved",), ("new",)]
