@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from forgeboard.models import gold, silver
 from forgeboard.operators.frames import union_all
+from forgeboard.runtime.scratch import working_space
 from forgeboard.runtime.session import run_together
 from forgeboard.schemas import ACTIVITY_SOURCES, COMMITS, PULL_REQUESTS, SOURCES, Source
 from forgeboard.sources.exports import Exports, export_dates, exported_on
@@ -64,8 +65,13 @@ class FactRefresh:
             self.table.replace(facts, label, grouped=True)
             return
         days = self._journal.read_load(label).select(*gold.FACT_KEY)
-        facts = gold.daily_activity(self._journal.read_matching(days)).where(_HAS_EVENTS)
-        self.table.upsert(facts, label, remove=days, grouped=True)
+        with working_space(self.table.spark) as stash:
+            # Each use of these events would otherwise search the whole journal again.
+            events = stash(self._journal.read_matching(days))
+            facts = gold.daily_activity(events).where(_HAS_EVENTS)
+            # An upsert uses its rows several times, and stashes them itself only in a large table.
+            facts = facts if self.table.has_many_buckets() else stash(facts)
+            self.table.upsert(facts, label, remove=days, grouped=True)
 
     def _keep_newest(self, export: Exports, label: str, source: Source) -> None:
         rows = export.of(source)
@@ -76,8 +82,9 @@ class FactRefresh:
 
     def _changed_events(self, label: str) -> DataFrame:
         arrived = [table.read_load(label) for table in self._newest.values()]
+        # Every row has an export date. Parquet skips row groups by a field, but not by its struct.
         superseded = [
-            rows.where("superseded IS NOT NULL").select(*source.keys, "superseded.*")
+            rows.where("superseded.export_date IS NOT NULL").select(*source.keys, "superseded.*")
             for source, rows in zip(self._newest, arrived)
         ]
         withdrawn = gold.taken_back(gold.events_of_raw(*superseded))

@@ -405,7 +405,9 @@ class Table:
         # Left to its estimate, Spark would broadcast any number of keys that compress well.
         shuffled = keys.distinct().hint("merge") if seem_few else keys.distinct()
 
-        def join(stored: DataFrame, wanted: DataFrame, match_nulls: bool) -> DataFrame:
+        def join(
+            stored: DataFrame, wanted: DataFrame, match_nulls: bool, how: str = how
+        ) -> DataFrame:
             equals = "<=>" if match_nulls else "="
             matches = [f"{quoted(key)} {equals} {name}" for key, name in zip(self.keys, names)]
             return stored.join(wanted, F.expr(" AND ".join(matches)), how)
@@ -419,8 +421,14 @@ class Table:
         if not self.match_nulls:
             return join(stored, dealt, match_nulls=False)
         # A null-safe join can't use the buckets, so only the keys that hold a null go through one.
-        complete, lacking = all_present(self.keys), shuffled.where(f"NOT {all_present(names)}")
-        others = join(stored.where(f"NOT {complete}"), lacking, match_nulls=True)
+        complete, lacking = all_present(self.keys), f"NOT {all_present(names)}"
+        if how == "left_semi" and fits_broadcast(keys.where(lacking)):
+            # Neither join then moves the stored rows, so one scan can pass through both.
+            few = F.broadcast(keys.where(lacking).distinct().selectExpr("*", "true AS _alike"))
+            met = join(stored, dealt.selectExpr("*", "true AS _equal"), False, "left").drop(*names)
+            met = join(met, few, True, "left").drop(*names)
+            return met.where("_equal OR _alike").drop("_equal", "_alike")
+        others = join(stored.where(f"NOT {complete}"), shuffled.where(lacking), match_nulls=True)
         return join(stored.where(complete), dealt, match_nulls=False).union(others)
 
 

@@ -13,7 +13,7 @@ from threading import Lock
 import duckdb
 import pyarrow as pa
 import pytest
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from forgeboard.schemas import SOURCES, Source
 from forgeboard.sources.exports import Exports
@@ -99,6 +99,24 @@ def plans_of_writes(monkeypatch) -> dict[str, list[str]]:
     return plans
 
 
+def plans_of_all_writes(monkeypatch) -> list[str]:
+    """From now on, the plan of everything that is written, to a table or to scratch space."""
+    plans, explaining, create = [], Lock(), DataFrameWriter.__init__
+
+    def record(self, rows):
+        with explaining:
+            plans.append(plan_of(rows))
+        create(self, rows)
+
+    monkeypatch.setattr(DataFrameWriter, "__init__", record)
+    return plans
+
+
+def scans_of(folder: str, plans: list[str]) -> int:
+    """How many scans of the plans read from a folder whose name matches the pattern ``folder``."""
+    return len(re.findall(rf"^Location: .*/(?:{folder})\b", "".join(plans), re.MULTILINE))
+
+
 @contextmanager
 def stopping_before_write(monkeypatch, table: str, label: str = "") -> Iterator[None]:
     """Expect the block to be stopped when it is about to write a load whose label starts so."""

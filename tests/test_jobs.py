@@ -24,8 +24,10 @@ from tests.support import (
     exports_of,
     ordered,
     plan_of,
+    plans_of_all_writes,
     plans_of_writes,
     records,
+    scans_of,
     shuffles_of,
     stopping_before_write,
 )
@@ -290,6 +292,38 @@ def test_changed_days_are_sent_to_the_buckets_of_the_facts(shuffling, tmp_path,
     assert "Bucketed: true" in large_writes["fact_repo_activity"][-1]
 
 
+# Days without a repository take a scan of their own if they can't be broadcast.
+@pytest.mark.parametrize(("broadcast_limit", "scans"), [("100", 1), ("-1", 2)])
+def test_the_fact_refresh_searches_its_journal_once(
+    shuffling, tmp_path, monkeypatch, broadcast_limit, scans
+):
+    shuffling.conf.set("spark.sql.autoBroadcastJoinThreshold", broadcast_limit)
+    odd = records(
+        "export_date sha repo_full_name committer_login committer_date",
+        (JANUARY, "untouched", "b/two", "ann", "01-10"),
+        (JANUARY, "untouched and homeless", None, "ann", "01-10"),
+        (FEBRUARY, "nameless", "a/one", None, "02-10"),
+        (FEBRUARY, "undated", "a/one", "ann", None),
+        (FEBRUARY, "homeless too", None, "ann", "01-25"),
+    )
+    exports = exports_of(shuffling, commits=2 * [*COMMIT_ROWS, *odd], issues=ISSUE_ROWS)
+    refresh = FactRefresh(shuffling, str(tmp_path))
+    refresh.catch_up(exports.where("month(export_date) = 1"))
+    plans = plans_of_all_writes(monkeypatch)
+    columns = ("repo_id", "date_id", "commits_count", "unique_committers", "issues_opened")
+    assert ordered(refresh.catch_up(exports), *columns) == [
+        (None, 20240110, 0, 0, 0),
+        (None, 20240125, 0, 0, 0),
+        ("a/one", 20231224, 1, 1, 0),
+        ("a/one", 20240102, 0, 0, 1),
+        ("a/one", 20240210, 3, 1, 0),
+        ("b/two", 20240110, 1, 1, 0),
+        ("b/two", 20240205, 1, 1, 0),
+    ]
+    assert scans_of("journal/load_id=00000001", plans) == scans
+    assert "IsNotNull(superseded.export_date)" in "".join(plans)
+
+
 def test_the_newest_state_shuffles_each_export_once(warehouse, exports, large_writes):
     recurring.run_newest_state(warehouse, exports)
     merges = [plan for plan in large_writes["raw_commits"] if "hash(sha" in plan]
