build_warehouse_newest_state: merge each export in one pass

Symptom: Every export read its bronze table twice, once to compare rows and once to rewrite them, and the winning rows were read back several times in between.
Evidence: At 10 x sf0.1, 1.9 million input rows led to 30,927,527 rows read, with 57 sort-merge joins in the plans.
Fix: An export is reduced to a row per key and sent to the stored buckets, where one sorted pass picks the newest rows and writes the buckets back.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2166 -> 1681 s, shuffle 5.13 -> 4.97 GB, spill 0.00 -> 0.00 GB, read 13.77 -> 8.29 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 419 -> 302 MB; at 6 GB of input CPU 6985 -> 5311 s, shuffle 31.35 -> 28.64 GB, spill 0.00 -> 0.00 GB, read 82.74 -> 51.91 GB, longest task 12 -> 14 s, peak JVM execution memory of a task 503 -> 503 MB; with hot keys, at 1 GB of input CPU 2112 -> 1431 s, shuffle 4.83 -> 4.68 GB, spill 0.00 -> 0.00 GB, read 12.94 -> 7.91 GB, longest task 9 -> 6 s, peak JVM execution memory of a task 302 -> 302 MB.

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from forgeboard.operators.frames import all_present, quoted, union_all
@@ -71,17 +71,29 @@ def offered_and_held(
 
 
 def superseding(
-    batch: DataFrame, stored: DataFrame | None, keys: Sequence[str], order: Sequence[str]
+    batch: DataFrame,
+    stored: DataFrame | None,
+    keys: Sequence[str],
+    order: Sequence[str],
+    *,
+    buckets: int | None = None,
 ) -> DataFrame:
     """The batch's greatest row of each key, where it beats the stored one or there is none.
 
     The struct ``superseded`` holds the other columns of the row that it beats.
+
+    If ``stored`` lies in so many ``buckets``, the rows are compared there. The stored rows that
+    aren't beaten are then returned as well, so that one pass gives the buckets' new contents.
     """
-    return (
-        offered_and_held(batch, stored, keys, order)
+    winners = (
+        offered_and_held(batch, None if buckets else stored, keys, order)
         .where("held IS NULL OR offered > held")
         .selectExpr(*unpacked("offered", batch.columns, keys), "held AS superseded")
     )
+    if not buckets:
+        return winners
+    # A union keeps the partitions that its sides have in common, so the stored rows don't move.
+    return _unbeaten(winners.repartition(buckets, *keys), stored, keys)
 
 
 def unpacked(struct: str, columns: Sequence[str], keys: Sequence[str]) -> list[str]:
@@ -89,6 +101,25 @@ def unpacked(struct: str, columns: Sequence[str], keys: Sequence[str]) -> list[s
     return [quoted(name) if name in keys else f"{struct}.{quoted(name)}" for name in columns]
 
 
+def _unbeaten(offers: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Per key, its one offered row if that is greater than all its stored rows, and else those."""
+    ranked = offers.schema["superseded"].dataType.names
+    offers = offers.withColumn("is_offer", F.lit(True))
+    stored = stored.withColumn("is_offer", F.lit(False))
+    greatest_first = [F.desc(quoted(name)) for name in ranked]
+    rivals = Window.partitionBy(*keys).orderBy(*greatest_first, "is_offer")
+    offer_wins = F.first("is_offer").over(rivals.rowsBetween(Window.unboundedPreceding, 0))
+    replaces = F.col("is_offer") & F.lead("is_offer").over(rivals).isNotNull()
+    runner_up = F.struct(*[F.lead(quoted(name)).over(rivals).alias(name) for name in ranked])
+    superseded = F.when(replaces, runner_up).otherwise(F.col("superseded"))
+    return (
+        union_all([offers, stored])
+        .withColumns({"offer_wins": offer_wins, "superseded": superseded})
+        .where("is_offer = offer_wins")
+        .drop("is_offer", "offer_wins")
+    )
+
+
 def _ranked_values(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> str:
     tie_breakers = [name for name in rows.columns if name not in (*keys, *order)]
     return f"struct({', '.join(map(quoted, [*order, *tie_breakers]))})"

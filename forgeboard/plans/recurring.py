@@ -111,7 +111,7 @@ def run_newest_state(warehouse: Warehouse, exports: Exports) -> None:
         for day in export_dates(exports.of(source)):
             if not table.has(day.isoformat()):
                 batch = exports.of(source).where(exported_on(day))
-                load_newest(table, batch, source.recency, day.isoformat())
+                load_newest(table, batch, source.recency, day.isoformat(), mostly_newer=True)
         if not check_unique(warehouse.read_bronze(source, by_key=True), source.keys).isEmpty():
             raise ValueError(f"{table.path} holds a key twice; was it loaded in another way?")
 

@@ -65,17 +65,22 @@ def load_newest(
     label: str | None = None,
     *,
     keep_superseded: bool = False,
+    mostly_newer: bool = False,
 ) -> None:
     """Keep each key's greatest row by ``order``, so batches may come twice or in any sequence.
 
     Rows with a null in their key are left out. With ``keep_superseded`` each row carries the one
     that it replaced in a column ``superseded``, for jobs that must take back what that counted.
+
+    The table is read once to compare the rows, and again to rewrite the parts that change. A batch
+    that is ``mostly_newer`` will change the buckets that it falls in, so one pass does both.
     """
     if not table.has(label):
-        rivals = table.read_matching(batch) if table.exists() else None
-        winners = superseding(batch, rivals, table.keys, order)
+        buckets = table.make_room(batch) if mostly_newer else None
+        rivals = table.read_matching(batch, whole_buckets=bool(buckets)) if table.exists() else None
+        winners = superseding(batch, rivals, table.keys, order, buckets=buckets)
         winners = winners if keep_superseded else winners.drop("superseded")
-        table.upsert(winners, label, grouped=True)
+        table.upsert(winners, label, grouped=True, whole_buckets=bool(buckets))
 
 
 def incremental_append(table: Table, batch: DataFrame, time: str, label: str | None = None) -> None:

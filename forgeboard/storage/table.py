@@ -177,13 +177,20 @@ class Table:
         rows = self._scan([load], self._pieces_of(load))
         return rows.where(f"{ORIGIN.name} = {load.number}").drop(ORIGIN.name)
 
-    def read_matching(self, batch: DataFrame) -> DataFrame:
-        """The current rows whose key is in ``batch``. Only the parts of those keys are read."""
+    def read_matching(self, batch: DataFrame, *, whole_buckets: bool = False) -> DataFrame:
+        """The current rows whose key is in ``batch``. Only the parts of those keys are read.
+
+        ``whole_buckets`` gives all rows of those buckets, with their ``ORIGIN``, for an ``upsert``
+        that writes them back. Call ``make_room`` first, so that the buckets stay the same.
+        """
         loads = self.loads()
         if not loads:
             return self.read()
         layout = self._stored_layout(loads)
         parts = _parts_of(batch, layout) if layout else None
+        if whole_buckets:
+            pieces = self._current(loads, parts)
+            return self._scan_buckets(loads, pieces, layout) if pieces else self._scan(loads, [])
         return self._joined(loads, parts, batch, "left_semi").drop(ORIGIN.name)
 
     def read_months(self, rows: DataFrame, time: str, *, and_later: bool = False) -> DataFrame:
@@ -236,14 +243,19 @@ class Table:
         remove: DataFrame | None = None,
         advancing: bool = False,
         grouped: bool = False,
+        whole_buckets: bool = False,
     ) -> None:
         """Let ``rows`` take the place of the stored rows with their keys, once per label.
 
         Stored rows with a key in ``remove`` go as well, whether or not they have a successor.
         ``advancing`` says that the rows are all later than the stored ones; see ``read_latest``.
+        ``whole_buckets`` says that they are all that their buckets keep; see ``read_matching``.
         """
         if not self.keys:
             raise ValueError(f"the table at {self.path} has no key to upsert by")
+        if whole_buckets:
+            self._rewrite_buckets(rows, label)
+            return
         if not (loads := self._loads_to_build_on(rows, label, grouped)):
             return
         changes = _aligned(rows, self._schema(loads))
@@ -267,6 +279,22 @@ class Table:
         if len(_live(loads)) > 1:
             self._write(self._scan(loads, self._current(loads)), "compact", None, loads)
 
+    def make_room(self, batch: DataFrame) -> int | None:
+        """Compact the table if adding ``batch`` calls for it, and count its buckets, if any."""
+        if not self.exists():
+            return None
+        loads = self._loads_to_build_on(union_all([batch, self.read()]), None, grouped=False)
+        layout = self._stored_layout(loads)
+        return layout.count if isinstance(layout, Bucketed) else None
+
+    def _rewrite_buckets(self, rows: DataFrame, label: str | None) -> None:
+        """Write rows that already lie together by bucket. Those without an ``ORIGIN`` are new."""
+        if not self.has(label):
+            loads = self.loads()
+            origin = F.coalesce(ORIGIN.name, F.lit(loads[-1].number + 1))
+            rows = _aligned(rows, self._schema(loads)).withColumn(ORIGIN.name, origin)
+            self._write(rows.limit(0), "upsert", label, loads, staying=rows)
+
     def _loads_to_build_on(
         self, rows: DataFrame, label: str | None, grouped: bool, loose: bool = False
     ) -> list[Load]:

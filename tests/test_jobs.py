@@ -334,6 +334,13 @@ def test_the_newest_state_shuffles_each_export_once(warehouse, exports, large_wr
     assert {pq.read_metadata(file).row_group(0).column(0).compression for file in files} == {"ZSTD"}
 
 
+def test_the_newest_state_reads_bronze_once_per_export(warehouse, exports, monkeypatch):
+    plans = plans_of_all_writes(monkeypatch)
+    recurring.run_newest_state(warehouse, exports)
+    merges = [plan for plan in plans if "commit_sha" not in plan]
+    assert scans_of("bronze/raw_commits", merges) == 1
+
+
 def test_an_incremental_run_shuffles_new_commits_once(shuffling, tmp_path, large_writes):
     warehouse = Warehouse(shuffling, str(tmp_path), FEBRUARY)
     recurring.run_incremental(warehouse, exports_of(shuffling, commits=COMMIT_ROWS))

@@ -13,7 +13,15 @@ from forgeboard.storage import layout, loading
 from forgeboard.storage import table as table_module
 from forgeboard.storage.metastore import register_table
 from forgeboard.storage.table import Table
-from tests.support import bag, ordered, plan_of, plans_of_writes, shuffles_of
+from tests.support import (
+    bag,
+    ordered,
+    plan_of,
+    plans_of_all_writes,
+    plans_of_writes,
+    scans_of,
+    shuffles_of,
+)
 
 SCHEMA = "key string, time int, payload string"
 
@@ -354,3 +362,49 @@ def test_new_keys_are_still_told_from_known_ones_after_a_compaction(table, rows,
         loading.load_append_new(table, rows(*[(str(n), time, "x") for n in range(time + 1)]))
     assert table.live_loads()[0].kind == "compact"
     assert ordered(table.read(), "key", "time") == [(str(n), n) for n in range(4)]
+
+
+@pytest.mark.parametrize("mostly_newer", [False, True])
+def test_the_newest_rows_win_among_repeats_ties_and_nulls(table, rows, mostly_newer):
+    unbeaten = [("ahead", 5, "x"), ("ahead", 1, "x"), ("tied", 1, None), ("dated", 0, "x")]
+    unbeaten += 2 * [("unmet", 1, "x"), (None, 1, "x")]
+    beaten = [("behind", 1, "x"), ("behind", 2, "x"), ("blank", None, None), ("text", 1, None)]
+    offers = [("ahead", 3, "y"), ("tied", 1, None), ("dated", None, "y"), (None, 9, "y")]
+    offers += [("behind", 3, "y"), ("blank", None, ""), ("text", 1, ""), ("", 1, "y"), ("", 2, "y")]
+    table.replace(rows(*unbeaten, *beaten))
+    load = partial(keep_newest, table, keep_superseded=True, mostly_newer=mostly_newer)
+    load(rows(*offers, *offers), label="offers")
+    load(rows(*offers), label="again")
+    load(rows(), label="empty")
+
+    winners = [
+        ("", 2, "y", None),
+        ("behind", 3, "y", (2, "x")),
+        ("blank", None, "", (None, None)),
+        ("text", 1, "", (1, None)),
+    ]
+    assert bag(table.read_load("offers")) == Counter(winners)
+    assert table.read_load("again").isEmpty()
+    assert bag(table.read()) == Counter([*winners, *[(*row, None) for row in unbeaten]])
+
+
+def test_a_merge_in_one_pass_moves_only_the_batch(spark, table, rows, monkeypatch):
+    stored = [(str(key), 1, "stored") for key in range(40)]
+    keep_newest(table, rows(*stored))
+    plans = plans_of_all_writes(monkeypatch)
+    batch = spark.sql("SELECT true AS `is.new`, 2 AS time, '0' AS key FROM range(2)")
+    batch = batch.union(rows(("0", 0, "")).selectExpr("false", "time", "key"))
+    keep_newest(table, batch, mostly_newer=True)
+    assert scans_of("load_id=00000001", plans) == 1
+    assert shuffles_of("payload", "".join(plans)) == 0
+    assert [piece.load.number for piece in table.current_pieces()].count(2) == 1
+    assert bag(table.read()) == Counter([("0", 2, None, True), *[(*r, None) for r in stored[1:]]])
+
+
+def test_a_merge_in_one_pass_first_gives_a_table_enough_buckets(spark, tmp_path, rows, monkeypatch):
+    table = Table(spark, str(tmp_path), ["key"])
+    keep_newest(table, rows(*[(str(key), 1, "x") for key in range(40)]))
+    monkeypatch.setattr(layout, "BUCKET_BYTES", 1)
+    keep_newest(table, rows(("0", 2, "x"), ("new", 2, "x")), mostly_newer=True)
+    assert [load.kind for load in table.loads()] == ["replace", "compact", "upsert"]
+    assert bag(table.read().select("time")) == {(1,): 39, (2,): 2}
