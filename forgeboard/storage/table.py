stream_daily_activity: stop reading each batch twice

Symptom: Every batch read its commit files twice, for commits and for committers, and the update of the fact table read the changed days twice.
Evidence: At 10 x sf0.1, the second reads made up 1.36 of the 9.17 million rows read.
Fix: Commits are tallied in one scan that feeds both counts, and changed days that are too many to broadcast go through the same shuffle as the stored days.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 3469 -> 3415 s, shuffle 2.20 -> 2.21 GB, spill 0.00 -> 0.00 GB, read 3.16 -> 2.75 GB, longest task 6 -> 7 s, peak JVM execution memory of a task 268 -> 268 MB; at 6 GB of input CPU 12897 -> 9085 s, shuffle 13.70 -> 13.12 GB, spill 0.00 -> 0.00 GB, read 15.67 -> 12.82 GB, longest task 63 -> 47 s, peak JVM execution memory of a task 436 -> 436 MB; with hot keys, at 1 GB of input CPU 3542 -> 3642 s, shuffle 2.00 -> 2.01 GB, spill 0.00 -> 0.00 GB, read 3.09 -> 2.68 GB, longest task 10 -> 6 s, peak JVM execution memory of a task 268 -> 268 MB.

@@ -18,7 +18,7 @@ from collections.abc import Container, Iterable, Sequence
 from typing import NamedTuple
 from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
@@ -191,7 +191,8 @@ class Table:
         if whole_buckets:
             pieces = self._current(loads, parts)
             return self._scan_buckets(loads, pieces, layout) if pieces else self._scan(loads, [])
-        return self._joined(loads, parts, batch, "left_semi").drop(ORIGIN.name)
+        few = _are_few(batch.select(*map(quoted, self.keys)))
+        return self._joined(loads, parts, batch, "left_semi", few).drop(ORIGIN.name)
 
     def read_months(self, rows: DataFrame, time: str, *, and_later: bool = False) -> DataFrame:
         """The current rows of the months in which the SQL expression ``time`` falls in ``rows``."""
@@ -266,8 +267,13 @@ class Table:
         with working_space(self.spark) as keep:
             changes = changes if layout.is_small else keep(changes)
             parts = _parts_of(changes, layout)
-            staying = self._joined(loads, parts, changes, "left_anti")
             arriving = changes.where(f"{ORIGIN.name} IS NOT NULL")
+            few = _are_few(changes.select(*map(quoted, self.keys)))
+            if not few and self.match_nulls and isinstance(layout, Monthly):
+                # The stored rows have to be shuffled by their key, so the new ones go with them.
+                arriving, staying = arriving.limit(0), self._merged(loads, parts, changes)
+            else:
+                staying = self._joined(loads, parts, changes, "left_anti", few)
             kind = "advance" if advancing else "upsert"
             self._write(
                 arriving, kind, label, loads, staying=staying, rewritten=parts, grouped=grouped
@@ -418,8 +424,19 @@ class Table:
         root = self._files.qualified(self.path)
         return layout.read(self.spark, root, [piece.subfolder for piece in pieces], schema)
 
+    def _merged(self, loads: list[Load], parts: Container[int], changes: DataFrame) -> DataFrame:
+        """The rows of some parts after an upsert's changes. Nulls in a key match each other."""
+        stored = self._scan(loads, self._current(loads, parts))
+        rows = union_all([changes.withColumn("_is_change", F.lit(True)), stored])
+        changed = F.bool_or("_is_change").over(Window.partitionBy(*map(quoted, self.keys)))
+        return (
+            rows.withColumn("_is_changed", changed)
+            .where(f"_is_changed IS NULL OR (_is_change AND {ORIGIN.name} IS NOT NULL)")
+            .drop("_is_change", "_is_changed")
+        )
+
     def _joined(
-        self, loads: list[Load], parts: Container[int] | None, batch: DataFrame, how: str
+        self, loads: list[Load], parts: Container[int] | None, batch: DataFrame, how: str, few: bool
     ) -> DataFrame:
         """Join the stored rows of some parts to the keys of a batch.
 
@@ -440,7 +457,7 @@ class Table:
             matches = [f"{quoted(key)} {equals} {name}" for key, name in zip(self.keys, names)]
             return stored.join(wanted, F.expr(" AND ".join(matches)), how)
 
-        if seem_few and fits_broadcast(keys):
+        if few:
             return join(self._scan(loads, pieces), F.broadcast(keys), self.match_nulls)
         if not pieces or not isinstance(layout, Bucketed) or layout.is_outgrown_by(keys):
             return join(self._scan(loads, pieces), shuffled, self.match_nulls)
@@ -465,6 +482,11 @@ def _live(loads: list[Load]) -> list[Load]:
     return [load for load in loads if load.number >= start]
 
 
+def _are_few(keys: DataFrame) -> bool:
+    """Whether the keys may be broadcast. They are measured only if their estimate allows it."""
+    return estimated_bytes(keys) <= broadcast_limit(keys.sparkSession) and fits_broadcast(keys)
+
+
 def _parts_of(batch: DataFrame, layout: Layout) -> set[int]:
     return set(range(layout.count)) if layout.is_small else _values(batch, layout.part)
 

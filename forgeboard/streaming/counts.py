@@ -27,8 +27,9 @@ def daily_activity(
     commit of a day becomes an event of its own.
     """
     events = gold.events_of_raw(raw_commits, raw_pull_requests, raw_issues)
-    logins = events.where("committer_login IS NOT NULL").select(*gold.FACT_KEY, "committer_login")
-    days = gold.sum_by_day(union_all([events.drop("committer_login"), first_sightings(logins)]))
+    logins = events.where("commits IS NOT NULL").select(*gold.FACT_KEY, "committer_login")
+    commits = first_sightings(logins, value="committer_login", count="commits")
+    days = gold.sum_by_day(union_all([commits, events.where("commits IS NULL")]))
     path = f"{folder}/fact_repo_activity"
     by_day = {"keys": gold.FACT_KEY, "match_nulls": True, "month_of": "activity_date"}
     fact = Table(days.sparkSession, path, schema=days.schema, **by_day)

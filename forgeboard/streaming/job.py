@@ -9,7 +9,9 @@ from threading import Lock
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import LongType, StructField, StructType
 
 from forgeboard.runtime.files import Files
 from forgeboard.runtime.session import is_local, run_together, with_defaults
@@ -89,19 +91,28 @@ def watching(
     return define(**streams, folder=folder)
 
 
-def first_sightings(stream: DataFrame) -> DataFrame:
-    """Each distinct row of a stream once, however much later it comes again.
+def first_sightings(stream: DataFrame, value: str, count: str) -> DataFrame:
+    """Each distinct row of a stream once, however much later it comes again, and tallies of all.
+
+    A first sighting has no ``count`` and a tally has no ``value``, so that one aggregate can sum
+    up the rows and count their distinct values.
 
     A stream's ``dropDuplicates`` shuffles every row, so a much-repeated one would flood its task.
-    Repeats within each Arrow batch are therefore dropped where they are read.
+    Repeats within each Arrow batch are therefore tallied where they are read.
     """
+    columns = stream.columns
 
     def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            groups = pa.table(batch).group_by(batch.schema.names, use_threads=False)
-            yield from groups.aggregate([]).cast(batch.schema).to_batches()
+            groups = pa.table(batch).group_by(columns, use_threads=False)
+            counted = groups.aggregate([([], "count_all")])
+            yield from counted.rename_columns([*columns, count]).to_batches()
 
-    return stream.mapInArrow(thin, stream.schema).dropDuplicates()
+    schema = StructType([*stream.schema, StructField(count, LongType())])
+    tallies = stream.mapInArrow(thin, schema).repartition(*columns)
+    # Both sides share this shuffle, and the scan before it, only while they use the same columns.
+    firsts = tallies.dropDuplicates(columns).withColumn(count, F.nullif(count, count))
+    return firsts.unionByName(tallies.withColumn(value, F.nullif(value, value)))
 
 
 def _state_settings(spark: SparkSession) -> dict[str, str | int]:
@@ -112,6 +123,8 @@ def _state_settings(spark: SparkSession) -> dict[str, str | int]:
         "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
         # Counting the rows in the state would cost a lookup for every write.
         "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+        # Otherwise a stream still scans a table whose rows a filter is known to rule out.
+        "spark.sql.optimizer.pruneFiltersCanPruneStreamingSubplan": "true",
         # Every batch opens and commits all state partitions. Their number is fixed for good, so a
         # cluster is left room to grow.
         "spark.sql.shuffle.partitions": cores if is_local(spark) else max(cores, 200),

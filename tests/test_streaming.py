@@ -25,6 +25,7 @@ from tests.support import (
     ordered,
     plans_of_writes,
     records,
+    scans_of,
     stopping_before_write,
 )
 
@@ -195,6 +196,36 @@ def test_starting_a_stream_leaves_the_settings_of_the_session_alone(spark, tmp_p
     assert session.conf.getAll == before
 
 
+def test_daily_activity_reads_each_batch_once(shuffling, tmp_path, monkeypatch, capsys):
+    commits = records(
+        "sha repo_full_name committer_login committer_date",
+        ("early", "a/one", "ann", "03-02"),
+        ("repeated", "a/one", "ann", "03-01"),
+        ("repeated", "a/one", "ann", "03-01"),
+        ("blank", "a/one", "", "03-01"),
+        ("nameless", "a/one", None, "03-01"),
+        ("homeless", None, "ann", "03-01"),
+        ("undated", "a/one", "bob", None),
+        (None, "a/one", "bob", "03-01"),
+    )
+    plans = plans_of_writes(monkeypatch)
+    deliver(tmp_path, {source: arrow_table(source, []) for source in SOURCES})
+    for batch in (commits, commits[1:]):
+        deliver(tmp_path, {COMMITS: arrow_table(COMMITS, batch)})
+        job = watching(shuffling, str(tmp_path), counts.daily_activity, f"{tmp_path}/job")
+        query = job.start(availableNow=True)
+        query.awaitTermination()
+    assert ordered(job.result(), "repo_id", "date_id", "commits_count", "unique_committers") == [
+        (None, 20240301, 0, 0),
+        ("a/one", 20240301, 8, 2),
+        ("a/one", 20240302, 1, 1),
+    ]
+    # The last batch has files of commits only.
+    query.explain()
+    assert capsys.readouterr().out.count("FileScan") == 1
+    assert scans_of("stash", plans["fact_repo_activity"]) == 1
+
+
 def test_sliding_counts_meet_their_history_in_its_buckets(shuffling, tmp_path, monkeypatch):
     monkeypatch.setattr(layout, "BUCKET_BYTES", 1)
     plans = plans_of_writes(monkeypatch)
